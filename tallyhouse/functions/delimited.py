@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_LINE_END = r"\r?\n|\r\z"
 _FIRST_FILLED_LINE = r"(?dm)^(.*\S.*?)\r?$"
 _COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
@@ -19,8 +18,9 @@ _TABBED_FIELD_NEEDING_QUOTES = r'(?<![^\t])[^\t",\r]*+[",\r][^\t]*+'
 
 
 def split_lines(text: Column) -> Column:
-    """All lines of a text, blank ones included, without their LF or CRLF."""
-    return F.split(text, _LINE_END)
+    """All lines of a text without their LF or CRLF, blank ones included, and an empty one at the end."""
+    # Splitting at a single character is five times as fast as at a pattern.
+    return F.split(F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def is_filled(line: Column) -> Column:
@@ -30,7 +30,12 @@ def is_filled(line: Column) -> Column:
 
 def first_filled_line(text: Column) -> Column:
     """The first line of a text that isn't blank; null if there is none."""
-    return F.when(is_filled(text), F.regexp_extract(text, _FIRST_FILLED_LINE, 1))
+    return F.nullif(F.regexp_extract(text, _FIRST_FILLED_LINE, 1), F.lit(""))
+
+
+def leading_blank_lines(text: Column) -> Column:
+    """How many lines come before `first_filled_line`."""
+    return F.regexp_count(F.regexp_extract(text, r"\A\s*", 0), F.lit("\n"))
 
 
 def split_fields(line: Column) -> Column:

@@ -1,4 +1,4 @@
-"""A compact way to write a list of named expressions."""
+"""Small aids for writing column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +10,11 @@ def named(**expressions: str | Column) -> list[Column]:
         F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
         for name, value in expressions.items()
     ]
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters test. Use it at the top level of a `select` or `withColumn`.
+
+    Catalyst copies an expression into every condition that mentions it, but not across a generator.
+    """
+    return F.explode(F.array(value))

@@ -22,7 +22,8 @@ MONTH_NAMES = (
 UNDATED = "undated"
 
 _SHORT_NAMES = tuple(name[:3] for name in MONTH_NAMES)
-_IN_WORDS = rf"(?i)\A(?:{'|'.join(_SHORT_NAMES + MONTH_NAMES)})(?:\s+\d{{4}}|-\d\d)\z"
+_ANY_NAME = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTH_NAMES)
+_IN_WORDS = rf"(?i)\A(?:{_ANY_NAME})(?:\s+\d{{4}}|-\d\d)\z"
 _IN_DIGITS = r"\A\d{4}-\d\d(?:-\d\d(?: \d\d:\d\d:\d\d)?)?\z"
 _VALID = r"\A\d{4}-(?:0[1-9]|1[0-2])\z"
 
@@ -35,9 +36,10 @@ def standard_month(column: str) -> Column:
     text = f"trim({column})"
     year = f"if(substr({text}, -3, 1) = '-', concat('20', substr({text}, -2)), substr({text}, -4))"
     number = f"find_in_set(lower(substr({text}, 1, 3)), '{','.join(_SHORT_NAMES)}')"
+    # Digits and blanks sort before letters, so the comparison spares months in words the first pattern.
     return F.expr(
         f"""CASE
-            WHEN {text} RLIKE r'{_IN_DIGITS}' THEN substr({text}, 1, 7)
+            WHEN {column} < 'A' AND {text} RLIKE r'{_IN_DIGITS}' THEN substr({text}, 1, 7)
             WHEN {text} RLIKE r'{_IN_WORDS}' THEN concat({year}, '-', lpad(string({number}), 2, '0'))
             ELSE {column}
         END"""

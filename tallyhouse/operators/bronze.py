@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import split_fields
-from tallyhouse.functions.expressions import named
-from tallyhouse.functions.file_names import CSV_ENDING, lab_label
+from tallyhouse.functions.file_names import CSV_ENDING
 from tallyhouse.functions.numbers import read_number
-from tallyhouse.schema import BRONZE, EXPECTED_HEADERS, EXTRACT, EXTRACT_FIELDS, FIGURES
+from tallyhouse.schema import BRONZE, EXPECTED_HEADERS, EXTRACT, FIGURES
 from tallyhouse.sources.extracts import PLACE, Extracts
 
 MAX_UNKNOWN_COLUMNS = 1000
@@ -43,10 +42,7 @@ def text_fields(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Absent columns and missing or empty fields are null; surplus fields are dropped.
     """
-    picks = [
-        f"nullif(get(fields, int(array_position(header, '{field.header.lower()}')) - 1), '') AS {field.column}"
-        for field in EXTRACT_FIELDS
-    ]
+    picks = (f"nullif(get(fields, field_places.{name}), '') AS {name}" for name in EXTRACT)
     return lines.withColumn("fields", split_fields(F.col("line"))).selectExpr(*keep, *picks)
 
 
@@ -57,9 +53,8 @@ def typed_fields(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def bronze_rows(extracts: Extracts, unknown: Sequence[str] = ()) -> DataFrame:
     """One bronze row per data line of the loadable files, followed by a text column per `unknown` header name."""
-    rows = typed_fields(loadable(extracts).lines, [*PLACE, "header", "fields"])
-    lineage = named(source_lab=lab_label("file_name"), source_month="folder_name")
-    return rows.select(*EXTRACT, *lineage, *map(_unknown_column, unknown))
+    rows = typed_fields(loadable(extracts).lines, ["source_lab", "folder_name AS source_month", "header", "fields"])
+    return rows.select(*BRONZE, *map(_unknown_column, unknown))
 
 
 def unknown_headers(extracts: Extracts) -> list[str]:
@@ -88,14 +83,12 @@ def file_outcomes(files: DataFrame, folders: DataFrame) -> DataFrame:
     return (
         files.join(listed, "folder_name", "left")
         .withColumn("status", status)
-        .select(
+        .selectExpr(
             *PLACE,
-            *named(
-                source_lab=lab_label("file_name"),
-                status="status",
-                row_count="CASE WHEN status = 'loaded' THEN row_count END",
-                column_count="CASE WHEN status = 'loaded' THEN size(header) END",
-            ),
+            "source_lab",
+            "status",
+            "CASE WHEN status = 'loaded' THEN row_count END AS row_count",
+            "CASE WHEN status = 'loaded' THEN size(header) END AS column_count",
         )
     )
 

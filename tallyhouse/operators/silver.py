@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import account_domain, account_login, is_system_account, normal_account
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import computed_once, named
 from tallyhouse.functions.months import is_valid_month, month_number, standard_month
 from tallyhouse.schema import EXTRACT, FIGURES, SILVER, require_columns
 
@@ -34,7 +34,7 @@ def clean(bronze: DataFrame, *keep: str) -> DataFrame:
 
 def dated(silver: DataFrame) -> DataFrame:
     """The rows that have a valid month, with that month's number in `month`."""
-    return silver.where(is_valid_month("report_month")).withColumn("month", month_number("report_month"))
+    return silver.withColumn("month", computed_once(month_number("report_month"))).where("month IS NOT NULL")
 
 
 def with_known(rows: DataFrame, *columns: str) -> DataFrame:

@@ -16,17 +16,23 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles longer methods, and the wide rows here can generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without Hadoop's native library, every checksum file and every rename on a local disk starts a process.
 LOCAL_SETTINGS = {
+    # Without Hadoop's native library, every checksum file and every rename on a local disk starts a process.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # With one class loader for all sessions, generated code is compiled once, also across restarts of a stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # By default every sort and aggregate starts by clearing 64 MB, which outweighs small tasks.
+    "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import first_filled_line, header_names, is_filled, split_lines
+from tallyhouse.functions.delimited import first_filled_line, header_names, is_filled, leading_blank_lines, split_lines
+from tallyhouse.functions.expressions import computed_once, named
+from tallyhouse.functions.file_names import lab_label
+from tallyhouse.schema import EXTRACT_FIELDS
 from tallyhouse.sources.scratch import Scratch
 
 PLACE = ["folder_name", "file_name"]
@@ -15,9 +18,11 @@ PLACE = ["folder_name", "file_name"]
 class Extracts:
     """Two views of the same files.
 
-    Both have `folder_name`, `file_name`, `is_readable`, `header_line` (the first line that isn't blank) and
-    `header` (its cleaned names). `files` has one row per file and adds `row_count`. `lines` has one row per later
-    line that isn't blank, and adds `line` and `line_no`, which counts all lines of the file from 1.
+    Both have `folder_name`, `file_name`, `source_lab`, `is_readable`, `header_line` (the first line that isn't
+    blank), `header` (its cleaned names) and `field_places` (each extract column's place in it from 0, or -1).
+
+    `files` has one row per file and adds `row_count`. `lines` has one row per later line that isn't blank, and
+    adds `line` and `line_no`, which counts all lines of the file from 1.
     """
 
     files: DataFrame
@@ -30,18 +35,15 @@ class Extracts:
         Each line gets its header while the file is split, so this needs no shuffle.
         """
         text = F.col("file_text")
-        files = texts.select("*", text.isNotNull().alias("is_readable"), first_filled_line(text).alias("header_line"))
-        files = files.select("*", header_names(F.col("header_line")).alias("header"), split_lines(text).alias("all"))
+        files = texts.select("*", *named(is_readable=text.isNotNull(), header_line=computed_once(first_filled_line(text))))
+        files = _described(files)
         lines = (
-            files.withColumn("header_no", F.expr("array_position(all, header_line)"))
-            .select("*", F.posexplode("all").alias("line_no", "line"))
+            files.withColumn("header_no", leading_blank_lines(text) + 1)
+            .select("*", F.posexplode(split_lines(text)).alias("line_no", "line"))
             .withColumn("line_no", F.expr("line_no + 1L"))
         )
-        row_count = F.size(F.filter("all", is_filled)).cast("bigint") - 1
-        return cls(
-            files.withColumn("row_count", F.greatest(row_count, F.lit(0))).drop("file_text", "all"),
-            _after_header(lines.drop("file_text", "all")),
-        )
+        row_count = F.greatest(F.size(F.filter(split_lines(text), is_filled)).cast("bigint") - 1, F.lit(0))
+        return cls(files.withColumn("row_count", row_count).drop("file_text"), _after_header(lines.drop("file_text")))
 
     @classmethod
     def from_blocks(cls, lines: DataFrame, scratch: Scratch) -> "Extracts":
@@ -72,7 +74,7 @@ class Extracts:
             F.when(is_readable, F.min_by("first_filled.line", first_filled_no).over(whole_file)).alias("header_line"),
             F.greatest(F.sum("filled_count").over(whole_file) - 1, F.lit(0)).alias("row_count"),
         )
-        blocks = scratch.keep(blocks.withColumn("header", header_names(F.col("header_line"))))
+        blocks = scratch.keep(_described(blocks))
         numbered = lines.join(blocks, [*PLACE, "block_start"]).withColumn("line_no", F.expr("ordinal + shift"))
         return cls(
             blocks.where("block_start = 0").drop("block_start", "shift", "header_no"),
@@ -87,5 +89,12 @@ class Extracts:
         return Extracts(self.files.unionByName(other.files), self.lines.unionByName(other.lines))
 
 
+def _described(files: DataFrame) -> DataFrame:
+    """Add what follows from a file's name and header line, so that it isn't worked out again for every line."""
+    places = (f"int(array_position(header, '{field.header.lower()}')) - 1 AS {field.column}" for field in EXTRACT_FIELDS)
+    files = files.withColumns({"source_lab": lab_label("file_name"), "header": header_names(F.col("header_line"))})
+    return files.withColumn("field_places", F.expr(f"struct({', '.join(places)})"))
+
+
 def _after_header(lines: DataFrame) -> DataFrame:
     return lines.where(F.expr("line_no > header_no") & is_filled(F.col("line"))).drop("header_no")

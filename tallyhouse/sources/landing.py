@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING
+from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING, lab_label
 from tallyhouse.sources.extracts import PLACE, Extracts
 from tallyhouse.sources.filesystem import NO_FILE_TOO_OLD, Location, escape_glob
 from tallyhouse.sources.scratch import Scratch
@@ -77,7 +77,8 @@ def read_found(found: DataFrame, scratch: Scratch) -> Extracts:
 
 def with_unread_files(files: DataFrame, base: Location) -> DataFrame:
     """Add a row, marked as not readable, for every file in any folder of `base` that the scan didn't return."""
-    return files.join(list_files(base), PLACE, "full").fillna(False, "is_readable")
+    listed = list_files(base).withColumn("source_lab", lab_label("file_name"))
+    return files.join(listed, listed.columns, "full").fillna(False, "is_readable")
 
 
 def list_files(base: Location) -> DataFrame:
