@@ -30,6 +30,15 @@ def is_system_account(account: Column) -> Column:
     return account.startswith(SYSTEM_PREFIX).eqNullSafe(True)
 
 
+def account_parts(account: Column) -> dict[str, Column]:
+    """The three silver and gold columns that follow from an account."""
+    return {
+        "user_name_clean": account_login(account),
+        "user_domain": account_domain(account),
+        "is_system_account": is_system_account(account),
+    }
+
+
 def person() -> Column:
     """On a silver or gold row, the login if it belongs to a person; null for system accounts."""
     return F.expr("CASE WHEN NOT is_system_account THEN user_name_clean END")

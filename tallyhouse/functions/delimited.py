@@ -28,6 +28,11 @@ def is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
+def count_filled_lines(text: Column) -> Column:
+    """How many lines of a text aren't blank."""
+    return F.array_size(F.filter(split_lines(text), is_filled))
+
+
 def first_filled_line(text: Column) -> Column:
     """The first line of a text that isn't blank; null if there is none."""
     return F.nullif(F.regexp_extract(text, _FIRST_FILLED_LINE, 1), F.lit(""))

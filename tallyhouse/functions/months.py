@@ -21,7 +21,7 @@ MONTH_NAMES = (
 
 UNDATED = "undated"
 
-_SHORT_NAMES = tuple(name[:3] for name in MONTH_NAMES)
+_NUMBER_BY_NAME = ", ".join(f"'{name[:3]}', '{number:02}'" for number, name in enumerate(MONTH_NAMES, 1))
 _ANY_NAME = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTH_NAMES)
 _IN_WORDS = rf"(?i)\A(?:{_ANY_NAME})(?:\s+\d{{4}}|-\d\d)\z"
 _IN_DIGITS = r"\A\d{4}-\d\d(?:-\d\d(?: \d\d:\d\d:\d\d)?)?\z"
@@ -34,13 +34,13 @@ def standard_month(column: str) -> Column:
     Case and outer blanks don't matter. Any other text stays exactly as it is, so that audits can show it.
     """
     text = f"trim({column})"
-    year = f"if(substr({text}, -3, 1) = '-', concat('20', substr({text}, -2)), substr({text}, -4))"
-    number = f"find_in_set(lower(substr({text}, 1, 3)), '{','.join(_SHORT_NAMES)}')"
+    year = f"if(contains({column}, '-'), concat('20', substr({text}, -2)), substr({text}, -4))"
+    number = f"map({_NUMBER_BY_NAME})[lower(substr({text}, 1, 3))]"
     # Digits and blanks sort before letters, so the comparison spares months in words the first pattern.
     return F.expr(
         f"""CASE
             WHEN {column} < 'A' AND {text} RLIKE r'{_IN_DIGITS}' THEN substr({text}, 1, 7)
-            WHEN {text} RLIKE r'{_IN_WORDS}' THEN concat({year}, '-', lpad(string({number}), 2, '0'))
+            WHEN {text} RLIKE r'{_IN_WORDS}' THEN concat({year}, '-', {number})
             ELSE {column}
         END"""
     )

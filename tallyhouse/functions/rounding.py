@@ -1,4 +1,4 @@
-"""Means and maxima rounded half away from zero on their decimal value.
+"""Values and means rounded half away from zero on their decimal value.
 
 Binary floating point puts the mean of 1.00 and 1.01 just below 1.005, and its sums depend on the order of the
 rows. Spark's decimal type avoids both, but makes the gold aggregate several times slower. So values are counted
@@ -27,9 +27,9 @@ def rounded_mean(column: str, decimals: int, input_decimals: int | None = None)
     return _to_places(f"try_divide(sum({_in_units(column, input_decimals)}), count({column}) * {step})", decimals)
 
 
-def rounded_max(column: str, decimals: int, input_decimals: int) -> Column:
-    """Aggregate: the greatest value to `decimals` places; null without values."""
-    return _to_places(f"{_in_units(f'max({column})', input_decimals)} / 1E{input_decimals - decimals}", decimals)
+def rounded(value: str, decimals: int, input_decimals: int) -> Column:
+    """A column or an aggregate of up to `input_decimals` places, to `decimals` places."""
+    return _to_places(f"{_in_units(value, input_decimals)} / 1E{input_decimals - decimals}", decimals)
 
 
 def _in_units(value: str, decimals: int) -> str:

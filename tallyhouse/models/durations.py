@@ -22,11 +22,15 @@ def expected_durations(silver: DataFrame) -> DataFrame:
     A regression on rows and bytes, all in logarithms, gives the base. What it leaves unexplained goes to
     corrections for the report, the lab and the path, in that order, so a new path borrows from its neighbours.
     """
-    figures = {"avg_row_count": "avg_row_count", "avg_byte_count": "avg_byte_count", "actual_sec": "avg_total_duration_sec"}
+    figures = {
+        "avg_row_count": "max(avg_row_count)",
+        "avg_byte_count": "max(avg_byte_count)",
+        "actual_sec": "max(avg_total_duration_sec)",
+    }
     cases = checkpointed(
         dated(with_known(silver, "entity", "item_path"))
         .groupBy("entity", "item_path", "month")
-        .agg(*named(**{name: f"max({column})" for name, column in figures.items()}))
+        .agg(*named(**figures))
         .where("actual_sec > 0 AND avg_row_count >= 0 AND avg_byte_count >= 0")
     )
     (latest,) = cases.agg(F.zeroifnull(F.max("month"))).first()

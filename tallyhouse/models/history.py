@@ -13,15 +13,18 @@ LOOKBACK_MONTHS = 12
 TRAINING_AGES = (1, 2, 3, 4)
 """Models learn to predict the months that lie this far before the latest one, which has age 0."""
 
-# `past` holds the executions of the months before the predicted one, the nearest first.
-_LEVEL = "aggregate(past, 0D, (total, runs) -> total + log1p(runs)) / size(array_remove(past, 0L))"
-_TENURE = "array_max(transform(past, (runs, age) -> if(runs > 0, age + 1, 0)))"
+# `past` holds the executions of the months before the predicted one, the nearest first. Its elements are written
+# out because Spark generates no code for functions that take a lambda.
+_PAST = {age: f"past[{age - 1}]" for age in range(1, LOOKBACK_MONTHS + 1)}
+_ACTIVE_MONTHS = " + ".join(f"int({runs} > 0)" for runs in _PAST.values())
+_LOG_TOTAL = " + ".join(f"log1p({runs})" for runs in _PAST.values())
+_ACTIVE_AGES = ", ".join(f"if({runs} > 0, {age}, 0)" for age, runs in _PAST.items())
 FEATURES = {
-    **{f"runs_{age}": f"log1p(past[{age - 1}])" for age in (1, 2, 3)},
-    **{f"active_{age}": f"double(past[{age - 1}] > 0)" for age in (1, 2, 3)},
-    "level": _LEVEL,
-    "tenure": _TENURE,
-    "regularity": "(size(array_remove(past, 0L)) + 1) / (tenure + 2)",
+    **{f"runs_{age}": f"log1p({_PAST[age]})" for age in (1, 2, 3)},
+    **{f"active_{age}": f"double({_PAST[age]} > 0)" for age in (1, 2, 3)},
+    "level": f"({_LOG_TOTAL}) / ({_ACTIVE_MONTHS})",
+    "tenure": f"greatest({_ACTIVE_AGES})",
+    "regularity": f"({_ACTIVE_MONTHS} + 1) / (tenure + 2)",
     "expected_level": "level * regularity",
 }
 

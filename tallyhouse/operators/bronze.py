@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.delimited import split_fields
 from tallyhouse.functions.file_names import CSV_ENDING
 from tallyhouse.functions.numbers import read_number
-from tallyhouse.schema import BRONZE, EXPECTED_HEADERS, EXTRACT, FIGURES
+from tallyhouse.schema import BRONZE, COLUMN_BY_HEADER, EXTRACT, FIGURES
 from tallyhouse.sources.extracts import PLACE, Extracts
 
 MAX_UNKNOWN_COLUMNS = 1000
@@ -16,10 +16,12 @@ _EXTRA_PREFIX = "extra_"
 
 
 def expected_headers() -> Column:
-    return F.split(F.lit(",".join(EXPECTED_HEADERS)), ",")
+    """The 15 header names in lower case and in their usual order, as an array."""
+    return F.split(F.lit(",".join(COLUMN_BY_HEADER)), ",")
 
 
 def has_repeated_names() -> Column:
+    """Whether a file's header holds a non-empty name twice."""
     return F.expr("size(array_remove(header, '')) > size(array_except(header, array('')))")
 
 
@@ -29,6 +31,7 @@ def has_usable_header() -> Column:
 
 
 def is_csv() -> Column:
+    """Whether a file's name has the ending that loads look for."""
     return F.col("file_name").endswith(CSV_ENDING)
 
 

@@ -58,10 +58,11 @@ def unattended_subscriptions(silver: DataFrame, recent_months: int = QUIET_MONTH
 
 def folder_usage(silver: DataFrame) -> DataFrame:
     """Usage of every server folder in every lab, subfolders included: `/A/B/report` counts for `/A` and `/A/B`."""
+    executions = "sum(user_exec_count)"
     per_person = (
         with_known(silver, "item_path")
         .groupBy("entity", "item_path", person().alias("person"))
-        .agg(*named(executions="sum(user_exec_count)", scheduled="sum(user_exec_count) FILTER (WHERE is_system_account)"))
+        .agg(*named(executions=executions, scheduled=f"{executions} FILTER (WHERE is_system_account)"))
     )
     folders = (
         per_person.withColumn("segments", F.array_remove(F.split("item_path", "/"), ""))
@@ -89,14 +90,12 @@ def name_families(rows: DataFrame) -> DataFrame:
     """
     names = with_known(rows, "report_name").groupBy("report_name").agg(*named(row_count="count(*)"))
     names = checkpointed(names.withColumn("name_id", F.monotonically_increasing_id()))
+    around_gap = "concat(gap_at, ':', substr(plain, 1, gap_at), substr(plain, gap_at + gap_width + 1))"
     patterns = (
         names.selectExpr("name_id", "translate(lower(report_name), ' _', '') AS plain")
         .selectExpr("*", "explode(sequence(0, length(plain))) AS gap_at")
         .selectExpr("*", "explode(if(gap_at < length(plain), array(0, 1), array(0))) AS gap_width")
-        .selectExpr(
-            "name_id",
-            "unhex(md5(concat(gap_at, ':', substr(plain, 1, gap_at), substr(plain, gap_at + gap_width + 1)))) AS pattern",
-        )
+        .selectExpr("name_id", f"unhex(md5({around_gap})) AS pattern")
     )
     members = names.join(linked_groups(patterns, "name_id", "pattern"), "name_id", "left")
     members = members.withColumn("component", F.coalesce("component", "name_id"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.months import is_valid_month, month_number
-from tallyhouse.operators.silver import by_people, with_known
+from tallyhouse.functions.months import month_number
+from tallyhouse.operators.silver import by_people, dated, executed, with_known
 from tallyhouse.schema import Schema
 from tallyhouse.sources.scratch import checkpointed
 
@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 1000
 
 def user_sketches(silver: DataFrame) -> DataFrame:
     """One mergeable sketch of the active people per lab and month."""
-    rows = by_people(with_known(silver, "entity")).where(is_valid_month("report_month"))
+    rows = dated(by_people(with_known(silver, "entity")))
     # Sketches skip empty text, so logins go in as hashes: the empty login is a user too.
     sketch = F.hll_sketch_agg(F.xxhash64("user_name_clean"), SKETCH_BITS)
     return rows.groupBy("entity", "report_month").agg(sketch.alias("users"))
@@ -62,7 +62,7 @@ def heavy_reports(silver: DataFrame, min_percent: int = 1) -> DataFrame:
     Partial sums shrink the heavy reports before the shuffle as well as a frequency sketch would, so the figures
     are exact.
     """
-    runs = with_known(silver, "report_name").where("user_exec_count > 0").where(is_valid_month("report_month"))
+    runs = executed(with_known(silver, "report_name"))
     reports = runs.groupBy("report_month", "report_name").agg(*named(estimated_executions="sum(user_exec_count)"))
     reports = checkpointed(reports)
     months = reports.groupBy("report_month").agg(*named(month_executions="sum(estimated_executions)"))

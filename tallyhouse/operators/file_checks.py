@@ -8,7 +8,8 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import read_number
 from tallyhouse.operators.bronze import expected_headers, has_repeated_names, is_csv, loadable, text_fields
 from tallyhouse.schema import FIGURES
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import PLACE, Extracts
+from tallyhouse.sources.scratch import checkpointed
 
 
 def header_drift(extracts: Extracts, *file_key: str) -> DataFrame:
@@ -57,3 +58,18 @@ def column_fill(extracts: Extracts) -> DataFrame:
             (all_rows - F.col("filled_rows")).alias("empty_rows"),
         )
     )
+
+
+def duplicate_files(extracts: Extracts) -> DataFrame:
+    """The loadable files that hold the same data lines as another, in any order, and so would count twice.
+
+    The files must carry `file_id` and `arrived_at`; `first_file_id` is the copy that came first. Files are compared
+    by two sums of their lines' hashes, so only one short row per file is shuffled.
+    """
+    sums = ", ".join(f"sum(CAST(xxhash64({seed}, line) AS decimal(20, 0)))" for seed in (1, 2))
+    files = loadable(extracts).lines.groupBy("file_id", *PLACE, "arrived_at")
+    files = checkpointed(files.agg(*named(row_count="count(*)", content=f"struct({sums})")))
+    groups = files.groupBy("content").agg(
+        *named(first_file_id="min_by(file_id, struct(arrived_at, file_id))", copies="count(*)")
+    )
+    return files.join(groups.where("copies > 1"), "content").drop("content", "arrived_at")

@@ -6,7 +6,7 @@ and null matches nothing.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
@@ -37,40 +37,29 @@ def passing_rows(gold: DataFrame, settings: DataFrame) -> DataFrame:
     A setting is filed under each value of its most selective list, or under `all` if it restricts nothing. A row
     looks up its own three values and `all` in an equi-join, so it only meets settings that it may pass.
     """
-    restricting = {name: f"size({name}) > 0" for name in FILTERED_COLUMNS}
-    leading_list = " ".join(f"WHEN {test} THEN '{name}'" for name, test in restricting.items())
-    its_values = " ".join(f"WHEN {test} THEN array_distinct({name})" for name, test in restricting.items())
-    index = settings.selectExpr(
-        "*",
-        f"CASE {leading_list} ELSE 'all' END AS filed_under",
-        f"explode(CASE {its_values} ELSE array('') END) AS filed_value",
-    ).selectExpr(
-        "filter_id",
-        "filed_under",
-        "filed_value",
-        *(f"CASE WHEN {test} AND filed_under != '{name}' THEN {name} END AS {name}" for name, test in restricting.items()),
-    )
     lookups = ", ".join(f"'{name}', {column}" for name, column in FILTERED_COLUMNS.items())
     probes = gold.selectExpr("*", f"stack(4, {lookups}, 'all', '') AS (filed_under, filed_value)")
     other_lists = (f"({name} IS NULL OR array_contains({name}, {column}))" for name, column in FILTERED_COLUMNS.items())
-    matches = probes.join(index, ["filed_under", "filed_value"]).where(" AND ".join(other_lists))
+    matches = probes.join(_filed(settings), ["filed_under", "filed_value"]).where(" AND ".join(other_lists))
     return matches.selectExpr("filter_id", *gold.columns)
 
 
 def filtered_headline(gold: DataFrame, settings: DataFrame) -> DataFrame:
     """The headline numbers under every saved setting, also those that nothing passes."""
-    cells = gold.groupBy(*FILTERED_COLUMNS.values(), "is_system_account")
-    cells = cells.agg(*named(total_executions="sum(total_executions)"))
-    figures = kpis.headline(passing_rows(cells, settings), "filter_id")
+    figures = kpis.headline(passing_rows(_cells(gold, "is_system_account"), settings), "filter_id")
     counts = ["total_unique_reports", "total_active_users", "total_labs"]
     return settings.select("filter_id").join(figures, "filter_id", "left").fillna(0, counts)
 
 
 def filtered_top_reports(gold: DataFrame, settings: DataFrame, top: int = kpis.TOP) -> DataFrame:
     """The most executed reports under every saved setting, filtering before ranking."""
-    usage = kpis.report_usage(passing_rows(gold, settings), "filter_id")
-    order = [F.desc("total_executions"), "report_name", "entity"]
-    return top_per_group(usage, ["filter_id"], order, top, "report_rank")
+    return _leading(kpis.report_usage(passing_rows(gold, settings), "filter_id"), top)
+
+
+def leading_reports(gold: DataFrame, settings: DataFrame, top: int = kpis.TOP) -> DataFrame:
+    """The reports and labs that `filtered_top_reports` shows under any setting, found from sums alone."""
+    totals = passing_rows(_cells(gold), settings).groupBy("filter_id", *kpis.LAB_REPORT).agg(_executions())
+    return _leading(totals, top).select(*kpis.LAB_REPORT).distinct()
 
 
 def slice_totals(gold: DataFrame) -> DataFrame:
@@ -92,3 +81,30 @@ def slice_totals(gold: DataFrame) -> DataFrame:
         *totals, *named(months="bit_or(months)", **{flag: f"grouping({key}) = 0" for flag, key in flags.items()})
     )
     return cube.groupBy(*flags, *keys).agg(*totals, *named(active_months="coalesce(sum(bit_count(months)), 0)"))
+
+
+def _filed(settings: DataFrame) -> DataFrame:
+    """Each setting once per value that it is filed under, with only those lists that remain to be checked."""
+    restricts = {name: f"size({name}) > 0" for name in FILTERED_COLUMNS}
+    leading_list = " ".join(f"WHEN {test} THEN '{name}'" for name, test in restricts.items())
+    its_values = " ".join(f"WHEN {test} THEN array_distinct({name})" for name, test in restricts.items())
+    filed = settings.selectExpr(
+        "*",
+        f"CASE {leading_list} ELSE 'all' END AS filed_under",
+        f"explode(CASE {its_values} ELSE array('') END) AS filed_value",
+    )
+    remaining = {name: f"if({test} AND filed_under != '{name}', {name}, NULL)" for name, test in restricts.items()}
+    return filed.select("filter_id", "filed_under", "filed_value", *named(**remaining))
+
+
+def _cells(gold: DataFrame, *keep: str) -> DataFrame:
+    """Executions per lab, report and user. No filter looks at months or paths, so they are added up first."""
+    return gold.groupBy(*FILTERED_COLUMNS.values(), *keep).agg(_executions())
+
+
+def _executions() -> Column:
+    return F.sum("total_executions").alias("total_executions")
+
+
+def _leading(usage: DataFrame, top: int) -> DataFrame:
+    return top_per_group(usage, ["filter_id"], kpis.most_executed_first(), top, "report_rank")

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.accounts import account_parts
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.rounding import MEASURED_DECIMALS, SECOND_DECIMALS, rounded_max, rounded_mean
+from tallyhouse.functions.rounding import MEASURED_DECIMALS, SECOND_DECIMALS, rounded, rounded_mean
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.schema import GOLD_KEYS, GOLD_MEASURES
+from tallyhouse.schema import GOLD, GOLD_GRAIN, GOLD_KEYS, GOLD_MEASURES
 
 
 def summarise(silver: DataFrame) -> DataFrame:
@@ -15,11 +16,11 @@ def summarise(silver: DataFrame) -> DataFrame:
     Executions come from `user_exec_count`: `nb_executions` is the report's total, repeated on every account's
     row, and summing it would count many times over. Means are unweighted.
     """
-    return silver.groupBy(*GOLD_KEYS).agg(
+    summary = silver.groupBy(*GOLD_GRAIN).agg(
         *named(
             total_executions="sum(user_exec_count)",
             avg_duration_sec=_mean_seconds("avg_total_duration_sec"),
-            max_duration_sec=rounded_max("max_total_duration_sec", SECOND_DECIMALS, MEASURED_DECIMALS),
+            max_duration_sec=_seconds("max(max_total_duration_sec)"),
             p95_duration_sec=_mean_seconds("p95_total_duration_sec"),
             avg_data_retrieval_sec=_mean_seconds("avg_data_retrieval_sec"),
             avg_processing_sec=_mean_seconds("avg_processing_sec"),
@@ -28,15 +29,17 @@ def summarise(silver: DataFrame) -> DataFrame:
             avg_byte_count=rounded_mean("avg_byte_count", 0),
         )
     )
+    return _with_all_keys(summary).selectExpr(*GOLD)
 
 
 def execution_rows(silver: DataFrame) -> DataFrame:
-    """Gold's keys and `total_executions`, not yet grouped.
+    """Gold's keys, `total_executions` and `max_duration_sec`, not yet grouped.
 
-    Sums and distinct counts come out the same on these rows as on gold. When gold isn't stored, KPIs that need
-    nothing else can take them and skip gold's wide shuffle.
+    Sums, maxima and distinct counts come out the same on these rows as on gold. When gold isn't stored, KPIs that
+    need no mean can take them and skip gold's wide shuffle.
     """
-    return silver.selectExpr(*GOLD_KEYS, "user_exec_count AS total_executions")
+    measures = named(total_executions="user_exec_count", max_duration_sec=_seconds("max_total_duration_sec"))
+    return silver.select(*GOLD_KEYS, *measures)
 
 
 def month_slice(gold: DataFrame, month: str) -> DataFrame:
@@ -50,16 +53,25 @@ def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     A deleted row shows its old measures, all others their new ones.
     """
     measures = f"struct({', '.join(GOLD_MEASURES)})"
-    before = old.selectExpr(*GOLD_KEYS, f"{measures} AS before")
-    after = new.selectExpr(*GOLD_KEYS, f"{measures} AS after")
+    before = old.selectExpr(*GOLD_GRAIN, f"{measures} AS before")
+    after = new.selectExpr(*GOLD_GRAIN, f"{measures} AS after")
+    differing = join_null_safe(before, after, GOLD_GRAIN, "full").where("before IS DISTINCT FROM after")
     kind = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
     return (
-        join_null_safe(before, after, list(GOLD_KEYS), "full")
-        .where("before IS DISTINCT FROM after")
+        _with_all_keys(differing)
         .selectExpr(*GOLD_KEYS, "coalesce(after, before) AS measures", f"{kind} AS change_type")
         .selectExpr(*GOLD_KEYS, "measures.*", "change_type")
     )
 
 
+def _with_all_keys(rows: DataFrame) -> DataFrame:
+    """Splitting the account again costs less than carrying its parts through a shuffle."""
+    return rows.withColumns(account_parts(F.col("user_name_raw")))
+
+
+def _seconds(value: str) -> Column:
+    return rounded(value, SECOND_DECIMALS, MEASURED_DECIMALS)
+
+
 def _mean_seconds(column: str) -> Column:
     return rounded_mean(column, SECOND_DECIMALS, MEASURED_DECIMALS)

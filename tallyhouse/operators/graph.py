@@ -70,7 +70,8 @@ def _merge_within_slices(edges: DataFrame, slices: int, seed: int) -> DataFrame:
         yield pd.DataFrame({"node": nodes[by_hash], "component": nodes[by_hash[root]]})
 
     kind = dict(edges.dtypes)["a"]
-    hashed = edges.repartition(slices, "a", "b").select("*", *named(**{f"hash_{end}": f"xxhash64({seed}, {end})" for end in "ab"}))
+    hashes = named(hash_a=f"xxhash64({seed}, a)", hash_b=f"xxhash64({seed}, b)")
+    hashed = edges.repartition(slices, "a", "b").select("*", *hashes)
     labels = hashed.mapInPandas(label_slice, f"node {kind}, component {kind}")
     return labels.groupBy("node").agg(*named(component=f"min_by(component, xxhash64({seed}, component))"))
 
@@ -78,4 +79,4 @@ def _merge_within_slices(edges: DataFrame, slices: int, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in "ab":
         edges = edges.join(merge.selectExpr(f"node AS {end}", f"component AS new_{end}"), end)
-    return edges.where("new_a != new_b").select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+    return edges.where("new_a != new_b").select(*named(a=F.least("new_a", "new_b"), b=F.greatest("new_a", "new_b")))

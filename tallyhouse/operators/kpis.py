@@ -4,16 +4,17 @@ Null labs, reports and users form groups of their own but are never counted as d
 breaks ties by its keys, so results don't depend on how the data is partitioned.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import person
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.rounding import SECOND_DECIMALS, rounded_mean
-from tallyhouse.operators.ordering import numbered, top_per_group
+from tallyhouse.operators.ordering import numbered, top_per_group, top_with_ties
 from tallyhouse.sources.scratch import checkpointed
 
 TOP = 10
+LAB_REPORT = ("report_name", "entity")
 
 # The stages of an execution and the gold columns that time them.
 STAGE_COLUMNS = {
@@ -54,12 +55,23 @@ def report_usage(gold: DataFrame, *by: str) -> DataFrame:
     """Like `reports_by_lab`, with the mean duration, and optionally split further by the `by` columns."""
     duration = rounded_mean("avg_duration_sec", SECOND_DECIMALS)
     usage = named(total_executions=_EXECUTIONS, unique_users=_ACCOUNTS, avg_duration_sec=duration)
-    return gold.groupBy(*by, "report_name", "entity").agg(*usage)
+    return gold.groupBy(*by, *LAB_REPORT).agg(*usage)
 
 
 def top_reports(gold: DataFrame, top: int = TOP) -> DataFrame:
     """The most executed reports; the same report in two labs competes twice."""
-    return report_usage(gold).orderBy(F.desc("total_executions"), "report_name", "entity").limit(top)
+    return report_usage(gold).orderBy(*most_executed_first()).limit(top)
+
+
+def leading_reports(gold: DataFrame, top: int = TOP) -> DataFrame:
+    """The reports and labs that `top_reports` shows, found from sums alone."""
+    totals = gold.groupBy(*LAB_REPORT).agg(*named(total_executions=_EXECUTIONS))
+    return totals.orderBy(*most_executed_first()).limit(top).select(*LAB_REPORT)
+
+
+def most_executed_first() -> list[Column | str]:
+    """The order in which the rows of `report_usage` are ranked."""
+    return [F.desc("total_executions"), *LAB_REPORT]
 
 
 def top_users(gold: DataFrame, top: int = TOP) -> DataFrame:
@@ -90,7 +102,7 @@ def account_split_by_lab(gold: DataFrame) -> DataFrame:
 
 def report_durations(gold: DataFrame) -> DataFrame:
     """The durations of every report in every lab. Means are taken over gold rows, unweighted."""
-    return gold.groupBy("report_name", "entity").agg(
+    return gold.groupBy(*LAB_REPORT).agg(
         *named(
             avg_duration_sec=rounded_mean("avg_duration_sec", SECOND_DECIMALS),
             max_duration_sec="max(max_duration_sec)",
@@ -103,7 +115,7 @@ def report_durations(gold: DataFrame) -> DataFrame:
 
 def slowest_reports(gold: DataFrame) -> DataFrame:
     """All of `report_durations`, slowest first by 95th percentile."""
-    return report_durations(gold).orderBy(F.desc("p95_duration_sec"), "report_name", "entity")
+    return report_durations(gold).orderBy(F.desc("p95_duration_sec"), *LAB_REPORT)
 
 
 def slowest_by_lab(gold: DataFrame, top: int = TOP) -> DataFrame:
@@ -120,18 +132,16 @@ def stage_durations(gold: DataFrame) -> DataFrame:
 
 def heaviest_reports(gold: DataFrame) -> DataFrame:
     """Mean rows and bytes of every report in every lab, heaviest first."""
-    return _volumes(gold, "report_name", "entity").orderBy(F.desc("avg_byte_count"), "report_name", "entity")
+    return _volumes(gold, *LAB_REPORT).orderBy(F.desc("avg_byte_count"), *LAB_REPORT)
 
 
 def heaviest_breakdown(gold: DataFrame, top: int = TOP) -> DataFrame:
     """The heaviest reports over all labs, broken down by lab and user. Equally heavy reports share a rank."""
-    volumes = _volumes(gold.where("report_name IS NOT NULL"), "report_name", "entity", "user_name_clean")
-    volumes = checkpointed(volumes)
+    keys = [*LAB_REPORT, "user_name_clean"]
+    volumes = checkpointed(_volumes(gold.where("report_name IS NOT NULL"), *keys))
     weights = volumes.groupBy("report_name").agg(*named(weight="avg(avg_byte_count)"))
-    # Each task passes on only its own leaders, so the single ranking task sees `top` reports per task, plus ties.
-    ranked = weights.select("report_name", F.rank().over(Window.orderBy(F.desc("weight"))).alias("global_rank"))
-    leaders = volumes.join(ranked.where(F.col("global_rank") <= top), "report_name")
-    return leaders.orderBy("global_rank", F.desc("avg_byte_count"), "report_name", "entity", "user_name_clean")
+    leaders = top_with_ties(weights, "weight", top, "global_rank").drop("weight")
+    return volumes.join(leaders, "report_name").orderBy("global_rank", F.desc("avg_byte_count"), *keys)
 
 
 def execution_detail(gold: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources.scratch import checkpointed
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
@@ -63,3 +64,14 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)
+
+
+def top_with_ties(rows: DataFrame, value: str, count: int, name: str) -> DataFrame:
+    """The rows that fewer than `count` rows exceed in `value`, with their rank in a new last column. Null is least.
+
+    Only the `count` greatest distinct values are ranked in one task and broadcast, however many rows tie.
+    """
+    greatest = rows.groupBy(value).count().orderBy(F.desc(value)).limit(count)
+    rank = F.sum("count").over(Window.orderBy(F.desc(value))) - F.col("count") + 1
+    ranks = greatest.select(value, rank.alias(name)).where(F.col(name) <= count)
+    return join_null_safe(rows, F.broadcast(ranks), [value]).withColumn(name, F.col(name).cast("int"))

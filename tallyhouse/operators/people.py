@@ -1,7 +1,6 @@
 """Who the users are, and how they tie labs together."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.months import month_number, month_text
@@ -15,36 +14,25 @@ def user_directory(silver: DataFrame) -> DataFrame:
 
     `home_entity` is the lab where the login runs the most; the smallest name wins a tie.
     """
-    rows = by_people(silver).withColumn("month", month_number("report_month"))
-    per_lab = rows.groupBy("user_name_clean", "entity").agg(
-        *named(executions="coalesce(sum(user_exec_count), 0)", first="min(month)", last="max(month)")
+    facets = ["user_domain", "entity", "report_name"]
+    per_facet = (
+        by_people(silver)
+        .withColumn("month", month_number("report_month"))
+        .groupingSets([["user_name_clean", facet] for facet in facets], "user_name_clean", *facets)
+        .agg(*named(executions="coalesce(sum(user_exec_count), 0)", first="min(month)", last="max(month)"))
     )
-    labs = per_lab.groupBy("user_name_clean").agg(
+    return per_facet.groupBy("user_name_clean").agg(
         *named(
+            domains="sort_array(collect_list(user_domain))",
             lab_count="count(entity)",
-            total_executions="sum(executions)",
+            report_count="count(report_name)",
+            # Every row has a domain, so that facet covers all executions once.
+            total_executions="sum(executions) FILTER (WHERE user_domain IS NOT NULL)",
             home_entity="min_by(entity, struct(-executions, entity)) FILTER (WHERE entity IS NOT NULL)",
             first_month=month_text("min(first)"),
             last_month=month_text("max(last)"),
         )
     )
-    names = (
-        rows.select("user_name_clean", "user_domain", "report_name")
-        .groupingSets([["user_name_clean", "user_domain"], ["user_name_clean", "report_name"]], "user_name_clean", "user_domain", "report_name")
-        .count()
-        .groupBy("user_name_clean")
-        .agg(*named(domains="sort_array(collect_list(user_domain))", report_count="count(report_name)"))
-    )
-    return labs.join(names, "user_name_clean").selectExpr(
-        "user_name_clean",
-        "domains",
-        "lab_count",
-        "report_count",
-        "total_executions",
-        "home_entity",
-        "first_month",
-        "last_month",
-    )
 
 
 def lab_groups(silver: DataFrame) -> DataFrame:
@@ -54,4 +42,4 @@ def lab_groups(silver: DataFrame) -> DataFrame:
     linked = linked_groups(with_known(logins, "login"), "entity", "login")
     groups = linked.groupBy("component").agg(*named(group_id="min(entity)", group_size="count(*)"))
     labs = logins.select("entity").distinct().join(linked.join(groups, "component"), "entity", "left")
-    return labs.select("entity", *named(group_id=F.coalesce("group_id", "entity"), group_size="coalesce(group_size, 1)"))
+    return labs.select("entity", *named(group_id="coalesce(group_id, entity)", group_size="coalesce(group_size, 1)"))

@@ -173,7 +173,7 @@ def column_profile(bronze: DataFrame) -> DataFrame:
         ", ".join([str(place), *(name if kind == slot_kind else f"{slot_kind}(NULL)" for slot_kind in slots)])
         for place, (name, kind) in enumerate(EXTRACT.items())
     )
-    values = bronze.selectExpr("source_month", f"stack({len(EXTRACT)}, {cells}) AS (place, {', '.join(slots.values())})")
+    values = bronze.select("source_month", F.expr(f"stack({len(EXTRACT)}, {cells})").alias("place", *slots.values()))
     profile = (
         values.groupBy(*values.columns)
         .count()

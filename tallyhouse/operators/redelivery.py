@@ -47,7 +47,8 @@ def restatement(bronze: DataFrame, reload: DataFrame) -> DataFrame:
     Every row is read once and marked with the sides, before and after, that it counts for.
     """
     reloaded = reload.select("source_month").distinct().withColumn("is_replaced", F.lit(True))
-    old = bronze.join(reloaded, "source_month", "left").selectExpr(*BRONZE, "true AS before", "is_replaced IS NULL AS after")
+    old = bronze.join(reloaded, "source_month", "left")
+    old = old.selectExpr(*BRONZE, "true AS before", "is_replaced IS NULL AS after")
     rows = clean(old.unionByName(reload.selectExpr(*BRONZE, "false AS before", "true AS after")), "before", "after")
     sides = ("before", "after")
     per_person = rows.groupBy(*_LAB_MONTH, person().alias("person")).agg(

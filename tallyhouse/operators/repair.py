@@ -2,9 +2,6 @@
 
 `tabs`: a `.csv` file that is tab-delimited, with every line wrapped in double quotes.
 `extension`: comma-separated text saved under a workbook's name.
-
-A repaired copy is named `<repair><part>-<original name>.csv`. The lab label comes after the last dash, so it
-doesn't change, while copies can't collide with each other and a large file can be saved in parts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import is_wrapped_tab_line, tab_line_as_csv
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING
+from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING, copy_name
 from tallyhouse.operators.bronze import is_csv, loadable, typed_fields
 from tallyhouse.schema import EXTRACT
-from tallyhouse.sources.extracts import PLACE, Extracts
-
-LINES_PER_PART = 50_000
+from tallyhouse.sources.extracts import LINES_PER_PART, PLACE, Extracts
 
 _COPY_NAME = r"(?s)\A([a-z]+)\d+-(.*)\.csv\z"
 
@@ -38,10 +33,9 @@ def repaired_copies(extracts: Extracts, lines_per_part: int = LINES_PER_PART) ->
     parts = lines.groupBy(*PLACE, "header_line", "repair", F.expr(f"line_no div {lines_per_part} + 1 AS part")).agg(
         F.sort_array(F.collect_list(F.struct("line_no", _as_csv("line").alias("text")))).alias("lines")
     )
-    stem = F.regexp_replace("file_name", r"\.[a-z]+\z", "")
     return parts.select(
         "folder_name",
-        F.format_string(f"%s%d-%s{CSV_ENDING}", "repair", "part", stem).alias("file_name"),
+        copy_name(F.col("repair"), F.col("part"), F.lit("")).alias("file_name"),
         F.concat_ws("\r\n", _as_csv("header_line"), "lines.text", F.lit("")).alias("content"),
     )
 

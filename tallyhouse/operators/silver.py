@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.accounts import account_domain, account_login, is_system_account, normal_account
+from tallyhouse.functions.accounts import account_parts, normal_account, person
 from tallyhouse.functions.expressions import computed_once, named
 from tallyhouse.functions.months import is_valid_month, month_number, standard_month
 from tallyhouse.schema import EXTRACT, FIGURES, SILVER, require_columns
@@ -16,20 +16,8 @@ _MEASURES = [name for name in FIGURES if name not in ("user_exec_count", "nb_exe
 def clean(bronze: DataFrame, *keep: str) -> DataFrame:
     """One silver row per bronze row, followed by the `keep` columns. Works on streams too, and never shuffles."""
     require_columns(bronze, REQUIRED_COLUMNS)
-    account = F.col("user_name_raw")
-    return (
-        bronze.withColumns(
-            {"report_month": standard_month("report_month"), "user_name_raw": normal_account("user_name")}
-        )
-        .withColumns(
-            {
-                "user_name_clean": account_login(account),
-                "user_domain": account_domain(account),
-                "is_system_account": is_system_account(account),
-            }
-        )
-        .selectExpr(*SILVER, *keep)
-    )
+    standard = {"report_month": standard_month("report_month"), "user_name_raw": normal_account("user_name")}
+    return bronze.withColumns(standard).withColumns(account_parts(F.col("user_name_raw"))).selectExpr(*SILVER, *keep)
 
 
 def dated(silver: DataFrame) -> DataFrame:
@@ -44,7 +32,7 @@ def with_known(rows: DataFrame, *columns: str) -> DataFrame:
 
 def by_people(silver: DataFrame) -> DataFrame:
     """The rows that have a login and don't belong to a system account."""
-    return silver.where("NOT is_system_account AND user_name_clean IS NOT NULL")
+    return with_known(silver.withColumn("user_name_clean", computed_once(person())), "user_name_clean")
 
 
 def executed(silver: DataFrame) -> DataFrame:
@@ -77,11 +65,10 @@ def latest_folder_rows(silver: DataFrame, folders: DataFrame) -> DataFrame:
     Rows without a lab or a valid month can't be matched to a later delivery and all stay.
     """
     slot = ["entity", "report_month"]
-    deliveries = with_known(silver, "entity").where(is_valid_month("report_month")).select(*slot, "source_month")
+    deliveries = dated(with_known(silver, "entity").select(*slot, "source_month").distinct())
     # Only lab months that came more than once matter, which keeps the joined side a small part of them.
     contested = (
-        deliveries.distinct()
-        .join(folders.selectExpr("folder_name AS source_month", "period_start"), "source_month", "left")
+        deliveries.join(folders.selectExpr("folder_name AS source_month", "period_start"), "source_month", "left")
         .groupBy(*slot)
         .agg(*named(latest="max(struct(period_start, source_month)).source_month", folder_count="count(*)"))
         .where("folder_count > 1")

@@ -23,7 +23,7 @@ def similar_labs(rows: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_re
     rules out most chance meetings inside the join, and only the rest are counted exactly.
     """
     uses = checkpointed(with_known(rows, "entity", "report_name").select("entity", "report_name").distinct())
-    words = ", ".join(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in range(_SIGNATURE_WORDS))
+    words = ", ".join(f"bit_or(if(bit div 64 = {no}, shiftleft(1L, bit % 64), 0L))" for no in range(_SIGNATURE_WORDS))
     labs = (
         uses.selectExpr("entity", f"pmod(hash(report_name), {64 * _SIGNATURE_WORDS}) AS bit")
         .groupBy("entity")

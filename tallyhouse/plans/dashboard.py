@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.expressions import named
 from tallyhouse.operators import kpis
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
         table = warehouse.table(f"dashboard/{name}", dict(rows.dtypes))
         table.overwrite(rows)
         executions = "sum(total_executions)" if "total_executions" in table.schema else "bigint(NULL)"
-        return table.read().selectExpr(f"'{name}' AS dataset", "count(*) AS row_count", f"{executions} AS total_executions")
+        return table.read().select(*named(dataset=f"'{name}'", row_count="count(*)", total_executions=executions))
 
     with ThreadPoolExecutor(len(DATASETS)) as pool:
         # Each thread gets its own copy of the caller's job group and scheduler pool.

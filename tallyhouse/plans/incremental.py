@@ -14,7 +14,7 @@ from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.redelivery import SLOT, current_deliveries
 from tallyhouse.operators.silver import clean
 from tallyhouse.plans.ingest import read_folders
-from tallyhouse.schema import GOLD, GOLD_KEYS
+from tallyhouse.schema import GOLD, GOLD_GRAIN
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def merge_changes(gold: Table, changes: DataFrame) -> None:
 
     `changes` must be stored or checkpointed, because the table they were derived from is rewritten.
     """
-    gold.replace_keys(changes.select(*GOLD_KEYS), changes.where("change_type != 'delete'").select(*GOLD))
+    gold.replace_keys(changes.select(*GOLD_GRAIN), changes.where("change_type != 'delete'").select(*GOLD))
 
 
 def _update_layers(

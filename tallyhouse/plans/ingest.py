@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.bronze import bronze_rows, load_report, unknown_headers
 from tallyhouse.operators.repair import needed_repair, repaired_copies
@@ -13,6 +14,7 @@ from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.landing import folder_table, save_files, scan_folders, with_unread_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.workbooks import sheet_copies
 
 log = logging.getLogger(__name__)
 
@@ -23,26 +25,27 @@ class NothingToLoadError(RuntimeError):
 
 def repair_files(delivered: Extracts, prepared: Location, scratch: Scratch) -> Extracts:
     """Save comma-separated copies of the files that need repair in the new folder `prepared`, and read them back."""
-    if prepared.names():
-        raise ValueError(f"{prepared.path} is not empty")
-    saved = save_files(repaired_copies(delivered), prepared)
-    log.info("saved %d repaired files in %s", saved, prepared.path)
-    return scan_folders(prepared, prepared.names(folders_only=True), scratch)
+    return _save_and_read(repaired_copies(delivered), prepared, scratch)
 
 
-def read_folders(warehouse: Warehouse, base: str, folders: Collection[str], scratch: Scratch, *, repair: bool) -> DataFrame:
+def read_folders(
+    warehouse: Warehouse, base: str, folders: Collection[str], scratch: Scratch, *, repair: bool
+) -> DataFrame:
     """The bronze rows of these folders, unknown columns included; they can be used while `scratch` lasts.
 
     What happened to each file goes into the warehouse's load report, and no bad file or missing folder stops the
-    others. With `repair`, repaired copies are kept under the warehouse's `prepared` folder and stand in for their
-    originals, which stay as they are.
+    others. With `repair`, badly exported files and workbooks are loaded through comma-separated copies, which are
+    kept under the warehouse's `prepared` folder. The delivered files stay as they are.
     """
     landing = Location(warehouse.spark, base)
     scanned = scan_folders(landing, folders, scratch)
     extracts = Extracts(scratch.keep(with_unread_files(scanned.files, landing)), scanned.lines)
     if repair:
-        copies = repair_files(extracts, warehouse.root / f"prepared/{uuid.uuid4().hex}", scratch)
-        extracts = extracts.where(needed_repair().isNull()).union(copies)
+        is_listed = F.col("folder_name").isin(list(folders))
+        listed = extracts.where(is_listed)
+        copies = repaired_copies(listed).union(sheet_copies(listed.files, landing))
+        prepared = _save_and_read(copies, warehouse.root / f"prepared/{uuid.uuid4().hex}", scratch)
+        extracts = extracts.where(needed_repair().isNull() | ~is_listed).union(prepared)
 
     warehouse.load_report.overwrite(load_report(extracts.files, folder_table(landing, folders)))
     outcomes = dict(warehouse.load_report.read().groupBy("status").count().collect())
@@ -57,3 +60,11 @@ def load_bronze(warehouse: Warehouse, base: str, folders: Collection[str], *, re
     """Make these folders the whole bronze table and return its row count. A failed read leaves it as it was."""
     with Scratch(warehouse.spark) as scratch:
         return warehouse.bronze.overwrite(read_folders(warehouse, base, folders, scratch, repair=repair))
+
+
+def _save_and_read(copies: DataFrame, prepared: Location, scratch: Scratch) -> Extracts:
+    if prepared.names():
+        raise ValueError(f"{prepared.path} is not empty")
+    saved = save_files(copies, prepared)
+    log.info("saved %d prepared files in %s", saved, prepared.path)
+    return scan_folders(prepared, prepared.names(folders_only=True), scratch)

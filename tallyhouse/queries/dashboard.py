@@ -1,10 +1,12 @@
 """The dashboard's datasets and filters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import filters, gold, kpis
-from tallyhouse.queries.layers import executions_of, gold_of
+from tallyhouse.queries.layers import executions_of, gold_of, gold_part_of
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import Scratch
 
 
 def kpi_headline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,8 @@ def kpi_reports_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_top_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most executed reports, each at its lab."""
-    return kpis.top_reports(gold_of(spark, data_dir))
+    ten_leaders = kpis.leading_reports(executions_of(spark, data_dir))
+    return kpis.top_reports(gold_part_of(spark, data_dir, F.broadcast(ten_leaders)))
 
 
 def kpi_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +92,11 @@ def kpi_filtered_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_filtered_top_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most executed reports under each saved filter setting."""
-    return filters.filtered_top_reports(gold_of(spark, data_dir), read_input(spark, data_dir, "dashboard_filters"))
+    settings = read_input(spark, data_dir, "dashboard_filters")
+    leaders = Scratch(spark).keep(filters.leading_reports(executions_of(spark, data_dir), settings))
+    return filters.filtered_top_reports(gold_part_of(spark, data_dir, leaders), settings)
 
 
 def kpi_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every setting that gives each filter one value or none."""
-    return filters.slice_totals(gold_of(spark, data_dir))
+    return filters.slice_totals(executions_of(spark, data_dir))

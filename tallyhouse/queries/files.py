@@ -22,6 +22,11 @@ def file_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.bad_cells(_files_of_listed_folders(spark, data_dir), "file_id")
 
 
+def file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were delivered more than once, under any name, and that a load would count each time."""
+    return file_checks.duplicate_files(_files_of_listed_folders(spark, data_dir))
+
+
 def bronze_union_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of all loadable files united by name, and how well each is filled."""
     return file_checks.column_fill(_files_of_listed_folders(spark, data_dir))

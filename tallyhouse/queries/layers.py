@@ -3,22 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.gold import execution_rows, summarise
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.silver import clean
 from tallyhouse.sources.inputs import read_input
 
 
 def bronze_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows as they are."""
     return read_input(spark, data_dir, "exec_stats")
 
 
 def silver_of(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The cleaned rows, followed by the bronze columns to `keep`."""
     return clean(bronze_of(spark, data_dir), *keep)
 
 
 def gold_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of all cleaned rows."""
     return summarise(silver_of(spark, data_dir))
 
 
 def executions_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheaper stand-in for gold where only sums of executions and distinct counts are needed."""
+    """A cheaper stand-in for gold where no mean is needed."""
     return execution_rows(silver_of(spark, data_dir))
+
+
+def gold_part_of(spark: SparkSession, data_dir: str, keys: DataFrame) -> DataFrame:
+    """The gold rows that match a row of `keys` on all its columns. No other row is summarised or shuffled."""
+    return summarise(join_null_safe(silver_of(spark, data_dir), keys, keys.columns, "left_semi"))

@@ -34,7 +34,8 @@ EXTRACT_FIELDS = (
     ExtractField("avg_byte_count", "Avg_ByteCount", "bigint"),
 )
 
-EXPECTED_HEADERS = tuple(field.header.lower() for field in EXTRACT_FIELDS)
+COLUMN_BY_HEADER = {field.header.lower(): field.column for field in EXTRACT_FIELDS}
+"""Headers match in any case, so they are kept in lower case."""
 
 EXTRACT: Schema = {field.column: field.type for field in EXTRACT_FIELDS}
 FIGURES: Schema = {name: kind for name, kind in EXTRACT.items() if kind != "string"}
@@ -80,6 +81,9 @@ GOLD_MEASURES: Schema = {
 }
 GOLD: Schema = {**GOLD_KEYS, **GOLD_MEASURES}
 
+GOLD_GRAIN = ("entity", "report_month", "report_name", "item_path", "user_name_raw")
+"""Enough to tell gold rows apart: the other three keys follow from `user_name_raw`."""
+
 LOAD_REPORT: Schema = {
     "folder_name": "string",
     "file_name": "string",
@@ -89,6 +93,16 @@ LOAD_REPORT: Schema = {
     "column_count": "int",
 }
 
+HEADER_STYLE_NAMES = {field.column: field.header for field in EXTRACT_FIELDS} | {
+    "user_name_raw": "UserName_Raw",
+    "user_name_clean": "UserName_Clean",
+    "user_domain": "Domain",
+    "is_system_account": "IsSystemAccount",
+    "source_lab": "_source_lab",
+    "source_month": "_source_month",
+}
+"""The columns as they are called in SQL that follows the extracts' headers."""
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that the next step needs."""

@@ -5,14 +5,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import first_filled_line, header_names, is_filled, leading_blank_lines, split_lines
+from tallyhouse.functions.delimited import (
+    count_filled_lines,
+    first_filled_line,
+    header_names,
+    is_filled,
+    leading_blank_lines,
+    split_lines,
+)
 from tallyhouse.functions.expressions import computed_once, named
 from tallyhouse.functions.file_names import lab_label
-from tallyhouse.schema import EXTRACT_FIELDS
+from tallyhouse.schema import COLUMN_BY_HEADER
 from tallyhouse.sources.scratch import Scratch
 
 PLACE = ["folder_name", "file_name"]
 
+LINES_PER_PART = 50_000
+"""Prepared copies are saved in parts of this many lines, so that no task holds a large file whole."""
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -30,20 +40,16 @@ class Extracts:
 
     @classmethod
     def from_texts(cls, texts: DataFrame) -> "Extracts":
-        """From one row per file with its whole `file_text`, null if unreadable. Other columns are carried along.
+        """From one row per file with its whole `file_text`, null if unreadable. Other columns are carried along."""
+        return cls.from_outlines(with_outline(texts))
 
-        Each line gets its header while the file is split, so this needs no shuffle.
-        """
-        text = F.col("file_text")
-        files = texts.select("*", *named(is_readable=text.isNotNull(), header_line=computed_once(first_filled_line(text))))
-        files = _described(files)
-        lines = (
-            files.withColumn("header_no", leading_blank_lines(text) + 1)
-            .select("*", F.posexplode(split_lines(text)).alias("line_no", "line"))
-            .withColumn("line_no", F.expr("line_no + 1L"))
-        )
-        row_count = F.greatest(F.size(F.filter(split_lines(text), is_filled)).cast("bigint") - 1, F.lit(0))
-        return cls(files.withColumn("row_count", row_count).drop("file_text"), _after_header(lines.drop("file_text")))
+    @classmethod
+    def from_outlines(cls, outlined: DataFrame) -> "Extracts":
+        """From the rows of `with_outline`. Each line gets its header while the file is split, without a shuffle."""
+        files = _described(outlined)
+        lines = files.select("*", F.posexplode(split_lines(F.col("file_text"))).alias("line_no", "line"))
+        lines = lines.withColumn("line_no", F.expr("line_no + 1L")).drop("file_text", "row_count")
+        return cls(files.drop("file_text", "header_no"), _after_header(lines))
 
     @classmethod
     def from_blocks(cls, lines: DataFrame, scratch: Scratch) -> "Extracts":
@@ -86,12 +92,25 @@ class Extracts:
         return Extracts(self.files.where(condition), self.lines.where(condition))
 
     def union(self, other: "Extracts") -> "Extracts":
+        """These files and the others."""
         return Extracts(self.files.unionByName(other.files), self.lines.unionByName(other.lines))
 
 
+def with_outline(texts: DataFrame) -> DataFrame:
+    """Add all that the `files` view needs of `file_text`, so that a stored copy can serve it without the text."""
+    text = F.col("file_text")
+    outline = named(
+        is_readable=text.isNotNull(),
+        header_line=computed_once(first_filled_line(text)),
+        header_no=leading_blank_lines(text) + 1,
+        row_count=F.greatest(count_filled_lines(text).cast("bigint") - 1, F.lit(0)),
+    )
+    return texts.select("*", *outline)
+
+
 def _described(files: DataFrame) -> DataFrame:
     """Add what follows from a file's name and header line, so that it isn't worked out again for every line."""
-    places = (f"int(array_position(header, '{field.header.lower()}')) - 1 AS {field.column}" for field in EXTRACT_FIELDS)
+    places = (f"int(array_position(header, '{name}')) - 1 AS {column}" for name, column in COLUMN_BY_HEADER.items())
     files = files.withColumns({"source_lab": lab_label("file_name"), "header": header_names(F.col("header_line"))})
     return files.withColumn("field_places", F.expr(f"struct({', '.join(places)})"))
 

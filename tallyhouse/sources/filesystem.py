@@ -27,6 +27,7 @@ class Location:
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(given)
         self.path: str = self._path.toString()
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")

@@ -5,11 +5,11 @@ from collections.abc import Collection, Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING, lab_label
-from tallyhouse.sources.extracts import PLACE, Extracts
+from tallyhouse.sources.extracts import PLACE, Extracts, with_outline
 from tallyhouse.sources.filesystem import NO_FILE_TOO_OLD, Location, escape_glob
 from tallyhouse.sources.scratch import Scratch
 
@@ -25,6 +25,12 @@ _SCAN_OPTIONS = {
     "ignoreMissingFiles": "true",
     "recursiveFileLookup": "true",
 }
+# Each row of a snapshot is a whole file. Parquet would gather a hundred before it first looks at their size.
+_SNAPSHOT_OPTIONS = {
+    "parquet.block.size": str(WHOLE_FILE_BYTES),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
 
 
 def folder_table(base: Location, folders: Collection[str]) -> DataFrame:
@@ -61,13 +67,15 @@ def read_found(found: DataFrame, scratch: Scratch) -> Extracts:
     Every later step works on the snapshot. So the many small files are opened once, and the load report and the
     loaded rows agree even while labs go on uploading.
     """
-    texts = scratch.keep(found)
-    extracts = Extracts.from_texts(texts.where("NOT is_large").select(*_place(F.col("path")), "file_text"))
+    seen = Observation()
+    texts = scratch.keep(with_outline(found).observe(seen, F.bool_or("is_large").alias("any_large")), _SNAPSHOT_OPTIONS)
+    whole = texts.where("NOT is_large").select(*_place(F.col("path")), "*").drop("path", "is_large")
+    extracts = Extracts.from_outlines(whole)
+    if not seen.get["any_large"]:
+        return extracts
     # Spark needs the list of paths in this process anyway to plan a scan; their content stays on the executors.
     large = [escape_glob(path) for (path,) in texts.where("is_large").select("path").collect()]
-    if not large:
-        return extracts
-    lines = found.sparkSession.read.text(large, lineSep="\n").select(
+    lines = scratch.spark.read.text(large, lineSep="\n").select(
         *_place(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")),
         F.expr("_metadata.file_block_start AS block_start"),
         F.expr(r"if(endswith(value, '\r') AND is_valid_utf8(value), left(value, length(value) - 1), value) AS line"),
@@ -76,24 +84,27 @@ def read_found(found: DataFrame, scratch: Scratch) -> Extracts:
 
 
 def with_unread_files(files: DataFrame, base: Location) -> DataFrame:
-    """Add a row, marked as not readable, for every file in any folder of `base` that the scan didn't return."""
+    """Add a row for every file in any folder of `base` that the scan didn't return; only empty ones are readable."""
     listed = list_files(base).withColumn("source_lab", lab_label("file_name"))
-    return files.join(listed, listed.columns, "full").fillna(False, "is_readable")
+    united = files.join(listed, [*PLACE, "source_lab"], "full")
+    return united.withColumn("is_readable", F.coalesce("is_readable", F.col("size") == 0)).drop("size")
 
 
 def list_files(base: Location) -> DataFrame:
-    """`folder_name` and `file_name` of all files in all folders of `base`, listed by the executors."""
+    """`folder_name`, `file_name` and `size` of all files in all folders of `base`, listed by the executors."""
     system, root = base.for_tasks()
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for folder in batch["folder_name"].to_pylist():
                 entries = system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
-                names = pa.array([entry.base_name for entry in entries if entry.is_file], pa.string())
-                yield pa.record_batch({"folder_name": pa.repeat(folder, len(names)), "file_name": names})
+                files = [entry for entry in entries if entry.is_file]
+                if files:
+                    rows = [{"folder_name": folder, "file_name": file.base_name, "size": file.size} for file in files]
+                    yield pa.RecordBatch.from_pylist(rows)
 
     folders = folder_table(base, base.names(folders_only=True))
-    return folders.mapInArrow(list_folders, "folder_name string, file_name string")
+    return folders.mapInArrow(list_folders, "folder_name string, file_name string, size bigint")
 
 
 def save_files(files: DataFrame, base: Location) -> int:

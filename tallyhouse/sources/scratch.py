@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +48,12 @@ class Scratch(Location):
         self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` as Parquet and read them back.
+    def keep(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Write `rows` as Parquet, with any writer `options`, and read them back in this folder's session.
 
-        Unlike a checkpoint, the copy has a measured size by which Spark chooses joins, and columns it can skip.
+        Unlike a checkpoint, the copy has columns that Spark can skip, and a measured size: a join broadcasts it
+        only if it really is small, and shuffles it otherwise.
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+        rows.write.options(**(options or {})).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(path))

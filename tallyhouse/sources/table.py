@@ -1,4 +1,8 @@
-"""Stored Parquet tables that can be replaced as a whole, by partition or by key."""
+"""Stored Parquet tables that can be replaced as a whole, by partition or by key.
+
+Bulk writes don't shuffle: each task writes one file per month that it holds. Only the rows that a merge or an
+append adds are gathered by partition first, so that many small updates don't pile up many small files each.
+"""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -77,6 +81,7 @@ class Table:
         Each added row's key must be among `keys`, so doing it again changes nothing. Only the partitions of
         `keys` are read and rewritten; Spark swaps the new files in after it has read the old ones.
         """
+        rows = self._gathered(rows)
         if not self.location.exists():
             self.replace_partitions(rows)
             return
@@ -99,7 +104,7 @@ class Table:
         that an interrupted call left behind, and a reader never sees a row under two file names.
         """
         if not (staging / _COMMIT_MARK).exists():
-            self._write(rows, staging, "static")
+            self._write(self._gathered(rows), staging, "static")
         self.location.make_folder()
         for folder in staging.names(folders_only=True) if self.partition_by else [""]:
             source, target = staging / folder, self.location / folder
@@ -108,6 +113,10 @@ class Table:
                 if name.endswith(".parquet"):
                     (source / name).move_to(target / name)
 
+    def compact(self, partitions: Collection[str] | None = None) -> int:
+        """Rewrite these partitions, or all, into few files of even size; return their number of rows."""
+        return self.replace_partitions(self._gathered(self.read(partitions, extra_columns=True)))
+
     @property
     def _partition_schema(self) -> Schema:
         return {PERIOD: "string"} if self.partition_by == PERIOD else {}
@@ -120,14 +129,19 @@ class Table:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PERIOD, period_of("report_month")) if self.partition_by == PERIOD else rows
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring a small partition's rows into one task, and spread those of a large one over many."""
+        if not self.partition_by:
+            return rows.hint("rebalance")
+        return self._with_partition(rows).hint("rebalance", self.partition_by).drop(*self._partition_schema)
+
     def _write(self, rows: DataFrame, target: Location, overwrite_mode: str) -> _Written:
         """Write in one pass, counting on the way. Missing columns are reported before anything is touched."""
         require_columns(rows, self.schema)
         partitioning = [self.partition_by] if self.partition_by else []
         figures = [F.count("*").alias("row_count")]
         if self.partition_by:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            rows = self._with_partition(rows).hint("rebalance", self.partition_by)
+            rows = self._with_partition(rows)
             figures.append(F.collect_set(self.partition_by).alias("partitions"))
         observed = Observation()
         writer = rows.observe(observed, *figures).write.option("partitionOverwriteMode", overwrite_mode)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.schema import BRONZE, GOLD, LOAD_REPORT, SILVER, Schema
+from tallyhouse.schema import BRONZE, GOLD, HEADER_STYLE_NAMES, LOAD_REPORT, SILVER, Schema
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.table import PERIOD, Table
@@ -31,14 +31,29 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, which lasts as long as the application."""
         return cls(spark, Scratch(spark).path)
 
+    @property
+    def layers(self) -> dict[str, Table]:
+        """Bronze, silver and gold by name."""
+        return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+
     def table(self, name: str, schema: Schema, partition_by: str | None = None) -> Table:
+        """The table in the folder `name`, which needn't exist yet."""
         return Table(self.root / name, schema, partition_by)
 
-    def create_views(self) -> None:
-        """Offer the stored layers to `spark.sql` as the temporary views `bronze`, `silver` and `gold`."""
-        for name, table in {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}.items():
-            if table.location.exists():
-                table.read(extra_columns=table is self.bronze).createOrReplaceTempView(name)
+    def create_views(self, *, header_names: bool = False) -> None:
+        """Offer the stored layers to `spark.sql` as the temporary views `bronze`, `silver` and `gold`.
+
+        With `header_names`, columns are called `Month`, `ReportName`, `UserName_Clean` and so on.
+        """
+        for name, table in self.layers.items():
+            if not table.location.exists():
+                continue
+            rows = table.read(extra_columns=table is self.bronze)
+            if header_names:
+                # Gold's two volumes are means of its own, not the extracts' fields of the same column name.
+                kept = ("avg_row_count", "avg_byte_count") if table is self.gold else ()
+                rows = rows.withColumnsRenamed({old: new for old, new in HEADER_STYLE_NAMES.items() if old not in kept})
+            rows.createOrReplaceTempView(name)
 
     def _claim_root(self) -> None:
         mark = self.root / _OWNER_MARK

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.schema import Schema, ddl
-from tallyhouse.sources.filesystem import NO_FILE_TOO_OLD
+from tallyhouse.sources.filesystem import NO_FILE_TOO_OLD, Location
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
@@ -22,26 +24,30 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_TOO_OLD).parquet(folder)
 
 
-def start_job(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
-    """Start or resume the job called `name`, whose progress is kept in the warehouse.
+def start_job(writer: DataStreamWriter, warehouse: Warehouse, table: Table, interval: str | None) -> StreamingQuery:
+    """Start or resume the job that writes `table`, which reads as empty until the first batch is done.
 
     With an `interval` such as `5 minutes` it runs until stopped; without one it catches up and ends.
     """
+    table.location.make_folder()
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.root.path}/streams/{name}/progress").start()
+    return writer.option("checkpointLocation", (job_folder(warehouse, table) / "progress").path).start()
 
 
-def apply_updates(aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """Hand `apply` the rows of a streaming aggregate that each batch changed.
+def job_folder(warehouse: Warehouse, table: Table) -> Location:
+    """Where the job that writes `table` keeps what it needs to resume."""
+    return warehouse.root / f"streams/{table.location.name}"
 
-    They hold running totals, not increments, so an upsert of them may be replayed any number of times.
+
+def apply_updates(aggregate: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand `apply` the rows of a streaming aggregate that each batch changed, and the batch's id.
+
+    A batch can be replayed after a stop, so applying it twice must change nothing. The rows are stored first: the
+    state is then updated once however often they are read, and they are planned adaptively, as streams are not.
     """
 
-    def apply_batch(changed: DataFrame, _batch_id: int) -> None:
-        changed.persist()
-        try:
-            apply(changed)
-        finally:
-            changed.unpersist()
+    def apply_batch(changed: DataFrame, batch_id: int) -> None:
+        with Scratch(aggregate.sparkSession) as scratch:
+            apply(scratch.keep(changed), batch_id)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(apply_batch)

@@ -9,13 +9,13 @@ from tallyhouse.operators.bronze import bronze_rows, file_outcomes, unknown_head
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.redelivery import LINE_KEY
 from tallyhouse.operators.silver import clean
-from tallyhouse.schema import DELIVERY, GOLD_KEYS, SILVER
+from tallyhouse.schema import DELIVERY, GOLD_GRAIN, SILVER
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.landing import folder_table, read_found, watch_folders
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.jobs import FILES_PER_BATCH, apply_updates, start_job
+from tallyhouse.streaming.jobs import FILES_PER_BATCH, apply_updates, job_folder, start_job
 
 
 def land_files(
@@ -32,18 +32,19 @@ def land_files(
     landing = Location(warehouse.spark, base)
 
     def land_batch(found: DataFrame, batch_id: int) -> None:
-        staging = warehouse.root / f"streams/bronze/batches/{batch_id}"
+        staging = job_folder(warehouse, warehouse.bronze) / f"batches/{batch_id}"
         with Scratch(warehouse.spark) as scratch:
             extracts = read_found(found, scratch)
             warehouse.bronze.append_once(bronze_rows(extracts, unknown_headers(extracts)), staging / "rows")
             outcomes = file_outcomes(extracts.files, folder_table(landing, folders))
-            warehouse.load_report.append_once(outcomes.hint("rebalance"), staging / "report")
+            warehouse.load_report.append_once(outcomes, staging / "report")
 
     writer = watch_folders(landing, folders, files_per_batch).writeStream.foreachBatch(land_batch)
-    return start_job(writer, warehouse, "bronze", interval)
+    return start_job(writer, warehouse, warehouse.bronze, interval)
 
 
 def resent_lines_table(warehouse: Warehouse) -> Table:
+    """The cleaned lines of the re-sent files, each once, with their delivery."""
     return warehouse.table("silver_resent_lines", DELIVERY | SILVER)
 
 
@@ -52,7 +53,7 @@ def append_resent_lines(warehouse: Warehouse, resends: DataFrame, interval: str
     table = resent_lines_table(warehouse)
     lines = clean(resends.dropDuplicates(LINE_KEY), *DELIVERY).selectExpr(*table.schema)
     writer = lines.writeStream.format("parquet").option("path", table.location.path)
-    return start_job(writer, warehouse, "silver_resent_lines", interval)
+    return start_job(writer, warehouse, table, interval)
 
 
 def upsert_gold(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -61,5 +62,5 @@ def upsert_gold(warehouse: Warehouse, bronze: DataFrame, interval: str | None =
     The state holds unrounded sums, so a mean is rounded once however many batches bring its rows. A batch
     rewrites only the months that it touches.
     """
-    writer = apply_updates(summarise(clean(bronze)), lambda changed: warehouse.gold.upsert(changed, list(GOLD_KEYS)))
-    return start_job(writer, warehouse, "gold", interval)
+    writer = apply_updates(summarise(clean(bronze)), lambda changed, _: warehouse.gold.upsert(changed, GOLD_GRAIN))
+    return start_job(writer, warehouse, warehouse.gold, interval)

@@ -1,8 +1,6 @@
 """Small tables of running figures that are current after every batch."""
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +12,7 @@ from tallyhouse.operators.silver import clean
 from tallyhouse.schema import Schema
 from tallyhouse.sources.table import PERIOD, Table
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.figures import RunningFigures
 from tallyhouse.streaming.jobs import apply_updates, start_job
 
 _DELIVERY_TOTALS: Schema = {
@@ -26,37 +25,30 @@ _DELIVERY_TOTALS: Schema = {
 }
 
 
-def lab_months_table(warehouse: Warehouse) -> Table:
-    figures = dict.fromkeys(["total_executions", "unique_reports", "active_users"], "bigint")
-    return warehouse.table("lab_months", {"entity": "string", "report_month": "string", **figures}, PERIOD)
-
-
-def track_lab_months(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each lab's monthly executions, distinct reports and active people in `lab_months_table`."""
-    keys = ["entity", "report_month"]
-    figures = running_figures(
-        clean(bronze),
-        keys,
+def lab_months(warehouse: Warehouse) -> RunningFigures:
+    """Each lab's monthly executions, distinct reports and active people."""
+    return RunningFigures(
+        warehouse,
+        "lab_months",
+        keys={"entity": "string", "report_month": "string"},
+        partition_by=PERIOD,
         sums={"total_executions": F.col("user_exec_count")},
         distinct={"unique_reports": F.col("report_name"), "active_users": person()},
     )
-    writer = apply_updates(figures, lambda changed: lab_months_table(warehouse).upsert(changed, keys))
-    return start_job(writer, warehouse, "lab_months", interval)
 
 
-def daily_arrivals_table(warehouse: Warehouse) -> Table:
-    figures = dict.fromkeys(["received_rows", "distinct_lines", "delivery_count", "lab_count"], "bigint")
-    schema = {"delivery_date": "date", **figures, "delivery_year": "string"}
-    return warehouse.table("daily_arrivals", schema, "delivery_year")
+def track_lab_months(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep `lab_months` current from a stream of landed rows."""
+    return lab_months(warehouse).track(clean(bronze), interval)
 
 
-def track_daily_arrivals(warehouse: Warehouse, resends: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the rows, distinct lines, deliveries and labs of each UTC day of the feed in `daily_arrivals_table`."""
-    keys = ["delivery_date", "delivery_year"]
-    days = resends.withColumn("delivery_date", utc_date("delivered_at"))
-    figures = running_figures(
-        days.withColumn("delivery_year", F.year("delivery_date").cast("string")),
-        keys,
+def daily_arrivals(warehouse: Warehouse) -> RunningFigures:
+    """The rows, distinct lines, deliveries and labs of each UTC day of the feed of re-sent files."""
+    return RunningFigures(
+        warehouse,
+        "daily_arrivals",
+        keys={"delivery_date": "date", "delivery_year": "string"},
+        partition_by="delivery_year",
         sums={"received_rows": F.lit(1)},
         distinct={
             "distinct_lines": F.concat_ws(":", *LINE_KEY),
@@ -64,11 +56,17 @@ def track_daily_arrivals(warehouse: Warehouse, resends: DataFrame, interval: str
             "lab_count": F.col("source_lab"),
         },
     )
-    writer = apply_updates(figures, lambda changed: daily_arrivals_table(warehouse).upsert(changed, keys))
-    return start_job(writer, warehouse, "daily_arrivals", interval)
+
+
+def track_daily_arrivals(warehouse: Warehouse, resends: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep `daily_arrivals` current. A row counts for the day on which it was sent, however late it comes."""
+    days = resends.withColumn("delivery_date", utc_date("delivered_at"))
+    days = days.withColumn("delivery_year", F.year("delivery_date").cast("string"))
+    return daily_arrivals(warehouse).track(days, interval)
 
 
 def current_deliveries_table(warehouse: Warehouse) -> Table:
+    """The latest delivery of each folder and lab, with its totals and the number of deliveries so far."""
     return warehouse.table("current_deliveries", {**_DELIVERY_TOTALS, "delivery_count": "bigint"}, "source_month")
 
 
@@ -78,38 +76,17 @@ def track_current_deliveries(warehouse: Warehouse, resends: DataFrame, interval:
     The totals of all deliveries are kept in the table `deliveries`, from which the winners are picked anew for
     the folders that a batch touches.
     """
+    current = current_deliveries_table(warehouse)
     deliveries = warehouse.table("deliveries", _DELIVERY_TOTALS, "source_month")
     keys = [*SLOT, "delivery_id", "delivered_at"]
     totals = resends.dropDuplicates(LINE_KEY).groupBy(*keys)
     totals = totals.agg(*named(line_count="count(*)", total_executions="sum(user_exec_count)"))
 
-    def apply(changed: DataFrame) -> None:
+    def apply(changed: DataFrame, _batch_id: int) -> None:
         deliveries.upsert(changed, keys)
         slots = deliveries.read(deliveries.partitions_of(changed)).groupBy(*SLOT)
         latest = "max(struct(delivered_at, delivery_id, line_count, total_executions))"
         winners = slots.agg(*named(latest=latest, delivery_count="count(DISTINCT delivery_id)"))
-        current_deliveries_table(warehouse).replace_partitions(winners.select(*SLOT, "latest.*", "delivery_count"))
-
-    return start_job(apply_updates(totals, apply), warehouse, "current_deliveries", interval)
+        current.replace_partitions(winners.select(*SLOT, "latest.*", "delivery_count"))
 
-
-def running_figures(
-    stream: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, Column]
-) -> DataFrame:
-    """Per key, running sums and exact counts of distinct non-null values.
-
-    Streams don't support `count(DISTINCT)`, and a set per key would grow without bound. So every value gets a
-    state entry of its own, and only its first sighting goes on to be counted.
-    """
-    amounts = stream.select(*keys, *named(**sums))
-    values = [part for name, value in distinct.items() for part in (F.lit(name), value.cast("string"))]
-    sightings = stream.select(*keys, F.stack(F.lit(len(distinct)), *values).alias("counted_as", "value"))
-    first_sightings = sightings.where("value IS NOT NULL").dropDuplicates().drop("value")
-    return (
-        amounts.unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            *named(**{name: f"sum({name})" for name in sums}),
-            *named(**{name: f"count_if(counted_as = '{name}')" for name in distinct}),
-        )
-    )
+    return start_job(apply_updates(totals, apply), warehouse, current, interval)

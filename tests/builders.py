@@ -171,9 +171,11 @@ def _odd_lines(rng: random.Random, count: int, folders: Sequence[str]) -> list[d
 
 
 def _odd_text(rng: random.Random, number: int) -> str | None:
-    records = [[row[name] for name in EXTRACT] for row in _odd_lines(rng, 8, [""]) if row["report_month"] != "2026-05\n"]
+    one_liners = [row for row in _odd_lines(rng, 8, [""]) if row["report_month"] != "2026-05\n"]
+    records = [[row[name] for name in EXTRACT] for row in one_liners]
+    odd_numbers = ["n/a", "1,204", "17.0", " 42 ", "3.5", " ", "+7", "1e3", ".5", "7\t"]
     for record in records:
-        record[rng.randrange(5, 15)] = rng.choice(["n/a", "1,204", "17.0", " 42 ", "3.5", " ", "+7", "1e3", ".5", "7\t"])
+        record[rng.randrange(5, 15)] = rng.choice(odd_numbers)
     plain = csv_text([HEADERS, *records])
     layouts = [
         plain,
@@ -182,7 +184,7 @@ def _odd_text(rng: random.Random, number: int) -> str | None:
         csv_text([["Note", "", *HEADERS[:9], ""], *(["x", "y", *record] for record in records)]),
         csv_text([[*HEADERS, "ENTITY"], *records]),
         csv_text([HEADERS, *records], delimiter=";"),
-        "﻿" + csv_text([[f" {name.lower()} " for name in HEADERS], *records]),
+        "\ufeff" + csv_text([[f" {name.lower()} " for name in HEADERS], *records]),
         " \r\n\n" + plain + "\t\n,,,\nOSLO\n" + plain.rstrip(),
         wrapped_in_quotes(plain),
         csv_text([HEADERS]),
