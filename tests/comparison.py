@@ -1,14 +1,22 @@
-"""Comparing a Spark result with the same result from DuckDB."""
+"""Getting at Spark results, and comparing them with the same results from DuckDB."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
+from tests.builders import frame
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
+    """What an expression over the column `value` gives for each of `values`, in their order."""
+    rows = frame(spark, [(value,) for value in values], {"value": kind})
+    return [result for (result,) in rows.select(expression).collect()]
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -23,11 +31,28 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, *, ordered: bool = False) -> None:
     """Same columns, types and rows; doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     actual_rows, expected_rows = _rows(actual, ordered), _rows(expected, ordered)
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}, in {data_dir}"
     for ours, theirs in zip(actual_rows, expected_rows):
-        assert ours == theirs or all(map(_is_close, ours, theirs)), f"{ours} != {theirs}"
+        assert ours == theirs or all(map(_is_close, ours, theirs)), f"{ours} != {theirs} in {data_dir}"
+
+
+def assert_query_matches_sql(
+    spark: SparkSession,
+    query: Callable[[SparkSession, str], DataFrame],
+    statement: str,
+    data_dirs: Sequence[str],
+    *,
+    ordered: bool = False,
+) -> None:
+    """Compare on several folders of input tables, side by side because each leaves most cores idle."""
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), statement, data_dir, ordered=ordered)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, data_dirs))
 
 
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
