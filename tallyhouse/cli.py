@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import dashboard, incremental, refresh, validation
+from tallyhouse.plans import catalog, dashboard, incremental, refresh, validation
 from tallyhouse.queries.index import QUERIES
 from tallyhouse.schema import RESENDS, ddl
 from tallyhouse.session import cluster_session, local_session
@@ -60,6 +60,11 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     dashboard.publish_dashboard(Warehouse(spark, options.warehouse)).show(len(dashboard.DATASETS), truncate=False)
 
 
+def _register(spark: SparkSession, options: Namespace) -> None:
+    """Show the stored tables in the catalog, for dashboard tools and SQL users."""
+    print("\n".join(catalog.register_tables(Warehouse(spark, options.warehouse), options.database)))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a layer, or some of its partitions, into few files of even size."""
     table = Warehouse(spark, options.warehouse).layers[options.layer]
@@ -115,6 +120,8 @@ def _parser() -> ArgumentParser:
     added.add_argument("--interval", help="such as '5 minutes'; without one, catch up and end")
     command("validate", _validate, stored)
     command("publish", _publish, stored)
+    added = command("register", _register, stored)
+    added.add_argument("database", help="the database to list them in; it is created if need be")
     added = command("compact", _compact, stored)
     added.add_argument("layer", choices=refresh.LAYERS)
     added.add_argument("partitions", nargs="*", help="folder names for bronze, else months as YYYY-MM (default: all)")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.months import month_text
 from tallyhouse.models.fitting import fit_linear
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.silver import dated, with_known
 from tallyhouse.sources.scratch import checkpointed
 
@@ -53,7 +54,7 @@ def expected_durations(silver: DataFrame) -> DataFrame:
     )
     for key in ("report", "entity"):
         effect = f"coalesce(sum(unexplained), 0) / (count(unexplained) + {PRIOR_PATHS})"
-        paths = paths.join(paths.groupBy(key).agg(*named(effect=effect)), key)
+        paths = join_lookup(paths, paths.groupBy(key).agg(*named(effect=effect)), key)
         paths = paths.withColumns({"base": F.expr("base + effect"), "unexplained": F.expr("unexplained - effect")})
         paths = paths.drop("effect")
     own_effect = f"coalesce(unexplained, 0) * past_months / (past_months + {PRIOR_MONTHS})"

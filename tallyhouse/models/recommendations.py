@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.ordering import top_per_group, with_running_sums
 from tallyhouse.operators.silver import by_people, executed, with_known
 from tallyhouse.sources.scratch import checkpointed
@@ -33,7 +34,7 @@ def recommendations(silver: DataFrame, count: int = 5) -> DataFrame:
     reports = with_running_sums(reports, ["entity"], [F.desc("score"), "report_name"], ["place"])
     reports = checkpointed(reports.selectExpr("entity", "report_name", "score", "place_so_far AS place"))
 
-    seen = history.join(reports, ["entity", "report_name"]).select(*member, "place")
+    seen = join_lookup(history, reports, "entity", "report_name").select(*member, "place")
     starts = seen.union(history.select(*member).distinct().withColumn("place", F.lit(0)))
     unseen = (
         starts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
@@ -42,4 +43,4 @@ def recommendations(silver: DataFrame, count: int = 5) -> DataFrame:
         .where("NOT is_seen")
     )
     picks = top_per_group(unseen, member, ["place"], count, "pick_no")
-    return picks.join(reports, ["entity", "place"]).select(*member, "pick_no", "report_name", "score")
+    return join_lookup(picks, reports, "entity", "place").select(*member, "pick_no", "report_name", "score")

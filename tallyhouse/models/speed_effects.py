@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.silver import with_known
 from tallyhouse.sources.scratch import Scratch
 
@@ -26,11 +27,11 @@ def speed_effects(rows: DataFrame, penalty: float = 5.0, tolerance: float = 0.00
     )
     pairs = pairs.withColumn("excess", F.col("log_sec") - pairs.agg(F.avg("log_sec")).scalar())
     reports = pairs.groupBy("report_name").agg(*named(weight=f"1 / (count(*) + {penalty}D)", total="sum(excess)"))
-    links = scratch.keep(pairs.join(reports, "report_name"))
+    links = scratch.keep(join_lookup(pairs, reports, "report_name"))
     labs = _solve_for_labs(links, penalty, tolerance, scratch)
 
     report_effects = (
-        links.join(labs.select("entity", "effect"), "entity")
+        join_lookup(links, labs.select("entity", "effect"), "entity")
         .groupBy("report_name")
         .agg(*named(pair_count="count(*)", effect="sum(weight * (excess - effect))"))
     )
@@ -79,7 +80,7 @@ def _solve_for_labs(links: DataFrame, penalty: float, tolerance: float, scratch:
 
 def _with_image(labs: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
     """Add `image`: the system's matrix times `direction`, by way of the reports that labs share."""
-    pulls = links.join(labs, "entity").groupBy("report_name").agg(*named(pull="sum(weight * direction)"))
-    pulls = links.join(pulls, "report_name").groupBy("entity").agg(*named(pull="sum(pull)"))
+    pulls = join_lookup(links, labs, "entity").groupBy("report_name").agg(*named(pull="sum(weight * direction)"))
+    pulls = join_lookup(links, pulls, "report_name").groupBy("entity").agg(*named(pull="sum(pull)"))
     image = F.expr(f"(pair_count + {penalty}D) * direction - pull")
     return labs.join(pulls, "entity").withColumn("image", image).drop("pull")

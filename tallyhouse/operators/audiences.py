@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.joins import join_in_tiles
+from tallyhouse.operators.joins import join_in_tiles, join_lookup
 from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.operators.silver import by_people, with_known
 from tallyhouse.sources.scratch import Scratch, checkpointed
@@ -30,19 +30,19 @@ def co_usage(silver: DataFrame, min_shared: int = 3) -> DataFrame:
         raise ValueError("min_shared must be at least 2")
     uses = _uses(silver)
     breadths = uses.groupBy("user").agg(*named(breadth="count(*)"))
-    ranked = checkpointed(uses.join(breadths, "user"))
+    ranked = checkpointed(join_lookup(uses, breadths, "user"))
     widest = top_per_group(ranked, ["report"], [F.desc("breadth"), F.desc("user")], min_shared - 1, "place")
     reports = checkpointed(
         widest.groupBy("report")
         .agg(*named(set_aside="collect_list(user)", cutoff="min(struct(breadth, user))"))
         .join(uses.groupBy("report").agg(*named(users="count(*)")).where(F.col("users") >= min_shared), "report")
     )
-    rest = ranked.where("breadth > 1").join(reports, "report").where("NOT array_contains(set_aside, user)")
+    rest = join_lookup(ranked.where("breadth > 1"), reports, "report").where("NOT array_contains(set_aside, user)")
     sides = [rest.selectExpr("user", "breadth", f"report AS report_{side}") for side in "ab"]
     pairs = join_in_tiles(*sides, "user", "breadth").where("report_a < report_b")
     pairs = pairs.groupBy("report_a", "report_b").agg(*named(found="count(*)"))
     for side in "ab":
-        pairs = pairs.join(reports.toDF(*(f"{name}_{side}" for name in reports.columns)), f"report_{side}")
+        pairs = join_lookup(pairs, reports.toDF(*(f"{name}_{side}" for name in reports.columns)), f"report_{side}")
 
     # Users below the lower cutoff were set aside by neither report; that report's others are all in its list.
     pair = ["report_a", "report_b", "users_a", "users_b", "found"]
@@ -82,7 +82,7 @@ def bundles(
     is_frequent = F.col("user_count") >= max(min_users, math.ceil(all_users * min_support))
     frequent = scratch.keep(uses.groupBy("report").agg(*named(user_count="count(*)")).where(is_frequent))
     baskets = checkpointed(
-        uses.join(frequent, "report", "left_semi")
+        join_lookup(uses, frequent, "report", how="left_semi")
         .groupBy("user")
         .agg(*named(basket="sort_array(collect_list(report))"))
         .where("size(basket) > 1")
@@ -98,7 +98,7 @@ def bundles(
         members.append(f"report_{size}")
         frequent = scratch.keep(grown.groupBy(*members).agg(*named(user_count="sum(users)")).where(is_frequent))
         found.append(frequent.select(*named(reports=F.array(*members), bundle_size=F.lit(size)), "user_count"))
-        grown = grown.join(frequent, members, "left_semi")
+        grown = join_lookup(grown, frequent, *members, how="left_semi")
     return reduce(DataFrame.union, found).withColumn("support", F.col("user_count") / all_users)
 
 

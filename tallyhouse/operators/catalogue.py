@@ -7,6 +7,7 @@ from tallyhouse.functions.accounts import person
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.months import month_text
 from tallyhouse.operators.graph import linked_groups
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.silver import executed, with_known
 from tallyhouse.sources.scratch import checkpointed
 
@@ -22,7 +23,7 @@ def dormant_reports(silver: DataFrame, idle_months: int = QUIET_MONTHS) -> DataF
     )
     paths = checkpointed(paths)
     labs = paths.groupBy("entity").agg(*named(latest="max(last)"))
-    idle = paths.join(labs, "entity").select(
+    idle = join_lookup(paths, labs, "entity").select(
         "entity",
         "item_path",
         *named(last_month=month_text("last"), idle_months="latest - last"),
@@ -89,6 +90,8 @@ def name_families(rows: DataFrame) -> DataFrame:
     or between two. Two names are at most one edit apart exactly if they have such a pattern in common.
     """
     names = with_known(rows, "report_name").groupBy("report_name").agg(*named(row_count="count(*)"))
+    # Every name turns into dozens of patterns, so the names must not be packed into few tasks by their own size.
+    names = names.repartition(rows.sparkSession.sparkContext.defaultParallelism, "report_name")
     names = checkpointed(names.withColumn("name_id", F.monotonically_increasing_id()))
     around_gap = "concat(gap_at, ':', substr(plain, 1, gap_at), substr(plain, gap_at + gap_width + 1))"
     patterns = (
@@ -102,4 +105,4 @@ def name_families(rows: DataFrame) -> DataFrame:
     families = members.groupBy("component").agg(
         *named(family_name="min_by(report_name, struct(-row_count, report_name))", family_size="count(*)")
     )
-    return members.join(families, "component").select("report_name", "row_count", "family_name", "family_size")
+    return join_lookup(members, families, "component").select("report_name", "row_count", "family_name", "family_size")

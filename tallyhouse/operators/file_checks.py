@@ -7,6 +7,7 @@ from tallyhouse.functions.delimited import split_fields
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import read_number
 from tallyhouse.operators.bronze import expected_headers, has_repeated_names, is_csv, loadable, text_fields
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.schema import FIGURES
 from tallyhouse.sources.extracts import PLACE, Extracts
 from tallyhouse.sources.scratch import checkpointed
@@ -72,4 +73,4 @@ def duplicate_files(extracts: Extracts) -> DataFrame:
     groups = files.groupBy("content").agg(
         *named(first_file_id="min_by(file_id, struct(arrived_at, file_id))", copies="count(*)")
     )
-    return files.join(groups.where("copies > 1"), "content").drop("content", "arrived_at")
+    return join_lookup(files, groups.where("copies > 1"), "content").drop("content", "arrived_at")

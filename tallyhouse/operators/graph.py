@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.scratch import Scratch
 
 EDGES_PER_TASK = 500_000
@@ -27,7 +28,7 @@ def linked_groups(members: DataFrame, node: str, key: str) -> DataFrame:
     Each node is tied to the smallest node of its key only, so a key with n nodes gives n - 1 edges.
     """
     hubs = members.groupBy(key).agg(*named(hub=f"min({node})", is_shared=f"min({node}) < max({node})"))
-    spokes = members.join(hubs.where("is_shared"), key).where(f"{node} != hub")
+    spokes = join_lookup(members, hubs.where("is_shared"), key).where(f"{node} != hub")
     return connected_components(spokes.selectExpr("hub AS a", f"{node} AS b")).withColumnRenamed("node", node)
 
 

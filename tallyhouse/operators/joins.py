@@ -18,6 +18,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*theirs.values())
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Give each row the one row of `lookup` for its key, even if a single key holds most of the rows.
+
+    Adaptive execution broadcasts `lookup` if it measures small, and otherwise splits oversized partitions. But it
+    only splits a join whose sides both come straight from a shuffle and whose partitioning no later step relies
+    on. A plain join to figures that were grouped by the same key fails that test. A null-safe join passes it,
+    because it is partitioned by expressions of its own.
+    """
+    return join_null_safe(rows, lookup, keys, how)
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str, size: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """A many-to-many inner join on `key` that spreads a frequent key over many tasks.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.months import month_number, month_text
 from tallyhouse.operators.graph import linked_groups
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.silver import by_people, with_known
 from tallyhouse.sources.scratch import checkpointed
 
@@ -41,5 +42,5 @@ def lab_groups(silver: DataFrame) -> DataFrame:
     logins = checkpointed(with_known(silver, "entity").selectExpr("entity", login).distinct())
     linked = linked_groups(with_known(logins, "login"), "entity", "login")
     groups = linked.groupBy("component").agg(*named(group_id="min(entity)", group_size="count(*)"))
-    labs = logins.select("entity").distinct().join(linked.join(groups, "component"), "entity", "left")
+    labs = logins.select("entity").distinct().join(join_lookup(linked, groups, "component"), "entity", "left")
     return labs.select("entity", *named(group_id="coalesce(group_id, entity)", group_size="coalesce(group_size, 1)"))

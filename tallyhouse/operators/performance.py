@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.months import month_text
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.kpis import report_durations
 from tallyhouse.operators.ordering import with_running_sums
 from tallyhouse.operators.silver import dated, executed, with_known
@@ -73,7 +74,7 @@ def peer_benchmark(gold: DataFrame, min_peers: int = 3) -> DataFrame:
     steps = checkpointed(steps.where(F.col("labs_total") >= min_peers))
     lower, upper = (f"min(avg_duration_sec) FILTER (WHERE 2 * labs_so_far {test} labs_total)" for test in (">=", ">"))
     medians = steps.groupBy("report_name").agg(*named(peer_median_sec=f"({lower} + {upper}) / 2"))
-    return durations.join(steps.join(medians, "report_name"), keys).selectExpr(
+    return join_lookup(durations, join_lookup(steps, medians, "report_name"), *keys).selectExpr(
         "entity",
         *keys,
         "labs_total AS peer_labs",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.accounts import person
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators import gold
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.silver import clean
 from tallyhouse.schema import BRONZE
 from tallyhouse.sources.scratch import Scratch
@@ -23,9 +23,9 @@ _LAB_MONTH = ["entity", "report_month"]
 def current_deliveries(resends: DataFrame) -> DataFrame:
     """As bronze rows, each slot's latest delivery; the greater id wins a tie. Transport repeats count once."""
     latest = resends.groupBy(*SLOT).agg(*named(latest="max(struct(delivered_at, delivery_id))"))
-    lines = resends.join(latest.select(*SLOT, "latest.*"), [*SLOT, "delivered_at", "delivery_id"], "left_semi")
+    latest = latest.select(*SLOT, "latest.*")
     # Repeats are exact copies, so `distinct` finds them, and it hashes where `dropDuplicates` would sort.
-    return lines.distinct().selectExpr(*BRONZE)
+    return join_lookup(resends.distinct(), latest, *latest.columns).selectExpr(*BRONZE)
 
 
 def gold_changes(bronze: DataFrame, old_gold: DataFrame, delivered: DataFrame, scratch: Scratch) -> DataFrame:
@@ -37,8 +37,8 @@ def gold_changes(bronze: DataFrame, old_gold: DataFrame, delivered: DataFrame, s
     replaced = bronze.join(slots, SLOT, "left_semi")
     touched = scratch.keep(clean(replaced.unionByName(delivered)).select(*_LAB_MONTH).distinct())
     new_silver = clean(bronze.join(slots, SLOT, "left_anti").unionByName(delivered))
-    new_gold = gold.summarise(join_null_safe(new_silver, touched, _LAB_MONTH))
-    return gold.changes(join_null_safe(old_gold, touched, _LAB_MONTH), new_gold)
+    new_gold = gold.summarise(join_lookup(new_silver, touched, *_LAB_MONTH))
+    return gold.changes(join_lookup(old_gold, touched, *_LAB_MONTH), new_gold)
 
 
 def restatement(bronze: DataFrame, reload: DataFrame) -> DataFrame:
@@ -46,9 +46,9 @@ def restatement(bronze: DataFrame, reload: DataFrame) -> DataFrame:
 
     Every row is read once and marked with the sides, before and after, that it counts for.
     """
-    reloaded = reload.select("source_month").distinct().withColumn("is_replaced", F.lit(True))
-    old = bronze.join(reloaded, "source_month", "left")
-    old = old.selectExpr(*BRONZE, "true AS before", "is_replaced IS NULL AS after")
+    # There is one folder a month, so their names fit in one value, and bronze needn't be shuffled to meet them.
+    reloaded = reload.agg(F.collect_set("source_month")).scalar()
+    old = bronze.select(*BRONZE, *named(before="true", after=~F.array_contains(reloaded, F.col("source_month"))))
     rows = clean(old.unionByName(reload.selectExpr(*BRONZE, "false AS before", "true AS after")), "before", "after")
     sides = ("before", "after")
     per_person = rows.groupBy(*_LAB_MONTH, person().alias("person")).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.accounts import account_parts, normal_account, person
 from tallyhouse.functions.expressions import computed_once, named
 from tallyhouse.functions.months import is_valid_month, month_number, standard_month
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.schema import EXTRACT, FIGURES, SILVER, require_columns
 
 REQUIRED_COLUMNS = (*EXTRACT, "source_lab")
@@ -73,5 +74,5 @@ def latest_folder_rows(silver: DataFrame, folders: DataFrame) -> DataFrame:
         .agg(*named(latest="max(struct(period_start, source_month)).source_month", folder_count="count(*)"))
         .where("folder_count > 1")
     )
-    rows = silver.distinct().join(contested, slot, "left")
+    rows = join_lookup(silver.distinct(), contested, *slot, how="left")
     return rows.where("latest IS NULL OR latest = source_month").selectExpr(*silver.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.joins import join_in_tiles
+from tallyhouse.operators.joins import join_in_tiles, join_lookup
 from tallyhouse.operators.ordering import with_running_sums
 from tallyhouse.operators.silver import with_known
 from tallyhouse.sources.scratch import checkpointed
@@ -31,7 +31,7 @@ def similar_labs(rows: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_re
         .where(F.col("size") >= min_reports)
     )
     spread = uses.groupBy("report_name").agg(*named(lab_count="count(*)", place="1L"))
-    members = uses.join(labs, "entity").join(spread, "report_name")
+    members = join_lookup(join_lookup(uses, labs, "entity"), spread, "report_name")
     members = with_running_sums(members, ["entity"], ["lab_count", "report_name"], ["place"])
     # `remaining` counts a report and those after it: the most that two labs can share if it is their first.
     members = members.withColumn("remaining", F.expr("size - place_so_far + 1"))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators import kpis
+from tallyhouse.sources.filesystem import escape_glob
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -47,3 +49,10 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
         # Each thread gets its own copy of the caller's job group and scheduler pool.
         published = [pool.submit(inheritable_thread_target(warehouse.spark)(publish), name) for name in DATASETS]
         return reduce(DataFrame.union, (summary.result() for summary in published))
+
+
+def published_tables(warehouse: Warehouse) -> list[Table]:
+    """The datasets that have been published, each with the columns that it was written with."""
+    folder = warehouse.root / "dashboard"
+    stored = {name: warehouse.spark.read.parquet(escape_glob((folder / name).path)) for name in folder.names()}
+    return [Table(folder / name, dict(rows.dtypes)) for name, rows in stored.items()]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.quality import layer_counts_by_lab
 from tallyhouse.operators.redelivery import current_deliveries, gold_changes
 from tallyhouse.plans.dashboard import publish_dashboard
-from tallyhouse.plans.incremental import merge_changes, replace_files, replace_folders
+from tallyhouse.plans.incremental import apply_resends, merge_changes, replace_files, replace_folders
 from tallyhouse.plans.refresh import build_gold, build_silver, refresh_from_rows
 from tallyhouse.plans.validation import quarantine_table, validate_silver
 from tallyhouse.queries.layers import bronze_of, gold_of, silver_of
@@ -72,6 +72,14 @@ def medallion_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold.read()
 
 
+def medallion_resend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table after the latest files of `exec_resends` have gone through all layers."""
+    warehouse = Warehouse.temporary(spark)
+    refresh_from_rows(warehouse, bronze_of(spark, data_dir))
+    apply_resends(warehouse, read_input(spark, data_dir, "exec_resends"))
+    return warehouse.gold.read()
+
+
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lab's rows and executions in the layers after a run that stopped behind silver and was picked up."""
     warehouse = Warehouse.temporary(spark)

@@ -4,6 +4,7 @@
 """
 
 import re
+from collections.abc import Mapping
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -11,10 +12,16 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 
 def load_statements(*more_folders: Path) -> dict[str, str]:
     """Every statement by name, with its subqueries filled in."""
+    texts = read_statements(*more_folders)
+    return {name: expand(text, texts) for name, text in texts.items()}
+
+
+def read_statements(*more_folders: Path) -> dict[str, str]:
+    """Every statement by name, as it is written."""
     paths = [path for folder in (SQL_FOLDER, *more_folders) for path in sorted(folder.glob("*.sql"))]
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
-    def expanded(name: str) -> str:
-        return re.sub(r"@(\w+)", lambda other: f"(\n{expanded(other[1])})", texts[name])
 
-    return {name: expanded(name) for name in texts}
+def expand(statement: str, texts: Mapping[str, str]) -> str:
+    """Put each `@name` statement of `texts` in its place, as a subquery."""
+    return re.sub(r"@(\w+)", lambda other: f"(\n{expand(texts[other[1]], texts)})", statement)

@@ -117,6 +117,19 @@ class Table:
         """Rewrite these partitions, or all, into few files of even size; return their number of rows."""
         return self.replace_partitions(self._gathered(self.read(partitions, extra_columns=True)))
 
+    def register(self, name: str) -> None:
+        """Show the table in the session's catalog as the external table `name`, with the partitions it has now."""
+        spark = self.location.spark
+        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        columns = ddl(self.schema | self._partition_schema)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {partitioning} LOCATION :path",
+            args={"name": name, "path": self.location.path},
+        )
+        if self.partition_by:
+            spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+        spark.catalog.refreshTable(name)
+
     @property
     def _partition_schema(self) -> Schema:
         return {PERIOD: "string"} if self.partition_by == PERIOD else {}

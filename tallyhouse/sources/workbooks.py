@@ -20,6 +20,8 @@ from tallyhouse.sources import xlsx
 from tallyhouse.sources.extracts import LINES_PER_PART, PLACE
 from tallyhouse.sources.filesystem import Location
 
+_LINE_BREAKS = re.compile(r"[\r\n]+")
+
 # The reader travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -27,37 +29,40 @@ cloudpickle.register_pickle_by_value(xlsx)
 def sheet_copies(files: DataFrame, base: Location, lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """`folder_name`, `file_name` and `content` of the copies of the workbooks among the `files` under `base`.
 
-    An archive can't be split, so one task streams through each, holding its distinct texts and one part at a time.
-    It is read to its end before any part is given out, so a damaged workbook gives nothing and stops no other.
+    An archive can't be split, so one task converts each; Excel limits a sheet to about a million rows. A workbook
+    is read to its end before any part is given out, so a damaged one gives nothing and stops no other.
     """
     system, root = base.for_tasks()
 
     def as_csv(rows: Iterable[list[str]]) -> str:
         text = io.StringIO()
-        csv.writer(text).writerows([re.sub(r"[\r\n]+", " ", value) for value in row] for row in rows)
+        csv.writer(text).writerows([_LINE_BREAKS.sub(" ", value) for value in row] for row in rows)
         return text.getvalue()
 
-    def parts_of(path: str) -> Iterator[dict]:
+    def parts_of_sheet(rows: Iterator[list[str]]) -> list[str]:
+        header = as_csv(islice(rows, 1))
+        bodies = list(iter(lambda: as_csv(islice(rows, lines_per_part)), ""))
+        return [header + body for body in bodies or [""]] if header else []
+
+    def parts_of_workbook(path: str) -> list[dict]:
         try:
             with system.open_input_file(path) as file:
                 workbook = xlsx.Workbook(file)
-                sizes = {sheet: sum(1 for _ in workbook.rows(sheet, "month")) for sheet in workbook.sheets}
+                sheets = {sheet: parts_of_sheet(workbook.rows(sheet, "month")) for sheet in workbook.sheets}
         except xlsx.READ_ERRORS:
-            return
-        filled = [sheet for sheet, size in sizes.items() if size]
-        with system.open_input_file(path) as file:
-            workbook = xlsx.Workbook(file)
-            for sheet in filled:
-                rows = workbook.rows(sheet, "month")
-                header = next(rows)
-                for _ in range(0, max(sizes[sheet] - 1, 1), lines_per_part):
-                    content = as_csv([header, *islice(rows, lines_per_part)])
-                    yield {"suffix": f"-{sheet}" if len(filled) > 1 else "", "content": content}
+            return []
+        has_several_labs = sum(map(bool, sheets.values())) > 1
+        return [
+            {"suffix": f"-{sheet}" if has_several_labs else "", "content": content}
+            for sheet, parts in sheets.items()
+            for content in parts
+        ]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place in batch.to_pylist():
-                for number, part in enumerate(parts_of(f"{root}/{place['folder_name']}/{place['file_name']}"), 1):
+                parts = parts_of_workbook(f"{root}/{place['folder_name']}/{place['file_name']}")
+                for number, part in enumerate(parts, 1):
                     yield pa.RecordBatch.from_pylist([{**place, "part": number, **part}])
 
     workbooks = files.where(F.col("file_name").endswith(WORKBOOK_ENDING) & ~F.col("is_readable")).select(*PLACE)

@@ -24,6 +24,7 @@ class Workbook:
     def __init__(self, file: BinaryIO):
         self._archive = zipfile.ZipFile(file)
         book = ElementTree.fromstring(self._archive.read("xl/workbook.xml"))
+        self._namespace = book.tag.removesuffix("workbook")
         links = ElementTree.fromstring(self._archive.read("xl/_rels/workbook.xml.rels"))
         parts = {link.attrib["Id"]: posixpath.join("/xl", link.attrib["Target"])[1:] for link in links}
         self.sheets = {
@@ -35,14 +36,14 @@ class Workbook:
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         self._day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
         shared = [part for part in parts.values() if part.lower().endswith("sharedstrings.xml")]
-        self._strings = [_text_of(item) for part in shared for item in self._elements(part, "si")]
+        self._strings = [self._text_of(item) for part in shared for item in self._elements(part, "si")]
 
     def rows(self, sheet: str, date_header: str) -> Iterator[list[str]]:
         """The sheet's non-empty rows as text. Numbers under `date_header`, in any case, are given as YYYY-MM-DD."""
         date_places = None
         for row in self._elements(self.sheets[sheet], "row"):
             values: list[str] = []
-            for cell in row.iterfind("{*}c"):
+            for cell in row.findall(self._namespace + "c"):
                 values += [""] * (_column_no(cell.get("r", "")) - 1 - len(values))
                 values.append(self._value(cell, is_date=len(values) in (date_places or ())))
             if any(values):
@@ -51,9 +52,9 @@ class Workbook:
                 yield values
 
     def _value(self, cell: ElementTree.Element, is_date: bool) -> str:
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v", "")
+        kind, stored = cell.get("t", "n"), cell.findtext(self._namespace + "v", "")
         if kind == "inlineStr":
-            return "".join(map(_text_of, cell.iterfind("{*}is")))
+            return "".join(map(self._text_of, cell.findall(self._namespace + "is")))
         if not stored or kind not in ("s", "n"):
             return stored[:10] if kind == "d" else stored
         if kind == "s":
@@ -64,16 +65,16 @@ class Workbook:
         return stored if stored.lstrip("-").isdigit() else format(Decimal(repr(float(stored))), "f")
 
     def _elements(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
+        wanted = self._namespace + tag
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(f"}}{tag}"):
+                if element.tag == wanted:
                     yield element
                     element.clear()
 
-
-def _text_of(item: ElementTree.Element) -> str:
-    """A string, whether plain or made of differently formatted runs."""
-    return "".join(text.text or "" for text in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
+    def _text_of(self, item: ElementTree.Element) -> str:
+        """A string, whether plain or made of differently formatted runs."""
+        return "".join(run.findtext(self._namespace + "t", "") for run in [item, *item.findall(self._namespace + "r")])
 
 
 def _column_no(address: str) -> int:

@@ -143,7 +143,7 @@ def write_odd_inputs(folder: Path, seed: int = 7) -> str:
 def _odd_lines(rng: random.Random, count: int, folders: Sequence[str]) -> list[dict]:
     labs = ["OSLO", "OSLO", "oslo", "OSLO ", "ROME", "Łódź", "", None]
     months = ["Oct-25", "2025-11", "december  2025", "2026-01-31", " FEB-26 ", "2026-03-01 00:00:00", "May\t2026"]
-    months = 3 * months + ["2019-02", "Sept 2025", " 2026-28-03", "2026-00", "2026-05\n", "", None]
+    months = 3 * months + ["2019-02", "June-26", "Sept 2025", " 2026-28-03", "2026-00", "2026-05\n", "", None]
     reports = ["Yield", "yield_", "Yeld", "Yield2", "Scrap", "Srcap", 'A, "b"', "集計", "集😀", "ｚ", "", "_", None]
     accounts = ["NORTH\\ada", " north\\ADA ", "SOUTH\\ada", "ada", "ada\t", "a\\b\\c", "NORTH\\", "\\Éva", "", None]
     accounts += ["NT SERVICE\\host", "nt serviceDesk", "NT AUTHORITY\\SYSTEM", *(f"W\\user{n}" for n in range(60))]

@@ -1,14 +1,17 @@
 """Getting at Spark results, and comparing them with the same results from DuckDB."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.queries.statements import expand, read_statements
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
 from tests.builders import frame
 
@@ -28,6 +31,18 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def exact_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which can use the stored ones as `@name`."""
+    return _rows(run_sql(expand(statement, read_statements()), data_dir), ordered=True)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan in full; after `collect`, the one that was finally run."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, *, ordered: bool = False) -> None:
     """Same columns, types and rows; doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)

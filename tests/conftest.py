@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         8,
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": java_options,
         },
