@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.filters import restrict
 from tallyhouse.plans import catalog, dashboard, incremental, refresh, validation
 from tallyhouse.queries.index import QUERIES
 from tallyhouse.schema import RESENDS, ddl
@@ -60,6 +61,12 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     dashboard.publish_dashboard(Warehouse(spark, options.warehouse)).show(len(dashboard.DATASETS), truncate=False)
 
 
+def _dataset(spark: SparkSession, options: Namespace) -> None:
+    """Compute one dashboard dataset from the gold table, for chosen labs, reports, users or months."""
+    gold = Warehouse(spark, options.warehouse).gold.read(options.month)
+    _deliver(dashboard.DATASETS[options.name](restrict(gold, options.lab, options.report, options.user)), options)
+
+
 def _register(spark: SparkSession, options: Namespace) -> None:
     """Show the stored tables in the catalog, for dashboard tools and SQL users."""
     print("\n".join(catalog.register_tables(Warehouse(spark, options.warehouse), options.database)))
@@ -120,6 +127,10 @@ def _parser() -> ArgumentParser:
     added.add_argument("--interval", help="such as '5 minutes'; without one, catch up and end")
     command("validate", _validate, stored)
     command("publish", _publish, stored)
+    added = command("dataset", _dataset, stored, shown)
+    added.add_argument("name", choices=dashboard.DATASETS)
+    for facet in ("lab", "report", "user", "month"):
+        added.add_argument(f"--{facet}", action="append", help=f"count only this {facet}; repeat it to choose several")
     added = command("register", _register, stored)
     added.add_argument("database", help="the database to list them in; it is created if need be")
     added = command("compact", _compact, stored)

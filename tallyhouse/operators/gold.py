@@ -42,6 +42,15 @@ def execution_rows(silver: DataFrame) -> DataFrame:
     return silver.select(*GOLD_KEYS, *measures)
 
 
+def account_totals(gold: DataFrame) -> DataFrame:
+    """The executions of every lab, report and account over all months and paths.
+
+    KPIs that only add up executions and count distinct names come out the same on these far fewer rows.
+    """
+    totals = gold.groupBy("entity", "report_name", "user_name_raw")
+    return _with_all_keys(totals.agg(*named(total_executions="sum(total_executions)")))
+
+
 def month_slice(gold: DataFrame, month: str) -> DataFrame:
     """The rows of one month, given as YYYY-MM."""
     return gold.where(F.col("report_month") == month)

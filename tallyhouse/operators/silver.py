@@ -1,11 +1,13 @@
 """Silver: bronze rows with standard months and accounts, and the rules that guard them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import account_parts, normal_account, person
 from tallyhouse.functions.expressions import computed_once, named
-from tallyhouse.functions.months import is_valid_month, month_number, standard_month
+from tallyhouse.functions.months import is_valid_month, month_number, period_of, standard_month
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.schema import EXTRACT, FIGURES, SILVER, require_columns
 
@@ -26,6 +28,12 @@ def dated(silver: DataFrame) -> DataFrame:
     return silver.withColumn("month", computed_once(month_number("report_month"))).where("month IS NOT NULL")
 
 
+def in_periods(silver: DataFrame, periods: Collection[str]) -> DataFrame:
+    """The rows that are stored under one of these periods."""
+    rows = silver.withColumn("report_month", computed_once(F.col("report_month")))
+    return rows.where(period_of("report_month").isin(sorted(periods)))
+
+
 def with_known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows on which none of these columns is null. Unlike `dropna`, this reaches the Parquet scan."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))

@@ -1,7 +1,7 @@
 """Publishing the dashboard's datasets as tables."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -9,24 +9,31 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators import kpis
+from tallyhouse.operators.gold import account_totals
 from tallyhouse.sources.filesystem import escape_glob
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
+# These need no durations, volumes or months, so `account_totals` can stand in for gold.
+_USAGE_DATASETS = {
     "kpi_headline": kpis.headline,
     "kpi_executions_by_lab": kpis.executions_by_lab,
-    "kpi_top_reports": kpis.top_reports,
+    "kpi_reports_by_lab": kpis.reports_by_lab,
     "kpi_top_users": kpis.top_users,
     "kpi_top_users_by_lab": kpis.top_users_by_lab,
+    "kpi_account_split": kpis.account_split_by_lab,
+}
+
+DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    **_USAGE_DATASETS,
+    "kpi_top_reports": kpis.top_reports,
     "kpi_slowest_p95": kpis.slowest_reports,
     "kpi_performance_detail": kpis.slowest_by_lab,
     "kpi_heaviest": kpis.heaviest_reports,
     "kpi_volume_top10": kpis.heaviest_breakdown,
-    "kpi_account_split": kpis.account_split_by_lab,
     "kpi_avg_duration": kpis.stage_durations,
     "kpi_execution_detail": kpis.execution_detail,
-    "kpi_reports_by_lab": kpis.reports_by_lab,
 }
 
 
@@ -37,17 +44,15 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
     because each ends in small stages that would leave the cluster idle.
     """
     gold = warehouse.gold.read()
+    with Scratch(warehouse.spark) as scratch, ThreadPoolExecutor(len(DATASETS)) as pool:
 
-    def publish(name: str) -> DataFrame:
-        rows = DATASETS[name](gold)
-        table = warehouse.table(f"dashboard/{name}", dict(rows.dtypes))
-        table.overwrite(rows)
-        executions = "sum(total_executions)" if "total_executions" in table.schema else "bigint(NULL)"
-        return table.read().select(*named(dataset=f"'{name}'", row_count="count(*)", total_executions=executions))
+        def start(name: str, source: DataFrame) -> Future[DataFrame]:
+            # Each thread gets its own copy of the caller's job group and scheduler pool.
+            return pool.submit(inheritable_thread_target(warehouse.spark)(_publish), warehouse, name, source)
 
-    with ThreadPoolExecutor(len(DATASETS)) as pool:
-        # Each thread gets its own copy of the caller's job group and scheduler pool.
-        published = [pool.submit(inheritable_thread_target(warehouse.spark)(publish), name) for name in DATASETS]
+        published = [start(name, gold) for name in DATASETS if name not in _USAGE_DATASETS]
+        totals = scratch.keep(account_totals(gold))
+        published += [start(name, totals) for name in _USAGE_DATASETS]
         return reduce(DataFrame.union, (summary.result() for summary in published))
 
 
@@ -56,3 +61,11 @@ def published_tables(warehouse: Warehouse) -> list[Table]:
     folder = warehouse.root / "dashboard"
     stored = {name: warehouse.spark.read.parquet(escape_glob((folder / name).path)) for name in folder.names()}
     return [Table(folder / name, dict(rows.dtypes)) for name, rows in stored.items()]
+
+
+def _publish(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
+    rows = DATASETS[name](source)
+    table = warehouse.table(f"dashboard/{name}", dict(rows.dtypes))
+    table.overwrite(rows)
+    executions = "sum(total_executions)" if "total_executions" in table.schema else "bigint(NULL)"
+    return table.read().select(*named(dataset=f"'{name}'", row_count="count(*)", total_executions=executions))

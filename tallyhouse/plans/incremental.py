@@ -9,10 +9,9 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.months import period_of
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.redelivery import SLOT, current_deliveries
-from tallyhouse.operators.silver import clean
+from tallyhouse.operators.silver import clean, in_periods
 from tallyhouse.plans.ingest import read_folders
 from tallyhouse.schema import GOLD, GOLD_GRAIN
 from tallyhouse.sources.scratch import Scratch
@@ -71,10 +70,14 @@ def _update_layers(
     note.write_text(json.dumps(sorted(periods)))
 
     update_bronze()
-    is_stale = period_of("report_month").isin(sorted(periods))
-    # This scan reads a single column, and spares the wide one every folder that holds none of the months.
-    folders = warehouse.bronze.partitions_of(clean(warehouse.bronze.read(), "source_month").where(is_stale))
-    warehouse.silver.replace_periods(periods, clean(warehouse.bronze.read(folders)).where(is_stale))
-    warehouse.gold.replace_periods(periods, summarise(warehouse.silver.read(periods)))
+    _rebuild_periods(warehouse, periods)
     note.write_text("[]")
     return periods
+
+
+def _rebuild_periods(warehouse: Warehouse, periods: Collection[str]) -> None:
+    bronze, silver, gold = warehouse.bronze, warehouse.silver, warehouse.gold
+    # This scan reads a single column, and spares the wide one every folder that holds none of the months.
+    folders = bronze.partitions_of(in_periods(clean(bronze.read(), "source_month"), periods))
+    silver.replace_periods(periods, in_periods(clean(bronze.read(folders)), periods))
+    gold.replace_periods(periods, gold.gathered(summarise(silver.read(periods))))

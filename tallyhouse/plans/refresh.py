@@ -43,9 +43,9 @@ def build_silver(warehouse: Warehouse, bronze: DataFrame) -> int:
     return warehouse.silver.overwrite(clean(bronze))
 
 
-def build_gold(warehouse: Warehouse) -> int:
-    """Overwrite gold with the summary of the stored silver table."""
-    return warehouse.gold.overwrite(summarise(warehouse.silver.read()))
+def build_gold(warehouse: Warehouse, silver: DataFrame) -> int:
+    """Overwrite gold with the summary of these rows."""
+    return warehouse.gold.overwrite(warehouse.gold.gathered(summarise(silver)))
 
 
 def _refresh(
@@ -54,6 +54,6 @@ def _refresh(
     tasks = [
         Task("bronze", warehouse.bronze, write_bronze),
         Task("silver", warehouse.silver, lambda: build_silver(warehouse, warehouse.bronze.read())),
-        Task("gold", warehouse.gold, lambda: build_gold(warehouse)),
+        Task("gold", warehouse.gold, lambda: build_gold(warehouse, warehouse.silver.read())),
     ]
     return run_tasks(warehouse, run_id or uuid.uuid4().hex, tasks[: LAYERS.index(stop_after) + 1])

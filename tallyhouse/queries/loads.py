@@ -8,7 +8,7 @@ from tallyhouse.plans.dashboard import publish_dashboard
 from tallyhouse.plans.incremental import apply_resends, merge_changes, replace_files, replace_folders
 from tallyhouse.plans.refresh import build_gold, build_silver, refresh_from_rows
 from tallyhouse.plans.validation import quarantine_table, validate_silver
-from tallyhouse.queries.layers import bronze_of, gold_of, silver_of
+from tallyhouse.queries.layers import bronze_of, silver_of
 from tallyhouse.sources.inputs import read_input, read_input_as_stored
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table, summarised from the stored silver table."""
     warehouse = Warehouse.temporary(spark)
     build_silver(warehouse, read_input_as_stored(spark, data_dir, "exec_stats"))
-    build_gold(warehouse)
+    build_gold(warehouse, warehouse.silver.read())
     return warehouse.gold.read()
 
 
@@ -57,7 +57,7 @@ def bronze_resend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_resend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that `exec_resends` brings, after merging them into the gold table."""
     warehouse, scratch = Warehouse.temporary(spark), Scratch(spark)
-    warehouse.gold.overwrite(gold_of(spark, data_dir))
+    build_gold(warehouse, silver_of(spark, data_dir))
     delivered = scratch.keep(current_deliveries(read_input(spark, data_dir, "exec_resends")))
     changes = scratch.keep(gold_changes(bronze_of(spark, data_dir), warehouse.gold.read(), delivered, scratch))
     merge_changes(warehouse.gold, changes)
@@ -91,5 +91,5 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and executions of every dashboard dataset, after storing them all from one gold table."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.gold.overwrite(gold_of(spark, data_dir))
+    build_gold(warehouse, silver_of(spark, data_dir))
     return publish_dashboard(warehouse)

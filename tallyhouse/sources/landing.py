@@ -65,12 +65,13 @@ def read_found(found: DataFrame, scratch: Scratch) -> Extracts:
     """Take a snapshot of the found files and split it into headers and lines.
 
     Every later step works on the snapshot. So the many small files are opened once, and the load report and the
-    loaded rows agree even while labs go on uploading.
+    loaded rows agree even while labs go on uploading. It is packed by folder, so that a task that parses a part of
+    it writes to few partitions of bronze.
     """
     seen = Observation()
-    texts = scratch.keep(with_outline(found).observe(seen, F.bool_or("is_large").alias("any_large")), _SNAPSHOT_OPTIONS)
-    whole = texts.where("NOT is_large").select(*_place(F.col("path")), "*").drop("path", "is_large")
-    extracts = Extracts.from_outlines(whole)
+    texts = with_outline(found.select(*_place(F.col("path")), "*")).hint("rebalance", "folder_name")
+    texts = scratch.keep(texts.observe(seen, F.bool_or("is_large").alias("any_large")), _SNAPSHOT_OPTIONS)
+    extracts = Extracts.from_outlines(texts.where("NOT is_large").drop("path", "is_large"))
     if not seen.get["any_large"]:
         return extracts
     # Spark needs the list of paths in this process anyway to plan a scan; their content stays on the executors.

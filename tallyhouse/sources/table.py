@@ -1,7 +1,8 @@
 """Stored Parquet tables that can be replaced as a whole, by partition or by key.
 
-Bulk writes don't shuffle: each task writes one file per month that it holds. Only the rows that a merge or an
-append adds are gathered by partition first, so that many small updates don't pile up many small files each.
+Bulk writes don't shuffle: each task writes one file per partition that it holds. That suits rows that come in the
+order of their folders. Rows that a shuffle has spread over all tasks should be `gathered` first, as merges and
+appends do with the rows that they add.
 """
 
 from collections.abc import Collection, Sequence
@@ -60,6 +61,12 @@ class Table:
         """The partitions that these rows belong in: one per month or month folder."""
         return {value for (value,) in self._with_partition(rows).select(self.partition_by).distinct().collect()}
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring a small partition's rows into one task, and spread those of a large one over many."""
+        if not self.partition_by:
+            return rows.hint("rebalance")
+        return self._with_partition(rows).hint("rebalance", self.partition_by).drop(*self._partition_schema)
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
         return self._write(rows, self.location, "static").row_count
@@ -81,7 +88,7 @@ class Table:
         Each added row's key must be among `keys`, so doing it again changes nothing. Only the partitions of
         `keys` are read and rewritten; Spark swaps the new files in after it has read the old ones.
         """
-        rows = self._gathered(rows)
+        rows = self.gathered(rows)
         if not self.location.exists():
             self.replace_partitions(rows)
             return
@@ -104,7 +111,7 @@ class Table:
         that an interrupted call left behind, and a reader never sees a row under two file names.
         """
         if not (staging / _COMMIT_MARK).exists():
-            self._write(self._gathered(rows), staging, "static")
+            self._write(self.gathered(rows), staging, "static")
         self.location.make_folder()
         for folder in staging.names(folders_only=True) if self.partition_by else [""]:
             source, target = staging / folder, self.location / folder
@@ -115,7 +122,7 @@ class Table:
 
     def compact(self, partitions: Collection[str] | None = None) -> int:
         """Rewrite these partitions, or all, into few files of even size; return their number of rows."""
-        return self.replace_partitions(self._gathered(self.read(partitions, extra_columns=True)))
+        return self.replace_partitions(self.gathered(self.read(partitions, extra_columns=True)))
 
     def register(self, name: str) -> None:
         """Show the table in the session's catalog as the external table `name`, with the partitions it has now."""
@@ -142,12 +149,6 @@ class Table:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PERIOD, period_of("report_month")) if self.partition_by == PERIOD else rows
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring a small partition's rows into one task, and spread those of a large one over many."""
-        if not self.partition_by:
-            return rows.hint("rebalance")
-        return self._with_partition(rows).hint("rebalance", self.partition_by).drop(*self._partition_schema)
-
     def _write(self, rows: DataFrame, target: Location, overwrite_mode: str) -> _Written:
         """Write in one pass, counting on the way. Missing columns are reported before anything is touched."""
         require_columns(rows, self.schema)

@@ -14,8 +14,8 @@ def test_from_delivered_files_to_a_registered_dashboard(spark, tmp_path, capsys)
         main([*arguments, "--warehouse", str(tmp_path / "warehouse")])
         return capsys.readouterr().out
 
-    files = {"March/oslo.csv": extract_text(line(), line()), "April/oslo.csv": extract_text(line(report_month="Apr-26"))}
-    landing = write_files(tmp_path / "in", files)
+    march, april = extract_text(line(), line()), extract_text(line(report_month="Apr-26"))
+    landing = write_files(tmp_path / "in", {"March/oslo.csv": march, "April/oslo.csv": april})
     feed = write_inputs(tmp_path, exec_resends=[resent(1, 1, user_exec_count=40)]) + "/exec_resends.parquet"
 
     assert run("refresh", "March", "--landing", landing) == "bronze: 2 rows\nsilver: 2 rows\ngold: 1 rows\n"
@@ -24,13 +24,15 @@ def test_from_delivered_files_to_a_registered_dashboard(spark, tmp_path, capsys)
     assert run("validate") == "accepted: 1 rows\nquarantined: 1 rows\n"
     assert run("compact", "gold") == "gold: 2 rows\n"
     assert "|42 " in run("sql", "SELECT sum(UserExecCount) AS executions FROM silver", "--header-names")
+    assert "|40 " in run("dataset", "kpi_headline", "--lab", "OSLO", "--lab", "ROME", "--month", "2026-03")
     assert run("publish").count("|kpi_") == len(DATASETS)
     assert "monthly.load_report" in run("register", "monthly")
     assert rows_of(spark.table("monthly.kpi_headline")) == [(42, 1, 1, 1)]
 
 
 def test_a_query_can_be_written_to_a_new_folder(spark, tmp_path):
-    main(["query", "kpi_headline", "--data", write_inputs(tmp_path, exec_stats=[line()]), "--output", f"{tmp_path}/out"])
+    data_dir = write_inputs(tmp_path, exec_stats=[line()])
+    main(["query", "kpi_headline", "--data", data_dir, "--output", f"{tmp_path}/out"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(2, 1, 1, 1)]
 
 
