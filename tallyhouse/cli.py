@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.filters import restrict
 from tallyhouse.plans import catalog, dashboard, incremental, refresh, validation
 from tallyhouse.queries.index import QUERIES
-from tallyhouse.schema import RESENDS, ddl
+from tallyhouse.schema import BRONZE, RESENDS, ddl
 from tallyhouse.session import cluster_session, local_session
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.layers import land_files
+from tallyhouse.streaming import layers, monitors
+from tallyhouse.streaming.jobs import read_feed
+
+# The tables that a stream can keep current, each with its job and the columns of its feed.
+_STREAMS = {
+    "gold": (layers.upsert_gold, BRONZE),
+    "lab_months": (monitors.track_lab_months, BRONZE),
+    "silver_resent_lines": (layers.append_resent_lines, RESENDS),
+    "current_deliveries": (monitors.track_current_deliveries, RESENDS),
+    "daily_arrivals": (monitors.track_daily_arrivals, RESENDS),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,7 +56,14 @@ def _apply_resends(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Append new files to bronze as they are dropped into the month folders."""
     warehouse = Warehouse(spark, options.warehouse)
-    land_files(warehouse, options.landing, options.folders, options.interval).awaitTermination()
+    layers.land_files(warehouse, options.landing, options.folders, options.interval).awaitTermination()
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current from a feed of landed rows or of re-sent lines."""
+    job, schema = _STREAMS[options.table]
+    feed = read_feed(spark, options.feed, schema)
+    job(Warehouse(spark, options.warehouse), feed, options.interval).awaitTermination()
 
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
@@ -101,10 +118,11 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    stored, landed, shown = (ArgumentParser(add_help=False) for _ in range(3))
+    stored, landed, streamed, shown = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="the folder of the tables; new, empty or a warehouse")
     landed.add_argument("--landing", required=True, help="the folder that holds the month folders")
     landed.add_argument("folders", nargs="+", help="the month folders to read")
+    streamed.add_argument("--interval", help="such as '5 minutes'; without one, catch up and end")
     shown.add_argument("--output", help="write the whole result as Parquet to this new folder instead of printing")
     shown.add_argument("--show", type=int, default=40, help="how many rows to print (default: %(default)s)")
 
@@ -123,8 +141,10 @@ def _parser() -> ArgumentParser:
     command("load-months", _load_months, landed, stored)
     added = command("apply-resends", _apply_resends, stored)
     added.add_argument("feed", help="a Parquet table of re-sent lines")
-    added = command("watch", _watch, landed, stored)
-    added.add_argument("--interval", help="such as '5 minutes'; without one, catch up and end")
+    command("watch", _watch, landed, stored, streamed)
+    added = command("stream", _stream, stored, streamed)
+    added.add_argument("table", choices=_STREAMS)
+    added.add_argument("feed", help="a folder that Parquet files are only ever added to")
     command("validate", _validate, stored)
     command("publish", _publish, stored)
     added = command("dataset", _dataset, stored, shown)

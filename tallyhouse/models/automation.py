@@ -5,18 +5,38 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.models.fitting import fit_logistic
+from tallyhouse.models.mixtures import fit_upper_population
 from tallyhouse.operators.silver import executed, with_known
 from tallyhouse.sources.scratch import checkpointed
 
+LEAST_SCREEN_RATIO = 10
+"""A screen that refreshes itself typically runs a report at least this many times as often as a person does."""
+
 
 def automation_scores(silver: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """For every human login in every lab, how much it resembles the known system accounts, from 0 to 1.
+    """For every human login in every lab, how much it resembles a machine, from 0 to 1.
+
+    Behaviour is measured by `typical_executions`, the geometric mean per report and month, and by `regularity`,
+    the share of months between a report's first and last in which the account ran it.
 
-    A logistic regression learns to tell system accounts from the rest by behaviour alone: `typical_executions`
-    (the geometric mean per report and month), `active_months`, and `regularity` (the share of months, between
-    a report's first and last, in which the account ran it). Logins that it takes for system accounts are marked
-    `is_suspect`. Without any system account to learn from, every score is 0.
+    Schedules are known by example: `schedule_score` comes from a logistic regression that tells system accounts
+    from the rest, and is 0 if there are none. Wall screens aren't, and are no more regular than people, but they
+    form a population of their own at far higher counts: `screen_score` is the probability of belonging to it.
+    `automation_score` is the greater of the two, and from `threshold` on the login `is_suspect`.
     """
+    accounts = checkpointed(_behaviour(silver))
+    people = accounts.where("NOT is_system_account")
+    scores = named(
+        schedule_score=F.round(fit_logistic(accounts, ["level", "regularity"], "is_system_account"), 6),
+        screen_score=F.round(fit_upper_population(people, "level", LEAST_SCREEN_RATIO), 6),
+        automation_score="greatest(schedule_score, screen_score)",
+    )
+    behaviour = ["executions", *named(typical_executions="round(exp(level), 2)"), "active_months", "regularity"]
+    scored = people.select("entity", "user_name_clean", *behaviour, *scores)
+    return scored.withColumn("is_suspect", F.col("automation_score") >= threshold)
+
+
+def _behaviour(silver: DataFrame) -> DataFrame:
     account = ["entity", "user_name_clean", "is_system_account"]
     # The greatest count stands for a month, so that a file delivered twice doesn't look like twice the activity.
     months = (
@@ -27,23 +47,12 @@ def automation_scores(silver: DataFrame, threshold: float = 0.5) -> DataFrame:
     paths = months.groupBy(*account, "item_path").agg(
         *named(runs="sum(runs)", log_runs="sum(ln(runs))", months="count(*)", span="max(month) - min(month) + 1")
     )
-    accounts = checkpointed(
-        paths.groupBy(*account).agg(
-            *named(
-                executions="sum(runs)",
-                level="sum(log_runs) / sum(months)",
-                active_months="max(months)",
-                regularity="sum(months) / sum(span)",
-            )
+    return paths.groupBy(*account).agg(
+        *named(
+            executions="sum(runs)",
+            level="sum(log_runs) / sum(months)",
+            active_months="max(months)",
+            # One imagined month with a run and one without keep a single month from looking perfectly regular.
+            regularity="(sum(months) + 1) / (sum(span) + 2)",
         )
     )
-    score = F.round(fit_logistic(accounts, ["level", "active_months", "regularity"], "is_system_account"), 6)
-    return accounts.where("NOT is_system_account").select(
-        "entity",
-        "user_name_clean",
-        "executions",
-        *named(typical_executions="round(exp(level), 2)"),
-        "active_months",
-        "regularity",
-        *named(automation_score=score, is_suspect=score >= threshold),
-    )

@@ -11,7 +11,7 @@ from tallyhouse.functions.accounts import person
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.rounding import SECOND_DECIMALS, rounded_mean
 from tallyhouse.operators.ordering import numbered, top_per_group, top_with_ties
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.scratch import Scratch, checkpointed
 
 TOP = 10
 LAB_REPORT = ("report_name", "entity")
@@ -140,7 +140,8 @@ def heaviest_breakdown(gold: DataFrame, top: int = TOP) -> DataFrame:
     keys = [*LAB_REPORT, "user_name_clean"]
     volumes = checkpointed(_volumes(gold.where("report_name IS NOT NULL"), *keys))
     weights = volumes.groupBy("report_name").agg(*named(weight="avg(avg_byte_count)"))
-    leaders = top_with_ties(weights, "weight", top, "global_rank").drop("weight")
+    # Ties can admit any number of reports, so the leaders are measured before Spark decides to broadcast them.
+    leaders = Scratch(gold.sparkSession).keep(top_with_ties(weights, "weight", top, "global_rank").drop("weight"))
     return volumes.join(leaders, "report_name").orderBy("global_rank", F.desc("avg_byte_count"), *keys)
 
 

@@ -67,6 +67,16 @@ def distinct_rows(silver: DataFrame) -> DataFrame:
     return silver.groupBy(*SILVER).agg(*named(copies="count(*)"))
 
 
+def first_distinct_rows(silver: DataFrame, count: int) -> DataFrame:
+    """The first `count` distinct rows in column order.
+
+    They lie within the first `count` lab months, so no other row is compared or shuffled.
+    """
+    slot = ["entity", "report_month"]
+    first_slots = F.broadcast(silver.select(*slot).distinct().orderBy(*slot).limit(count))
+    return join_lookup(silver, first_slots, *slot).distinct().orderBy(*SILVER).limit(count)
+
+
 def latest_folder_rows(silver: DataFrame, folders: DataFrame) -> DataFrame:
     """Keep a lab's month only from the latest folder that holds it, and every row only once.
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import quality, redelivery, silver
 from tallyhouse.queries.layers import bronze_of, gold_of, silver_of
-from tallyhouse.schema import SILVER
 from tallyhouse.sources.inputs import read_input
 
 
@@ -45,7 +44,7 @@ def silver_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_distinct_preview(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
     """The first distinct cleaned rows in column order, for a look at a load."""
-    return silver_of(spark, data_dir).distinct().orderBy(*SILVER).limit(count)
+    return silver.first_distinct_rows(silver_of(spark, data_dir), count)
 
 
 def silver_latest_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    # Batch jobs gain more from the collector with the best throughput than from short pauses.
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=256m"
+    ),
     # Without Hadoop's native library, every checksum file and every rename on a local disk starts a process.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -15,6 +15,8 @@ from tallyhouse.queries.statements import expand, read_statements
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
 from tests.builders import frame
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
     """What an expression over the column `value` gives for each of `values`, in their order."""
@@ -61,13 +63,20 @@ def assert_query_matches_sql(
     *,
     ordered: bool = False,
 ) -> None:
-    """Compare on several folders of input tables, side by side because each leaves most cores idle."""
+    """Compare on several folders of input tables, side by side because each leaves most cores idle.
+
+    The plan must also be free of cross joins and row-by-row Python.
+    """
 
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(query(spark, data_dir), statement, data_dir, ordered=ordered)
+    def compare(data_dir: str) -> DataFrame:
+        result = query(spark, data_dir)
+        assert_matches_sql(result, statement, data_dir, ordered=ordered)
+        return result
 
     with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, data_dirs))
+        first, *_ = pool.map(compare, data_dirs)
+    plan = plan_of(first)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
 
 
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:

@@ -30,6 +30,14 @@ def test_from_delivered_files_to_a_registered_dashboard(spark, tmp_path, capsys)
     assert rows_of(spark.table("monthly.kpi_headline")) == [(42, 1, 1, 1)]
 
 
+def test_dropped_files_flow_through_bronze_into_gold(warehouse, tmp_path):
+    for folder in ("March", "04"):
+        landing = write_files(tmp_path / "in", {f"{folder}/oslo.csv": extract_text(line())})
+        main(["watch", "March", "04", "--landing", landing, "--warehouse", warehouse.root.path])
+        main(["stream", "gold", warehouse.bronze.location.path, "--warehouse", warehouse.root.path])
+    assert rows_of(warehouse.gold.read()["entity", "total_executions"]) == [("OSLO", 4)]
+
+
 def test_a_query_can_be_written_to_a_new_folder(spark, tmp_path):
     data_dir = write_inputs(tmp_path, exec_stats=[line()])
     main(["query", "kpi_headline", "--data", data_dir, "--output", f"{tmp_path}/out"])

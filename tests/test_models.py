@@ -157,3 +157,16 @@ def test_a_wall_screen_under_a_human_login_is_the_only_suspect(spark):
     scores = automation.automation_scores(clean(frame(spark, people + machines))).collect()
     assert len(scores) == 61
     assert [row.user_name_clean for row in scores if row.is_suspect] == ["screen"]
+
+
+@pytest.mark.parametrize("screens", [0, 8])
+def test_irregular_wall_screens_are_found_without_any_system_account(spark, screens):
+    rng = random.Random(6)
+    usual_counts = {f"person{no}": 5 for no in range(400)} | {f"screen{no}": 600 for no in range(screens)}
+    rows = [
+        line(user_name=account, report_month=month, user_exec_count=1 + int(usual * rng.lognormvariate(0, 0.7)))
+        for account, usual in usual_counts.items()
+        for month in rng.sample(MONTHS, rng.randint(1, 4))
+    ]
+    suspects = automation.automation_scores(clean(frame(spark, rows))).where("is_suspect")
+    assert rows_of(suspects.select("user_name_clean")) == [(f"screen{no}",) for no in range(screens)]
