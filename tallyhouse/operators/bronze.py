@@ -11,7 +11,9 @@ from tallyhouse.functions.numbers import read_number
 from tallyhouse.schema import BRONZE, COLUMN_BY_HEADER, EXTRACT, FIGURES
 from tallyhouse.sources.extracts import PLACE, Extracts
 
-MAX_UNKNOWN_COLUMNS = 1000
+MAX_UNKNOWN_COLUMNS = 200
+"""This many unknown headers get a column of their own. The fields under any others go into the map `extra_fields`."""
+
 _EXTRA_PREFIX = "extra_"
 
 
@@ -54,19 +56,15 @@ def typed_fields(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     return text_fields(lines, keep).withColumns({name: read_number(name, kind) for name, kind in FIGURES.items()})
 
 
-def bronze_rows(extracts: Extracts, unknown: Sequence[str] = ()) -> DataFrame:
-    """One bronze row per data line of the loadable files, followed by a text column per `unknown` header name."""
-    rows = typed_fields(loadable(extracts).lines, ["source_lab", "folder_name AS source_month", "header", "fields"])
-    return rows.select(*BRONZE, *map(_unknown_column, unknown))
-
-
-def unknown_headers(extracts: Extracts) -> list[str]:
-    """The sorted names that loadable files have beyond the expected ones."""
-    names = loadable(extracts).files.select(F.explode(F.array_except("header", expected_headers())).alias("name"))
-    found = names.where("name != ''").distinct().orderBy("name").limit(MAX_UNKNOWN_COLUMNS + 1).collect()
-    if len(found) > MAX_UNKNOWN_COLUMNS:
-        raise ValueError(f"the files have over {MAX_UNKNOWN_COLUMNS} unknown columns; check their headers")
-    return [row.name for row in found]
+def bronze_rows(extracts: Extracts, max_unknown: int = MAX_UNKNOWN_COLUMNS) -> DataFrame:
+    """One bronze row per data line of the loadable files, followed by what they hold under unknown headers."""
+    loaded = loadable(extracts)
+    unknown = _commonest_unknown_headers(loaded.files, max_unknown + 1)
+    extras = [_unknown_column(name) for name in sorted(unknown[:max_unknown])]
+    if len(unknown) > max_unknown:
+        extras.append(_fields_except([*COLUMN_BY_HEADER, *unknown[:max_unknown], ""]).alias(f"{_EXTRA_PREFIX}fields"))
+    rows = typed_fields(loaded.lines, ["source_lab", "folder_name AS source_month", "header", "fields"])
+    return rows.select(*BRONZE, *extras)
 
 
 def file_outcomes(files: DataFrame, folders: DataFrame) -> DataFrame:
@@ -103,8 +101,19 @@ def load_report(files: DataFrame, folders: DataFrame) -> DataFrame:
     return file_outcomes(files, folders).unionByName(missing, allowMissingColumns=True)
 
 
+def _commonest_unknown_headers(files: DataFrame, count: int) -> list[str]:
+    names = files.select(F.explode(F.array_except("header", expected_headers())).alias("name")).where("name != ''")
+    return [row.name for row in names.groupBy("name").count().orderBy(F.desc("count"), "name").take(count)]
+
+
+def _fields_except(names: list[str]) -> Column:
+    """A line's filled fields by header name, without those under these names."""
+    cells = F.arrays_zip("header", "fields")
+    return F.map_from_entries(F.filter(cells, lambda cell: ~cell["header"].isin(names) & (cell["fields"] != "")))
+
+
 def _unknown_column(name: str) -> Column:
-    """The field under this header. A name that could be taken for a bronze column gets a prefix."""
+    """The field under this header. A name that could be taken for a bronze or a working column gets a prefix."""
     field = F.get("fields", F.array_position("header", name).cast("int") - 1)
-    clashes = name in BRONZE or name.startswith(_EXTRA_PREFIX)
+    clashes = name in BRONZE or name.startswith(("_", _EXTRA_PREFIX))
     return F.nullif(field, F.lit("")).alias(_EXTRA_PREFIX + name if clashes else name)

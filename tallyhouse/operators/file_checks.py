@@ -40,17 +40,24 @@ def bad_cells(extracts: Extracts, *file_key: str) -> DataFrame:
 
 
 def column_fill(extracts: Extracts) -> DataFrame:
-    """Per header name of the loadable files: how many files have it, and on how many of all lines it is filled."""
+    """Per header name of the loadable files: how many files have it, and on how many of all lines it is filled.
+
+    Lines with the same header and the same gaps are counted together before they are taken apart into columns.
+    """
     loaded = loadable(extracts)
-    headers = loaded.files.selectExpr("explode(header) AS column_name", "true AS is_header")
-    fields = loaded.lines.select("header", F.posexplode(split_fields(F.col("line"))).alias("place", "field"))
-    filled = fields.where("field != ''").selectExpr("get(header, place) AS column_name", "false AS is_header")
-    all_rows = loaded.files.agg(F.sum("row_count")).scalar()
+    is_filled = F.transform(split_fields(F.col("line")), lambda field: field != "")
+    shapes = checkpointed(
+        loaded.lines.select("header", is_filled.alias("is_filled"))
+        .unionByName(loaded.files.select("header"), allowMissingColumns=True)
+        .groupBy("header", "is_filled")
+        .agg(*named(files="count_if(is_filled IS NULL)", lines="count(is_filled)"))
+    )
+    all_rows = shapes.agg(F.sum("lines")).scalar()
     return (
-        headers.union(filled)
+        shapes.selectExpr("*", "posexplode(header) AS (place, column_name)")
         .where("column_name != ''")
         .groupBy("column_name")
-        .agg(*named(file_count="count_if(is_header)", filled_rows="count_if(NOT is_header)"))
+        .agg(*named(file_count="sum(files)", filled_rows="sum(if(get(is_filled, place), lines, 0))"))
         .select(
             "column_name",
             F.array_contains(expected_headers(), F.col("column_name")).alias("is_expected"),

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.bronze import bronze_rows, load_report, unknown_headers
+from tallyhouse.operators.bronze import bronze_rows, load_report
 from tallyhouse.operators.repair import needed_repair, repaired_copies
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.filesystem import Location
@@ -53,7 +53,7 @@ def read_folders(
     log.log(level, "files by status: %s; see %s", outcomes, warehouse.load_report.location.path)
     if "loaded" not in outcomes:
         raise NothingToLoadError(f"no file under {landing.path} can be loaded: {outcomes}")
-    return bronze_rows(extracts, unknown_headers(extracts))
+    return bronze_rows(extracts)
 
 
 def load_bronze(warehouse: Warehouse, base: str, folders: Collection[str], *, repair: bool = False) -> int:

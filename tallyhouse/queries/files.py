@@ -38,4 +38,8 @@ def _all_files(spark: SparkSession, data_dir: str) -> Extracts:
 
 def _files_of_listed_folders(spark: SparkSession, data_dir: str) -> Extracts:
     files, folders = read_input(spark, data_dir, "extract_files"), read_input(spark, data_dir, "month_folders")
+    # Texts compress so well that a scan can be too small to split, and still have lines enough for every core.
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_id")
     return Extracts.from_texts(files.join(folders, "folder_name", "left_semi"))

@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One lab, report or account can hold a large part of a table: split it even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Extracts are many and small, so more of them should share a task.
-    "spark.sql.files.openCostInBytes": "512k",
     # No row is ever too late for the streams, so their state is too large for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +27,8 @@ LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=256m"
     ),
+    # Even a table of a few megabytes should be read by all cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Without Hadoop's native library, every checksum file and every rename on a local disk starts a process.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -51,3 +51,13 @@ def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> Spa
     """A session on this machine, with one shuffle partition per core."""
     sizes = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return cluster_session({**LOCAL_SETTINGS, **sizes, **(overrides or {})})
+
+
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster with the settings of `spark`, and `defaults` for those it leaves unset."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

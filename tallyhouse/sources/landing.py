@@ -5,10 +5,11 @@ from collections.abc import Collection, Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING, lab_label
+from tallyhouse.session import with_defaults
 from tallyhouse.sources.extracts import PLACE, Extracts, with_outline
 from tallyhouse.sources.filesystem import NO_FILE_TOO_OLD, Location, escape_glob
 from tallyhouse.sources.scratch import Scratch
@@ -17,6 +18,8 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 """Files up to this size are read in one piece; larger ones are split over tasks."""
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# On a mounted disk Hadoop looks for a checksum file beside each file, and fails at it if the name holds a colon.
+_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 # A file that can't be opened is left out of the scan and reported from the listing. Looking into subfolders
 # only serves to turn off partition discovery; their files are filtered out again.
 _SCAN_OPTIONS = {
@@ -24,6 +27,7 @@ _SCAN_OPTIONS = {
     "ignoreCorruptFiles": "true",
     "ignoreMissingFiles": "true",
     "recursiveFileLookup": "true",
+    **_NO_CHECKSUMS,
 }
 # Each row of a snapshot is a whole file. Parquet would gather a hundred before it first looks at their size.
 _SNAPSHOT_OPTIONS = {
@@ -47,7 +51,7 @@ def scan_folders(
     """
     present = set(folders) & set(base.names(folders_only=True))
     paths = [escape_glob(f"{base.path}/{folder}") for folder in sorted(present)]
-    found = base.spark.read.load(paths, format="binaryFile", schema=_BINARY_FILE, **_SCAN_OPTIONS)
+    found = _for_small_files(base.spark).read.load(paths, format="binaryFile", schema=_BINARY_FILE, **_SCAN_OPTIONS)
     return read_found(_texts_of(found, base, whole_file_bytes), scratch)
 
 
@@ -56,8 +60,8 @@ def watch_folders(
 ) -> DataFrame:
     """The stream of files that appear in these folders, which needn't exist yet. Pass its batches to `read_found`."""
     pattern = f"{escape_glob(base.path)}/{{{','.join(map(escape_glob, sorted(set(folders))))}}}"
-    reader = base.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_TOO_OLD)
-    found = reader.load(pattern, format="binaryFile", schema=_BINARY_FILE, **_SCAN_OPTIONS)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": NO_FILE_TOO_OLD, **_SCAN_OPTIONS}
+    found = _for_small_files(base.spark).readStream.load(pattern, format="binaryFile", schema=_BINARY_FILE, **options)
     return _texts_of(found, base, whole_file_bytes)
 
 
@@ -76,7 +80,7 @@ def read_found(found: DataFrame, scratch: Scratch) -> Extracts:
         return extracts
     # Spark needs the list of paths in this process anyway to plan a scan; their content stays on the executors.
     large = [escape_glob(path) for (path,) in texts.where("is_large").select("path").collect()]
-    lines = scratch.spark.read.text(large, lineSep="\n").select(
+    lines = scratch.spark.read.options(**_NO_CHECKSUMS).text(large, lineSep="\n").select(
         *_place(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")),
         F.expr("_metadata.file_block_start AS block_start"),
         F.expr(r"if(endswith(value, '\r') AND is_valid_utf8(value), left(value, length(value) - 1), value) AS line"),
@@ -130,6 +134,15 @@ def save_files(files: DataFrame, base: Location) -> int:
     return saved.agg(F.sum("saved")).first()[0] or 0
 
 
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """By default Spark reads at most 32 files in a task, and starts one task to look up each file of a batch."""
+    defaults = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return with_defaults(spark, defaults)
+
+
 def _texts_of(found: DataFrame, base: Location, whole_file_bytes: int) -> DataFrame:
     """`path`, `is_large` and `file_text`, which is null for large files and for anything but UTF-8."""
     found = found.where(F.regexp_count("path", F.lit("/")) == base.path.rstrip("/").count("/") + 2)

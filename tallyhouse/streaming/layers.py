@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.bronze import bronze_rows, file_outcomes, unknown_headers
+from tallyhouse.operators.bronze import bronze_rows, file_outcomes
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.redelivery import LINE_KEY
 from tallyhouse.operators.silver import clean
@@ -35,7 +35,7 @@ def land_files(
         staging = job_folder(warehouse, warehouse.bronze) / f"batches/{batch_id}"
         with Scratch(warehouse.spark) as scratch:
             extracts = read_found(found, scratch)
-            warehouse.bronze.append_once(bronze_rows(extracts, unknown_headers(extracts)), staging / "rows")
+            warehouse.bronze.append_once(bronze_rows(extracts), staging / "rows")
             outcomes = file_outcomes(extracts.files, folder_table(landing, folders))
             warehouse.load_report.append_once(outcomes, staging / "report")
 

@@ -17,7 +17,7 @@ NOT_UTF8 = b"Entity\n\xff\xfe\n"
 def test_each_file_is_read_by_its_own_header(warehouse, tmp_path):
     files = {
         "March/Use -Oslo.csv": "Entity,UserExecCount\nOSLO,1\nOSLO,n/a,surplus\n",
-        "March/a+b 5%-rome.csv": '﻿ userexeccount ,Note,ENTITY\r\n\r\n2.0,"x, ""y""",ROME\r\n',
+        "March/a+b 5% 12:30-rome.csv": '﻿ userexeccount ,Note,ENTITY\r\n\r\n2.0,"x, ""y""",ROME\r\n',
         "k=v [1]/lima.csv": "Entity,Source_Lab\nLIMA,own\n,",
     }
     assert load_bronze(warehouse, write_files(tmp_path / "in", files), ["March", "k=v [1]"]) == 5
@@ -31,6 +31,14 @@ def test_each_file_is_read_by_its_own_header(warehouse, tmp_path):
     ]
 
 
+def test_too_many_unknown_headers_lose_no_field(spark, tmp_path):
+    files = {"March/oslo.csv": "Entity,Shift,A,,B,\nOSLO,late,1,x,,y,z\n", "March/rome.csv": "Shift,Entity\nday,ROME\n"}
+    with Scratch(spark) as scratch:
+        extracts = scan_folders(Location(spark, write_files(tmp_path, files)), ["March"], scratch)
+        rows = bronze_rows(extracts, max_unknown=1)["entity", "shift", "extra_fields"]
+        assert rows_of(rows) == [("OSLO", "late", {"a": "1"}), ("ROME", "day", {})]
+
+
 def test_bad_files_and_missing_folders_are_reported_and_stop_no_other(warehouse, tmp_path):
     good = extract_text(line(), line())
     files = {
