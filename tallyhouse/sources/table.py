@@ -1,8 +1,8 @@
 """Stored Parquet tables that can be replaced as a whole, by partition or by key.
 
 Bulk writes don't shuffle: each task writes one file per partition that it holds. That suits rows that come in the
-order of their folders. Rows that a shuffle has spread over all tasks should be `gathered` first, as merges and
-appends do with the rows that they add.
+order of their folders. Rows that a shuffle has spread over all tasks should be `gathered` first, as merges do
+with the rows that they add.
 """
 
 from collections.abc import Collection, Sequence
@@ -111,7 +111,7 @@ class Table:
         that an interrupted call left behind, and a reader never sees a row under two file names.
         """
         if not (staging / _COMMIT_MARK).exists():
-            self._write(self.gathered(rows), staging, "static")
+            self._write(rows, staging, "static")
         self.location.make_folder()
         for folder in staging.names(folders_only=True) if self.partition_by else [""]:
             source, target = staging / folder, self.location / folder

@@ -37,7 +37,7 @@ def land_files(
             extracts = read_found(found, scratch)
             warehouse.bronze.append_once(bronze_rows(extracts), staging / "rows")
             outcomes = file_outcomes(extracts.files, folder_table(landing, folders))
-            warehouse.load_report.append_once(outcomes, staging / "report")
+            warehouse.load_report.append_once(warehouse.load_report.gathered(outcomes), staging / "report")
 
     writer = watch_folders(landing, folders, files_per_batch).writeStream.foreachBatch(land_batch)
     return start_job(writer, warehouse, warehouse.bronze, interval)
