@@ -49,7 +49,7 @@ def read_folders(
 
     warehouse.load_report.overwrite(load_report(extracts.files, folder_table(landing, folders)))
     outcomes = dict(warehouse.load_report.read().groupBy("status").count().collect())
-    level = logging.INFO if outcomes.keys() == {"loaded"} else logging.WARNING
+    level = logging.INFO if outcomes.keys() <= {"loaded", "unlisted_folder"} else logging.WARNING
     log.log(level, "files by status: %s; see %s", outcomes, warehouse.load_report.location.path)
     if "loaded" not in outcomes:
         raise NothingToLoadError(f"no file under {landing.path} can be loaded: {outcomes}")

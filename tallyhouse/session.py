@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. Results never depend on them."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -59,5 +61,7 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSess
     inherited = session.conf.getAll
     for name, value in {**defaults, **spark.conf.getAll}.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # Spark refuses settings that belong to the whole application, and both sessions share those anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     return session

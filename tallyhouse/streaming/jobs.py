@@ -4,8 +4,9 @@ No job sets a watermark. Extracts come months late and must still count, so stat
 over fine-grained keys, none of which holds a growing collection.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,6 +25,19 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_TOO_OLD).parquet(folder)
 
 
+def without_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row that the stream ever brings for each `key`.
+
+    A stream's `dropDuplicates` would send all copies of a row to one task, so they are thinned out before it.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
 def start_job(writer: DataStreamWriter, warehouse: Warehouse, table: Table, interval: str | None) -> StreamingQuery:
     """Start or resume the job that writes `table`, which reads as empty until the first batch is done.
 

@@ -15,7 +15,7 @@ from tallyhouse.sources.landing import folder_table, read_found, watch_folders
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.jobs import FILES_PER_BATCH, apply_updates, job_folder, start_job
+from tallyhouse.streaming.jobs import FILES_PER_BATCH, apply_updates, job_folder, start_job, without_repeats
 
 
 def land_files(
@@ -51,7 +51,7 @@ def resent_lines_table(warehouse: Warehouse) -> Table:
 def append_resent_lines(warehouse: Warehouse, resends: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Clean the feed of re-sent lines into `resent_lines_table`, dropping those that the transport repeats."""
     table = resent_lines_table(warehouse)
-    lines = clean(resends.dropDuplicates(LINE_KEY), *DELIVERY).selectExpr(*table.schema)
+    lines = clean(without_repeats(resends, LINE_KEY), *DELIVERY).selectExpr(*table.schema)
     writer = lines.writeStream.format("parquet").option("path", table.location.path)
     return start_job(writer, warehouse, table, interval)
 

@@ -13,7 +13,7 @@ from tallyhouse.schema import Schema
 from tallyhouse.sources.table import PERIOD, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.figures import RunningFigures
-from tallyhouse.streaming.jobs import apply_updates, start_job
+from tallyhouse.streaming.jobs import apply_updates, start_job, without_repeats
 
 _DELIVERY_TOTALS: Schema = {
     "source_month": "string",
@@ -79,8 +79,8 @@ def track_current_deliveries(warehouse: Warehouse, resends: DataFrame, interval:
     current = current_deliveries_table(warehouse)
     deliveries = warehouse.table("deliveries", _DELIVERY_TOTALS, "source_month")
     keys = [*SLOT, "delivery_id", "delivered_at"]
-    totals = resends.dropDuplicates(LINE_KEY).groupBy(*keys)
-    totals = totals.agg(*named(line_count="count(*)", total_executions="sum(user_exec_count)"))
+    lines = without_repeats(resends.select(*keys, "line_no", "user_exec_count"), LINE_KEY)
+    totals = lines.groupBy(*keys).agg(*named(line_count="count(*)", total_executions="sum(user_exec_count)"))
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
         deliveries.upsert(changed, keys)

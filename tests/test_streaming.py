@@ -22,17 +22,19 @@ def forget_last_commit(tmp_path: Path) -> None:
 
 @pytest.fixture
 def feed(spark, warehouse, tmp_path):
-    """A function that adds rows to a feed and lets a job catch up, with `replay` twice."""
+    """A function that adds rows to a feed and lets a job catch up, with `replay` twice; it returns the job."""
     folder = tmp_path / "feed"
     folder.mkdir()
 
     def add(job, rows, *, replay=False):
         schema = RESENDS if "delivery_id" in rows[0] else BRONZE
         pq.write_table(arrow_table(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
-        job(warehouse, read_feed(spark, str(folder), schema)).awaitTermination()
+        query = job(warehouse, read_feed(spark, str(folder), schema))
+        query.awaitTermination()
         if replay:
             forget_last_commit(tmp_path)
             job(warehouse, read_feed(spark, str(folder), schema)).awaitTermination()
+        return query
 
     return add
 
@@ -58,6 +60,12 @@ def test_a_repeated_line_is_dropped_however_late_it_comes(warehouse, feed):
     assert rows_of(lines) == [(1, 1, "2026-03"), (1, 2, "2026-03"), (2, 1, "2026-03")]
 
 
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(warehouse, feed):
+    query = feed(layers.append_resent_lines, [resent(1, 1)] * 5000 + [resent(1, 2)])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert layers.resent_lines_table(warehouse).read().count() == 2
+
+
 def test_late_rows_update_gold_and_means_are_rounded_once(spark, warehouse, feed, tmp_path):
     early = [line(avg_total_duration_sec=1.004), line(entity=None, report_month=None), line(report_month="Jan-26")]
     late = [line(avg_total_duration_sec=1.005), line(entity=None, report_month=None), line(entity="ROME")]

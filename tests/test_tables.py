@@ -1,12 +1,14 @@
-"""Stored tables, the warehouse that holds them, and the shared scratch folder."""
+"""Stored tables, the warehouse that holds them, the shared scratch folder and the session's settings."""
 
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyhouse.plans.catalog import register_tables
 from tallyhouse.plans.refresh import refresh_from_rows
 from tallyhouse.schema import BRONZE, MissingColumnsError
+from tallyhouse.session import with_defaults
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -87,6 +89,19 @@ def test_the_catalog_follows_the_months_and_does_not_own_the_files(spark, tmp_pa
     assert warehouse.gold.read().count() == 2
 
 
+def test_defaults_yield_to_the_callers_settings_and_leave_their_session_alone(spark):
+    chosen, unset = "spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum"
+    own = spark.newSession()
+    own.conf.set(chosen, "1m")
+    second = with_defaults(own, {chosen: "2m", unset: "7"})
+    assert (second.conf.get(chosen), second.conf.get(unset), own.conf.get(unset, None)) == ("1m", "7", None)
+
+
+def test_an_application_setting_that_came_too_late_does_not_stop_a_second_session(spark):
+    session = SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    assert with_defaults(session, {}).sparkContext is spark.sparkContext
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with Scratch(spark) as outer:
