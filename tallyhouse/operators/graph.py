@@ -72,7 +72,7 @@ def _merge_within_slices(edges: DataFrame, slices: int, seed: int) -> DataFrame:
 
     kind = dict(edges.dtypes)["a"]
     hashes = named(hash_a=f"xxhash64({seed}, a)", hash_b=f"xxhash64({seed}, b)")
-    hashed = edges.repartition(slices, "a", "b").select("*", *hashes)
+    hashed = (edges.repartition(slices, "a", "b") if slices > 1 else edges.coalesce(1)).select("*", *hashes)
     labels = hashed.mapInPandas(label_slice, f"node {kind}, component {kind}")
     return labels.groupBy("node").agg(*named(component=f"min_by(component, xxhash64({seed}, component))"))
 
