@@ -1,7 +1,7 @@
 """Language identification by compression (Benedetto, Caglioti and Loreto, "Language trees and zipping", 2002).
 
-Each language has a Zstandard raw-content dictionary, which is plain sample text. A text belongs to the language whose
-dictionary compresses it best.
+Each language has a Zstandard raw-content dictionary, which is a plain list of its common words. A text belongs to the
+language whose dictionary compresses it best.
 """
 
 import string
@@ -12,43 +12,54 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.batches import as_bytes, per_text, values
-from tallyhouse.llm.frames import document_text, with_fields
+from tallyhouse.llm.frames import document_text, stored, with_fields
 from tallyhouse.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-EXCERPT_CHARS = 384
-COMPRESSION_LEVEL = 3
+DICTIONARY_WORDS = 5000
+COMPRESSION_LEVEL = 5
 MIN_MARGIN = 0.01
 # A long text would soon serve as its own dictionary, so it is compressed in blocks.
-BLOCK_BYTES = 2048
+BLOCK_BYTES = 512
 
+# Scripts that set no blanks between words are cut into pieces.
+_WORD = r"[\p{L}\p{M}]{1,16}"
+# Zstandard stores a very short text as it is, and seeks no match in the last bytes of any.
+_PADDING = b" " * 32
 _WHITE_SPACE_AS_BLANK = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _COMMON_TO_ALL_LANGUAGES = (string.digits + string.punctuation).encode()
 
 
-def learn_dictionaries(documents: DataFrame, documents_per_language: int = 512) -> dict[str, bytes]:
-    """A dictionary for each non-null `lang`, of excerpts from at most `documents_per_language` of its documents.
+def learn_dictionaries(documents: DataFrame, documents_per_language: int = 500) -> dict[str, bytes]:
+    """A dictionary for each non-null `lang`, from at most `documents_per_language` of its documents, chosen by hash.
 
-    Documents and excerpts are chosen by hash. Texts without a letter teach nothing, and neither do those marked
-    `und`. More than `MAX_LANGUAGES` languages are an error, which bounds the model's size.
+    It holds the words that most of them have, but none that is over twice as common in another language: quotations
+    and boilerplate in a foreign language teach nothing. Neither do texts without a letter, or marked `und`. More than
+    `MAX_LANGUAGES` languages are an error, which bounds the model's size.
     """
     text = F.make_valid_utf8(document_text())
     known = documents.select(*named(lang="string(lang)", text=text, draw=F.xxhash64("doc_id", document_text())))
     known = known.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-    start = f"1 + pmod(draw, greatest(1, length(text) - {EXCERPT_CHARS}))"
-    excerpts = known.select("lang", "draw", *named(excerpt=f"substring(text, {start}, {EXCERPT_CHARS})"))
-    chosen = top_per_group(excerpts, ["lang"], ["draw"], documents_per_language, "place")
-    samples = chosen.groupBy("lang").agg(*named(sample="array_join(sort_array(collect_set(excerpt)), ' ')"))
-    found = samples.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    if len(found) > MAX_LANGUAGES:
+    drawn = top_per_group(known.select("lang", "draw"), ["lang"], ["draw"], documents_per_language, "place")
+    samples = stored(drawn.groupBy("lang").agg(*named(last_draw="max(draw)", sampled="count(DISTINCT draw)")))
+    if samples.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    return dict(zip(found["lang"].to_pylist(), _plain(found["sample"].combine_chunks())))
+
+    sample = known.join(F.broadcast(samples), "lang").where("draw <= last_draw").distinct()
+    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)))
+    # The ten documents more keep a tiny sample from claiming every word that it happens to hold.
+    words = sample.withColumn("word", word).groupBy("lang", "word").agg(*named(rate="count(*) / (max(sampled) + 10)"))
+    own = words.withColumn("top", F.max("rate").over(Window.partitionBy("word"))).where("2 * rate >= top")
+    common = top_per_group(own, ["lang"], [F.desc("rate"), F.xxhash64("word")], DICTIONARY_WORDS, "place")
+    # The commonest words come last, where a match costs least.
+    content = "array_join(sort_array(collect_list(struct(place, word)), false).word, ' ')"
+    return {lang: f" {words} ".encode() for lang, words in common.groupBy("lang").agg(F.expr(content)).collect()}
 
 
 def identify_language(
@@ -84,13 +95,13 @@ class _Classifier:
         self._compressors = []
 
     def classify(self, min_margin: float, texts: pa.Array) -> list[tuple[str, float, bool]]:
-        self._compressors = self._compressors or [_compressor(sample) for sample in (*self._dictionaries.values(), b"")]
+        self._compressors = self._compressors or list(map(_compressor, [*self._dictionaries.values(), b""]))
         languages, letter, verdicts = list(self._dictionaries), regex.compile(r"\p{L}"), []
         for text, plain in zip(values(texts), _plain(texts)):
             if not languages or not letter.search(text):
                 verdicts.append((UNDETERMINED, 0.0, True))
                 continue
-            blocks = [plain[start : start + BLOCK_BYTES] for start in range(0, len(plain), BLOCK_BYTES)]
+            blocks = [b" " + plain[at : at + BLOCK_BYTES] + _PADDING for at in range(0, len(plain), BLOCK_BYTES)]
             sizes = [sum(map(len, map(compressor.compress, blocks))) for compressor in self._compressors]
             best = sizes.index(min(sizes[:-1]))
             margin = max(0.0, 1 - sizes.pop(best) / min(sizes))
@@ -98,17 +109,17 @@ class _Classifier:
         return verdicts
 
 
-def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Matches may be as short as a syllable or two, and frames are bare, so that short texts still differ in size."""
     settings = zstandard.ZstdCompressionParameters.from_level(
         COMPRESSION_LEVEL,
         source_size=BLOCK_BYTES,
-        dict_size=len(sample),
+        dict_size=len(content),
         min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
-    dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
