@@ -1,6 +1,6 @@
 """A weighted finite-state grammar of abusive clauses, composed of five small transducers over word classes.
 
-A transducer reads a symbol, writes one and gives the step a weight. The first two find attacks and write `ATTACK`.
+A transducer reads a symbol, writes one and gives the step a weight. The first two find the attacks.
 The other three weigh them: negated and reported attacks count little, and those with a target count double. A clause
 scores the sum of its attacks' weights, times the weight of its last step, on `END`.
 """
@@ -8,7 +8,8 @@ scores the sum of its attacks' weights, times the weight of its last step, on `E
 from collections.abc import Callable, Hashable, Iterable
 from functools import reduce
 
-OTHER, ABUSE, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, QUOTE, CONTRAST, END, ATTACK = range(12)
+OTHER, ABUSE, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, QUOTE, CONTRAST, END = range(11)
+ATTACKS = INSULT, THREAT = END + 1, END + 2
 
 # The English words of each class. Abusive words of other languages are learned from labels.
 CLASS_WORDS = {
@@ -38,7 +39,7 @@ Table = list[list[tuple[int, int, float]]]
 
 def insult(is_intensified: bool | None, symbol: int) -> tuple[bool, int, float]:
     if symbol == ABUSE:
-        return False, ATTACK, INTENSIFIED if is_intensified else 1.0
+        return False, INSULT, INTENSIFIED if is_intensified else 1.0
     return symbol == INTENSIFIER, symbol, 1.0
 
 
@@ -46,12 +47,12 @@ def threat(state: tuple[int, int] | None, symbol: int) -> tuple[tuple[int, int],
     """An intent or the start of the clause, soon violence, and soon its victim: "I will hurt you", "kill them"."""
     awaited, words_left = state or (VIOLENCE, 1)
     if words_left and symbol == awaited:
-        return ((TARGET, REACH), symbol, 1.0) if symbol == VIOLENCE else ((VIOLENCE, 0), ATTACK, THREATENING)
+        return ((TARGET, REACH), symbol, 1.0) if symbol == VIOLENCE else ((VIOLENCE, 0), THREAT, THREATENING)
     return (VIOLENCE, REACH) if symbol == INTENT else (awaited, max(0, words_left - 1)), symbol, 1.0
 
 
 def negation(words_left: int | None, symbol: int) -> tuple[int, int, float]:
-    weight = NEGATED if words_left and symbol == ATTACK else 1.0
+    weight = NEGATED if words_left and symbol in ATTACKS else 1.0
     if symbol == NEGATION or words_left and symbol in (INTENT, VIOLENCE):
         return REACH, symbol, weight
     return words_left - 1 if words_left and symbol != CONTRAST else 0, symbol, weight
@@ -63,11 +64,11 @@ def reported_speech(opened_by: int | None, symbol: int) -> tuple[int | None, int
         return None if opened_by == QUOTE else QUOTE, symbol, 1.0
     if opened_by != QUOTE and symbol in (REPORT, CONTRAST):
         return REPORT if symbol == REPORT else None, symbol, 1.0
-    return opened_by, symbol, REPORTED if opened_by and symbol == ATTACK else 1.0
+    return opened_by, symbol, REPORTED if opened_by and symbol in ATTACKS else 1.0
 
 
 def target(is_aimed: bool | None, symbol: int) -> tuple[bool, int, float]:
-    return is_aimed or symbol == TARGET, symbol, TARGETED if is_aimed and symbol == END else 1.0
+    return is_aimed or symbol in (TARGET, THREAT), symbol, TARGETED if is_aimed and symbol == END else 1.0
 
 
 def compose(first: Step, second: Step) -> Step:
@@ -101,6 +102,6 @@ def clause_score(table: Table, words: Iterable[tuple[int, float]]) -> float:
     state, score = 0, 0.0
     for symbol, word_weight in words:
         state, written, weight = table[state][symbol]
-        if written == ATTACK:
+        if written in ATTACKS:
             score += weight * word_weight
     return score * table[state][END][2]

@@ -26,8 +26,9 @@ from tallyhouse.llm.training import labelled_sample, sigmoid
 from tallyhouse.sources.scratch import Scratch
 
 STEM_LETTERS = (5, 6, 7)
-MIN_PRECISION = 0.55
-MIN_DOCUMENTS = 2
+MIN_PRECISION = 0.6
+MIN_VOTES = 0.3
+VOTING_PASSES = 3
 
 UNTRAINED_WEIGHTS = (-4.0, 3.0, 2.0, 0.0)
 """Of a constant and the logarithms of: all clause scores, the worst one, and the sum per length. Fits start here."""
@@ -36,6 +37,7 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[\"“”„«»]")
 _CLAUSE_END = re.compile(r"[.!?;\n]")
 _CLASSES = {word: symbol for symbol, words in CLASS_WORDS.items() for word in words.split()}
 _SHORT_TEXT_CHARS = 1000
+_GREATEST_DENSITY = 3
 _DOCUMENTS_PER_COUNT = 500
 
 
@@ -91,7 +93,7 @@ class _Matcher:
             clauses = filter(self._may_attack, _CLAUSE_END.split(text)) if self._may_attack(text) else ()
             words = (map(self._classify, _WORD.findall(clause)) for clause in clauses)
             scores = [clause_grammar.clause_score(self._table, clause) for clause in words]
-            amounts = sum(scores), max(scores, default=0), sum(scores) / (1 + len(text) / _SHORT_TEXT_CHARS)
+            amounts = sum(scores), max(scores, default=0), sum(scores) / _extent(text)
             rows.append((1.0, *map(math.log1p, amounts)))
         return np.array(rows)
 
@@ -113,49 +115,62 @@ def _patterns(word: str) -> list[str]:
     return [word, *(f"{word[:letters]}*" for letters in STEM_LETTERS if letters <= len(word))]
 
 
+def _extent(text: str) -> float:
+    return 1 + len(text) / _SHORT_TEXT_CHARS
+
+
 def _candidates(examples: DataFrame, count: int) -> dict[str, float]:
-    """Words and stems with the share of their documents that are toxic, counting one more clean one for caution."""
+    """Words and stems of several toxic documents, with the share of their use that lies in toxic documents.
 
-    def count_documents(rows: Iterator[tuple]) -> Iterator[tuple]:
+    Use is measured by density, as a long document holds most words somewhere. One clean use is added for caution.
+    """
+
+    def sum_up(rows: Iterator[tuple]) -> Iterator[tuple]:
         while part := list(islice(rows, _DOCUMENTS_PER_COUNT)):
-            everywhere, in_toxic = Counter(), Counter()
+            use, toxic_use, toxic_documents = Counter(), Counter(), Counter()
             for text, label in part:
-                patterns = {pattern for word in set(_WORD.findall(_plain(text))) for pattern in _patterns(word)}
-                everywhere.update(patterns)
-                in_toxic.update(patterns if label else ())
-            yield from ((pattern, documents, in_toxic.get(pattern, 0)) for pattern, documents in everywhere.items())
-
-    counts = map_rows(examples, count_documents, "pattern string, documents long, toxic long")
-    counts = counts.groupBy("pattern").agg(*named(toxic="sum(toxic)", precision="sum(toxic) / (sum(documents) + 1)"))
-    likely = counts.where(f"toxic > {MIN_DOCUMENTS} AND precision >= {MIN_PRECISION}")
-    strength = F.expr("precision * sqrt(toxic)")
-    return dict(likely.orderBy(strength.desc(), "pattern").limit(count).select("pattern", "precision").collect())
+                found = Counter(pattern for word in _WORD.findall(_plain(text)) for pattern in _patterns(word))
+                # Whole thousandths add up alike in any order.
+                unit = math.ceil(1000 / _extent(text))
+                density = {pattern: min(times * unit, 1000 * _GREATEST_DENSITY) for pattern, times in found.items()}
+                use.update(density)
+                if label:
+                    toxic_use.update(density)
+                    toxic_documents.update(density.keys())
+            yield from ((pattern, use[pattern], toxic_use[pattern], toxic_documents[pattern]) for pattern in use)
+
+    sums = map_rows(examples, sum_up, "pattern string, use long, toxic_use long, toxic long").groupBy("pattern")
+    sums = sums.agg(*named(toxic="sum(toxic)", precision="sum(toxic_use) / (sum(use) + 1000)"))
+    likely = sums.where(f"toxic > 1 AND precision >= {MIN_PRECISION}")
+    return dict(likely.orderBy(F.desc("precision"), "pattern").limit(count).select("pattern", "precision").collect())
 
 
 def _best_explanations(examples: DataFrame, candidates: Mapping[str, float]) -> dict[str, float]:
-    """The candidates that explain toxic documents which nothing else explains better.
+    """The candidates that explain toxic documents which nothing else explains much better, with their weights.
 
-    Each toxic document divides one vote among its candidates, by the votes that they already have, until the votes
-    settle. Harmless words that lean to toxic by chance, or through near copies of one document, end with none.
+    Each toxic document divides one vote among its candidates, by the votes that they had in the pass before. Harmless
+    words that lean to toxic by chance, or through near copies of one document, end with next to none.
     """
     numbers = {pattern: number for number, pattern in enumerate(candidates, 1)}
 
     def occurrences(text: str) -> list[tuple[int, int]]:
+        """A word counts for its most precise candidate, and all built-in ones for number 0."""
         found = Counter()
         for word in _WORD.findall(_plain(text)):
-            found.update([0] if _CLASSES.get(word) == ABUSE else filter(None, map(numbers.get, _patterns(word))))
+            known = [0] if _CLASSES.get(word) == ABUSE else sorted(filter(None, map(numbers.get, _patterns(word))))
+            found.update(known[:1])
         return sorted(found.items())
 
     found = per_text(lambda texts: list(map(occurrences, values(texts))), "array<array<int>>")
     toxic = sorted(row[0] for row in examples.where("label = 1").select(found).collect())
     entries = [(document, *entry) for document, row in enumerate(toxic) for entry in row]
     document, number, count = np.array(entries, int).reshape(-1, 3).T
-    fit = count * np.array([1.0, *candidates.values()])[number]
+    fit = np.minimum(count, _GREATEST_DENSITY) * np.array([1.0, *candidates.values()])[number]
     votes = np.ones(len(candidates) + 1)
-    for _ in range(30):
+    for _ in range(VOTING_PASSES):
         claims = fit * votes[number]
         votes = np.bincount(number, claims / np.bincount(document, claims)[document], len(votes))
-    return {pattern: weight for pattern, weight in candidates.items() if votes[numbers[pattern]] >= MIN_DOCUMENTS}
+    return {pattern: share**2 for pattern, share in candidates.items() if votes[numbers[pattern]] >= MIN_VOTES}
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, pull: float = 0.1) -> tuple[float, ...]:
