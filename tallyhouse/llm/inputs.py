@@ -2,15 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
-"""The columns that each table has at least."""
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`documents`, `labels`, `benchmark`, `conversations` or `embeddings`, with all columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
