@@ -19,12 +19,15 @@ NOON = datetime(2026, 4, 1, 12, tzinfo=UTC)
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 
