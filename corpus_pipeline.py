@@ -4,11 +4,14 @@ Every stage takes nulls in any column, empty and very long texts, repeated rows
 that its operator states. Further columns pass through unchanged, whatever their names.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import decontamination, language, mixing, queries, simhash, substrings
 from tallyhouse.llm.frames import stored
 from tallyhouse.llm.inputs import read_table
+from tallyhouse.session import cluster_session
 from tallyhouse.sources.scratch import Scratch
 
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = stored(stage(spark, docs, sf_dir), between_stages)
         return stored(STAGES[-1][1](spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a table of documents into a training mix.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(cluster_session(), options.data).write.parquet(options.output)
