@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.joins import join_in_tiles, join_lookup
+from tallyhouse.operators.joins import join_in_tiles, join_lookup, spread
 from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.operators.silver import by_people, with_known
 from tallyhouse.sources.scratch import Scratch, checkpointed
@@ -94,7 +94,8 @@ def bundles(
     found = []
     for size in range(2, max_size + 1):
         later_reports = f"posexplode(slice(basket, place + 2, size(basket))) AS (step, report_{size})"
-        grown = grown.selectExpr("*", later_reports).withColumn("place", F.expr("place + step + 1")).drop("step")
+        grown = spread(grown, "basket", *members).selectExpr("*", later_reports)
+        grown = grown.withColumn("place", F.expr("place + step + 1")).drop("step")
         members.append(f"report_{size}")
         frequent = scratch.keep(grown.groupBy(*members).agg(*named(user_count="sum(users)")).where(is_frequent))
         found.append(frequent.select(*named(reports=F.array(*members), bundle_size=F.lit(size)), "user_count"))

@@ -34,10 +34,17 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: str, size: str, tile_r
 
     Both sides carry the column `size`: the same upper bound on the key's rows. A key's matches form a square,
     which is cut into tiles of about `tile_rows` rows a side. Adaptive execution can't do this, because it judges
-    skew by a join's input and here the output is what grows.
+    skew by a join's input and here the output is what grows. For the same reason the number of tasks is fixed:
+    Spark would merge the tiles again.
     """
     tiles = f"int(ceil({size} / {tile_rows}))"
     own, every = f"int(pmod(xxhash64(*), {tiles}))", f"explode(sequence(0, {tiles} - 1))"
     left = left.selectExpr("*", f"{own} AS _row", f"{every} AS _column")
     right = right.selectExpr(f"* EXCEPT ({size})", f"{every} AS _row", f"{own} AS _column")
-    return left.join(right, [key, "_row", "_column"]).drop("_row", "_column")
+    tile = [key, "_row", "_column"]
+    return spread(left, *tile).join(spread(right, *tile), tile).drop("_row", "_column")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by `keys` to all shuffle partitions, however few bytes they are, ahead of much work per row."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

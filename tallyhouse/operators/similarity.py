@@ -1,4 +1,11 @@
-"""Labs that use much the same reports."""
+"""Labs that use much the same reports.
+
+No pair is missed, yet few are looked at. With each lab's reports ordered from rare to common, similar labs must share
+several of their first few (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Reports are hashed into
+classes, one fewer than must be shared, so two of the shared ones are of one class. Labs meet only on such a pair of
+reports, and only within a band of sizes. Larger bands have more classes, which keeps a lab's pairs in proportion to its
+reports. A hashed bit signature then rules out most chance meetings, and only the rest are counted exactly.
+"""
 
 from fractions import Fraction
 
@@ -6,46 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.joins import join_in_tiles, join_lookup
+from tallyhouse.operators.joins import join_in_tiles, join_lookup, spread
 from tallyhouse.operators.ordering import with_running_sums
 from tallyhouse.operators.silver import with_known
 from tallyhouse.sources.scratch import checkpointed
 
-_SIGNATURE_WORDS = 4
+_SIGNATURE_WORDS = 8
+_SHARED_PER_CLASS = 16
 
 
 def similar_labs(rows: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_reports: int = 10) -> DataFrame:
-    """All pairs of labs with at least `min_reports` reports each whose sets have at least this Jaccard index.
-
-    No pair is missed, yet few are looked at (Xiao et al., "Efficient similarity joins for near duplicate
-    detection", 2008). With each lab's reports ordered from rare to common, similar labs must share one of their
-    first few, so the reports that every lab runs bring no labs together. A hashed bit signature of each set then
-    rules out most chance meetings inside the join, and only the rest are counted exactly.
-    """
+    """All pairs of labs with at least `min_reports` reports each whose sets have at least this Jaccard index."""
     uses = checkpointed(with_known(rows, "entity", "report_name").select("entity", "report_name").distinct())
-    words = ", ".join(f"bit_or(if(bit div 64 = {no}, shiftleft(1L, bit % 64), 0L))" for no in range(_SIGNATURE_WORDS))
-    labs = (
-        uses.selectExpr("entity", f"pmod(hash(report_name), {64 * _SIGNATURE_WORDS}) AS bit")
-        .groupBy("entity")
-        .agg(*named(size="count(*)", signature=f"array({words})"))
-        .where(F.col("size") >= min_reports)
-    )
-    spread = uses.groupBy("report_name").agg(*named(lab_count="count(*)", place="1L"))
-    members = join_lookup(join_lookup(uses, labs, "entity"), spread, "report_name")
-    members = with_running_sums(members, ["entity"], ["lab_count", "report_name"], ["place"])
-    # `remaining` counts a report and those after it: the most that two labs can share if it is their first.
-    members = members.withColumn("remaining", F.expr("size - place_so_far + 1"))
-    members = checkpointed(members.where(f"lab_count > 1 AND {_at_least('remaining', min_jaccard, 'size')}"))
-
-    # A pair qualifies if it shares this part of its two sizes added up.
-    share = min_jaccard / (1 + min_jaccard)
-    smaller = _side(members.where(_at_least("remaining", 2 * share, "size")), "s")
+    share = _share(min_jaccard)
     differing = " + ".join(f"bit_count(signature_s[{word}] ^ signature_l[{word}])" for word in range(_SIGNATURE_WORDS))
     candidates = (
-        join_in_tiles(smaller, _side(members, "l"), "report_name", "lab_count")
-        .where("size_s < size_l OR size_s = size_l AND entity_s < entity_l")
+        meetings(uses, min_jaccard, min_reports)
         .withColumn("sizes", F.expr("size_s + size_l"))
-        .where(_at_least(f"least(remaining_s, remaining_l, (sizes - ({differing})) div 2)", share, "sizes"))
+        .where(_at_least(f"least(size_s, reach_s, reach_l, (sizes - ({differing})) div 2)", share, "sizes"))
         .select("entity_s", "entity_l", "sizes")
         .distinct()
     )
@@ -63,9 +48,62 @@ def similar_labs(rows: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_re
     )
 
 
-def _side(members: DataFrame, suffix: str) -> DataFrame:
-    own = (f"{name} AS {name}_{suffix}" for name in ("entity", "size", "remaining", "signature"))
-    return members.selectExpr("report_name", "lab_count", *own)
+def meetings(uses: DataFrame, min_jaccard: Fraction, min_reports: int) -> DataFrame:
+    """A row for each pair of reports on which a smaller lab (`_s`) meets a larger one (`_l`)."""
+    of_smaller = 2 * _share(min_jaccard)
+    if of_smaller * min_reports <= 1:
+        raise ValueError("min_jaccard and min_reports must make similar labs share at least two reports")
+    members = _ranked(uses, min_reports)
+    smaller = _report_pairs(members, "array(length(bin(size)))", of_smaller, min_jaccard)
+    least_partner = f"greatest({min_reports}, size * {min_jaccard.numerator} div {min_jaccard.denominator})"
+    bands = f"sequence(length(bin({least_partner})), length(bin(size)))"
+    larger = checkpointed(_report_pairs(members, bands, min_jaccard, min_jaccard))
+    crowds = checkpointed(larger.groupBy("key").agg(*named(crowd="count(*)")).where("crowd > 1"))
+
+    def side(pairs: DataFrame, suffix: str) -> DataFrame:
+        own = (f"{name} AS {name}_{suffix}" for name in ("entity", "size", "reach", "signature"))
+        return join_lookup(pairs, crowds, "key").selectExpr("key", "crowd", *own)
+
+    met = join_in_tiles(side(smaller, "s"), side(larger, "l"), "key", "crowd")
+    return met.where("size_s < size_l OR size_s = size_l AND entity_s < entity_l")
+
+
+def _ranked(uses: DataFrame, min_reports: int) -> DataFrame:
+    """Each lab's reports that another has too. `remaining` counts a report and those after it."""
+    words = ", ".join(f"bit_or(if(bit div 64 = {no}, shiftleft(1L, bit % 64), 0L))" for no in range(_SIGNATURE_WORDS))
+    labs = (
+        uses.selectExpr("entity", f"pmod(hash(report_name), {64 * _SIGNATURE_WORDS}) AS bit")
+        .groupBy("entity")
+        .agg(*named(size="count(*)", signature=f"array({words})"))
+        .where(F.col("size") >= min_reports)
+    )
+    reports = uses.groupBy("report_name").agg(*named(lab_count="count(*)", place="1L"))
+    members = join_lookup(join_lookup(uses, labs, "entity"), reports, "report_name")
+    members = with_running_sums(members, ["entity"], ["lab_count", "report_name"], ["place"])
+    return checkpointed(members.where("lab_count > 1").withColumn("remaining", F.expr("size - place_so_far + 1")))
+
+
+def _report_pairs(members: DataFrame, bands: str, shared: Fraction, min_jaccard: Fraction) -> DataFrame:
+    """The keys of a lab that must have this part of its reports `shared`, for partners in these size `bands`.
+
+    `reach` is the most that it can share if the key is the first that the two labs have in common.
+    """
+    classes = f"greatest(1, floor(pow(2, band - 1) * {float(min_jaccard)}D / {_SHARED_PER_CLASS}))"
+    banded = members.withColumn("band", F.expr(f"explode({bands})"))
+    banded = banded.select("*", *named(reach=f"remaining + {classes}", kind=f"pmod(xxhash64(report_name), {classes})"))
+    group = ["entity", "band", "kind"]
+    first_few = spread(banded.where(_at_least("reach", shared, "size")), *group).groupBy(*group, "size", "signature")
+    return (
+        first_few.agg(*named(reports="sort_array(collect_list(struct(reach, report_name)), false)"))
+        .selectExpr("*", "posexplode(reports) AS (place, later)")
+        .selectExpr("*", "explode(slice(reports.report_name, 1, place)) AS earlier")
+        .select("entity", "size", "signature", "later.reach", *named(key="xxhash64(band, earlier, later.report_name)"))
+    )
+
+
+def _share(min_jaccard: Fraction) -> Fraction:
+    """A pair qualifies if it shares this part of its two sizes added up."""
+    return min_jaccard / (1 + min_jaccard)
 
 
 def _at_least(part: str, ratio: Fraction, whole: str) -> str:

@@ -42,8 +42,8 @@ def test_a_lookup_splits_the_frequent_key_that_a_plain_join_leaves_whole(cramped
     assert "skew=true" not in plan_of(joined)
 
 
-def test_tiles_give_every_match_once_and_spread_one_key_over_tasks(cramped):
-    left, right = (cramped.range(50).selectExpr("0 AS key", "50 AS size", f"id AS {side}") for side in "ab")
+def test_tiles_give_every_match_once_and_spread_one_key_over_tasks(spark):
+    left, right = (spark.range(50).selectExpr("0 AS key", "50 AS size", f"id AS {side}") for side in "ab")
     matches = join_in_tiles(left, right, "key", "size", tile_rows=8).select("a", "b", F.spark_partition_id()).collect()
     assert sorted(match[:2] for match in matches) == [(a, b) for a in range(50) for b in range(50)]
     assert max(Counter(match[2] for match in matches).values()) < len(matches) / 3
@@ -77,11 +77,12 @@ def test_components_are_found_when_no_task_sees_all_edges(spark):
     assert list(members.values()) == [list(range(151)), list(range(1000, 1100)), [2000]]
 
 
-def test_similar_labs_are_those_of_comparing_all_pairs(cramped):
+@pytest.mark.parametrize("scale", [1, 12])
+def test_similar_labs_are_those_of_comparing_all_pairs(cramped, scale):
     rng = random.Random(3)
+    picks = (rng.sample(range(20 * scale), rng.randint(7 * scale, 19 * scale)) for _ in range(60))
     catalogues = {
-        f"lab{no:02}": {"common", *(f"r{no % 3 * 10 + n}" for n in rng.sample(range(20), rng.randint(7, 19)))}
-        for no in range(60)
+        f"lab{no:02}": {"common", *(f"r{no % 3 * 10 * scale + n}" for n in picked)} for no, picked in enumerate(picks)
     }
     expected = [
         (a, b, len(first & second), len(first & second) / len(first | second))
