@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.models.fitting import fit_linear, fit_logistic
-from tallyhouse.models.history import FEATURES, TRAINING_AGES, examples, histories
+from tallyhouse.models.history import FEATURES, examples
 from tallyhouse.operators.silver import by_people, executed, with_known
 
 _DECIMALS = 6
@@ -18,14 +18,14 @@ def execution_forecast(silver: DataFrame) -> DataFrame:
     reports don't decide the fit.
     """
     keys = ["entity", "report_name"]
-    series = histories(executed(with_known(silver, *keys)), keys)
-    training = examples(series, TRAINING_AGES, active_within=3).withColumn("log_actual", F.log1p("actual"))
+    months = examples(executed(with_known(silver, *keys)), keys, active_within=3)
+    training = months.where("NOT is_latest").withColumn("log_actual", F.log1p("actual"))
     log_forecast = fit_linear(training, list(FEATURES), "log_actual", fallback=F.col("runs_1"))
-    return examples(series, [0], active_within=3).select(
+    return months.where("is_latest").select(
         *keys,
         "report_month",
         *named(
-            previous_executions="past[0]",
+            previous_executions="past_1",
             actual_executions="actual",
             forecast_executions=F.round(F.expm1(F.greatest(log_forecast, F.lit(0.0))), _DECIMALS),
         ),
@@ -34,11 +34,11 @@ def execution_forecast(silver: DataFrame) -> DataFrame:
 
 def lapse_prediction(silver: DataFrame) -> DataFrame:
     """For everyone active in the month before the latest one, the probability that they then run nothing."""
-    series = histories(executed(by_people(silver)), ["user_name_clean"])
-    training = examples(series, TRAINING_AGES, active_within=1).withColumn("lapsed", F.expr("actual = 0"))
+    months = examples(executed(by_people(silver)), ["user_name_clean"], active_within=1)
+    training = months.where("NOT is_latest").withColumn("lapsed", F.expr("actual = 0"))
     probability = F.round(fit_logistic(training, list(FEATURES), "lapsed"), _DECIMALS)
-    return examples(series, [0], active_within=1).select(
+    return months.where("is_latest").select(
         "user_name_clean",
         "report_month",
-        *named(previous_executions="past[0]", lapsed="actual = 0", lapse_probability=probability),
+        *named(previous_executions="past_1", lapsed="actual = 0", lapse_probability=probability),
     )

@@ -2,50 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.months import month_text
 from tallyhouse.sources.scratch import checkpointed
 
-LOOKBACK_MONTHS = 12
-TRAINING_AGES = (1, 2, 3, 4)
-"""Models learn to predict the months that lie this far before the latest one, which has age 0."""
+_RECENT = (1, 2, 3)
 
-# `past` holds the executions of the months before the predicted one, the nearest first. Its elements are written
-# out because Spark generates no code for functions that take a lambda.
-_PAST = {age: f"past[{age - 1}]" for age in range(1, LOOKBACK_MONTHS + 1)}
-_ACTIVE_MONTHS = " + ".join(f"int({runs} > 0)" for runs in _PAST.values())
-_LOG_TOTAL = " + ".join(f"log1p({runs})" for runs in _PAST.values())
-_ACTIVE_AGES = ", ".join(f"if({runs} > 0, {age}, 0)" for age, runs in _PAST.items())
 FEATURES = {
-    **{f"runs_{age}": f"log1p({_PAST[age]})" for age in (1, 2, 3)},
-    **{f"active_{age}": f"double({_PAST[age]} > 0)" for age in (1, 2, 3)},
-    "level": f"({_LOG_TOTAL}) / ({_ACTIVE_MONTHS})",
-    "tenure": f"greatest({_ACTIVE_AGES})",
-    "regularity": f"({_ACTIVE_MONTHS} + 1) / (tenure + 2)",
+    **{f"runs_{age}": f"log1p(past_{age})" for age in _RECENT},
+    **{f"active_{age}": f"double(past_{age} > 0)" for age in _RECENT},
+    "level": "log_total / active_months",
+    "tenure": "log(target - first_month)",
+    "regularity": "(active_months + 1) / (target - first_month + 2)",
     "expected_level": "level * regularity",
 }
+"""Level, tenure and regularity cover all months before the predicted one, however many."""
 
 
-def histories(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with the latest `report_month` of all, and `history`: its executions by age in months."""
-    (latest,) = runs.agg(F.zeroifnull(F.max("month"))).first()
-    ages = range(max(TRAINING_AGES) + LOOKBACK_MONTHS + 1)
-    totals = ", ".join(f"sum(if(month = {latest - age}, user_exec_count, 0))" for age in ages)
-    series = runs.groupBy(*keys).agg(*named(report_month=month_text(str(latest)), history=f"array({totals})"))
-    return checkpointed(series)
+def examples(runs: DataFrame, keys: Sequence[str], active_within: int) -> DataFrame:
+    """One row per key and month, up to the latest of all, if the key was active in the `active_within` months before.
 
-
-def examples(series: DataFrame, ages: Sequence[int], active_within: int) -> DataFrame:
-    """For each age, the series that were active in the `active_within` months before it.
-
-    `actual` is the executions at that age; `past` and all features know only earlier months.
+    The month is `report_month`, `actual` its executions, and `past_1` those of the month before. `is_latest` marks the
+    rows to predict; all others are there to learn from. Features know only earlier months.
     """
-    return (
-        series.withColumn("age", F.explode(F.lit(list(ages))))
-        .selectExpr("*", "history[age] AS actual", f"slice(history, age + 2, {LOOKBACK_MONTHS}) AS past")
-        .where(f"array_max(slice(past, 1, {active_within})) > 0")
-        .select("*", *named(**FEATURES))
+    months = checkpointed(runs.groupBy(*keys, "month").agg(*named(runs="sum(user_exec_count)")))
+    (latest,) = months.agg(F.zeroifnull(F.max("month"))).first()
+    history, entry = Window.partitionBy(*keys).orderBy("month"), F.struct("month", "runs")
+    so_far = named(
+        first_month=F.min("month").over(history),
+        active_months=F.count("*").over(history),
+        log_total=F.sum(F.log1p("runs")).over(history),
+        following=F.lead(entry).over(history),
+        **{f"last_{back}": F.lag(entry, back - 1).over(history) for back in _RECENT},
+    )
+    # Each active month is the last one known to the months after it, up to the next active one.
+    targets = f"explode(sequence(month + 1, least(month + {active_within}, following.month, {latest})))"
+    rows = months.select("*", *so_far).where(F.col("month") < latest).select("*", *named(target=targets))
+
+    def past(age: int) -> str:
+        return f"CASE target - {age} {' '.join(f'WHEN last_{n}.month THEN last_{n}.runs' for n in _RECENT)} ELSE 0 END"
+
+    known = named(
+        report_month=month_text("target"),
+        is_latest=f"target = {latest}",
+        actual="if(following.month = target, following.runs, 0)",
+        **{f"past_{age}": past(age) for age in _RECENT},
     )
+    return checkpointed(rows.select(*keys, *known, *named(**FEATURES)))
