@@ -8,11 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.filters import restrict
-from tallyhouse.plans import catalog, dashboard, incremental, refresh, validation
+from tallyhouse.plans import catalog, dashboard, incremental, ingest, refresh, validation
 from tallyhouse.queries.index import QUERIES
 from tallyhouse.schema import BRONZE, RESENDS, ddl
 from tallyhouse.session import cluster_session, local_session
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.landing import scan_folders
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.warehouse import LAB_BUCKETS, Warehouse
 from tallyhouse.streaming import layers, monitors
 from tallyhouse.streaming.jobs import read_feed
 
@@ -35,6 +38,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(spark, options)
 
 
+def _create(spark: SparkSession, options: Namespace) -> None:
+    """Make an empty warehouse with a chosen number of lab buckets. Other commands make one with the default."""
+    print(f"lab buckets: {Warehouse(spark, options.warehouse, options.lab_buckets).lab_buckets}")
+
+
+def _prepare(spark: SparkSession, options: Namespace) -> None:
+    """Save comma-separated copies of workbooks and badly exported files, and list them, without loading anything."""
+    landing = Location(spark, options.landing)
+    with Scratch(spark) as scratch:
+        delivered = scan_folders(landing, options.folders, scratch)
+        copies = ingest.prepare_files(delivered, landing, Location(spark, options.prepared), scratch).files
+        _deliver(copies.select("folder_name", "file_name", "sheet_name", "source_lab", "copy", "error"), options)
+
+
+def _failures(spark: SparkSession, options: Namespace) -> None:
+    """List the files, sheets and folders that the latest load couldn't take, and why."""
+    _deliver(ingest.load_failures(Warehouse(spark, options.warehouse)), options)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild bronze, silver and gold from the month folders."""
     results = refresh.full_refresh(spark, options.landing, options.folders, options.warehouse, run_id=options.run_id)
@@ -43,7 +65,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load_months(spark: SparkSession, options: Namespace) -> None:
-    """Add or rerun month folders, rebuilding only the months that they touch."""
+    """Add or rerun month folders, rewriting only the parts of silver and gold that they touch."""
     _print_rebuilt(incremental.load_months(Warehouse(spark, options.warehouse), options.landing, options.folders))
 
 
@@ -136,6 +158,11 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    added = command("create", _create, stored)
+    added.add_argument("--lab-buckets", type=int, default=LAB_BUCKETS, help="about one per gigabyte of a month's rows")
+    added = command("prepare", _prepare, landed, shown)
+    added.add_argument("--prepared", required=True, help="a new folder for the copies")
+    command("failures", _failures, stored, shown)
     added = command("refresh", _refresh, landed, stored)
     added.add_argument("--run-id", help="a name for this run; give it again to pick the run up after a stop")
     command("load-months", _load_months, landed, stored)

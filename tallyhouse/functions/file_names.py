@@ -13,10 +13,6 @@ def lab_label(column: str) -> Column:
     return F.expr(f"upper(trim(substring_index(replace({column}, '{CSV_ENDING}'), '-', -1)))")
 
 
-def copy_name(kind: Column, part: Column, suffix: Column) -> Column:
-    """The name of a prepared copy of `file_name`: `<kind><part>-<name without its ending><suffix>.csv`.
-
-    The lab label comes after the last dash, so only a suffix changes it, while copies can't collide.
-    """
-    stem = F.regexp_replace("file_name", r"\.[a-z]+\z", "")
-    return F.concat(kind, part.cast("string"), F.lit("-"), stem, suffix, F.lit(CSV_ENDING))
+def as_csv_name(column: str) -> str:
+    """SQL for a file's name with `.csv` in place of a workbook's ending."""
+    return rf"regexp_replace({column}, r'\{WORKBOOK_ENDING}\z', '{CSV_ENDING}')"

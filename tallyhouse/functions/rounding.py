@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 SECOND_DECIMALS = 2
 MEASURED_DECIMALS = 6
 
-# The smallest double above 1. Multiplying by it moves an exact half off its tie, away from zero.
-_JUST_OVER_ONE = "1.0000000000000002D"
 
+def rounded_mean(column: str, decimals: int) -> Column:
+    """Aggregate: the mean of the non-null values, which have `decimals` places, to as many; null without values."""
+    return _to_places(f"avg(rint({column} * 1E{decimals}))", decimals)
 
-def rounded_mean(column: str, decimals: int, input_decimals: int | None = None) -> Column:
-    """Aggregate: the mean of the non-null values to `decimals` places; null without values.
 
-    Give `input_decimals` for values that aren't yet rounded to `decimals` places themselves.
-    """
-    if input_decimals is None:
-        return _to_places(f"avg(rint({column} * 1E{decimals}))", decimals)
-    step = f"1E{input_decimals - decimals}"
-    return _to_places(f"try_divide(sum({_in_units(column, input_decimals)}), count({column}) * {step})", decimals)
+def sum_in_units(column: str, input_decimals: int) -> str:
+    """SQL for an aggregate: the sum in units of the last decimal place, which can be added to other such sums."""
+    return f"sum({_in_units(column, input_decimals) if input_decimals else f'double({column})'})"
+
+
+def mean_of(units: str, count: str, decimals: int, input_decimals: int) -> Column:
+    """The mean, to `decimals` places, of `count` values with this `sum_in_units`."""
+    return _to_places(f"try_divide({units}, {count} * 1E{input_decimals - decimals})", decimals)
 
 
 def rounded(value: str, decimals: int, input_decimals: int) -> Column:
@@ -39,5 +40,6 @@ def _in_units(value: str, decimals: int) -> str:
 
 
 def _to_places(units: str, decimals: int) -> Column:
-    # Adding zero turns -0.0 into 0.0.
-    return F.expr(f"rint({units} * {_JUST_OVER_ONE}) / 1E{decimals} + 0D")
+    # `rint` alone takes an exact half to the even side. Adding zero turns -0.0 into 0.0.
+    whole = f"if(abs({units} - rint({units})) = 0.5D, {units} + signum({units}) / 2, rint({units}))"
+    return F.expr(f"{whole} / 1E{decimals} + 0D")

@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import split_fields
-from tallyhouse.functions.file_names import CSV_ENDING
+from tallyhouse.functions.expressions import named
+from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING
 from tallyhouse.functions.numbers import read_number
-from tallyhouse.schema import BRONZE, COLUMN_BY_HEADER, EXTRACT, FIGURES
+from tallyhouse.schema import BRONZE, COLUMN_BY_HEADER, EXTRACT, FIGURES, LOAD_REPORT, quoted
 from tallyhouse.sources.extracts import PLACE, Extracts
 
-MAX_UNKNOWN_COLUMNS = 200
-"""This many unknown headers get a column of their own. The fields under any others go into the map `extra_fields`."""
-
 _EXTRA_PREFIX = "extra_"
 
 
@@ -32,14 +30,15 @@ def has_usable_header() -> Column:
     return (F.arrays_overlap("header", expected_headers()) & ~has_repeated_names()).eqNullSafe(True)
 
 
-def is_csv() -> Column:
-    """Whether a file's name has the ending that loads look for."""
-    return F.col("file_name").endswith(CSV_ENDING)
+def is_csv(*, converted: bool = False) -> Column:
+    """Whether a file's name has the ending that loads look for. Once files are `converted`, `.xlsx` counts too."""
+    name = F.col("file_name")
+    return name.endswith(CSV_ENDING) | (name.endswith(WORKBOOK_ENDING) & converted)
 
 
-def loadable(extracts: Extracts) -> Extracts:
+def loadable(extracts: Extracts, *, converted: bool = False) -> Extracts:
     """The files that give rows."""
-    return extracts.where(is_csv() & has_usable_header())
+    return extracts.where(is_csv(converted=converted) & has_usable_header())
 
 
 def text_fields(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -56,60 +55,72 @@ def typed_fields(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     return text_fields(lines, keep).withColumns({name: read_number(name, kind) for name, kind in FIGURES.items()})
 
 
-def bronze_rows(extracts: Extracts, max_unknown: int = MAX_UNKNOWN_COLUMNS) -> DataFrame:
-    """One bronze row per data line of the loadable files, followed by what they hold under unknown headers."""
-    loaded = loadable(extracts)
-    unknown = _commonest_unknown_headers(loaded.files, max_unknown + 1)
-    extras = [_unknown_column(name) for name in sorted(unknown[:max_unknown])]
-    if len(unknown) > max_unknown:
-        extras.append(_fields_except([*COLUMN_BY_HEADER, *unknown[:max_unknown], ""]).alias(f"{_EXTRA_PREFIX}fields"))
+def bronze_rows(extracts: Extracts, *, converted: bool = False) -> DataFrame:
+    """One bronze row per data line of the loadable files, followed by a column for each of their unknown headers."""
+    loaded = loadable(extracts, converted=converted)
+    unknown = loaded.files.select(F.explode(F.array_except("header", expected_headers()))).distinct().collect()
     rows = typed_fields(loaded.lines, ["source_lab", "folder_name AS source_month", "header", "fields"])
-    return rows.select(*BRONZE, *extras)
+    return rows.select(*BRONZE, *(_unknown_column(name) for (name,) in sorted(unknown) if name))
+
+
+def unknown_fields(bronze: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, and the header as `column_name`, for every `column_value` in bronze's unknown columns."""
+    columns = [name for name in bronze.columns if name not in BRONZE and not name.startswith("_")]
+    fields = [F.struct(F.lit(name.removeprefix(_EXTRA_PREFIX)), F.col(quoted(name)).alias("col2")) for name in columns]
+    fields = F.array(*fields).cast("array<struct<column_name: string, column_value: string>>")
+    return bronze.select(*keep, F.inline(fields)).where("column_value IS NOT NULL")
 
 
-def file_outcomes(files: DataFrame, folders: DataFrame) -> DataFrame:
-    """What a load of `folders` does with each file.
+def file_outcomes(files: DataFrame, folders: DataFrame, *, converted: bool = False) -> DataFrame:
+    """What a load of `folders` does with each file, or with each sheet of a workbook that was converted.
 
     The status is the first that applies of `unlisted_folder`, `not_csv`, `unreadable`, `bad_header` and `loaded`.
-    Only loaded files have a row count and a column count.
+    Only loaded files have a row count and a column count, and only those that failed a `reason` and a `message`.
     """
     status = (
         F.when(F.isnull("is_listed"), "unlisted_folder")
-        .when(~is_csv(), "not_csv")
+        .when(~is_csv(converted=converted), "not_csv")
         .when(~F.col("is_readable"), "unreadable")
         .when(~has_usable_header(), "bad_header")
         .otherwise("loaded")
     )
-    listed = folders.selectExpr("folder_name", "true AS is_listed")
-    return (
-        files.join(listed, "folder_name", "left")
-        .withColumn("status", status)
-        .selectExpr(
-            *PLACE,
-            "source_lab",
-            "status",
-            "CASE WHEN status = 'loaded' THEN row_count END AS row_count",
-            "CASE WHEN status = 'loaded' THEN size(header) END AS column_count",
-        )
+    details = named(
+        row_count="CASE WHEN status = 'loaded' THEN row_count END",
+        column_count="CASE WHEN status = 'loaded' THEN size(header) END",
+        failure=F.when(F.col("status").isin("unreadable", "bad_header"), _failure()),
     )
+    listed = folders.selectExpr("folder_name", "true AS is_listed")
+    parts = files.join(listed, "folder_name", "left").withColumn("status", status)
+    parts = parts.select(*PLACE, "sheet_name", "source_lab", "status", *details).select("*", "failure.*")
+    if converted:
+        # A large file's copy is saved in several parts.
+        parts = parts.groupBy(*sorted(LOAD_REPORT.keys() - {"row_count"})).agg(*named(row_count="sum(row_count)"))
+    return parts.select(*LOAD_REPORT)
 
 
-def load_report(files: DataFrame, folders: DataFrame) -> DataFrame:
+def load_report(files: DataFrame, folders: DataFrame, *, converted: bool = False) -> DataFrame:
     """The `file_outcomes`, plus a `missing_folder` row for each of `folders` that holds no file at all."""
     missing = folders.join(files.select("folder_name").distinct(), "folder_name", "left_anti")
-    missing = missing.selectExpr("folder_name", "'missing_folder' AS status")
-    return file_outcomes(files, folders).unionByName(missing, allowMissingColumns=True)
-
+    failure = named(status="'missing_folder'", reason="'missing_folder'", message="'no file was found in this folder'")
+    outcomes = file_outcomes(files, folders, converted=converted)
+    return outcomes.unionByName(missing.select("folder_name", *failure), allowMissingColumns=True)
 
-def _commonest_unknown_headers(files: DataFrame, count: int) -> list[str]:
-    names = files.select(F.explode(F.array_except("header", expected_headers())).alias("name")).where("name != ''")
-    return [row.name for row in names.groupBy("name").count().orderBy(F.desc("count"), "name").take(count)]
 
+def _failure() -> Column:
+    def because(reason: str, message: str) -> Column:
+        return F.struct(*named(reason=f"'{reason}'", message=message))
 
-def _fields_except(names: list[str]) -> Column:
-    """A line's filled fields by header name, without those under these names."""
-    cells = F.arrays_zip("header", "fields")
-    return F.map_from_entries(F.filter(cells, lambda cell: ~cell["header"].isin(names) & (cell["fields"] != "")))
+    repeats = "filter(header, (name, place) -> name != '' AND array_position(header, name) <= place)"
+    return (
+        F.when(F.col("is_archive"), because("damaged_workbook", "error"))
+        .when(~F.col("is_readable"), because("unreadable", "coalesce(error, 'the content is missing')"))
+        .when(F.isnull("header_line"), because("empty", "'there is no header'"))
+        .when(
+            ~F.arrays_overlap("header", expected_headers()),
+            because("no_known_header", "'no expected name is in the header: ' || left(header_line, 200)"),
+        )
+        .otherwise(because("repeated_header", f"'the header repeats: ' || array_join({repeats}, ', ')"))
+    )
 
 
 def _unknown_column(name: str) -> Column:

@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.delimited import split_fields
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import read_number
-from tallyhouse.operators.bronze import expected_headers, has_repeated_names, is_csv, loadable, text_fields
+from tallyhouse.operators.bronze import (
+    expected_headers,
+    has_repeated_names,
+    is_csv,
+    loadable,
+    text_fields,
+    typed_fields,
+)
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.schema import FIGURES
+from tallyhouse.schema import EXTRACT, FIGURES
 from tallyhouse.sources.extracts import PLACE, Extracts
 from tallyhouse.sources.scratch import checkpointed
 
@@ -69,13 +76,16 @@ def column_fill(extracts: Extracts) -> DataFrame:
 
 
 def duplicate_files(extracts: Extracts) -> DataFrame:
-    """The loadable files that hold the same data lines as another, in any order, and so would count twice.
+    """The loadable files that give the same rows as another, in any order or layout, and so would count twice.
 
     The files must carry `file_id` and `arrived_at`; `first_file_id` is the copy that came first. Files are compared
-    by two sums of their lines' hashes, so only one short row per file is shuffled.
+    by two sums of their rows' hashes, so only one short row per file is shuffled.
     """
-    sums = ", ".join(f"sum(CAST(xxhash64({seed}, line) AS decimal(20, 0)))" for seed in (1, 2))
-    files = loadable(extracts).lines.groupBy("file_id", *PLACE, "arrived_at")
+    # A hash passes over nulls, so it must be told where they are.
+    fields = ", ".join(f"{name} IS NULL, {name}" for name in EXTRACT)
+    sums = ", ".join(f"sum(CAST(xxhash64({seed}, {fields}) AS decimal(20, 0)))" for seed in (1, 2))
+    file = ["file_id", *PLACE, "arrived_at"]
+    files = typed_fields(loadable(extracts).lines, file).groupBy(*file)
     files = checkpointed(files.agg(*named(row_count="count(*)", content=f"struct({sums})")))
     groups = files.groupBy("content").agg(
         *named(first_file_id="min_by(file_id, struct(arrived_at, file_id))", copies="count(*)")

@@ -5,31 +5,58 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import account_parts
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.rounding import MEASURED_DECIMALS, SECOND_DECIMALS, rounded, rounded_mean
+from tallyhouse.functions.rounding import MEASURED_DECIMALS, SECOND_DECIMALS, mean_of, rounded, sum_in_units
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.schema import GOLD, GOLD_GRAIN, GOLD_KEYS, GOLD_MEASURES
+from tallyhouse.schema import GOLD, GOLD_GRAIN, GOLD_KEYS, GOLD_MEASURES, Schema
+
+# Gold's means: the silver column of each, the decimals that it is rounded to, and those that are measured.
+_SECONDS, _WHOLE = (SECOND_DECIMALS, MEASURED_DECIMALS), (0, 0)
+_MEANS = {
+    "avg_duration_sec": ("avg_total_duration_sec", *_SECONDS),
+    "p95_duration_sec": ("p95_total_duration_sec", *_SECONDS),
+    "avg_data_retrieval_sec": ("avg_data_retrieval_sec", *_SECONDS),
+    "avg_processing_sec": ("avg_processing_sec", *_SECONDS),
+    "avg_rendering_sec": ("avg_rendering_sec", *_SECONDS),
+    "avg_row_count": ("avg_row_count", *_WHOLE),
+    "avg_byte_count": ("avg_byte_count", *_WHOLE),
+}
+
+SUMS: Schema = {
+    "executions": "bigint",
+    "longest": "double",
+    **{f"{mean}_{part}": kind for mean in _MEANS for part, kind in (("units", "double"), ("values", "bigint"))},
+}
+"""What gold's measures follow from. Unlike the measures, these can be combined with those of further rows."""
 
 
 def summarise(silver: DataFrame) -> DataFrame:
-    """The gold rows of a batch or a stream of silver rows.
+    """The gold rows of these silver rows.
 
     Executions come from `user_exec_count`: `nb_executions` is the report's total, repeated on every account's
     row, and summing it would count many times over. Means are unweighted.
     """
-    summary = silver.groupBy(*GOLD_GRAIN).agg(
-        *named(
-            total_executions="sum(user_exec_count)",
-            avg_duration_sec=_mean_seconds("avg_total_duration_sec"),
-            max_duration_sec=_seconds("max(max_total_duration_sec)"),
-            p95_duration_sec=_mean_seconds("p95_total_duration_sec"),
-            avg_data_retrieval_sec=_mean_seconds("avg_data_retrieval_sec"),
-            avg_processing_sec=_mean_seconds("avg_processing_sec"),
-            avg_rendering_sec=_mean_seconds("avg_rendering_sec"),
-            avg_row_count=rounded_mean("avg_row_count", 0),
-            avg_byte_count=rounded_mean("avg_byte_count", 0),
-        )
-    )
-    return _with_all_keys(summary).selectExpr(*GOLD)
+    return with_measures(sums_of(silver)).selectExpr(*GOLD)
+
+
+def sums_of(silver: DataFrame) -> DataFrame:
+    """The `SUMS` of each gold row."""
+    sums = {"executions": "sum(user_exec_count)", "longest": "max(max_total_duration_sec)"}
+    for mean, (column, _, measured) in _MEANS.items():
+        sums |= {f"{mean}_units": sum_in_units(column, measured), f"{mean}_values": f"count({column})"}
+    return silver.groupBy(*GOLD_GRAIN).agg(*named(**sums))
+
+
+def add_up(sums: DataFrame) -> DataFrame:
+    """Combine the `SUMS` that belong to the same gold row."""
+    totals = {name: f"sum({name})" for name in SUMS} | {"longest": "max(longest)"}
+    return sums.groupBy(*GOLD_GRAIN).agg(*named(**totals))
+
+
+def with_measures(sums: DataFrame) -> DataFrame:
+    """Add the keys and measures that make gold rows of these `SUMS`."""
+    means = {mean: mean_of(f"{mean}_units", f"{mean}_values", *places) for mean, (_, *places) in _MEANS.items()}
+    measures = {"total_executions": F.col("executions"), "max_duration_sec": _seconds("longest"), **means}
+    return sums.withColumns(measures | account_parts(F.col("user_name_raw")))
 
 
 def execution_rows(silver: DataFrame) -> DataFrame:
@@ -80,7 +107,3 @@ def _with_all_keys(rows: DataFrame) -> DataFrame:
 
 def _seconds(value: str) -> Column:
     return rounded(value, SECOND_DECIMALS, MEASURED_DECIMALS)
-
-
-def _mean_seconds(column: str) -> Column:
-    return rounded_mean(column, SECOND_DECIMALS, MEASURED_DECIMALS)

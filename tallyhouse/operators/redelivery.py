@@ -17,7 +17,7 @@ SLOT = ["source_month", "source_lab"]
 LINE_KEY = ["delivery_id", "line_no"]
 """Rows of the feed that agree in these columns are one line that the transport repeated."""
 
-_LAB_MONTH = ["entity", "report_month"]
+LAB_MONTH = ["entity", "report_month"]
 
 
 def current_deliveries(resends: DataFrame) -> DataFrame:
@@ -35,10 +35,10 @@ def gold_changes(bronze: DataFrame, old_gold: DataFrame, delivered: DataFrame, s
     """
     slots = scratch.keep(delivered.select(*SLOT).distinct())
     replaced = bronze.join(slots, SLOT, "left_semi")
-    touched = scratch.keep(clean(replaced.unionByName(delivered)).select(*_LAB_MONTH).distinct())
+    touched = scratch.keep(clean(replaced.unionByName(delivered)).select(*LAB_MONTH).distinct())
     new_silver = clean(bronze.join(slots, SLOT, "left_anti").unionByName(delivered))
-    new_gold = gold.summarise(join_lookup(new_silver, touched, *_LAB_MONTH))
-    return gold.changes(join_lookup(old_gold, touched, *_LAB_MONTH), new_gold)
+    new_gold = gold.summarise(join_lookup(new_silver, touched, *LAB_MONTH))
+    return gold.changes(join_lookup(old_gold, touched, *LAB_MONTH), new_gold)
 
 
 def restatement(bronze: DataFrame, reload: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def restatement(bronze: DataFrame, reload: DataFrame) -> DataFrame:
     old = bronze.select(*BRONZE, *named(before="true", after=~F.array_contains(reloaded, F.col("source_month"))))
     rows = clean(old.unionByName(reload.selectExpr(*BRONZE, "false AS before", "true AS after")), "before", "after")
     sides = ("before", "after")
-    per_person = rows.groupBy(*_LAB_MONTH, person().alias("person")).agg(
+    per_person = rows.groupBy(*LAB_MONTH, person().alias("person")).agg(
         *named(**{f"rows_{side}": f"count_if({side})" for side in sides}),
         *named(**{f"executions_{side}": f"sum(user_exec_count) FILTER (WHERE {side})" for side in sides}),
     )
@@ -62,8 +62,8 @@ def restatement(bronze: DataFrame, reload: DataFrame) -> DataFrame:
     }
     kind = "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed' ELSE 'restated' END"
     return (
-        per_person.groupBy(*_LAB_MONTH)
+        per_person.groupBy(*LAB_MONTH)
         .agg(*named(**figures))
         .where("rows_before != rows_after OR executions_before != executions_after OR users_before != users_after")
-        .selectExpr(*_LAB_MONTH, f"{kind} AS change_type", *figures)
+        .selectExpr(*LAB_MONTH, f"{kind} AS change_type", *figures)
     )

@@ -4,17 +4,14 @@
 `extension`: comma-separated text saved under a workbook's name.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import is_wrapped_tab_line, tab_line_as_csv
+from tallyhouse.functions.delimited import header_names, is_filled, is_wrapped_tab_line, split_lines, tab_line_as_csv
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING, copy_name
-from tallyhouse.operators.bronze import is_csv, loadable, typed_fields
-from tallyhouse.schema import EXTRACT
-from tallyhouse.sources.extracts import LINES_PER_PART, PLACE, Extracts
-
-_COPY_NAME = r"(?s)\A([a-z]+)\d+-(.*)\.csv\z"
+from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING, as_csv_name, lab_label
+from tallyhouse.operators.bronze import has_usable_header, is_csv, loadable, typed_fields
+from tallyhouse.sources.extracts import PLACE, Extracts
 
 
 def needed_repair() -> Column:
@@ -23,30 +20,41 @@ def needed_repair() -> Column:
     return F.when(is_csv() & is_wrapped_tab_line(F.col("header_line")), "tabs").when(is_misnamed, "extension")
 
 
-def repaired_copies(extracts: Extracts, lines_per_part: int = LINES_PER_PART) -> DataFrame:
-    """`folder_name`, `file_name` and `content` of the comma-separated copies; each part has the header."""
-    broken = extracts.where(needed_repair().isNotNull())
-    file_columns = [*PLACE, "header_line", needed_repair().alias("repair")]
-    lines = broken.lines.select(*file_columns, "line_no", "line")
-    # One extra row per file gives a file without data lines its copy too.
-    lines = lines.union(broken.files.select(*file_columns, F.lit(0), F.lit(None)))
-    parts = lines.groupBy(*PLACE, "header_line", "repair", F.expr(f"line_no div {lines_per_part} + 1 AS part")).agg(
-        F.sort_array(F.collect_list(F.struct("line_no", _as_csv("line").alias("text")))).alias("lines")
-    )
-    return parts.select(
-        "folder_name",
-        copy_name(F.col("repair"), F.col("part"), F.lit("")).alias("file_name"),
-        F.concat_ws("\r\n", _as_csv("header_line"), "lines.text", F.lit("")).alias("content"),
-    )
+def repaired_copies(extracts: Extracts) -> DataFrame:
+    """Place, `repair`, `part` and comma-separated `content` of each block of the broken files, with the header."""
+    blocks = extracts.where(needed_repair().isNotNull()).blocks.withColumn("repair", needed_repair())
+    header_place = F.expr("header_no - lines_before - 1")
+    lines = F.filter(split_lines(F.col("text")), lambda line, place: (place > header_place) & is_filled(line))
+    content = F.concat_ws("\r\n", _as_csv(F.col("header_line")), F.transform(lines, _as_csv), F.lit(""))
+    return blocks.select(*PLACE, "repair", *named(part="block", content=content))
+
+
+def copy_name() -> Column:
+    """A name for a prepared copy that is short and legal, whatever its file and sheet are called."""
+    return F.concat(F.expr("left(sha2(to_json(struct(file_name, sheet_name, part)), 256), 32)"), F.lit(CSV_ENDING))
+
+
+def labelled_copies(copies: DataFrame) -> DataFrame:
+    """Give saved copies their `source_lab`, and keep of a workbook that failed only the row that says so.
+
+    The label is the delivered file's. But if several sheets of a workbook have a usable header, each is a lab's
+    extract, and is labelled by its own name.
+    """
+    file = Window.partitionBy(*PLACE)
+    lab_sheets = F.collect_set(F.when(has_usable_header(), F.col("sheet_name"))).over(file)
+    copies = copies.withColumn("header", header_names(F.col("header_line")))
+    copies = copies.select("*", *named(labs=F.size(lab_sheets), faults=F.count("fault").over(file)))
+    label = F.when(F.expr("labs > 1 AND faults = 0"), lab_label("sheet_name"))
+    copies = copies.withColumn("source_lab", label.otherwise(lab_label(as_csv_name("file_name"))))
+    return copies.where("faults = 0 OR fault IS NOT NULL").drop("header", "header_line", "labs", "faults")
 
 
 def repaired_rows(copies: Extracts) -> DataFrame:
     """The typed data lines of saved copies, each with its repair and the place of the delivered file."""
-    repair = F.regexp_extract("file_name", _COPY_NAME, 1)
-    ending = F.when(repair == "tabs", CSV_ENDING).otherwise(WORKBOOK_ENDING)
-    origin = named(file_name=F.concat(F.regexp_extract("file_name", _COPY_NAME, 2), ending), repair=repair)
-    return typed_fields(loadable(copies).lines, PLACE).select("folder_name", *origin, *EXTRACT)
+    return typed_fields(loadable(copies, converted=True).lines, [*PLACE, "sheet_name", "source_lab", "repair"])
 
 
-def _as_csv(line: str) -> Column:
-    return F.when(F.col("repair") == "tabs", tab_line_as_csv(F.col(line))).otherwise(F.col(line))
+def _as_csv(line: Column) -> Column:
+    """A wrapped line with one blank field is still a record, so a comma keeps it from becoming a blank line."""
+    unwrapped = F.regexp_replace(tab_line_as_csv(line), r"\A\s*\z", "$0,")
+    return F.when(F.col("repair") == "tabs", unwrapped).otherwise(line)

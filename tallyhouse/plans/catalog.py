@@ -9,7 +9,7 @@ def register_tables(warehouse: Warehouse, database: str) -> list[str]:
     """Register all that the batch jobs have written as `<database>.<table>`, and return these names.
 
     The tables are external, so dropping one from the catalog leaves its files alone. Run this again after a load
-    to make its new months visible.
+    to make its new months and columns visible.
     """
     warehouse.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", args={"database": database})
     tables = [

@@ -59,7 +59,8 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
 def published_tables(warehouse: Warehouse) -> list[Table]:
     """The datasets that have been published, each with the columns that it was written with."""
     folder = warehouse.root / "dashboard"
-    stored = {name: warehouse.spark.read.parquet(escape_glob((folder / name).path)) for name in folder.names()}
+    names = [name for name in folder.names() if name in DATASETS]
+    stored = {name: warehouse.spark.read.parquet(escape_glob((folder / name).path)) for name in names}
     return [Table(folder / name, dict(rows.dtypes)) for name, rows in stored.items()]
 
 

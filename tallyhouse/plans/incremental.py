@@ -1,50 +1,65 @@
 """Bringing the layers up to date when folders are added or rerun and when single files are re-sent.
 
-A folder can hold rows of any report month, and a month can lie in several folders. So the months of both the
-replaced and the new rows are rebuilt, from every folder that holds them. All other months keep their files.
+Silver is filed by month and by source folder, so new rows simply take the place of the old ones, and no other folder
+of bronze is read. A lab's month can lie in several folders, so gold is summarised again from silver, for the lab
+months of the replaced and the new rows only. All other months, and other buckets of labs, keep their files.
 """
 
-import json
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.gold import summarise
-from tallyhouse.operators.redelivery import SLOT, current_deliveries
-from tallyhouse.operators.silver import clean, in_periods
-from tallyhouse.plans.ingest import read_folders
+from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.redelivery import LAB_MONTH, SLOT, current_deliveries
+from tallyhouse.operators.silver import clean
+from tallyhouse.plans.ingest import load_folders
 from tallyhouse.schema import GOLD, GOLD_GRAIN
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-_STALE_PERIODS = "_runs/stale_periods.json"
-
 
 def load_months(warehouse: Warehouse, base: str, folders: Collection[str]) -> set[str]:
-    """Repair and load these folders in place of their namesakes; return the report months that were rebuilt."""
-    with Scratch(warehouse.spark) as scratch:
-        return replace_folders(warehouse, scratch.keep(read_folders(warehouse, base, folders, scratch, repair=True)))
+    """Convert, repair and load these folders in place of their namesakes; return the report months that changed.
+
+    A folder in which anything loads is replaced, even by no rows. A folder in which nothing loads keeps its rows.
+    """
+    return load_folders(warehouse, base, folders, partial(replace_folders, warehouse), repair=True)
 
 
-def replace_folders(warehouse: Warehouse, rows: DataFrame) -> set[str]:
-    """Let these bronze rows replace the folders they come from; return the report months that were rebuilt."""
-    warehouse.bronze.location.make_folder()
-    replaced = warehouse.bronze.read(warehouse.bronze.partitions_of(rows))
-    return _update_layers(warehouse, replaced, rows, lambda: warehouse.bronze.replace_partitions(rows))
+def replace_folders(warehouse: Warehouse, rows: DataFrame, folders: Collection[str] | None = None) -> set[str]:
+    """Let these bronze rows replace `folders`, by default their own; return the report months that changed."""
+    bronze, silver = warehouse.bronze, warehouse.silver
+    folders = bronze.partitions_of(rows) if folders is None else folders
+    bronze.replace_partitions(rows, folders)
+
+    silver.recover()
+    cells = {cell for cell in silver.cells() if cell[1] in folders}
+    added = clean(bronze.read(folders), "source_month")
+    return _update_gold(warehouse, silver.read_cells(cells), added, lambda: silver.replace_cells(cells, added))
 
 
 def apply_resends(warehouse: Warehouse, resends: DataFrame) -> set[str]:
-    """Let each lab's latest re-sent file replace its namesake; return the report months that were rebuilt."""
+    """Let each lab's latest re-sent file replace its namesake; return the report months that changed."""
+    silver = warehouse.silver
     with Scratch(warehouse.spark) as scratch:
         rows = scratch.keep(current_deliveries(resends))
-        replaced = warehouse.bronze.read(warehouse.bronze.partitions_of(rows))
-        replaced = replaced.join(rows.select(*SLOT).distinct(), SLOT, "left_semi")
-        return _update_layers(warehouse, replaced, rows, lambda: replace_files(warehouse.bronze, rows))
+        slots = scratch.keep(rows.select(*SLOT).distinct())
+        warehouse.bronze.replace_keys(slots, rows)
+
+        silver.recover()
+        places = warehouse.bronze.cells_of(slots)
+        nearby = silver.read_cells({cell for cell in silver.cells() if cell[1:] in places})
+        replaced = scratch.keep(nearby.select(*SLOT, *LAB_MONTH).distinct().join(slots, SLOT, "left_semi"))
+        added = clean(rows, "source_month")
+        cells = silver.cells_of(replaced.unionByName(added.select(*replaced.columns)))
+        return _update_gold(warehouse, replaced, added, lambda: silver.replace_keys(slots, added, cells))
 
 
 def replace_files(bronze: Table, rows: DataFrame) -> None:
-    """Let these bronze rows replace all that their labs have in their folders; other folders aren't rewritten."""
+    """Let these bronze rows replace all that their labs have in their folders; other buckets aren't rewritten."""
     with Scratch(rows.sparkSession) as scratch:
         bronze.replace_keys(scratch.keep(rows.select(*SLOT).distinct()), rows)
 
@@ -57,27 +72,22 @@ def merge_changes(gold: Table, changes: DataFrame) -> None:
     gold.replace_keys(changes.select(*GOLD_GRAIN), changes.where("change_type != 'delete'").select(*GOLD))
 
 
-def _update_layers(
-    warehouse: Warehouse, replaced: DataFrame, added: DataFrame, update_bronze: Callable[[], object]
+def _update_gold(
+    warehouse: Warehouse, replaced: DataFrame, added: DataFrame, update_silver: Callable[[], object]
 ) -> set[str]:
-    """Update bronze, then rebuild the months that the `replaced` and `added` bronze rows belong to.
+    """Update silver, then summarise the lab months that its `replaced` and `added` rows belong to.
 
-    The months are noted first: once bronze has changed, a restart could no longer tell what was replaced.
+    The lab months are noted first: once silver has changed, a restart could no longer tell what was replaced.
     """
-    note = warehouse.root / _STALE_PERIODS
-    periods = set(json.loads(note.read_text())) if note.exists() else set()
-    periods |= warehouse.silver.partitions_of(clean(replaced).union(clean(added)))
-    note.write_text(json.dumps(sorted(periods)))
-
-    update_bronze()
-    _rebuild_periods(warehouse, periods)
-    note.write_text("[]")
+    notes = warehouse.table("_runs/stale_lab_months", dict.fromkeys(LAB_MONTH, "string"))
+    notes.recover()
+    notes.overwrite(notes.read().union(replaced.select(*LAB_MONTH)).union(added.select(*LAB_MONTH)).distinct())
+    update_silver()
+
+    stale = notes.read()
+    cells = warehouse.gold.cells_of(stale)
+    periods = {cell[0] for cell in cells}
+    summary = summarise(join_lookup(warehouse.silver.read(periods), stale, *LAB_MONTH, how="left_semi"))
+    warehouse.gold.replace_keys(stale, summary, cells)
+    notes.overwrite(stale.limit(0))
     return periods
-
-
-def _rebuild_periods(warehouse: Warehouse, periods: Collection[str]) -> None:
-    bronze, silver, gold = warehouse.bronze, warehouse.silver, warehouse.gold
-    # This scan reads a single column, and spares the wide one every folder that holds none of the months.
-    folders = bronze.partitions_of(in_periods(clean(bronze.read(), "source_month"), periods))
-    silver.replace_periods(periods, in_periods(clean(bronze.read(folders)), periods))
-    gold.replace_periods(periods, gold.gathered(summarise(silver.read(periods))))

@@ -1,70 +1,114 @@
 """From the month folders to the bronze table."""
 
 import logging
-import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.expressions import named
 from tallyhouse.operators.bronze import bronze_rows, load_report
-from tallyhouse.operators.repair import needed_repair, repaired_copies
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.operators.repair import copy_name, labelled_copies, needed_repair, repaired_copies
+from tallyhouse.sources.blocks import CHANGED_FILE
+from tallyhouse.sources.extracts import PLACE, Extracts
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.landing import folder_table, save_files, scan_folders, with_unread_files
+from tallyhouse.sources.landing import folder_table, read_files, save_files, scan_folders
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import sheet_copies
 
 log = logging.getLogger(__name__)
 
+ATTEMPTS = 3
+
+_Result = TypeVar("_Result")
+
 
 class NothingToLoadError(RuntimeError):
     """Not one file of the given folders can be loaded."""
 
 
-def repair_files(delivered: Extracts, prepared: Location, scratch: Scratch) -> Extracts:
-    """Save comma-separated copies of the files that need repair in the new folder `prepared`, and read them back."""
-    return _save_and_read(repaired_copies(delivered), prepared, scratch)
+def prepare_files(delivered: Extracts, landing: Location, prepared: Location, scratch: Scratch) -> Extracts:
+    """Save comma-separated copies of workbooks and badly exported files in the new folder `prepared`.
+
+    The result is the copies as they are read back, under the delivered files' names. Those stay as they are.
+    """
+    if prepared.names():
+        raise ValueError(f"{prepared.path} is not empty")
+    sheets = sheet_copies(delivered.files.where("is_archive"), landing).withColumn("repair", F.lit("workbook"))
+    copies = repaired_copies(delivered).unionByName(sheets, allowMissingColumns=True).withColumn("copy", copy_name())
+    read = read_files(prepared, labelled_copies(save_files(copies, prepared, "copy")), scratch)
+    faults = {"is_readable": "is_readable AND fault IS NULL", "is_archive": "is_damaged IS TRUE"}
+    faults["error"] = "coalesce(fault, error)"
+    return Extracts(read.files.withColumns({name: F.expr(value) for name, value in faults.items()}), read.blocks_where)
 
 
-def read_folders(
+def inspect_folders(
     warehouse: Warehouse, base: str, folders: Collection[str], scratch: Scratch, *, repair: bool
-) -> DataFrame:
-    """The bronze rows of these folders, unknown columns included; they can be used while `scratch` lasts.
+) -> tuple[Extracts, list[str]]:
+    """Store the load report of these folders. Return their files, and the folders in which any can be loaded.
 
-    What happened to each file goes into the warehouse's load report, and no bad file or missing folder stops the
-    others. With `repair`, badly exported files and workbooks are loaded through comma-separated copies, which are
-    kept under the warehouse's `prepared` folder. The delivered files stay as they are.
+    No bad file or missing folder stops the others. With `repair`, workbooks and badly exported files are read through
+    copies, which last as long as `scratch`.
     """
     landing = Location(warehouse.spark, base)
-    scanned = scan_folders(landing, folders, scratch)
-    extracts = Extracts(scratch.keep(with_unread_files(scanned.files, landing)), scanned.lines)
+    extracts = scan_folders(landing, folders, scratch)
     if repair:
-        is_listed = F.col("folder_name").isin(list(folders))
-        listed = extracts.where(is_listed)
-        copies = repaired_copies(listed).union(sheet_copies(listed.files, landing))
-        prepared = _save_and_read(copies, warehouse.root / f"prepared/{uuid.uuid4().hex}", scratch)
-        extracts = extracts.where(needed_repair().isNull() | ~is_listed).union(prepared)
-
-    warehouse.load_report.overwrite(load_report(extracts.files, folder_table(landing, folders)))
-    outcomes = dict(warehouse.load_report.read().groupBy("status").count().collect())
-    level = logging.INFO if outcomes.keys() <= {"loaded", "unlisted_folder"} else logging.WARNING
-    log.log(level, "files by status: %s; see %s", outcomes, warehouse.load_report.location.path)
-    if "loaded" not in outcomes:
-        raise NothingToLoadError(f"no file under {landing.path} can be loaded: {outcomes}")
-    return bronze_rows(extracts)
+        as_delivered = extracts.where(needed_repair().isNull() & ~F.col("is_archive"))
+        extracts = as_delivered.union(prepare_files(extracts, landing, scratch / "prepared", scratch))
+
+    outcome = Observation()
+    figures = named(loaded="collect_set(if(status = 'loaded', folder_name, NULL))", failures="count(reason)")
+    report = load_report(extracts.files, folder_table(landing, folders), converted=repair)
+    warehouse.load_report.overwrite(report.observe(outcome, *figures))
+    if outcome.get["failures"]:
+        log.warning("%d files or folders failed; see %s", outcome.get["failures"], warehouse.load_report.location.path)
+    return extracts, outcome.get["loaded"]
+
+
+def load_folders(
+    warehouse: Warehouse,
+    base: str,
+    folders: Collection[str],
+    store: Callable[[DataFrame, list[str]], _Result],
+    *,
+    repair: bool,
+) -> _Result:
+    """Hand `store` the bronze rows of these folders, unknown columns included, and the folders that loaded."""
+
+    def load(scratch: Scratch) -> _Result:
+        extracts, loaded = inspect_folders(warehouse, base, folders, scratch, repair=repair)
+        return store(bronze_rows(extracts, converted=repair), loaded)
+
+    return on_steady_files(warehouse, load)
+
+
+def on_steady_files(warehouse: Warehouse, load: Callable[[Scratch], _Result]) -> _Result:
+    """Run `load`, and again if a file changes under it, so that the report always describes the rows stored."""
+    for attempts_left in reversed(range(ATTEMPTS)):
+        try:
+            with Scratch(warehouse.spark) as scratch:
+                return load(scratch)
+        except (PySparkException, Py4JJavaError) as error:
+            if not attempts_left or CHANGED_FILE not in str(error):
+                raise
+            log.warning("%s; starting over", CHANGED_FILE)
 
 
 def load_bronze(warehouse: Warehouse, base: str, folders: Collection[str], *, repair: bool = False) -> int:
     """Make these folders the whole bronze table and return its row count. A failed read leaves it as it was."""
-    with Scratch(warehouse.spark) as scratch:
-        return warehouse.bronze.overwrite(read_folders(warehouse, base, folders, scratch, repair=repair))
 
+    def overwrite(rows: DataFrame, loaded: list[str]) -> int:
+        if not loaded:
+            raise NothingToLoadError(f"no file under {base} can be loaded; see {warehouse.load_report.location.path}")
+        return warehouse.bronze.overwrite(rows)
 
-def _save_and_read(copies: DataFrame, prepared: Location, scratch: Scratch) -> Extracts:
-    if prepared.names():
-        raise ValueError(f"{prepared.path} is not empty")
-    saved = save_files(copies, prepared)
-    log.info("saved %d prepared files in %s", saved, prepared.path)
-    return scan_folders(prepared, prepared.names(folders_only=True), scratch)
+    return load_folders(warehouse, base, folders, overwrite, repair=repair)
+
+
+def load_failures(warehouse: Warehouse) -> DataFrame:
+    """From the stored load report, each file, sheet and folder that failed, with the reason and a message."""
+    return warehouse.load_report.read().where("reason IS NOT NULL").select(*PLACE, "sheet_name", "reason", "message")

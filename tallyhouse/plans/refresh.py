@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.silver import clean
@@ -40,12 +41,18 @@ def refresh_from_rows(
 
 def build_silver(warehouse: Warehouse, bronze: DataFrame) -> int:
     """Overwrite silver with the cleaned rows. Missing columns are reported before anything is written."""
-    return warehouse.silver.overwrite(clean(bronze))
+    if "source_month" not in bronze.columns:
+        bronze = bronze.withColumn("source_month", F.lit(""))
+    return warehouse.silver.overwrite(clean(bronze, "source_month"))
 
 
 def build_gold(warehouse: Warehouse, silver: DataFrame) -> int:
-    """Overwrite gold with the summary of these rows."""
-    return warehouse.gold.overwrite(warehouse.gold.gathered(summarise(silver)))
+    """Overwrite gold with the summary of these rows.
+
+    The aggregate's own tasks write it. Only with several lab buckets is it worth a second shuffle to get fewer files.
+    """
+    summary = summarise(silver)
+    return warehouse.gold.overwrite(warehouse.gold.gathered(summary) if warehouse.lab_buckets > 1 else summary)
 
 
 def _refresh(

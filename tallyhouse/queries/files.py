@@ -9,7 +9,8 @@ from tallyhouse.sources.inputs import read_input
 
 def bronze_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load does with every delivered file and every configured folder."""
-    return bronze.load_report(_all_files(spark, data_dir).files, read_input(spark, data_dir, "month_folders"))
+    report = bronze.load_report(_all_files(spark, data_dir).files, read_input(spark, data_dir, "month_folders"))
+    return report.drop("sheet_name", "reason", "message")
 
 
 def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

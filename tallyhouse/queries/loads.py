@@ -11,7 +11,7 @@ from tallyhouse.plans.validation import quarantine_table, validate_silver
 from tallyhouse.queries.layers import bronze_of, silver_of
 from tallyhouse.sources.inputs import read_input, read_input_as_stored
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import LAB_BUCKETS, Warehouse
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def bronze_month_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_resend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after the latest files of `exec_resends` have replaced their namesakes."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, LAB_BUCKETS)
     warehouse.bronze.overwrite(bronze_of(spark, data_dir))
     with Scratch(spark) as scratch:
         delivered = scratch.keep(current_deliveries(read_input(spark, data_dir, "exec_resends")))
@@ -56,7 +56,7 @@ def bronze_resend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_resend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that `exec_resends` brings, after merging them into the gold table."""
-    warehouse, scratch = Warehouse.temporary(spark), Scratch(spark)
+    warehouse, scratch = Warehouse.temporary(spark, LAB_BUCKETS), Scratch(spark)
     build_gold(warehouse, silver_of(spark, data_dir))
     delivered = scratch.keep(current_deliveries(read_input(spark, data_dir, "exec_resends")))
     changes = scratch.keep(gold_changes(bronze_of(spark, data_dir), warehouse.gold.read(), delivered, scratch))
@@ -66,7 +66,7 @@ def gold_resend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after `exec_reload` has gone through all layers, rebuilding only the months it touches."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, LAB_BUCKETS)
     refresh_from_rows(warehouse, bronze_of(spark, data_dir))
     replace_folders(warehouse, read_input(spark, data_dir, "exec_reload"))
     return warehouse.gold.read()
@@ -74,7 +74,7 @@ def medallion_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_resend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after the latest files of `exec_resends` have gone through all layers."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, LAB_BUCKETS)
     refresh_from_rows(warehouse, bronze_of(spark, data_dir))
     apply_resends(warehouse, read_input(spark, data_dir, "exec_resends"))
     return warehouse.gold.read()

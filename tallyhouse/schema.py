@@ -91,6 +91,9 @@ LOAD_REPORT: Schema = {
     "status": "string",
     "row_count": "bigint",
     "column_count": "int",
+    "sheet_name": "string",
+    "reason": "string",
+    "message": "string",
 }
 
 HEADER_STYLE_NAMES = {field.column: field.header for field in EXTRACT_FIELDS} | {
@@ -116,6 +119,11 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
         raise MissingColumnsError(f"required columns are missing: {', '.join(missing)}")
 
 
+def quoted(name: str) -> str:
+    """Any column name as Spark SQL takes it literally."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the text form that Spark's readers take."""
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())

@@ -1,8 +1,9 @@
 """Delivered files, seen as headers and data lines."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import (
@@ -16,104 +17,68 @@ from tallyhouse.functions.delimited import (
 from tallyhouse.functions.expressions import computed_once, named
 from tallyhouse.functions.file_names import lab_label
 from tallyhouse.schema import COLUMN_BY_HEADER
-from tallyhouse.sources.scratch import Scratch
 
 PLACE = ["folder_name", "file_name"]
 
-LINES_PER_PART = 50_000
-"""Prepared copies are saved in parts of this many lines, so that no task holds a large file whole."""
-
 
 @dataclass(frozen=True)
 class Extracts:
-    """Two views of the same files.
+    """Three views of the same files.
 
-    Both have `folder_name`, `file_name`, `source_lab`, `is_readable`, `header_line` (the first line that isn't
+    All have `folder_name`, `file_name`, `source_lab`, `is_readable`, `header_line` (the first line that isn't
     blank), `header` (its cleaned names) and `field_places` (each extract column's place in it from 0, or -1).
 
-    `files` has one row per file and adds `row_count`. `lines` has one row per later line that isn't blank, and
-    adds `line` and `line_no`, which counts all lines of the file from 1.
+    `files` has one row per file and adds `row_count`. `blocks_where` reads the text of those that meet a condition.
     """
 
     files: DataFrame
-    lines: DataFrame
+    blocks_where: Callable[[Column], DataFrame]
 
     @classmethod
     def from_texts(cls, texts: DataFrame) -> "Extracts":
         """From one row per file with its whole `file_text`, null if unreadable. Other columns are carried along."""
-        return cls.from_outlines(with_outline(texts))
+        text = F.col("file_text")
+        outline = named(
+            source_lab=lab_label("file_name"),
+            sheet_name="string(NULL)",
+            is_readable=text.isNotNull(),
+            is_archive="false",
+            error="string(NULL)",
+            header_line=computed_once(first_filled_line(text)),
+            header_no=leading_blank_lines(text) + 1,
+            lines_before="0L",
+            row_count=F.greatest(count_filled_lines(text).cast("bigint") - 1, F.lit(0)),
+        )
+        files = described(texts.select("*", *outline)).withColumnRenamed("file_text", "text")
+        return cls(files.drop("text"), files.where)
 
-    @classmethod
-    def from_outlines(cls, outlined: DataFrame) -> "Extracts":
-        """From the rows of `with_outline`. Each line gets its header while the file is split, without a shuffle."""
-        files = _described(outlined)
-        lines = files.select("*", F.posexplode(split_lines(F.col("file_text"))).alias("line_no", "line"))
-        lines = lines.withColumn("line_no", F.expr("line_no + 1L")).drop("file_text", "row_count")
-        return cls(files.drop("file_text", "header_no"), _after_header(lines))
+    @property
+    def blocks(self) -> DataFrame:
+        """Runs of whole lines as `text`, with the number of `lines_before` them and the header's line `header_no`."""
+        return self.blocks_where(F.lit(True))
 
-    @classmethod
-    def from_blocks(cls, lines: DataFrame, scratch: Scratch) -> "Extracts":
-        """From a text scan that has split files over tasks: `folder_name`, `file_name`, `block_start` and `line`.
-
-        Lines must still be in the scan's order. Only one summary per block is brought together per file; the
-        lines themselves stay spread out, however large the file.
-        """
-        line = F.col("line")
-        lines = scratch.keep(lines.withColumn("ordinal", F.monotonically_increasing_id()))
-        blocks = lines.groupBy(*PLACE, "block_start").agg(
-            F.min("ordinal").alias("first_ordinal"),
-            F.count("*").alias("line_count"),
-            F.count_if(is_filled(line)).alias("filled_count"),
-            F.bool_and(F.is_valid_utf8(line)).alias("is_valid"),
-            F.min(F.when(is_filled(line), F.struct("ordinal", "line"))).alias("first_filled"),
-        )
-        whole_file = Window.partitionBy(*PLACE)
-        lines_before = F.sum("line_count").over(whole_file.orderBy("block_start")) - F.col("line_count")
-        first_filled_no = F.col("first_filled.ordinal") + F.col("shift")
-        is_readable = F.bool_and("is_valid").over(whole_file)
-        blocks = blocks.withColumn("shift", lines_before - F.col("first_ordinal") + 1).select(
-            *PLACE,
-            "block_start",
-            "shift",
-            is_readable.alias("is_readable"),
-            F.when(is_readable, F.min(first_filled_no).over(whole_file)).alias("header_no"),
-            F.when(is_readable, F.min_by("first_filled.line", first_filled_no).over(whole_file)).alias("header_line"),
-            F.greatest(F.sum("filled_count").over(whole_file) - 1, F.lit(0)).alias("row_count"),
-        )
-        blocks = scratch.keep(_described(blocks))
-        numbered = lines.join(blocks, [*PLACE, "block_start"]).withColumn("line_no", F.expr("ordinal + shift"))
-        return cls(
-            blocks.where("block_start = 0").drop("block_start", "shift", "header_no"),
-            _after_header(numbered.drop("block_start", "shift", "ordinal", "row_count")),
-        )
+    @property
+    def lines(self) -> DataFrame:
+        """Each `line` after the header that isn't blank, with its `line_no`, which counts all lines from 1."""
+        lines = self.blocks.select("*", F.posexplode(split_lines(F.col("text"))).alias("line_no", "line"))
+        lines = lines.withColumn("line_no", F.expr("lines_before + line_no + 1")).drop("text", "row_count")
+        return lines.where(F.expr("line_no > header_no") & is_filled(F.col("line")))
 
     def where(self, condition: Column) -> "Extracts":
-        """The files that meet a condition on the columns that both views share."""
-        return Extracts(self.files.where(condition), self.lines.where(condition))
+        """The files that meet a condition on the columns that all views share."""
+        return Extracts(self.files.where(condition), lambda further: self.blocks_where(condition & further))
 
     def union(self, other: "Extracts") -> "Extracts":
         """These files and the others."""
-        return Extracts(self.files.unionByName(other.files), self.lines.unionByName(other.lines))
 
+        def blocks_where(condition: Column) -> DataFrame:
+            return self.blocks_where(condition).unionByName(other.blocks_where(condition), allowMissingColumns=True)
 
-def with_outline(texts: DataFrame) -> DataFrame:
-    """Add all that the `files` view needs of `file_text`, so that a stored copy can serve it without the text."""
-    text = F.col("file_text")
-    outline = named(
-        is_readable=text.isNotNull(),
-        header_line=computed_once(first_filled_line(text)),
-        header_no=leading_blank_lines(text) + 1,
-        row_count=F.greatest(count_filled_lines(text).cast("bigint") - 1, F.lit(0)),
-    )
-    return texts.select("*", *outline)
+        return Extracts(self.files.unionByName(other.files, allowMissingColumns=True), blocks_where)
 
 
-def _described(files: DataFrame) -> DataFrame:
-    """Add what follows from a file's name and header line, so that it isn't worked out again for every line."""
+def described(files: DataFrame) -> DataFrame:
+    """Add what follows from a file's header line, so that it isn't worked out again for every line."""
     places = (f"int(array_position(header, '{name}')) - 1 AS {column}" for name, column in COLUMN_BY_HEADER.items())
-    files = files.withColumns({"source_lab": lab_label("file_name"), "header": header_names(F.col("header_line"))})
+    files = files.withColumn("header", header_names(F.col("header_line")))
     return files.withColumn("field_places", F.expr(f"struct({', '.join(places)})"))
-
-
-def _after_header(lines: DataFrame) -> DataFrame:
-    return lines.where(F.expr("line_no > header_no") & is_filled(F.col("line"))).drop("header_no")

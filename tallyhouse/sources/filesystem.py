@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers don't offer, on any storage that Spark can reach."""
 
+import copy
 import re
 
 import pyarrow.fs
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 NO_FILE_TOO_OLD = "36500d"
@@ -23,14 +25,17 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._system.makeQualified(given)
-        self.path: str = self._path.toString()
-        self.name = self.path.rpartition("/")[2]
+        self._point_at(self._system.makeQualified(given))
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return copy.copy(self)._point_at(self._hadoop_path(f"{self.path}/{name}"))
+
+    @property
+    def parent(self) -> "Location":
+        return copy.copy(self)._point_at(self._path.getParent())
 
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
@@ -48,7 +53,8 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
     def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
+        if not self.exists():
+            self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -65,6 +71,7 @@ class Location:
             stream.close()
 
     def move_to(self, target: "Location") -> None:
+        target.parent.make_folder()
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -75,3 +82,9 @@ class Location:
             return pyarrow.fs.LocalFileSystem(), uri.getPath()
         scheme, _, rest = uri.toASCIIString().partition(":")
         return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+    def _point_at(self, hadoop_path: JavaObject) -> "Location":
+        self._path = hadoop_path
+        self.path: str = hadoop_path.toString()
+        self.name = self.path.rpartition("/")[2]
+        return self

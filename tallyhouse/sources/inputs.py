@@ -15,6 +15,13 @@ INPUT_SCHEMAS: dict[str, Schema] = {
         "arrived_at": "timestamp",
         "file_text": "string",
     },
+    "extract_workbooks": {
+        "file_id": "bigint",
+        "folder_name": "string",
+        "file_name": "string",
+        "arrived_at": "timestamp",
+        "file_bytes": "binary",
+    },
     "month_folders": {"folder_name": "string", "period_start": "date"},
     "lab_roster": {"entity": "string", "file_label": "string", "reporting_since": "date"},
     "dashboard_filters": {

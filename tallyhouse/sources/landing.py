@@ -1,40 +1,43 @@
-"""The landing area: `<base>/<month folder>/<one file per lab>`."""
+"""The landing area: `<base>/<month folder>/<one file per lab>`.
 
-from collections.abc import Collection, Iterator
+Executors list and open the files themselves, because Spark's scans hide names that start with `_` or `.`, and take
+others for patterns. Every file is read in blocks, a small one in a single block, and twice: first for an outline of
+each block, from which follow its header and whether it can be loaded, and then for its lines. Only outlines are
+stored or shuffled. Lines are parsed and written by the task that reads them.
+"""
+
+import os
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyarrow.fs import FileSelector, LocalFileSystem
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.expressions import named
 from tallyhouse.functions.file_names import CSV_ENDING, WORKBOOK_ENDING, lab_label
-from tallyhouse.session import with_defaults
-from tallyhouse.sources.extracts import PLACE, Extracts, with_outline
-from tallyhouse.sources.filesystem import NO_FILE_TOO_OLD, Location, escape_glob
+from tallyhouse.sources import blocks
+from tallyhouse.sources.extracts import PLACE, Extracts, described
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.scratch import Scratch
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-"""Files up to this size are read in one piece; larger ones are split over tasks."""
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# On a mounted disk Hadoop looks for a checksum file beside each file, and fails at it if the name holds a colon.
-_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-# A file that can't be opened is left out of the scan and reported from the listing. Looking into subfolders
-# only serves to turn off partition discovery; their files are filtered out again.
-_SCAN_OPTIONS = {
-    "pathGlobFilter": f"*{{{CSV_ENDING},{WORKBOOK_ENDING}}}",
-    "ignoreCorruptFiles": "true",
-    "ignoreMissingFiles": "true",
-    "recursiveFileLookup": "true",
-    **_NO_CHECKSUMS,
-}
-# Each row of a snapshot is a whole file. Parquet would gather a hundred before it first looks at their size.
-_SNAPSHOT_OPTIONS = {
-    "parquet.block.size": str(WHOLE_FILE_BYTES),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "8",
-}
+BLOCK_BYTES = 8 << 20
+"""How finely files are split over tasks. It changes no result."""
+
+TASK_BYTES = 256 << 20
+
+_OUTLINE = (
+    "is_archive boolean, error string, checksum bigint, line_ends bigint, filled_lines bigint, first_line string, "
+    "first_no bigint"
+)
+_BATCH_ROWS = 1000
+
+# The reader travels with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(blocks)
 
 
 def folder_table(base: Location, folders: Collection[str]) -> DataFrame:
@@ -42,117 +45,126 @@ def folder_table(base: Location, folders: Collection[str]) -> DataFrame:
     return base.spark.createDataFrame(pa.table({"folder_name": pa.array(sorted(set(folders)), pa.string())}))
 
 
-def scan_folders(
-    base: Location, folders: Collection[str], scratch: Scratch, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> Extracts:
-    """Read the `.csv` and `.xlsx` files that lie directly in these folders. Absent folders are passed over.
-
-    Spark's scans don't show empty files, nor those whose name starts with `_` or `.`: see `with_unread_files`.
-    """
-    present = set(folders) & set(base.names(folders_only=True))
-    paths = [escape_glob(f"{base.path}/{folder}") for folder in sorted(present)]
-    found = _for_small_files(base.spark).read.load(paths, format="binaryFile", schema=_BINARY_FILE, **_SCAN_OPTIONS)
-    return read_found(_texts_of(found, base, whole_file_bytes), scratch)
+def list_files(base: Location, folders: Collection[str] | None = None) -> DataFrame:
+    """`folder_name`, `file_name`, `source_lab`, `path` and `size` of the files directly in these folders, or in all."""
+    system, root = base.for_tasks()
 
+    def entries(folder: str) -> Iterable[pa.fs.FileInfo]:
+        """Arrow lists a folder in one piece, which a mounted disk needn't."""
+        if isinstance(system, LocalFileSystem):
+            return (system.get_file_info(entry.path) for entry in os.scandir(folder))
+        return system.get_file_info(FileSelector(folder))
 
-def watch_folders(
-    base: Location, folders: Collection[str], files_per_batch: int, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The stream of files that appear in these folders, which needn't exist yet. Pass its batches to `read_found`."""
-    pattern = f"{escape_glob(base.path)}/{{{','.join(map(escape_glob, sorted(set(folders))))}}}"
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": NO_FILE_TOO_OLD, **_SCAN_OPTIONS}
-    found = _for_small_files(base.spark).readStream.load(pattern, format="binaryFile", schema=_BINARY_FILE, **options)
-    return _texts_of(found, base, whole_file_bytes)
+    def list_folder(row: dict) -> Iterator[dict]:
+        try:
+            for entry in entries(f"{root}/{row['folder_name']}"):
+                if entry.type != pa.fs.FileType.Directory:
+                    yield {"file_name": entry.base_name, "path": entry.path, "size": entry.size or 0}
+        except (FileNotFoundError, PermissionError):
+            return
 
+    present = [name for name in base.names(folders_only=True) if folders is None or name in folders]
+    files = for_each(folder_table(base, present), list_folder, "file_name string, path string, size bigint")
+    return files.select("*", *named(source_lab=lab_label("file_name"), sheet_name="string(NULL)"))
 
-def read_found(found: DataFrame, scratch: Scratch) -> Extracts:
-    """Take a snapshot of the found files and split it into headers and lines.
-
-    Every later step works on the snapshot. So the many small files are opened once, and the load report and the
-    loaded rows agree even while labs go on uploading. It is packed by folder, so that a task that parses a part of
-    it writes to few partitions of bronze.
-    """
-    seen = Observation()
-    texts = with_outline(found.select(*_place(F.col("path")), "*")).hint("rebalance", "folder_name")
-    texts = scratch.keep(texts.observe(seen, F.bool_or("is_large").alias("any_large")), _SNAPSHOT_OPTIONS)
-    extracts = Extracts.from_outlines(texts.where("NOT is_large").drop("path", "is_large"))
-    if not seen.get["any_large"]:
-        return extracts
-    # Spark needs the list of paths in this process anyway to plan a scan; their content stays on the executors.
-    large = [escape_glob(path) for (path,) in texts.where("is_large").select("path").collect()]
-    lines = scratch.spark.read.options(**_NO_CHECKSUMS).text(large, lineSep="\n").select(
-        *_place(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")),
-        F.expr("_metadata.file_block_start AS block_start"),
-        F.expr(r"if(endswith(value, '\r') AND is_valid_utf8(value), left(value, length(value) - 1), value) AS line"),
-    )
-    return extracts.union(Extracts.from_blocks(lines, scratch))
 
+def scan_folders(
+    base: Location, folders: Collection[str], scratch: Scratch, block_bytes: int = BLOCK_BYTES
+) -> Extracts:
+    """All files of all folders. Only the `.csv` and `.xlsx` files of `folders` are opened; no other is readable."""
+    return read_files(base, list_files(base), scratch, F.col("folder_name").isin(list(folders)), block_bytes)
 
-def with_unread_files(files: DataFrame, base: Location) -> DataFrame:
-    """Add a row for every file in any folder of `base` that the scan didn't return; only empty ones are readable."""
-    listed = list_files(base).withColumn("source_lab", lab_label("file_name"))
-    united = files.join(listed, [*PLACE, "source_lab"], "full")
-    return united.withColumn("is_readable", F.coalesce("is_readable", F.col("size") == 0)).drop("size")
 
+def read_files(
+    base: Location, files: DataFrame, scratch: Scratch, wanted: Column | None = None, block_bytes: int = BLOCK_BYTES
+) -> Extracts:
+    """Outline the `wanted` ones of these files under `base`, as `list_files` gives them. Other columns are carried on.
 
-def list_files(base: Location) -> DataFrame:
-    """`folder_name`, `file_name` and `size` of all files in all folders of `base`, listed by the executors."""
-    system, root = base.for_tasks()
+    A file that can't be read has an `error`, and a workbook `is_archive`.
+    """
+    system, _ = base.for_tasks()
+    name, cores = F.col("file_name"), base.spark.sparkContext.defaultParallelism
+    is_opened = (name.endswith(CSV_ENDING) | name.endswith(WORKBOOK_ENDING)) & (True if wanted is None else wanted)
+    starts = f"explode(sequence(0L, if(is_opened, greatest(size - 1, 0), 0), {block_bytes}))"
+    ranges = files.withColumn("is_opened", is_opened).select("*", *named(start=starts))
+    ranges = ranges.select(
+        "*", *named(block="start", stop=f"start + {block_bytes}", may_be_archive=name.endswith(WORKBOOK_ENDING))
+    )
+    # Few bytes stand for much work here, so the number of tasks is fixed, and Spark doesn't merge them.
+    tasks = max(cores, int(base.spark.conf.get("spark.sql.shuffle.partitions")) // 25)
+    outlines = for_each(
+        ranges.repartition(tasks, "path", "block"),
+        lambda block: [blocks.outline(system, block) if block["is_opened"] else {}],
+        _OUTLINE,
+    )
+    read = Observation()
+    outlines = scratch.keep(_by_file(outlines, files.columns).observe(read, *named(size="sum(stop - start)")))
+    task_count = max(cores, (read.get["size"] or 0) // TASK_BYTES)
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["folder_name"].to_pylist():
-                entries = system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
-                files = [entry for entry in entries if entry.is_file]
-                if files:
-                    rows = [{"folder_name": folder, "file_name": file.base_name, "size": file.size} for file in files]
-                    yield pa.RecordBatch.from_pylist(rows)
+    def blocks_where(condition: Column) -> DataFrame:
+        chosen = described(outlines).where(condition & F.col("is_readable")).select(*outlines.columns)
+        # A task keeps to few folders, and so writes to few partitions.
+        chosen = chosen.repartitionByRange(task_count, "path", "block")
+        return described(for_each(chosen, lambda block: [{"text": blocks.text(system, block)}], "text string"))
 
-    folders = folder_table(base, base.names(folders_only=True))
-    return folders.mapInArrow(list_folders, "folder_name string, file_name string, size bigint")
+    return Extracts(described(outlines.where("block = 0")), blocks_where)
 
 
-def save_files(files: DataFrame, base: Location) -> int:
-    """Have the executors save each row's `content` as `<base>/<folder_name>/<file_name>`; return how many.
+def save_files(files: DataFrame, base: Location, name: str = "file_name") -> DataFrame:
+    """Have the executors save each row's `content` as `<base>/<folder_name>/<name>` when the result is computed.
 
-    A file gets its name only when it is complete, so a lost or repeated task leaves nothing half-written.
+    The result has the other columns, with `path` and `size`. A file gets its name only when it is complete, so a lost
+    or repeated task leaves nothing half-written.
     """
     base.make_folder()
     system, root = base.for_tasks()
 
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = f"{root}/.saving-{TaskContext.get().taskAttemptId()}"
-        for batch in batches:
-            for file in batch.to_pylist():
-                with system.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(file["content"])
-                system.create_dir(f"{root}/{file['folder_name']}")
-                system.move(unfinished, f"{root}/{file['folder_name']}/{file['file_name']}")
-            yield pa.record_batch({"saved": [batch.num_rows]})
-
-    saved = files.select(*PLACE, F.col("content").cast("binary")).mapInArrow(save, "saved bigint")
-    return saved.agg(F.sum("saved")).first()[0] or 0
-
-
-def _for_small_files(spark: SparkSession) -> SparkSession:
-    """By default Spark reads at most 32 files in a task, and starts one task to look up each file of a batch."""
-    defaults = {
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    return with_defaults(spark, defaults)
-
-
-def _texts_of(found: DataFrame, base: Location, whole_file_bytes: int) -> DataFrame:
-    """`path`, `is_large` and `file_text`, which is null for large files and for anything but UTF-8."""
-    found = found.where(F.regexp_count("path", F.lit("/")) == base.path.rstrip("/").count("/") + 2)
-    small = found.where(F.col("length") <= whole_file_bytes)
-    large = found.where(F.col("length") > whole_file_bytes)
-    return small.selectExpr("path", "false AS is_large", "try_validate_utf8(string(content)) AS file_text").union(
-        large.selectExpr("path", "true AS is_large", "string(NULL) AS file_text")
+    def save(file: dict) -> Iterator[dict]:
+        unfinished, folder = f"{root}/.saving-{TaskContext.get().taskAttemptId()}", f"{root}/{file['folder_name']}"
+        with system.open_output_stream(unfinished, compression=None) as stream:
+            stream.write(file["content"])
+        system.create_dir(folder)
+        system.move(unfinished, f"{folder}/{file[name]}")
+        yield {"path": f"{folder}/{file[name]}", "size": len(file["content"]), "content": None}
+
+    files = files.withColumn("content", F.col("content").cast("binary"))
+    return for_each(files, save, "path string, size bigint").drop("content")
+
+
+def for_each(rows: DataFrame, step: Callable[[dict], Iterable[dict]], added: str) -> DataFrame:
+    """A row for every result of `step`, which sets the `added` columns and may change the others."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(added)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (row | result for batch in batches for row in batch.to_pylist() for result in step(row))
+        while True:
+            part, size = [], 0
+            for result in islice(results, _BATCH_ROWS):
+                part.append(result)
+                size += sum(len(value) for value in result.values() if isinstance(value, bytes | str))
+                if size >= BLOCK_BYTES:
+                    break
+            if not part:
+                return
+            yield pa.RecordBatch.from_pylist(part, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _by_file(outlines: DataFrame, carried: list[str]) -> DataFrame:
+    """Give each block what only all blocks of its file can tell."""
+    file = Window.partitionBy(*PLACE, "path")
+    line_ends = F.sum("line_ends").over(file.orderBy("block"))
+    outlines = outlines.withColumn("lines_before", line_ends - F.col("line_ends"))
+    is_readable = F.bool_and(F.expr("is_opened AND error IS NULL")).over(file)
+    first_no = F.expr("lines_before + first_no")
+    facts = named(
+        is_readable=is_readable,
+        is_archive=F.bool_or(F.expr("is_archive IS TRUE")).over(file),
+        error=F.min_by("error", F.expr("nvl2(error, block, NULL)")).over(file),
+        header_no=F.when(is_readable, F.min(first_no).over(file)),
+        header_line=F.when(is_readable, F.min_by("first_line", first_no).over(file)),
+        row_count=F.greatest(F.sum("filled_lines").over(file) - 1, F.lit(0)),
     )
-
-
-def _place(path: Column) -> list[Column]:
-    segments = F.split(path, "/")
-    return [F.element_at(segments, -2).alias("folder_name"), F.element_at(segments, -1).alias("file_name")]
+    return outlines.select(*carried, "block", "start", "stop", "checksum", "lines_before", *facts)

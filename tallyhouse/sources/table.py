@@ -1,57 +1,74 @@
 """Stored Parquet tables that can be replaced as a whole, by partition or by key.
 
-Bulk writes don't shuffle: each task writes one file per partition that it holds. That suits rows that come in the
-order of their folders. Rows that a shuffle has spread over all tasks should be `gathered` first, as merges do
-with the rows that they add.
+Bulk writes don't shuffle: each task writes one file per folder that it has rows for. That suits rows that come in the
+order of their folders. Rows that a shuffle has spread over all tasks can be `gathered` first, as merges do
+with the rows that they add. Nothing is written in place: see `swap`.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.months import period_of
+from tallyhouse.functions.months import UNDATED, period_of
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.schema import Schema, ddl, require_columns
+from tallyhouse.schema import Schema, ddl, quoted, require_columns
 from tallyhouse.sources.filesystem import Location, escape_glob
+from tallyhouse.sources.swap import WHOLE_TABLE, Swap
 
 PERIOD = "period"
 """A partition column derived from `report_month`. It names folders and isn't among the table's columns."""
 
+FEED_MARK = "_feeds_a_stream"
+
+Cell = tuple[str, ...]
+"""One of a table's innermost folders, as its partition and the value of each level below."""
+
 _COMMIT_MARK = "_SUCCESS"
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _Written(NamedTuple):
-    row_count: int
-    partitions: Sequence[str] = ()
+class FeedRewriteError(RuntimeError):
+    """A stream reads this table, and would take rewritten rows for new ones."""
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table, optionally partitioned by `PERIOD` or by one of its non-null text columns."""
+    """A Parquet table, optionally partitioned by `PERIOD` or by one of its non-null text columns.
+
+    `below` names further levels of folders within a partition, each with the non-null text that a row is filed under.
+    """
 
     location: Location
     schema: Schema
     partition_by: str | None = None
+    below: Mapping[str, Column] = field(default_factory=dict)
 
-    def read(self, partitions: Collection[str] | None = None, *, extra_columns: bool = False) -> DataFrame:
-        """The rows of the given partitions, or of all.
+    @property
+    def stored_schema(self) -> Schema:
+        """The columns, followed by the folder levels that aren't among them."""
+        return self.schema | dict.fromkeys(self._levels, "string")
+
+    def read(
+        self, partitions: Collection[str] | None = None, *, extra_columns: bool = False, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows of the given partitions, or of all, with any folder levels to `keep`.
 
         With `extra_columns`, columns that only some writes brought follow the declared ones.
         """
-        spark, path = self.location.spark, escape_glob(self.location.path)
-        rows = spark.read.schema(ddl(self.schema | self._partition_schema)).parquet(path)
-        extras = self._extra_columns() if extra_columns and not rows.isEmpty() else {}
-        if extras:
-            rows = spark.read.schema(ddl(self.schema | extras | self._partition_schema)).parquet(path)
-        if self.partition_by in self.schema:
-            # Spark stores an empty partition value as null.
-            rows = rows.fillna("", self.partition_by)
+        extras = self._extra_columns(partitions) if extra_columns else {}
+        rows = self._scan(extras)
         if partitions is not None:
             rows = rows.where(F.col(self.partition_by).isin(sorted(partitions)))
-        return rows.selectExpr(*self.schema, *extras)
+        return rows.selectExpr(*self.schema, *extras, *keep)
+
+    def read_cells(self, cells: Collection[Cell], *, extra_columns: bool = False) -> DataFrame:
+        """The rows of these cells, with all folder levels."""
+        extras = self._extra_columns({cell[0] for cell in cells}) if extra_columns else {}
+        is_chosen = F.concat_ws("/", *self._levels).isin(sorted(map("/".join, cells)))
+        return self._scan(extras).where(is_chosen).selectExpr(*self.stored_schema, *extras)
 
     def version(self) -> int | None:
         """When `overwrite` last finished; None if the table is absent or half-written."""
@@ -59,105 +76,166 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in: one per month or month folder."""
-        return {value for (value,) in self._with_partition(rows).select(self.partition_by).distinct().collect()}
+        return {value for (value,) in rows.select(self._levels[self.partition_by]).distinct().collect()}
+
+    def cells_of(self, rows: DataFrame) -> set[Cell]:
+        """The cells that these rows belong in."""
+        return set(map(tuple, rows.select(*self._levels.values()).distinct().collect()))
+
+    def cells(self) -> set[Cell]:
+        """The cells that are stored."""
+        return set(self._folders(self.location))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring a small partition's rows into one task, and spread those of a large one over many."""
+        """Bring a small cell's rows into one task, and spread those of a large one over many."""
         if not self.partition_by:
             return rows.hint("rebalance")
-        return self._with_partition(rows).hint("rebalance", self.partition_by).drop(*self._partition_schema)
+        return rows.withColumn("_cell", F.array(*self._levels.values())).hint("rebalance", "_cell").drop("_cell")
+
+    def recover(self) -> None:
+        """Finish an interrupted write, and make an absent table an empty one. Call it before reading to update."""
+        Swap.finish_pending(self.location)
+        self.location.make_folder()
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
-        return self._write(rows, self.location, "static").row_count
-
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that occur in `rows`; the files of all others stay untouched."""
-        return self._write(rows, self.location, "dynamic").row_count
-
-    def replace_periods(self, periods: Collection[str], rows: DataFrame) -> int:
-        """Make `rows` the whole content of these periods; a period for which they hold nothing ends up empty."""
-        written = self._write(rows, self.location, "dynamic")
-        for period in set(periods) - set(written.partitions):
-            rows.limit(0).write.parquet(f"{self.location.path}/{PERIOD}={period}", mode="overwrite")
-        return written.row_count
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        swap = self._start_swap()
+        row_count = self._write(rows, swap.new)
+        swap.commit([WHOLE_TABLE])
+        return row_count
+
+    def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> int:
+        """Replace the partitions that occur in `rows` or in `emptied`; the files of all others stay untouched."""
+        swap = self._start_swap()
+        row_count = self._write(rows, swap.new)
+        partitions = {cell[:1] for cell in self._folders(swap.new)} | {(partition,) for partition in emptied}
+        self._commit(swap, (cell for cell in self.cells() if cell[:1] in partitions))
+        return row_count
+
+    def replace_cells(self, cells: Collection[Cell], rows: DataFrame) -> int:
+        """Make `rows` the whole content of their own cells and of these, which may end up empty."""
+        swap = self._start_swap()
+        row_count = self._write(rows, swap.new)
+        self._commit(swap, cells)
+        return row_count
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, cells: Collection[Cell] | None = None) -> None:
         """Remove the rows that match `keys` on all its columns, null matching null, and add `rows`.
 
-        Each added row's key must be among `keys`, so doing it again changes nothing. Only the partitions of
-        `keys` are read and rewritten; Spark swaps the new files in after it has read the old ones.
+        Each added row's key must be among `keys`, so doing it again changes nothing. Only the cells of `keys` are
+        read and rewritten. Where keys don't tell their cells, give all `cells` of the old and the new rows.
         """
-        rows = self.gathered(rows)
-        if not self.location.exists():
-            self.replace_partitions(rows)
-            return
-        touched = self.partitions_of(keys)
-        stored = self.read(touched, extra_columns=self.partition_by != PERIOD)
-        merged = join_null_safe(stored, keys, keys.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
-        if self.partition_by == PERIOD:
-            self.replace_periods(touched, merged)
-        else:
-            self.replace_partitions(merged)
+        self.recover()
+        cells = self.cells_of(keys) if cells is None else cells
+        others = join_null_safe(self.read_cells(cells, extra_columns=True), keys, keys.columns, "left_anti")
+        self.replace_cells(cells, others.unionByName(self.gathered(rows), allowMissingColumns=True))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let `rows` take the place of all stored rows that share their key."""
-        self.replace_keys(rows.select(*key), rows)
+        """Let `rows` take the place of all stored rows of their cell that share their key."""
+        self.replace_keys(rows.select(*key), rows, self.cells_of(rows))
+
+    def stage(self, rows: DataFrame, staging: Location) -> None:
+        """Write `rows` to the new folder `staging`, from which `append_staged` takes them."""
+        self._write(rows, staging)
+
+    def append_staged(self, staging: Location) -> None:
+        """Move the staged files into the table. A repeat moves those that an interrupted call left behind."""
+        self.recover()
+        for folder in self._folders(staging).values():
+            for name in (staging / folder).names():
+                if name.endswith(".parquet"):
+                    (staging / f"{folder}/{name}").move_to(self.location / f"{folder}/{name}")
 
     def append_once(self, rows: DataFrame, staging: Location) -> None:
-        """Append `rows` such that repeating the call with the same `staging` folder adds nothing twice.
-
-        The files are finished in `staging` and then moved into the table, so a repeat only has to move those
-        that an interrupted call left behind, and a reader never sees a row under two file names.
-        """
-        if not (staging / _COMMIT_MARK).exists():
-            self._write(rows, staging, "static")
-        self.location.make_folder()
-        for folder in staging.names(folders_only=True) if self.partition_by else [""]:
-            source, target = staging / folder, self.location / folder
-            target.make_folder()
-            for name in source.names():
-                if name.endswith(".parquet"):
-                    (source / name).move_to(target / name)
+        """Append `rows` such that repeating the call with the same `staging` folder adds nothing twice."""
+        attempt = finished_attempt(staging)
+        if not attempt:
+            self.stage(rows, attempt := next_attempt(staging))
+        self.append_staged(attempt)
 
     def compact(self, partitions: Collection[str] | None = None) -> int:
         """Rewrite these partitions, or all, into few files of even size; return their number of rows."""
-        return self.replace_partitions(self.gathered(self.read(partitions, extra_columns=True)))
+        self.recover()
+        return self.replace_partitions(self.gathered(self.read(partitions, extra_columns=True, keep=list(self.below))))
 
     def register(self, name: str) -> None:
-        """Show the table in the session's catalog as the external table `name`, with the partitions it has now."""
-        spark = self.location.spark
-        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        columns = ddl(self.schema | self._partition_schema)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {partitioning} LOCATION :path",
-            args={"name": name, "path": self.location.path},
-        )
+        """Show the table in the catalog as the external table `name`, with the columns and partitions it has now."""
+        spark, arguments = self.location.spark, {"name": name, "path": self.location.path}
+        columns = self.schema | self._extra_columns() | self.stored_schema
+        if spark.catalog.tableExists(name):
+            details = dict(row[:2] for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", arguments).collect())
+            if details.get("Type") != "EXTERNAL" or details.get("Location") != self.location.path:
+                raise ValueError(f"the catalog has another table called {name}")
+            if set(spark.table(name).columns) != set(self._scan(columns).columns):
+                spark.sql("DROP TABLE IDENTIFIER(:name)", arguments)
+        partitioning = f"PARTITIONED BY ({', '.join(self._levels)})" if self.partition_by else ""
+        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(columns)}) USING parquet {partitioning}"
+        spark.sql(f"{create} LOCATION :path", arguments)
         if self.partition_by:
-            spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+            spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", arguments)
         spark.catalog.refreshTable(name)
 
     @property
-    def _partition_schema(self) -> Schema:
-        return {PERIOD: "string"} if self.partition_by == PERIOD else {}
-
-    def _extra_columns(self) -> Schema:
-        stored = self.location.spark.read.parquet(escape_glob(self.location.path), mergeSchema=True)
-        known = self.schema | self._partition_schema
-        return {f"`{name.replace('`', '``')}`": kind for name, kind in stored.dtypes if name not in known}
+    def _levels(self) -> dict[str, Column]:
+        if not self.partition_by:
+            return {}
+        partition = period_of("report_month") if self.partition_by == PERIOD else F.col(self.partition_by)
+        return {self.partition_by: partition, **self.below}
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PERIOD, period_of("report_month")) if self.partition_by == PERIOD else rows
+    def _scan(self, extras: Schema) -> DataFrame:
+        reader = self.location.spark.read.schema(ddl(self.stored_schema | extras))
+        rows = reader.parquet(escape_glob(self.location.path))
+        if self.partition_by == PERIOD:
+            # This holds for every row. It lets Spark turn a filter on the month into one on the folders.
+            rows = rows.where(f"{PERIOD} = report_month OR {PERIOD} = '{UNDATED}'")
+        # Spark stores an empty partition value as null.
+        return rows.fillna("", [level for level in self._levels if level != PERIOD])
+
+    def _extra_columns(self, partitions: Collection[str] | None = None) -> Schema:
+        folders = self._folders(self.location).items()
+        paths = [self.location / folder for cell, folder in folders if partitions is None or cell[0] in partitions]
+        paths = [escape_glob(path.path) for path in paths if any(name.endswith(".parquet") for name in path.names())]
+        stored = self.location.spark.read.parquet(*paths, mergeSchema=True).dtypes if paths else []
+        return {quoted(name): kind for name, kind in stored if name not in self.stored_schema}
+
+    def _folders(self, top: Location) -> dict[Cell, str]:
+        """The innermost folders under `top`, by their cell."""
+        found = {(): WHOLE_TABLE}
+        for level in self._levels:
+            found = {
+                (*cell, unquote(name.removeprefix(f"{level}=").replace(_EMPTY_VALUE, ""))): f"{folder}/{name}"
+                for cell, folder in found.items()
+                for name in (top / folder).names(folders_only=True)
+                if name.startswith(f"{level}=")
+            }
+        return found
+
+    def _start_swap(self) -> Swap:
+        if (self.location / FEED_MARK).exists():
+            raise FeedRewriteError(f"a stream reads {self.location.path}, so rows can only be appended to it")
+        Swap.finish_pending(self.location)
+        return Swap(self.location)
+
+    def _commit(self, swap: Swap, replaced: Iterable[Cell]) -> None:
+        self.location.make_folder()
+        stored, written = self._folders(self.location), self._folders(swap.new)
+        swap.commit(written.values(), [stored[cell] for cell in replaced if cell in stored and cell not in written])
 
-    def _write(self, rows: DataFrame, target: Location, overwrite_mode: str) -> _Written:
-        """Write in one pass, counting on the way. Missing columns are reported before anything is touched."""
+    def _write(self, rows: DataFrame, target: Location) -> int:
+        """Write to a new folder in one pass, counting on the way."""
         require_columns(rows, self.schema)
-        partitioning = [self.partition_by] if self.partition_by else []
-        figures = [F.count("*").alias("row_count")]
-        if self.partition_by:
-            rows = self._with_partition(rows)
-            figures.append(F.collect_set(self.partition_by).alias("partitions"))
         observed = Observation()
-        writer = rows.observe(observed, *figures).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(target.path, mode="overwrite", partitionBy=partitioning)
-        return _Written(**observed.get)
+        rows = rows.withColumns(self._levels).observe(observed, F.count("*").alias("row_count"))
+        rows.write.parquet(target.path, partitionBy=list(self._levels))
+        return observed.get["row_count"]
+
+
+def next_attempt(staging: Location) -> Location:
+    """A new folder within `staging`."""
+    return staging / str(len(staging.names()))
+
+
+def finished_attempt(staging: Location, last_part: str = "") -> Location | None:
+    """The folder within `staging` whose `last_part`, or which itself, was written to the end."""
+    attempts = (staging / name for name in staging.names())
+    return next((attempt for attempt in attempts if (attempt / f"{last_part}/{_COMMIT_MARK}").exists()), None)

@@ -1,12 +1,20 @@
 """The warehouse: one folder that holds all tables, and the progress of the jobs that write them."""
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.schema import BRONZE, GOLD, HEADER_STYLE_NAMES, LOAD_REPORT, SILVER, Schema
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.table import PERIOD, Table
 
+LAB_BUCKETS = 4
+"""Into how many folders each month's labs are hashed. Choose enough for a bucket to hold a gigabyte or so."""
+
+BUCKET = "_lab_bucket"
+
 _OWNER_MARK = "_tallyhouse"
 
 
@@ -14,22 +22,32 @@ class Warehouse:
     """The tables under `root`.
 
     Jobs overwrite tables, so `root` must be new, empty or a warehouse already: a mistyped path can't cost
-    anybody else their data.
+    anybody else their data. `lab_buckets` counts only when the warehouse is new.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lab_buckets: int = LAB_BUCKETS):
         self.spark = spark
         self.root = Location(spark, root)
-        self._claim_root()
-        self.bronze = self.table("bronze", BRONZE, "source_month")
-        self.silver = self.table("silver", SILVER, PERIOD)
-        self.gold = self.table("gold", GOLD, PERIOD)
+        self.lab_buckets = self._claim_root(lab_buckets)
+        by_sender, by_folder = self._bucket_of("source_lab"), {"source_month": F.col("source_month")}
+        self.bronze = Table(self.root / "bronze", BRONZE, "source_month", by_sender)
+        self.silver = Table(self.root / "silver", SILVER, PERIOD, by_folder | by_sender)
+        self.gold = Table(self.root / "gold", GOLD, PERIOD, self._bucket_of("entity"))
         self.load_report = self.table("load_report", LOAD_REPORT)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder, which lasts as long as the application."""
-        return cls(spark, Scratch(spark).path)
+    def temporary(cls, spark: SparkSession, lab_buckets: int = 1) -> "Warehouse":
+        """An empty warehouse in the shared scratch folder, which lasts as long as the application.
+
+        Only one that is to be updated lab by lab needs several `lab_buckets`.
+        """
+        return cls(spark, Scratch(spark).path, lab_buckets)
+
+    @classmethod
+    def bronze_at(cls, location: Location) -> Table | None:
+        """The bronze table that lies here, if any warehouse's does."""
+        is_bronze = location.name == "bronze" and (location.parent / _OWNER_MARK).exists()
+        return cls(location.spark, location.parent.path).bronze if is_bronze else None
 
     @property
     def layers(self) -> dict[str, Table]:
@@ -55,10 +73,16 @@ class Warehouse:
                 rows = rows.withColumnsRenamed({old: new for old, new in HEADER_STYLE_NAMES.items() if old not in kept})
             rows.createOrReplaceTempView(name)
 
-    def _claim_root(self) -> None:
+    def _bucket_of(self, lab: str) -> dict[str, Column]:
+        return {BUCKET: F.expr(f"string(pmod(xxhash64({lab}), {self.lab_buckets}))")} if self.lab_buckets > 1 else {}
+
+    def _claim_root(self, lab_buckets: int) -> int:
+        """Mark the folder as a warehouse, unless it is one, and return the number of buckets that it was made with."""
         mark = self.root / _OWNER_MARK
-        if mark.exists():
-            return
-        if self.root.names():
-            raise ValueError(f"{self.root.path} is neither empty nor a warehouse")
-        mark.write_text("")
+        if not mark.exists():
+            if self.root.names():
+                raise ValueError(f"{self.root.path} is neither empty nor a warehouse")
+            mark.write_text(json.dumps({"lab_buckets": lab_buckets}))
+        if not (settings := mark.read_text()):
+            raise ValueError(f"{self.root.path} has the folder layout of version 0.1; refresh into a new folder")
+        return json.loads(settings)["lab_buckets"]

@@ -1,24 +1,21 @@
-"""Delivered Excel workbooks, turned into one comma-separated copy per sheet by the executors.
-
-A workbook with one filled sheet is one lab's extract, and its copy keeps the workbook's lab label. In a workbook
-with several, each sheet is a lab's extract and gives its name as the label.
-"""
+"""Delivered Excel workbooks, turned into comma-separated text, sheet by sheet, on the executors."""
 
 import csv
 import io
 import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.file_names import WORKBOOK_ENDING, copy_name
 from tallyhouse.sources import xlsx
-from tallyhouse.sources.extracts import LINES_PER_PART, PLACE
+from tallyhouse.sources.extracts import PLACE
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.landing import for_each
+
+LINES_PER_PART = 50_000
+"""Sheets are given out in parts of this many lines, so that no task holds a large one whole."""
 
 _LINE_BREAKS = re.compile(r"[\r\n]+")
 
@@ -26,49 +23,36 @@ _LINE_BREAKS = re.compile(r"[\r\n]+")
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def sheet_copies(files: DataFrame, base: Location, lines_per_part: int = LINES_PER_PART) -> DataFrame:
-    """`folder_name`, `file_name` and `content` of the copies of the workbooks among the `files` under `base`.
+def sheet_copies(workbooks: DataFrame, base: Location, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    """The sheets of these files under `base`: place, `sheet_name`, `header_line`, `part` and `content`.
 
-    An archive can't be split, so one task converts each; Excel limits a sheet to about a million rows. A workbook
-    is read to its end before any part is given out, so a damaged one gives nothing and stops no other.
+    Every part has the header, and an empty sheet gives one empty part. An archive can't be split, so one task converts
+    each; Excel limits a sheet to about a million rows. A workbook that fails ends with a row that has a `fault` and
+    says whether it `is_damaged` or just couldn't be read. It stops no other.
     """
-    system, root = base.for_tasks()
+    system, _ = base.for_tasks()
 
     def as_csv(rows: Iterable[list[str]]) -> str:
         text = io.StringIO()
         csv.writer(text).writerows([_LINE_BREAKS.sub(" ", value) for value in row] for row in rows)
         return text.getvalue()
 
-    def parts_of_sheet(rows: Iterator[list[str]]) -> list[str]:
+    def parts_of(rows: Iterator[list[str]]) -> Iterator[dict]:
         header = as_csv(islice(rows, 1))
-        bodies = list(iter(lambda: as_csv(islice(rows, lines_per_part)), ""))
-        return [header + body for body in bodies or [""]] if header else []
+        bodies = iter(lambda: as_csv(islice(rows, lines_per_part)), "")
+        for part, body in enumerate(chain([next(bodies, "")], bodies)):
+            yield {"header_line": header.removesuffix("\r\n"), "part": part, "content": header + body}
 
-    def parts_of_workbook(path: str) -> list[dict]:
+    def convert(delivered: dict) -> Iterator[dict]:
         try:
-            with system.open_input_file(path) as file:
+            with system.open_input_file(delivered["path"]) as file:
                 workbook = xlsx.Workbook(file)
-                sheets = {sheet: parts_of_sheet(workbook.rows(sheet, "month")) for sheet in workbook.sheets}
-        except xlsx.READ_ERRORS:
-            return []
-        has_several_labs = sum(map(bool, sheets.values())) > 1
-        return [
-            {"suffix": f"-{sheet}" if has_several_labs else "", "content": content}
-            for sheet, parts in sheets.items()
-            for content in parts
-        ]
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in batch.to_pylist():
-                parts = parts_of_workbook(f"{root}/{place['folder_name']}/{place['file_name']}")
-                for number, part in enumerate(parts, 1):
-                    yield pa.RecordBatch.from_pylist([{**place, "part": number, **part}])
-
-    workbooks = files.where(F.col("file_name").endswith(WORKBOOK_ENDING) & ~F.col("is_readable")).select(*PLACE)
-    parts = workbooks.repartition(base.spark.sparkContext.defaultParallelism).mapInArrow(
-        convert, "folder_name string, file_name string, part bigint, suffix string, content string"
-    )
-    kind = F.expr("if(suffix = '', 'workbook', 'sheet')")
-    name = copy_name(kind, F.col("part"), F.regexp_replace("suffix", r"[/\\:\p{Cntrl}]", "_"))
-    return parts.select("folder_name", name.alias("file_name"), "content")
+                for sheet in workbook.sheets:
+                    yield from ({"sheet_name": sheet, **part} for part in parts_of(workbook.rows(sheet)))
+        except (OSError, *xlsx.DAMAGE) as error:
+            fault = f"{type(error).__name__}: {error}"
+            yield {"content": "", "fault": fault, "is_damaged": not isinstance(error, OSError)}
+
+    dealt = workbooks.select(*PLACE, "path").repartition(base.spark.sparkContext.defaultParallelism, "path")
+    added = "sheet_name string, header_line string, part bigint, content string, fault string, is_damaged boolean"
+    return for_each(dealt, convert, added).drop("path")

@@ -1,6 +1,7 @@
 """The cell values of an Excel workbook (Office Open XML), read row by row. Formulas give their last result."""
 
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -9,13 +10,15 @@ from decimal import Decimal
 from typing import BinaryIO
 from xml.etree import ElementTree
 
-READ_ERRORS = (OSError, EOFError, LookupError, ValueError, ElementTree.ParseError, zipfile.BadZipFile, zlib.error)
+DAMAGE = (EOFError, LookupError, ValueError, ArithmeticError, RuntimeError, SyntaxError, zipfile.BadZipFile, zlib.error)
 """What reading a damaged file, or one that is no workbook, can raise."""
 
 # Dates are stored as days since one of two starting days, which the workbook chooses.
 _DAY_ZERO = date(1899, 12, 30)
 _DAY_ZERO_1904 = date(1904, 1, 1)
-_LAST_DAY_NO = 100_000
+# The standard's built-in number formats that show dates.
+_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
+_LITERAL_IN_FORMAT = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 
 
 class Workbook:
@@ -26,7 +29,7 @@ class Workbook:
         book = ElementTree.fromstring(self._archive.read("xl/workbook.xml"))
         self._namespace = book.tag.removesuffix("workbook")
         links = ElementTree.fromstring(self._archive.read("xl/_rels/workbook.xml.rels"))
-        parts = {link.attrib["Id"]: posixpath.join("/xl", link.attrib["Target"])[1:] for link in links}
+        parts = {link.attrib["Id"]: _part_name(link.attrib["Target"]) for link in links}
         self.sheets = {
             sheet.attrib["name"]: parts[link]
             for sheet in book.iterfind(".//{*}sheet")
@@ -37,21 +40,20 @@ class Workbook:
         self._day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
         shared = [part for part in parts.values() if part.lower().endswith("sharedstrings.xml")]
         self._strings = [self._text_of(item) for part in shared for item in self._elements(part, "si")]
+        styles = [self._archive.read(part) for part in parts.values() if part.lower().endswith("styles.xml")]
+        self._date_styles = {style for part in styles for style in _date_styles(ElementTree.fromstring(part))}
 
-    def rows(self, sheet: str, date_header: str) -> Iterator[list[str]]:
-        """The sheet's non-empty rows as text. Numbers under `date_header`, in any case, are given as YYYY-MM-DD."""
-        date_places = None
+    def rows(self, sheet: str) -> Iterator[list[str]]:
+        """The sheet's non-empty rows as text. Dates, and numbers in a date format, are given as YYYY-MM-DD."""
         for row in self._elements(self.sheets[sheet], "row"):
             values: list[str] = []
             for cell in row.findall(self._namespace + "c"):
                 values += [""] * (_column_no(cell.get("r", "")) - 1 - len(values))
-                values.append(self._value(cell, is_date=len(values) in (date_places or ())))
+                values.append(self._value(cell))
             if any(values):
-                if date_places is None:
-                    date_places = {place for place, name in enumerate(values) if name.strip().lower() == date_header}
                 yield values
 
-    def _value(self, cell: ElementTree.Element, is_date: bool) -> str:
+    def _value(self, cell: ElementTree.Element) -> str:
         kind, stored = cell.get("t", "n"), cell.findtext(self._namespace + "v", "")
         if kind == "inlineStr":
             return "".join(map(self._text_of, cell.findall(self._namespace + "is")))
@@ -59,10 +61,10 @@ class Workbook:
             return stored[:10] if kind == "d" else stored
         if kind == "s":
             return self._strings[int(stored)]
-        if is_date and 0 <= float(stored) < _LAST_DAY_NO:
+        if cell.get("s", "0") in self._date_styles:
             return (self._day_zero + timedelta(days=float(stored))).isoformat()
         # Numbers are stored with 17 digits or an exponent: 0.28499999999999998 and 2.85E-1 both stand for 0.285.
-        return stored if stored.lstrip("-").isdigit() else format(Decimal(repr(float(stored))), "f")
+        return stored if stored.lstrip("-").isdigit() else format(Decimal(repr(float(stored))).normalize(), "f")
 
     def _elements(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
         wanted = self._namespace + tag
@@ -77,6 +79,19 @@ class Workbook:
         return "".join(run.findtext(self._namespace + "t", "") for run in [item, *item.findall(self._namespace + "r")])
 
 
+def _part_name(target: str) -> str:
+    return posixpath.normpath(posixpath.join("/xl", target))[1:]
+
+
+def _date_styles(styles: ElementTree.Element) -> Iterator[str]:
+    codes = {int(own.attrib["numFmtId"]): own.get("formatCode", "") for own in styles.iterfind("{*}numFmts/{*}numFmt")}
+    for style, settings in enumerate(styles.iterfind("{*}cellXfs/{*}xf")):
+        number = int(settings.get("numFmtId", 0))
+        code = codes.get(number, "d" if number in _DATE_FORMATS else "")
+        if re.search("[dy]|mmm", _LITERAL_IN_FORMAT.sub("", code).lower()):
+            yield str(style)
+
+
 def _column_no(address: str) -> int:
     """The column of a cell address such as `AB7`, from 1; 0 for a cell without one."""
     number = 0

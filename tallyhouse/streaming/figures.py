@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.schema import Schema
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.jobs import apply_updates, start_job
+from tallyhouse.streaming.jobs import apply_batches, start_job
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class RunningFigures:
 
     def track(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume keeping the figures current from `stream`."""
-        writer = apply_updates(self._entries(stream), self._apply)
+        writer = apply_batches(self._entries(stream), self._apply)
         return start_job(writer, self.warehouse, self._table, interval)
 
     @property
@@ -62,6 +62,7 @@ class RunningFigures:
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         """Each stored row notes the last batch that it includes, so a replay adds nothing twice."""
         table = self._table
+        table.recover()
         news = changed.groupBy(*self.keys).agg(
             *named(**{f"new_{name}": f"max(total) FILTER (WHERE figure = '{name}')" for name in self.sums}),
             *named(**{f"new_{name}": f"count_if(is_new AND figure = '{name}')" for name in self.distinct}),

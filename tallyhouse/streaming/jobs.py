@@ -1,41 +1,49 @@
 """What all streaming jobs share: their input, their trigger and their stored progress.
 
-No job sets a watermark. Extracts come months late and must still count, so state is kept for good; it is spread
-over fine-grained keys, none of which holds a growing collection.
+No job sets a watermark. Extracts come months late and must still count. Sums are kept in the stored rows. What must
+be recognised when it comes again is kept as state for good, spread over fine-grained keys.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.functions.expressions import named
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.schema import Schema, ddl
 from tallyhouse.sources.filesystem import NO_FILE_TOO_OLD, Location
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import FEED_MARK, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
 
-
-def read_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The rows of the Parquet files that appear in `folder`, which must only ever be appended to."""
-    reader = spark.readStream.schema(ddl(schema))
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_TOO_OLD).parquet(folder)
+BATCH_ID: Schema = {"batch_id": "bigint"}
 
 
-def without_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
-    """The first row that the stream ever brings for each `key`.
+def read_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The rows of the Parquet files that appear in `folder`, which must only ever be appended to.
 
-    A stream's `dropDuplicates` would send all copies of a row to one task, so they are thinned out before it.
+    If it is a warehouse's bronze table, that is marked, and from then on refuses to be rewritten.
     """
+    stored_schema = schema
+    if bronze := Warehouse.bronze_at(Location(spark, folder)):
+        (bronze.location / FEED_MARK).write_text("")
+        stored_schema = bronze.stored_schema
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_TOO_OLD)
+    return reader.schema(ddl(stored_schema)).parquet(folder).select(*schema)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+def first_copies(stream: DataFrame) -> DataFrame:
+    """An aggregate for `apply_batches` that gives each distinct row once, in the batch that first brings it.
+
+    A stream's `dropDuplicates` would send all copies of a row to one task; an aggregate folds them before the shuffle.
+    """
+    # In a stream, the current time is that of the batch, and it is the same again when the batch is replayed.
+    seen = stream.withColumn("seen_at", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg(*named(is_new="min(seen_at) = max(seen_at)")).where("is_new").drop("is_new")
 
 
 def start_job(writer: DataStreamWriter, warehouse: Warehouse, table: Table, interval: str | None) -> StreamingQuery:
@@ -43,7 +51,7 @@ def start_job(writer: DataStreamWriter, warehouse: Warehouse, table: Table, inte
 
     With an `interval` such as `5 minutes` it runs until stopped; without one it catches up and ends.
     """
-    table.location.make_folder()
+    table.recover()
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", (job_folder(warehouse, table) / "progress").path).start()
 
@@ -53,15 +61,36 @@ def job_folder(warehouse: Warehouse, table: Table) -> Location:
     return warehouse.root / f"streams/{table.location.name}"
 
 
-def apply_updates(aggregate: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand `apply` the rows of a streaming aggregate that each batch changed, and the batch's id.
+def apply_batches(
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataStreamWriter:
+    """Hand `apply` what `prepare` makes of each batch's new or changed rows, and the batch's id.
 
-    A batch can be replayed after a stop, so applying it twice must change nothing. The rows are stored first: the
+    A batch can be replayed after a stop, so applying it twice must change nothing. The rows are stored first: any
     state is then updated once however often they are read, and they are planned adaptively, as streams are not.
     """
 
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        with Scratch(aggregate.sparkSession) as scratch:
-            apply(scratch.keep(changed), batch_id)
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        with Scratch(stream.sparkSession) as scratch:
+            apply(scratch.keep(prepare(rows)), batch_id)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+
+
+def add_batch(
+    table: Table, sums: DataFrame, key: Sequence[str], add_up: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Add a batch's `sums` to the stored ones; `add_up` makes a row of `table` from the sums that share a `key`.
+
+    Only the cells of the batch are rewritten. Their rows note the batch in `batch_id`, so a replay adds nothing.
+    """
+    table.recover()
+    cells = table.cells_of(sums)
+    stored = table.read_cells(cells)
+    if stored.where(F.col("batch_id") >= batch_id).isEmpty():
+        keys = sums.select(*key)
+        earlier = join_null_safe(stored.select(*sums.columns), keys, key, "left_semi")
+        rows = add_up(earlier.unionByName(sums)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        table.replace_keys(keys, rows.select(*table.schema), cells)

@@ -1,46 +1,59 @@
 """The three layers as streams, by the same rules as the batch jobs."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators import gold
 from tallyhouse.operators.bronze import bronze_rows, file_outcomes
-from tallyhouse.operators.gold import summarise
-from tallyhouse.operators.redelivery import LINE_KEY
 from tallyhouse.operators.silver import clean
-from tallyhouse.schema import DELIVERY, GOLD_GRAIN, SILVER
+from tallyhouse.plans.ingest import on_steady_files
+from tallyhouse.schema import DELIVERY, GOLD, GOLD_GRAIN, LOAD_REPORT, SILVER
+from tallyhouse.sources.extracts import PLACE
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.landing import folder_table, read_found, watch_folders
+from tallyhouse.sources.landing import folder_table, list_files, read_files
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Table, finished_attempt, next_attempt
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.jobs import FILES_PER_BATCH, apply_updates, job_folder, start_job, without_repeats
+from tallyhouse.streaming.jobs import BATCH_ID, add_batch, apply_batches, first_copies, job_folder, start_job
 
 
 def land_files(
-    warehouse: Warehouse,
-    base: str,
-    folders: Collection[str],
-    interval: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    warehouse: Warehouse, base: str, folders: Collection[str], interval: str | None = None
 ) -> StreamingQuery:
     """Append each file that is dropped into these folders to bronze exactly once, and to the load report.
 
-    A file must appear complete, as by a rename; a later change to it goes unnoticed.
+    A file must appear complete, as by a rename. One that is unreadable is tried again in every batch, but a later
+    change to any other goes unnoticed. Spark's file source would hide some names, and keep all others in one process's
+    memory. So a clock starts the batches, and each holds the executors' listing against a table of the files seen.
     """
-    landing = Location(warehouse.spark, base)
+    landing, home = Location(warehouse.spark, base), job_folder(warehouse, warehouse.bronze)
+    seen = Table(home / "seen", LOAD_REPORT)
+    tables = {"rows": warehouse.bronze, "report": warehouse.load_report, "seen": seen}
 
-    def land_batch(found: DataFrame, batch_id: int) -> None:
-        staging = job_folder(warehouse, warehouse.bronze) / f"batches/{batch_id}"
-        with Scratch(warehouse.spark) as scratch:
-            extracts = read_found(found, scratch)
-            warehouse.bronze.append_once(bronze_rows(extracts), staging / "rows")
-            outcomes = file_outcomes(extracts.files, folder_table(landing, folders))
-            warehouse.load_report.append_once(warehouse.load_report.gathered(outcomes), staging / "report")
+    def stage_news(scratch: Scratch, attempt: Location) -> Location | None:
+        settled = seen.read().where("status != 'unreadable'")
+        extracts = read_files(landing, list_files(landing, folders).join(settled, PLACE, "left_anti"), scratch)
+        outcomes = file_outcomes(extracts.files, folder_table(landing, folders))
+        news = scratch.keep(seen.gathered(outcomes.join(seen.read(), [*PLACE, "status"], "left_anti")))
+        if news.isEmpty():
+            return None
+        for part, table in tables.items():
+            table.stage(bronze_rows(extracts) if part == "rows" else news, attempt / part)
+        return attempt
 
-    writer = watch_folders(landing, folders, files_per_batch).writeStream.foreachBatch(land_batch)
-    return start_job(writer, warehouse, warehouse.bronze, interval)
+    def land_batch(_tick: DataFrame, batch_id: int) -> None:
+        staging = home / f"batches/{batch_id}"
+        attempt = finished_attempt(staging, "seen")
+        attempt = attempt or on_steady_files(warehouse, lambda scratch: stage_news(scratch, next_attempt(staging)))
+        for part, table in tables.items() if attempt else ():
+            table.append_staged(attempt / part)
+
+    seen.recover()
+    clock = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start_job(clock.writeStream.foreachBatch(land_batch), warehouse, warehouse.bronze, interval)
 
 
 def resent_lines_table(warehouse: Warehouse) -> Table:
@@ -51,16 +64,23 @@ def resent_lines_table(warehouse: Warehouse) -> Table:
 def append_resent_lines(warehouse: Warehouse, resends: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Clean the feed of re-sent lines into `resent_lines_table`, dropping those that the transport repeats."""
     table = resent_lines_table(warehouse)
-    lines = clean(without_repeats(resends, LINE_KEY), *DELIVERY).selectExpr(*table.schema)
-    writer = lines.writeStream.format("parquet").option("path", table.location.path)
-    return start_job(writer, warehouse, table, interval)
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        cleaned = clean(lines, *DELIVERY).selectExpr(*table.schema)
+        table.append_once(cleaned, job_folder(warehouse, table) / f"batches/{batch_id}")
+
+    return start_job(apply_batches(first_copies(resends), append), warehouse, table, interval)
 
 
 def upsert_gold(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the gold table equal to the summary of all bronze rows streamed so far.
 
-    The state holds unrounded sums, so a mean is rounded once however many batches bring its rows. A batch
-    rewrites only the months that it touches.
+    The stream has no state. Stored rows carry their unrounded sums, so a mean is rounded once however many batches
+    bring its rows. A batch rewrites only the buckets of labs that it touches, in the months that it touches.
     """
-    writer = apply_updates(summarise(clean(bronze)), lambda changed, _: warehouse.gold.upsert(changed, GOLD_GRAIN))
-    return start_job(writer, warehouse, warehouse.gold, interval)
+    table = replace(warehouse.gold, schema=GOLD | gold.SUMS | BATCH_ID)
+
+    def add(sums: DataFrame, batch_id: int) -> None:
+        add_batch(table, sums, GOLD_GRAIN, lambda parts: gold.with_measures(gold.add_up(parts)), batch_id)
+
+    return start_job(apply_batches(clean(bronze), add, prepare=gold.sums_of), warehouse, table, interval)

@@ -13,7 +13,7 @@ from tallyhouse.schema import Schema
 from tallyhouse.sources.table import PERIOD, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.figures import RunningFigures
-from tallyhouse.streaming.jobs import apply_updates, start_job, without_repeats
+from tallyhouse.streaming.jobs import BATCH_ID, add_batch, apply_batches, first_copies, start_job
 
 _DELIVERY_TOTALS: Schema = {
     "source_month": "string",
@@ -77,16 +77,19 @@ def track_current_deliveries(warehouse: Warehouse, resends: DataFrame, interval:
     the folders that a batch touches.
     """
     current = current_deliveries_table(warehouse)
-    deliveries = warehouse.table("deliveries", _DELIVERY_TOTALS, "source_month")
+    deliveries = warehouse.table("deliveries", _DELIVERY_TOTALS | BATCH_ID, "source_month")
     keys = [*SLOT, "delivery_id", "delivered_at"]
-    lines = without_repeats(resends.select(*keys, "line_no", "user_exec_count"), LINE_KEY)
-    totals = lines.groupBy(*keys).agg(*named(line_count="count(*)", total_executions="sum(user_exec_count)"))
+    lines = first_copies(resends.select(*keys, "line_no", "user_exec_count"))
+    lines = lines.select(*keys, *named(line_count="1L", total_executions="user_exec_count"))
 
-    def apply(changed: DataFrame, _batch_id: int) -> None:
-        deliveries.upsert(changed, keys)
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*named(line_count="sum(line_count)", total_executions="sum(total_executions)"))
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        add_batch(deliveries, changed, keys, add_up, batch_id)
         slots = deliveries.read(deliveries.partitions_of(changed)).groupBy(*SLOT)
         latest = "max(struct(delivered_at, delivery_id, line_count, total_executions))"
         winners = slots.agg(*named(latest=latest, delivery_count="count(DISTINCT delivery_id)"))
         current.replace_partitions(winners.select(*SLOT, "latest.*", "delivery_count"))
 
-    return start_job(apply_updates(totals, apply), warehouse, current, interval)
+    return start_job(apply_batches(lines, apply, prepare=add_up), warehouse, current, interval)

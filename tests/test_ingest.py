@@ -1,15 +1,18 @@
 """Loading real files from month folders. All files, the damaged ones too, are made up."""
 
+import re
+
 import pytest
 
-from tallyhouse.operators.bronze import bronze_rows
+from tallyhouse.operators.bronze import bronze_rows, unknown_fields
 from tallyhouse.operators.repair import repaired_copies
-from tallyhouse.plans.ingest import NothingToLoadError, load_bronze
+from tallyhouse.plans import ingest
+from tallyhouse.plans.ingest import NothingToLoadError, load_bronze, load_failures, prepare_files
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.landing import scan_folders
 from tallyhouse.sources.scratch import Scratch
 from tests.builders import extract_text, frame, line, wrapped_in_quotes, write_files
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 NOT_UTF8 = b"Entity\n\xff\xfe\n"
 
@@ -31,12 +34,18 @@ def test_each_file_is_read_by_its_own_header(warehouse, tmp_path):
     ]
 
 
-def test_too_many_unknown_headers_lose_no_field(spark, tmp_path):
-    files = {"March/oslo.csv": "Entity,Shift,A,,B,\nOSLO,late,1,x,,y,z\n", "March/rome.csv": "Shift,Entity\nday,ROME\n"}
-    with Scratch(spark) as scratch:
-        extracts = scan_folders(Location(spark, write_files(tmp_path, files)), ["March"], scratch)
-        rows = bronze_rows(extracts, max_unknown=1)["entity", "shift", "extra_fields"]
-        assert rows_of(rows) == [("OSLO", "late", {"a": "1"}), ("ROME", "day", {})]
+def test_every_unknown_header_gets_a_column_that_is_null_for_other_files(warehouse, tmp_path):
+    many = [f"h{number}" for number in range(201)]
+    files = {
+        "March/oslo.csv": f"Entity,{','.join(many)},\nOSLO,{','.join(many)},nameless\n",
+        "March/rome.csv": "Shift,Entity,a.`b`,_c,Extra_d\nday,ROME,1,2,3\n",
+    }
+    load_bronze(warehouse, write_files(tmp_path / "in", files), ["March"])
+    bronze = warehouse.bronze.read(extra_columns=True)
+    assert len(bronze.columns) == 17 + 201 + 4
+    assert rows_of(bronze["entity", "shift", "h200"]) == [("OSLO", None, "h200"), ("ROME", "day", None)]
+    added = unknown_fields(bronze, ["entity"]).where("entity = 'ROME'").drop("entity")
+    assert rows_of(added) == [("_c", "2"), ("a.`b`", "1"), ("extra_d", "3"), ("shift", "day")]
 
 
 def test_bad_files_and_missing_folders_are_reported_and_stop_no_other(warehouse, tmp_path):
@@ -48,19 +57,30 @@ def test_bad_files_and_missing_folders_are_reported_and_stop_no_other(warehouse,
         "March/twice.csv": "Entity,entity\na,b\n",
         "March/binary.csv": NOT_UTF8,
         "March/_hidden.csv": good,
+        "March/.dot.csv": good,
+        "March/notes.csv": "Dear all\n",
         "March/upper.CSV": good,
         "March/old/nested.csv": good,
         "Drafts/good.csv": good,
     }
-    assert load_bronze(warehouse, write_files(tmp_path / "in", files), ["March", "April"]) == 2
-    assert rows_of(warehouse.load_report.read().drop("source_lab")) == [
+    assert load_bronze(warehouse, write_files(tmp_path / "in", files), ["March", "April"]) == 6
+    assert rows_of(load_failures(warehouse)["file_name", "reason", "message"]) == [
+        (None, "missing_folder", "no file was found in this folder"),
+        ("binary.csv", "unreadable", "the text is not UTF-8 at byte 7"),
+        ("empty.csv", "empty", "there is no header"),
+        ("notes.csv", "no_known_header", "no expected name is in the header: Dear all"),
+        ("twice.csv", "repeated_header", "the header repeats: entity"),
+    ]
+    assert rows_of(warehouse.load_report.read()["folder_name", "file_name", "status", "row_count", "column_count"]) == [
         ("April", None, "missing_folder", None, None),
         ("Drafts", "good.csv", "unlisted_folder", None, None),
-        ("March", "_hidden.csv", "unreadable", None, None),
+        ("March", ".dot.csv", "loaded", 2, 15),
+        ("March", "_hidden.csv", "loaded", 2, 15),
         ("March", "binary.csv", "unreadable", None, None),
         ("March", "empty.csv", "bad_header", None, None),
         ("March", "good.csv", "loaded", 2, 15),
         ("March", "header.csv", "loaded", 0, 15),
+        ("March", "notes.csv", "bad_header", None, None),
         ("March", "twice.csv", "bad_header", None, None),
         ("March", "upper.CSV", "not_csv", None, None),
     ]
@@ -74,35 +94,65 @@ def test_a_load_without_a_good_file_fails_and_leaves_bronze_as_it_was(spark, war
     assert warehouse.bronze.read().count() == 1
 
 
-def test_files_that_are_split_over_tasks_give_the_same_lines(spark, tmp_path):
+def test_files_give_the_same_lines_and_status_however_they_are_split(spark, tmp_path):
     many = extract_text(*(line(user_exec_count=number, report_name="Rédacteur, 集") for number in range(300)))
-    files = {"May 5%/a+b -Oslo.csv": "\n" * 5000 + many + " \r\nROME", "May 5%/b.csv": many.encode() + NOT_UTF8}
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    base = Location(session, write_files(tmp_path, files))
-    with Scratch(session) as scratch:
-        whole, split = (scan_folders(base, ["May 5%"], scratch, limit) for limit in (10**6, 100))
-        assert bronze_rows(whole).count() == 301
+    files = {
+        "May 5%/a+b -Oslo.csv": "\n" * 5000 + many + " \r\nROME",
+        "May 5%/b.csv": many.encode() + NOT_UTF8,
+        "May 5%/x [1] 12:30-c.csv": "\ufeffEntity\nC\n",
+        "May 5%/d.csv": "\ufeff\nEntity\nD\n",
+    }
+    base = Location(spark, write_files(tmp_path, files))
+    (tmp_path / "May 5%/gone.csv").symlink_to(tmp_path / "nowhere")
+    facts = ["source_lab", "is_readable", "header_line", "error"]
+    with Scratch(spark) as scratch:
+        whole, split = (scan_folders(base, ["May 5%"], scratch, block_bytes) for block_bytes in (10**6, 7))
+        assert bronze_rows(whole).count() == 302
         assert rows_of(bronze_rows(split)) == rows_of(bronze_rows(whole))
         assert rows_of(split.lines["line_no", "line"]) == rows_of(whole.lines["line_no", "line"])
-        assert rows_of(split.files["source_lab", "is_readable"]) == [("B", False), ("OSLO", True)]
+        assert rows_of(split.files[facts]) == rows_of(whole.files[facts])
+        assert rows_of(split.files.where("NOT is_readable").select("source_lab")) == [("B",), ("GONE",)]
+
+
+def test_no_shuffle_carries_the_text_of_the_files(spark, tmp_path):
+    base = Location(spark, write_files(tmp_path, {"May/oslo.csv": extract_text(line())}))
+    with Scratch(spark) as scratch:
+        plan = plan_of(bronze_rows(scan_folders(base, ["May"], scratch)))
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan)
+    assert "path#" in shuffled and not re.search(r"\b(text|line|entity)#", shuffled)
+
+
+def test_a_file_that_vanishes_during_a_load_stops_no_other(warehouse, tmp_path, monkeypatch):
+    base = write_files(tmp_path / "in", {"May/oslo.csv": extract_text(line()), "May/rome.csv": extract_text(line())})
+
+    def withdraw_rome(*arguments, **options):
+        (tmp_path / "in/May/rome.csv").unlink(missing_ok=True)
+        return bronze_rows(*arguments, **options)
+
+    monkeypatch.setattr(ingest, "bronze_rows", withdraw_rome)
+    assert load_bronze(warehouse, base, ["May"]) == 1
+    assert rows_of(warehouse.load_report.read()["file_name", "row_count"]) == [("oslo.csv", 1)]
 
 
 def test_repair_loads_copies_and_leaves_the_delivered_files_alone(spark, warehouse, tmp_path):
     rows = {lab: line(report_name='Yield, "net"', source_lab=lab) for lab in ("OSLO", "ROME", "LIMA")}
     files = {
         "March/Use-Oslo.csv": wrapped_in_quotes(extract_text(rows["OSLO"])),
-        "March/Use-Rome.xlsx": extract_text(rows["ROME"]),
+        f"March/{'x' * 240}-Rome.xlsx": extract_text(rows["ROME"]),
         "March/Use-Lima.csv": extract_text(rows["LIMA"]),
     }
     load_bronze(warehouse, write_files(tmp_path / "in", files), ["March"], repair=True)
     assert rows_of(warehouse.bronze.read()) == rows_of(frame(spark, rows.values()))
     assert {f"March/{path.name}": path.read_bytes().decode() for path in (tmp_path / "in/March").iterdir()} == files
-    assert len(list((tmp_path / "warehouse/prepared").glob("*/March/*.csv"))) == 2
+    with Scratch(spark) as scratch:
+        base = Location(spark, tmp_path / "in")
+        prepare_files(scan_folders(base, ["March"], scratch), base, Location(spark, tmp_path / "prepared"), scratch)
+    copies = [path.read_bytes().decode() for path in (tmp_path / "prepared").glob("March/*.csv")]
+    assert copies == [files["March/Use-Lima.csv"]] * 2
 
 
 def test_a_long_file_is_repaired_in_parts_that_each_have_the_header(spark, tmp_path):
     base = Location(spark, write_files(tmp_path, {"March/oslo.xlsx": "Entity\na\nb\nc\nd\n"}))
     with Scratch(spark) as scratch:
-        copies = repaired_copies(scan_folders(base, ["March"], scratch), lines_per_part=3)
+        copies = repaired_copies(scan_folders(base, ["March"], scratch, block_bytes=9))
         assert rows_of(copies.select("content")) == [("Entity\r\na\r\n",), ("Entity\r\nb\r\nc\r\nd\r\n",)]

@@ -76,6 +76,39 @@ def test_a_rerun_folder_rebuilds_only_the_months_that_it_touches(spark, warehous
     assert len(february) == 3 and february <= data_files(tmp_path / "warehouse")
 
 
+def test_undated_rows_in_every_folder_make_no_other_folder_be_read(spark, warehouse, tmp_path):
+    kept = [line(report_month=month, source_month="January") for month in ("Jan-26", None)]
+    refresh_from_rows(warehouse, frame(spark, [*kept, line(report_month=None)]).coalesce(1))
+    others = [*tmp_path.glob("*/bronze/*=January/*/*.parquet"), *tmp_path.glob("*/*/period=2026-01/**/*.parquet")]
+    contents = {path: path.read_bytes() for path in others}
+    for path in others:
+        path.write_bytes(b"made-up damage, which would fail any scan")
+    incremental.replace_folders(warehouse, frame(spark, [line(report_month=None, user_exec_count=7)]))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert len(others) == 3
+    assert_layers_hold(warehouse, [*kept, line(report_month=None, user_exec_count=7)])
+
+
+def test_a_folder_without_lines_is_emptied_and_one_in_which_nothing_loads_is_kept(spark, warehouse, tmp_path):
+    kept = [line(source_month="April"), line(source_month="May")]
+    refresh_from_rows(warehouse, frame(spark, [*kept, line(report_month="Jan-26")]))
+    base = write_files(tmp_path / "in", {"March/oslo.csv": extract_text(), "April/oslo.csv": "x;y\n"})
+    for _ in range(2):
+        incremental.load_months(warehouse, base, ["March", "April", "May"])
+        assert_layers_hold(warehouse, kept)
+
+
+def test_a_resent_file_leaves_the_buckets_of_other_labs_alone(spark, warehouse, tmp_path):
+    others = [line(entity=lab, source_lab=lab) for lab in (f"LAB{number}" for number in range(30))]
+    refresh_from_rows(warehouse, frame(spark, [*others, line()]).coalesce(1))
+    before = {layer: data_files(tmp_path / "warehouse" / layer) for layer in warehouse.layers}
+    incremental.apply_resends(warehouse, frame(spark, [resent(1, 1, user_exec_count=7)], RESENDS))
+    assert_layers_hold(warehouse, [*others, line(user_exec_count=7)])
+    for layer, files in before.items():
+        assert len(files & data_files(tmp_path / "warehouse" / layer)) == warehouse.lab_buckets - 1
+
+
 def test_an_update_that_stopped_behind_bronze_still_clears_the_replaced_months(spark, warehouse, monkeypatch):
     incremental.replace_folders(warehouse, frame(spark, [line(report_month="Jan-26")]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):

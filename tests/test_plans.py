@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tallyhouse.operators import filters, kpis
+from tallyhouse.operators import filters, gold, kpis
+from tallyhouse.plans.refresh import build_gold, build_silver
 from tallyhouse.queries import dashboard
-from tallyhouse.queries.layers import gold_of, silver_of
+from tallyhouse.queries.layers import bronze_of, gold_of, silver_of
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparison import plan_of
 
@@ -18,9 +20,10 @@ def stored_gold(spark, sample_dir):
     return warehouse.gold
 
 
-def test_silver_needs_no_shuffle_and_gold_one(spark, sample_dir):
-    assert plan_of(silver_of(spark, sample_dir)).count(") Exchange") == 0
-    assert plan_of(gold_of(spark, sample_dir)).count(") Exchange") == 1
+def test_silver_is_written_without_a_shuffle_and_gold_with_one(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(Table, "overwrite", lambda _, rows: plan_of(rows).count(") Exchange"))
+    assert build_silver(Warehouse.temporary(spark), bronze_of(spark, sample_dir)) == 0
+    assert build_gold(Warehouse.temporary(spark), silver_of(spark, sample_dir)) == 1
 
 
 def test_a_kpi_reads_only_the_columns_that_it_needs(spark, sample_dir):
@@ -32,6 +35,11 @@ def test_one_month_is_read_from_its_own_folder(stored_gold):
     assert re.search(r"PartitionFilters: .*period#\d+ = 2026-05", plan_of(stored_gold.read(["2026-05"])))
 
 
+def test_a_month_slice_reads_no_other_month(stored_gold):
+    plan = plan_of(gold.month_slice(stored_gold.read(), "2026-05"))
+    assert re.search(r"PartitionFilters: .*period#\d+ = 2026-05", plan)
+
+
 def test_dashboard_filters_reach_the_scan(stored_gold):
     plan = plan_of(kpis.headline(filters.restrict(stored_gold.read(), entities=["OSLO", "ROME"])))
     assert "PushedFilters: [In(entity, [OSLO,ROME])]" in plan

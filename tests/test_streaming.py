@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.silver import clean
 from tallyhouse.schema import BRONZE, RESENDS
+from tallyhouse.sources.table import FeedRewriteError
 from tallyhouse.streaming import layers, monitors
 from tallyhouse.streaming.jobs import read_feed
 from tests.builders import arrow_table, data_files, extract_text, frame, line, resent, write_files
@@ -53,6 +54,28 @@ def test_every_dropped_file_lands_once(warehouse, tmp_path):
     assert rows_of(warehouse.load_report.read().groupBy("status").count()) == [("bad_header", 1), ("loaded", 3)]
 
 
+def test_hidden_names_land_and_an_unreadable_file_is_tried_again(warehouse, tmp_path):
+    def drop(files):
+        layers.land_files(warehouse, write_files(tmp_path / "in", files), ["March"]).awaitTermination()
+
+    drop({"March/oslo.csv": b"\xff"})
+    drop({"March/_x-rome.csv": f"Entity,{','.join(f'h{number}' for number in range(201))}\nROME\n"})
+    drop({"March/oslo.csv": extract_text(line())})
+    assert rows_of(warehouse.bronze.read().select("source_lab")) == [("OSLO",), ("ROME",)]
+    assert len(warehouse.bronze.read(extra_columns=True).columns) == 17 + 201
+    report = warehouse.load_report.read()["source_lab", "status", "reason"]
+    assert rows_of(report) == [("OSLO", "loaded", None), ("OSLO", "unreadable", "unreadable"), ("ROME", "loaded", None)]
+
+
+def test_a_table_that_feeds_a_stream_refuses_to_be_rewritten(spark, warehouse):
+    warehouse.bronze.overwrite(frame(spark, [line()]))
+    for _ in range(2):
+        layers.upsert_gold(warehouse, read_feed(spark, warehouse.bronze.location.path, BRONZE)).awaitTermination()
+        with pytest.raises(FeedRewriteError):
+            warehouse.bronze.compact()
+    assert rows_of(warehouse.gold.read().select("total_executions")) == [(2,)]
+
+
 def test_a_repeated_line_is_dropped_however_late_it_comes(warehouse, feed):
     feed(layers.append_resent_lines, [resent(1, 1), resent(1, 1), resent(2, 1, hours=9000)])
     feed(layers.append_resent_lines, [resent(1, 1), resent(1, 2)], replay=True)
@@ -60,9 +83,12 @@ def test_a_repeated_line_is_dropped_however_late_it_comes(warehouse, feed):
     assert rows_of(lines) == [(1, 1, "2026-03"), (1, 2, "2026-03"), (2, 1, "2026-03")]
 
 
-def test_a_flood_of_copies_is_dropped_before_the_shuffle(warehouse, feed):
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(warehouse, feed, capsys):
     query = feed(layers.append_resent_lines, [resent(1, 1)] * 5000 + [resent(1, 2)])
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    query.explain()
+    before_the_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "partial_min" in before_the_shuffle and "Arrow" not in before_the_shuffle
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 2
     assert layers.resent_lines_table(warehouse).read().count() == 2
 
 
@@ -76,6 +102,16 @@ def test_late_rows_update_gold_and_means_are_rounded_once(spark, warehouse, feed
     assert data_files(tmp_path / "warehouse/gold/period=2026-01") == january
 
 
+def test_a_small_batch_leaves_the_buckets_of_other_labs_alone_and_keeps_no_state(warehouse, feed, tmp_path):
+    feed(layers.upsert_gold, [line(entity=f"LAB{number}") for number in range(30)])
+    before = data_files(tmp_path / "warehouse/gold")
+    assert feed(layers.upsert_gold, [line(entity="LAB0")]).lastProgress.stateOperators == []
+    assert len(before & data_files(tmp_path / "warehouse/gold")) == warehouse.lab_buckets - 1
+    warehouse.gold.compact()
+    feed(layers.upsert_gold, [line(entity="LAB0")])
+    assert rows_of(warehouse.gold.read().groupBy("total_executions").count()) == [(2, 29), (6, 1)]
+
+
 def test_a_name_seen_in_several_batches_counts_once(warehouse, feed):
     unknown = line(entity=None, report_month=None, report_name=None, user_name=None, user_exec_count=None)
     feed(monitors.track_lab_months, [line(), line(), unknown])

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.catalog import register_tables
 from tallyhouse.plans.refresh import refresh_from_rows
@@ -51,6 +52,41 @@ def test_an_interrupted_append_is_finished_by_its_repeat(spark, warehouse, monke
     assert rows_of(warehouse.bronze.read()) == rows_of(rows)
 
 
+@pytest.mark.parametrize("write", ["overwrite", "replace_partitions"])
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse, write):
+    warehouse.bronze.overwrite(frame(spark, [line()]))
+    failing = frame(spark, [line(), line()]).repartition(2).withColumn("entity", F.raise_error("made-up outage"))
+    with pytest.raises(Exception, match="made-up outage"):
+        getattr(warehouse.bronze, write)(failing.withColumn("entity", F.col("entity").cast("string")))
+    assert rows_of(warehouse.bronze.read()) == rows_of(frame(spark, [line()]))
+
+
+@pytest.mark.parametrize("moves_before_the_outage", range(6))
+def test_a_merge_that_stops_during_its_swap_is_finished_by_its_repeat(
+    spark, warehouse, monkeypatch, moves_before_the_outage
+):
+    kept = [line(entity="KEPT"), line(entity="KEPT", source_month="April")]
+    new = [line(user_exec_count=9), line(user_exec_count=9, source_month="April")]
+    warehouse.bronze.overwrite(frame(spark, [*kept, line()]))
+    moves, move = iter(range(moves_before_the_outage)), Location.move_to
+
+    def move_until_the_outage(source: Location, target: Location) -> None:
+        if next(moves, None) is None:
+            raise OSError("made-up outage")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(Location, "move_to", move_until_the_outage)
+        warehouse.bronze.upsert(frame(spark, new), ["entity", "source_month"])
+    warehouse.bronze.upsert(frame(spark, new), ["entity", "source_month"])
+    assert rows_of(warehouse.bronze.read()) == rows_of(frame(spark, kept + new))
+
+
+def test_a_warehouse_keeps_the_number_of_buckets_that_it_was_made_with(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), lab_buckets=7)
+    assert Warehouse(spark, str(tmp_path)).lab_buckets == 7
+
+
 def test_compacting_keeps_all_rows_in_fewer_files(spark, warehouse, tmp_path):
     rows = frame(spark, [line(note=str(number)) for number in range(20)], WITH_NOTE)
     warehouse.bronze.overwrite(rows.repartition(4))
@@ -89,6 +125,22 @@ def test_the_catalog_follows_the_months_and_does_not_own_the_files(spark, tmp_pa
     assert warehouse.gold.read().count() == 2
 
 
+def test_the_catalog_follows_the_columns_that_labs_add_and_drop(spark, warehouse):
+    for extra in ({}, {"shift note": "string"}, {"site.id": "string"}):
+        warehouse.bronze.overwrite(frame(spark, [line(**dict.fromkeys(extra, "x"))], BRONZE | extra))
+        warehouse.bronze.register("evolving")
+        (row,) = spark.table("evolving").drop(*warehouse.bronze.stored_schema).collect()
+        assert row.asDict() == dict.fromkeys(extra, "x")
+
+
+def test_registering_never_replaces_a_table_of_somebody_else(spark, warehouse):
+    spark.range(1).write.saveAsTable("taken")
+    warehouse.bronze.overwrite(frame(spark, [line()]))
+    with pytest.raises(ValueError, match="another table"):
+        warehouse.bronze.register("taken")
+    assert spark.table("taken").count() == 1
+
+
 def test_defaults_yield_to_the_callers_settings_and_leave_their_session_alone(spark):
     chosen, unset = "spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum"
     own = spark.newSession()

@@ -5,8 +5,9 @@ import zipfile
 
 import pytest
 
-from tallyhouse.plans.ingest import load_bronze
+from tallyhouse.plans.ingest import load_bronze, load_failures
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.landing import list_files
 from tallyhouse.sources.workbooks import sheet_copies
 from tallyhouse.sources.xlsx import Workbook
 from tests.builders import write_files
@@ -14,6 +15,10 @@ from tests.comparison import rows_of
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+# Style 1 is a built-in date format, 2 one of the workbook's own, and 3 a number with a unit.
+STYLES = """<numFmts><numFmt numFmtId="164" formatCode="[$-409]mmmm\\ yyyy"/>
+            <numFmt numFmtId="165" formatCode="0&quot; days&quot;"/></numFmts>
+            <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
 
 
 def workbook(sheets: dict[str, str], shared_strings: str = "", settings: str = "") -> bytes:
@@ -21,11 +26,12 @@ def workbook(sheets: dict[str, str], shared_strings: str = "", settings: str = "
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         listed = "".join(f'<sheet name="{name}" r:id="{no}"/>' for no, name in enumerate(sheets))
-        parts = [*range(len(sheets)), "sharedStrings"]
+        parts = [*range(len(sheets)), "sharedStrings", "styles"]
         links = "".join(f'<Relationship Id="{part}" Target="{part}.xml"/>' for part in parts)
         archive.writestr("xl/workbook.xml", f"<workbook {MAIN} {LINKS}>{settings}<sheets>{listed}</sheets></workbook>")
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/sharedStrings.xml", f"<sst {MAIN}>{shared_strings}</sst>")
+        archive.writestr("xl/styles.xml", f"<styleSheet {MAIN}>{STYLES}</styleSheet>")
         for no, rows in enumerate(sheets.values()):
             archive.writestr(f"xl/{no}.xml", f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>")
     return content.getvalue()
@@ -36,7 +42,7 @@ def text_rows(*texts: str) -> str:
 
 
 def read_sheet(rows: str, **parts: str) -> list[list[str]]:
-    return list(Workbook(io.BytesIO(workbook({"Sheet1": rows}, **parts))).rows("Sheet1", "month"))
+    return list(Workbook(io.BytesIO(workbook({"Sheet1": rows}, **parts))).rows("Sheet1"))
 
 
 def test_cells_keep_their_columns_and_read_as_excel_shows_them():
@@ -48,27 +54,38 @@ def test_cells_keep_their_columns_and_read_as_excel_shows_them():
 
 
 @pytest.mark.parametrize(("settings", "day_no"), [("", 46082), ('<workbookPr date1904="1"/>', 44620)])
-def test_only_numbers_under_the_month_header_become_dates(settings, day_no):
-    rows = text_rows(" Month") + f"<row><c><v>{day_no}</v></c><c><v>{day_no}</v></c></row>"
-    assert read_sheet(rows, settings=settings)[1] == ["2026-03-01", str(day_no)]
+def test_only_numbers_in_a_date_format_become_dates(settings, day_no):
+    cells = "".join(f'<c s="{style}"><v>{day_no}.5</v></c>' for style in range(4))
+    number = f"{day_no}.5"
+    assert read_sheet(f"<row>{cells}</row>", settings=settings) == [[number, "2026-03-01", "2026-03-01", number]]
 
 
 def test_sheets_load_as_labs_and_a_damaged_workbook_gives_nothing(warehouse, tmp_path):
+    one_lab = workbook({"Notes": text_rows("Hello"), "Sheet1": text_rows("Entity", "two\nlines"), "Sheet2": ""})
     files = {
-        "May/Use-Oslo.xlsx": workbook({"Sheet1": text_rows("Entity", "two\nlines"), "Sheet2": ""}),
-        "May/All labs.xlsx": workbook({"Rome": text_rows("Entity", "a,b"), "Lima": text_rows("Entity", "c")}),
+        "May/_Use-Oslo.xlsx": one_lab,
+        "May/All labs.xlsx": workbook({"Rome": text_rows("Entity", "a,b"), "QA - lima ": text_rows("Entity", "c")}),
         "May/torn.xlsx": workbook({"Good": text_rows("Entity", "lost"), "Torn": "<row>"}),
+        "May/cut.xlsx": one_lab[:200],
         "May/noise.xlsx": b"\xff\x00",
     }
     load_bronze(warehouse, write_files(tmp_path / "in", files), ["May"], repair=True)
     loaded = warehouse.bronze.read()["source_lab", "entity"]
     assert rows_of(loaded) == [("LIMA", "c"), ("OSLO", "two lines"), ("ROME", "a,b")]
+    assert rows_of(load_failures(warehouse).where("message != ''")["file_name", "sheet_name", "reason"]) == [
+        ("_Use-Oslo.xlsx", "Notes", "no_known_header"),
+        ("_Use-Oslo.xlsx", "Sheet2", "empty"),
+        ("cut.xlsx", None, "damaged_workbook"),
+        ("noise.xlsx", None, "unreadable"),
+        ("torn.xlsx", None, "damaged_workbook"),
+    ]
+    report = warehouse.load_report.read().groupBy("status").sum("row_count")
+    assert rows_of(report) == [("bad_header", None), ("loaded", 3), ("unreadable", None)]
 
 
 def test_a_long_sheet_is_copied_in_parts_that_each_have_the_header(spark, tmp_path):
-    base = write_files(tmp_path, {"May/oslo.xlsx": workbook({"Sheet1": text_rows("Entity", *"abc")})})
-    files = spark.sql("SELECT 'May' AS folder_name, 'oslo.xlsx' AS file_name, false AS is_readable")
-    assert rows_of(sheet_copies(files, Location(spark, base), lines_per_part=2)) == [
-        ("May", "workbook1-oslo.csv", "Entity\r\na\r\nb\r\n"),
-        ("May", "workbook2-oslo.csv", "Entity\r\nc\r\n"),
+    base = Location(spark, write_files(tmp_path, {"May/oslo.xlsx": workbook({"Sheet1": text_rows("Entity", *"abc")})}))
+    assert rows_of(sheet_copies(list_files(base), base, lines_per_part=2)["sheet_name", "part", "content"]) == [
+        ("Sheet1", 0, "Entity\r\na\r\nb\r\n"),
+        ("Sheet1", 1, "Entity\r\nc\r\n"),
     ]
