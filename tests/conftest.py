@@ -1,15 +1,18 @@
 """Shared fixtures. TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from tallyhouse.queries.index import QUERIES
 from tallyhouse.session import local_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import write_inputs, write_odd_inputs
+from tests.comparison import rows_of
 
 # Every example is a Spark job, so there are few of them and each holds many values.
 settings.register_profile(
@@ -37,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,6 +66,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list[tuple]]:
+    """A function that runs a ready-made query over these landed rows and any other input tables."""
+
+    def run(query: str, exec_stats: Iterable[dict] = (), **tables: Iterable) -> list[tuple]:
+        data_dir = write_inputs(tmp_path_factory.mktemp("inputs"), exec_stats=exec_stats, **tables)
+        return rows_of(QUERIES[query](spark, data_dir))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse at `tmp_path / "warehouse"`."""
