@@ -135,11 +135,15 @@ def _runs(min_words: int, anchor_words: int, batches: Iterator[pa.RecordBatch])
         grams = words.grams(anchor_words)
         anchored_at = windows + sliding_window_view(grams, min_words - anchor_words + 1).argmin(axis=1)[windows]
         opens = np.flatnonzero(np.diff(anchored_at, prepend=-1))
-        text_no = words.text_no[windows[opens]]
+        anchors, text_no = grams[anchored_at[opens]].view(np.int64), words.text_no[windows[opens]]
+        # Periodic text has one anchor over and over. Three runs tell all that matters, so the third takes in the rest.
+        goes_on = np.concatenate([[False] * 3, (anchors[1:] == anchors[:-1]) & (text_no[1:] == text_no[:-1])])
+        stays = ~sliding_window_view(goes_on, 3).all(axis=1)
+        opens, anchors, text_no = opens[stays], anchors[stays], text_no[stays]
         yield pa.record_batch(
             {
                 **{key: rows[key].take(text_no) for key in _KEY},
-                "anchor": grams[anchored_at[opens]].view(np.int64),
+                "anchor": anchors,
                 "start": windows[opens] - words.bounds[text_no],
                 "windows": np.diff(opens, append=len(windows)),
             }

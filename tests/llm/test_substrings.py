@@ -28,7 +28,7 @@ def patchwork(rng: random.Random) -> dict[int, str | None]:
 
     texts = ["\n".join([part(), common if number % 3 == 0 else "", part(), part()]) for number in range(150)]
     long = prose(rng, 60_000)
-    texts += [None, "", " \t", "short", f"{long} {long}", texts[0]]
+    texts += [None, "", " \t", "short", f"{long} {long}", "again " * 50_000, texts[0]]
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
 
