@@ -88,7 +88,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     empty text is one empty passage. Every row is scored by itself.
     """
 
-    def judge(texts: pa.Array) -> list[tuple]:
+    def assess(texts: pa.Array) -> list[tuple]:
         rows, sizes = encode_passages(as_bytes(texts))
         result = attention.Pass(model.parameters, (rows - model.centre) / model.spread, sizes)
         # Matrix products round differently from one batch to another.
@@ -96,7 +96,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
         key_passages = map(np.argmax, np.split(result.attention, np.cumsum(sizes[:-1])))
         return list(zip(scores, (scores >= threshold).astype(int), sizes, key_passages))
 
-    return with_fields(documents, per_text(judge, "score double, predicted int, n_passages int, key_passage int"))
+    return with_fields(documents, per_text(assess, "score double, predicted int, n_passages int, key_passage int"))
 
 
 def encode_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
