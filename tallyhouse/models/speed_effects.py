@@ -11,34 +11,33 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.silver import with_known
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, checkpointed
 
 MAX_STEPS = 500
 
 
 def speed_effects(rows: DataFrame, penalty: float = 5.0, tolerance: float = 0.008) -> DataFrame:
     """`kind` (lab or report), `name`, `pair_count` and `slow_factor`, whose logarithm is within `tolerance`."""
-    scratch = Scratch(rows.sparkSession)
-    pairs = scratch.keep(
-        with_known(rows, "entity", "report_name")
-        .where("avg_total_duration_sec > 0")
-        .groupBy("entity", "report_name")
-        .agg(*named(log_sec="avg(ln(avg_total_duration_sec))"))
-    )
-    pairs = pairs.withColumn("excess", F.col("log_sec") - pairs.agg(F.avg("log_sec")).scalar())
-    reports = pairs.groupBy("report_name").agg(*named(weight=f"1 / (count(*) + {penalty}D)", total="sum(excess)"))
-    links = scratch.keep(join_lookup(pairs, reports, "report_name"))
-    labs = _solve_for_labs(links, penalty, tolerance, scratch)
+    with Scratch(rows.sparkSession) as scratch:
+        pairs = scratch.keep(
+            with_known(rows, "entity", "report_name")
+            .where("avg_total_duration_sec > 0")
+            .groupBy("entity", "report_name")
+            .agg(*named(log_sec="avg(ln(avg_total_duration_sec))"))
+        )
+        pairs = pairs.withColumn("excess", F.col("log_sec") - pairs.agg(F.avg("log_sec")).scalar())
+        reports = pairs.groupBy("report_name").agg(*named(weight=f"1 / (count(*) + {penalty}D)", total="sum(excess)"))
+        links = scratch.keep(join_lookup(pairs, reports, "report_name"))
+        labs = _solve_for_labs(links, penalty, tolerance, scratch)
 
-    report_effects = (
-        join_lookup(links, labs.select("entity", "effect"), "entity")
-        .groupBy("report_name")
-        .agg(*named(pair_count="count(*)", effect="sum(weight * (excess - effect))"))
-    )
-    figures = ["pair_count", "exp(effect) AS slow_factor"]
-    return labs.selectExpr("'lab' AS kind", "entity AS name", *figures).union(
-        report_effects.selectExpr("'report'", "report_name", *figures)
-    )
+        report_effects = (
+            join_lookup(links, labs.select("entity", "effect"), "entity")
+            .groupBy("report_name")
+            .agg(*named(pair_count="count(*)", effect="sum(weight * (excess - effect))"))
+        )
+        figures = ["pair_count", "exp(effect) AS slow_factor"]
+        lab_rows = labs.selectExpr("'lab' AS kind", "entity AS name", *figures)
+        return checkpointed(lab_rows.union(report_effects.selectExpr("'report'", "report_name", *figures)))
 
 
 def _solve_for_labs(links: DataFrame, penalty: float, tolerance: float, scratch: Scratch) -> DataFrame:

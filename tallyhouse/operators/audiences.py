@@ -76,8 +76,13 @@ def bundles(
     Sets grow by one report at a time, and only frequent ones grow further. Baskets hold frequent reports only,
     of which there are at most the mean basket size divided by `min_support`, and equal baskets are worked once.
     """
-    uses = _uses(silver)
-    scratch = Scratch(silver.sparkSession)
+    with Scratch(silver.sparkSession) as scratch:
+        return checkpointed(_frequent_sets(_uses(silver), max_size, min_users, min_support, scratch))
+
+
+def _frequent_sets(
+    uses: DataFrame, max_size: int, min_users: int, min_support: Fraction, scratch: Scratch
+) -> DataFrame:
     all_users = uses.select("user").distinct().count()
     is_frequent = F.col("user_count") >= max(min_users, math.ceil(all_users * min_support))
     frequent = scratch.keep(uses.groupBy("report").agg(*named(user_count="count(*)")).where(is_frequent))

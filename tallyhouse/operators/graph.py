@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, checkpointed
 
 EDGES_PER_TASK = 500_000
 
@@ -34,7 +34,11 @@ def linked_groups(members: DataFrame, node: str, key: str) -> DataFrame:
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """`node` and `component` for every end of the non-null edges (`a`, `b`); a component is named after a member."""
-    scratch = Scratch(edges.sparkSession)
+    with Scratch(edges.sparkSession) as scratch:
+        return checkpointed(_components(edges, edges_per_task, scratch))
+
+
+def _components(edges: DataFrame, edges_per_task: int, scratch: Scratch) -> DataFrame:
     merges: list[DataFrame] = []
     while True:
         edges = scratch.keep(edges.distinct())

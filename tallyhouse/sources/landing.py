@@ -91,9 +91,8 @@ def read_files(
         "*", *named(block="start", stop=f"start + {block_bytes}", may_be_archive=name.endswith(WORKBOOK_ENDING))
     )
     # Few bytes stand for much work here, so the number of tasks is fixed, and Spark doesn't merge them.
-    tasks = max(cores, int(base.spark.conf.get("spark.sql.shuffle.partitions")) // 25)
     outlines = for_each(
-        ranges.repartition(tasks, "path", "block"),
+        ranges.repartition(cores, "path", "block"),
         lambda block: [blocks.outline(system, block) if block["is_opened"] else {}],
         _OUTLINE,
     )
