@@ -30,7 +30,7 @@ def hamming_links(
     Each pair of subtries gives a spanning forest, not all its pairs.
     """
     spark = fingerprints.sparkSession
-    pairs, ready = spark.sql("SELECT 0L AS left, 0L AS right"), []
+    pairs, ready = stored(spark.sql("SELECT 0L AS left, 0L AS right"), scratch), []
     for depth in range(LEVELS_PER_JOIN, 65, LEVELS_PER_JOIN):
         members = fingerprints.selectExpr("fingerprint", f"shiftrightunsigned(fingerprint, {64 - depth}) AS node")
         nodes = stored(members.groupBy("node").agg(*named(size="count(*)")), scratch)
