@@ -54,11 +54,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the `documents` in `sf_dir`. Each stage is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark) as between_stages:
-        for _, stage in STAGES[:-1]:
-            docs = stored(stage(spark, docs, sf_dir), between_stages)
-        return stored(STAGES[-1][1](spark, docs, sf_dir))
+    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    for _, stage in STAGES:
+        # A stage's input is released as soon as its output is stored.
+        with scratch:
+            docs = stored(stage(spark, docs, sf_dir), scratch := Scratch(spark))
+    return docs
 
 
 if __name__ == "__main__":
