@@ -71,7 +71,7 @@ class Table:
         return self._scan(extras).where(is_chosen).selectExpr(*self.stored_schema, *extras)
 
     def version(self) -> int | None:
-        """When `overwrite` last finished; None if the table is absent or half-written."""
+        """When rows were last replaced; None if they never were."""
         return (self.location / _COMMIT_MARK).modified_at()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -219,7 +219,8 @@ class Table:
     def _commit(self, swap: Swap, replaced: Iterable[Cell]) -> None:
         self.location.make_folder()
         stored, written = self._folders(self.location), self._folders(swap.new)
-        swap.commit(written.values(), [stored[cell] for cell in replaced if cell in stored and cell not in written])
+        emptied = [stored[cell] for cell in replaced if cell in stored and cell not in written]
+        swap.commit([*written.values(), _COMMIT_MARK], emptied)
 
     def _write(self, rows: DataFrame, target: Location) -> int:
         """Write to a new folder in one pass, counting on the way."""

@@ -48,10 +48,10 @@ def test_every_dropped_file_lands_once(warehouse, tmp_path):
     drop({"March/oslo.csv": text, "March/bad.csv": "x;y\n", "Drafts/lima.csv": text})
     drop({"March/rome.csv": text, "April/oslo.csv": text})
     forget_last_commit(tmp_path)
-    drop({})
+    drop({"April/bern.csv": text})
     landed = warehouse.bronze.read()["source_month", "source_lab"]
-    assert rows_of(landed) == [("April", "OSLO"), ("March", "OSLO"), ("March", "ROME")]
-    assert rows_of(warehouse.load_report.read().groupBy("status").count()) == [("bad_header", 1), ("loaded", 3)]
+    assert rows_of(landed) == [("April", "BERN"), ("April", "OSLO"), ("March", "OSLO"), ("March", "ROME")]
+    assert rows_of(warehouse.load_report.read().groupBy("status").count()) == [("bad_header", 1), ("loaded", 4)]
 
 
 def test_hidden_names_land_and_an_unreadable_file_is_tried_again(warehouse, tmp_path):
