@@ -23,6 +23,8 @@ SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 512
 MAX_TASKS = 100_000
 FIRST_RADIUS = 0.25
+PAGES = 255
+"""A sorted array is cut into so many pages, and windows are widened to whole ones, so a vector's place is one byte."""
 
 # How often two vectors collide whose distance is the window's radius, under a Gaussian projection.
 _COLLISION_CHANCE = 2 * NormalDist().cdf(1) - 1
@@ -91,33 +93,42 @@ class CollisionIndex:
         on_sphere = np.column_stack([vectors / self._greatest_norm, np.sqrt(1 - (norms / self._greatest_norm) ** 2)])
         self._directions = np.random.default_rng(seed).normal(size=(projections, on_sphere.shape[1]))
         values = self._directions @ on_sphere.T
-        order = np.argsort(values, axis=1)
+        order, page_size = np.argsort(values, axis=1), math.ceil(len(vectors) / PAGES)
+        self._pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(vectors)) // page_size, axis=1)
+        page_starts = np.take_along_axis(values, order[:, ::page_size], axis=1)
         # Shifted far enough apart, the arrays form a single sorted one, and one call searches them all.
         self._shifts = np.arange(projections) * 8 * (np.linalg.norm(self._directions, axis=1).max() + 1)
-        self._values = (np.take_along_axis(values, order, axis=1) + self._shifts[:, None]).ravel()
-        self._rows = order.ravel().astype(np.min_scalar_type(len(vectors)))
+        self._page_starts = (page_starts + self._shifts[:, None]).ravel()
+        self._pages_before = np.arange(projections) * page_starts.shape[1]
 
     def search(self, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows that were verified until `count` of them lay within the radius, and their inner products."""
         norm, size = math.hypot(*query), len(self._vectors)
         centres = self._directions[:, :-1] @ (query / norm) + self._shifts
-        lefts = rights = np.searchsorted(self._values, centres).tolist()
-        collisions, scores, is_verified = np.zeros(size, int), np.zeros(size), np.zeros(size, bool)
+        scores, is_verified = np.zeros(size), np.zeros(size, bool)
         radius, needed = 0.0, math.inf
         while radius < needed and not is_verified.all():
             radius = min(max(2 * radius, FIRST_RADIUS), needed)
-            starts, stops = np.searchsorted(self._values, [centres - radius, centres + radius]).tolist()
-            entering = [self._rows[start:stop] for start, stop in zip(starts + rights, lefts + stops)]
-            lefts, rights = starts, stops
-            collisions += np.bincount(np.concatenate(entering), minlength=size)
-            fresh = np.flatnonzero((collisions >= self._threshold) & ~is_verified)
+            fresh = np.flatnonzero((self._collisions(centres, radius) >= self._threshold) & ~is_verified)
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-            scores[fresh], is_verified[fresh] = np.einsum("ij,j->i", self._vectors[fresh], query), True
+            scores[fresh], is_verified[fresh] = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query), True
             if len(verified := scores[is_verified]) >= count:
                 cosine = np.partition(verified, -count)[-count] / norm / self._greatest_norm
                 needed = math.sqrt(2 - 2 * min(1, max(-1, cosine)))
         return np.flatnonzero(is_verified), scores[is_verified]
 
+    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """For each vector, in how many of the sorted arrays it lies within the window.
+
+        Testing each vector's page is many times as fast as adding up the windows' entries one by one. Pages are
+        unsigned, so one that lies before its window wraps around to beyond it.
+        """
+        starts, stops = np.searchsorted(self._page_starts, [centres - radius, centres + radius]) - self._pages_before
+        starts, stops = np.array([np.maximum(starts - 1, 0), stops], np.uint8)[:, :, None]
+        is_inside = self._pages - starts < stops - starts
+        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = "forall(embedding, part -> part IS NOT NULL AND abs(part) < double('inf'))"
@@ -131,6 +142,7 @@ def _in_tiles(rows: DataFrame, tiles: str, *, is_query: bool) -> DataFrame:
 
 
 def _search_tile(tile: pa.Table, count: int, projections: int, threshold: int, seed: int) -> pa.Table:
+    tile = tile.sort_by("vec_id")
     ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
     matrix = tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     if is_query.all() or not is_query.any():
@@ -139,7 +151,8 @@ def _search_tile(tile: pa.Table, count: int, projections: int, threshold: int, s
     answers = []
     for query_id, query in zip(ids[is_query], matrix[is_query].astype(float)):
         rows, scores = index.search(query, count + 1)
-        best = np.lexsort([vec_ids[rows], -scores])[: count + 1]
+        best = np.flatnonzero(scores >= np.sort(scores)[-count - 1 :][0])
+        best = best[np.lexsort([vec_ids[rows[best]], -scores[best]])]
         best = best[vec_ids[rows[best]] != query_id][:count]
         answers.append((np.full(len(best), query_id), vec_ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*answers)], schema=_ANSWERS)
