@@ -20,7 +20,7 @@ from tallyhouse.llm.frames import stored
 from tallyhouse.operators.ordering import top_per_group
 
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 16_384
 MAX_TASKS = 100_000
 FIRST_RADIUS = 0.25
 PAGES = 255
@@ -53,7 +53,9 @@ def nearest_neighbours(
     if count < 1 or threshold < 1:
         raise ValueError("count must be at least 1, and there must be enough projections for the recall")
     queries, vectors = stored(_usable(queries)), stored(_usable(vectors))
-    blocks, shards = 1 + queries.count() // BLOCK_QUERIES, 1 + vectors.count() // shard_vectors
+    shards = 1 + vectors.count() // shard_vectors
+    # Every block costs a copy of the vectors, so there are only as many as memory or idle cores call for.
+    blocks = max(1 + queries.count() // BLOCK_QUERIES, queries.sparkSession.sparkContext.defaultParallelism // shards)
     # Each query meets every shard, and each vector every block.
     own_block, own_shard = f"pmod(xxhash64(vec_id), {blocks}) * {shards}", f"pmod(xxhash64(vec_id), {shards})"
     queries = _in_tiles(queries, f"sequence({own_block}, {own_block} + {shards - 1})", is_query=True)
