@@ -46,12 +46,14 @@ def learn_dictionaries(documents: DataFrame, documents_per_language: int = 500)
     text = F.make_valid_utf8(document_text())
     known = documents.select(*named(lang="string(lang)", text=text, draw=F.xxhash64("doc_id", document_text())))
     known = known.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-    drawn = top_per_group(known.select("lang", "draw"), ["lang"], ["draw"], documents_per_language, "place")
-    samples = stored(drawn.groupBy("lang").agg(*named(last_draw="max(draw)", sampled="count(DISTINCT draw)")))
-    if samples.count() > MAX_LANGUAGES:
+    # Each language has that many slots, and each slot keeps its least draw, so no language meets in one task.
+    slots = known.groupBy("lang", F.pmod("draw", F.lit(documents_per_language))).agg(*named(draw="min(draw)"))
+    drawn = stored(slots.select("lang", "draw"))
+    sizes = stored(drawn.groupBy("lang").agg(*named(sampled="count(*)")))
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-    sample = known.join(F.broadcast(samples), "lang").where("draw <= last_draw").distinct()
+    sample = known.join(F.broadcast(drawn), ["lang", "draw"]).distinct().join(F.broadcast(sizes), "lang")
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)))
     # The ten documents more keep a tiny sample from claiming every word that it happens to hold.
     words = sample.withColumn("word", word).groupBy("lang", "word").agg(*named(rate="count(*) / (max(sampled) + 10)"))
