@@ -1,7 +1,6 @@
 """The corpus operators with their production settings, each over its whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import computed_once, named
 from tallyhouse.llm import decontamination, language, mixing, neighbours, quality, simhash, substrings, toxicity

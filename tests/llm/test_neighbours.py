@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.inputs import read_table

@@ -4,9 +4,11 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.builders import arrow_table
+from tests.comparison import rows_of
 from tests.llm.builders import CLASHING, DOCUMENTS, prose
 
 
@@ -41,5 +43,32 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
     assert abs(sum(row.size for row in mix) - 1.5 * (30 * 80 + 50 + 30)) <= 40
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        ("language_id", [None, 1, 1, 4]),
+        ("near_dedup", [None, 1, 2, 4]),
+        ("substring_dedup", [None, 1, 1, 2, 3, 4]),
+        ("decontamination", [None, 1, 1, 2, 3, 4]),
+        ("source_mix", [None, None, 1, 1, 1, 1, 4]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, tmp_path, stage, kept_ids):
+    rng = random.Random(2)
+    rows = [
+        *[(1, prose(rng, 80), "north", "books", 0)] * 2,
+        (2, None, "north", "books", None),
+        (3, "", None, "books", 0),
+        (4, prose(rng, 50_000), "north", "web", 0),
+        (None, prose(rng, 80), None, None, None),
+    ]
+    data_dir = write_corpus(tmp_path, rows, "an item that no text holds")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, data_dir)
+    by_id = {row[0]: row for row in rows_of(docs)}
+    assert [row[: len(docs.columns)] for row in rows_of(result)] == [by_id[doc_id] for doc_id in kept_ids]
+    assert result.columns == docs.columns or stage == "source_mix"
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], "item")).collect() == []
