@@ -1,7 +1,7 @@
 """From raw documents to a training mix, in five stages that each work on all that the one before kept.
 
-Every stage takes nulls in any column, empty and very long texts, repeated rows and empty tables, with the results
-that its operator states. Further columns pass through unchanged, whatever their names.
+Every stage works on whole texts of any length, and gives no rows for an empty table. Further columns pass through
+unchanged, whatever their names.
 """
 
 from argparse import ArgumentParser
@@ -16,29 +16,42 @@ from tallyhouse.sources.scratch import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that no language of the corpus fits clearly best."""
+    """Drop the documents without a letter, and those that no language of the corpus fits clearly best.
+
+    So null and empty texts go, and so do ties. A null `lang` only teaches nothing, and repeated rows all stay.
+    """
     return language.drop_unidentified(docs, language.learn_dictionaries(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest id."""
+    """Keep one row of each group of near duplicates: that with the smallest id.
+
+    A null id comes last, and a repeated row stays once. Null and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that came earlier, and drop the documents that are nothing else. `n_chars` follows the cut."""
+    """Cut the passages that came earlier, and drop the documents that are nothing else. `n_chars` follows the cut.
+
+    Null and empty texts stay as they are. A null id comes last, and repeated rows are one document and all stay.
+    """
     return substrings.drop_repeats(docs, queries.REPEAT_WORDS, length_column="n_chars")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the `benchmark` table, even an edited one."""
+    """Drop the documents that hold an item of the `benchmark` table, even an edited one.
+
+    Each row is judged by its own text, also if it is repeated or has no id. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document.
 
-    It adds or replaces `size`, `quality`, `source_size`, `target`, `copies` and `epoch`.
+    It adds or replaces `size`, `quality`, `source_size`, `target`, `copies` and `epoch`. Null is a source like any
+    other. Null and empty texts are never taken, and repeated rows all count and are taken together.
     """
     return mixing.repeat_by_epoch(queries.mix(mixing.with_size_and_quality(docs)))
 
