@@ -34,7 +34,8 @@ class NothingToLoadError(RuntimeError):
 def prepare_files(delivered: Extracts, landing: Location, prepared: Location, scratch: Scratch) -> Extracts:
     """Save comma-separated copies of workbooks and badly exported files in the new folder `prepared`.
 
-    The result is the copies as they are read back, under the delivered files' names. Those stay as they are.
+    The result is the copies as they are read back, under the delivered files' names. Those stay as they are. Only
+    the copies in the result count: a workbook that turns out damaged can leave parts behind in the folder.
     """
     if prepared.names():
         raise ValueError(f"{prepared.path} is not empty")

@@ -16,6 +16,7 @@ DAMAGE = (EOFError, LookupError, ValueError, ArithmeticError, RuntimeError, Synt
 # Dates are stored as days since one of two starting days, which the workbook chooses.
 _DAY_ZERO = date(1899, 12, 30)
 _DAY_ZERO_1904 = date(1904, 1, 1)
+_LAST_DAY_NO = 100_000
 # The standard's built-in number formats that show dates.
 _DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
 _LITERAL_IN_FORMAT = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
@@ -61,7 +62,7 @@ class Workbook:
             return stored[:10] if kind == "d" else stored
         if kind == "s":
             return self._strings[int(stored)]
-        if cell.get("s", "0") in self._date_styles:
+        if cell.get("s", "0") in self._date_styles and 0 <= float(stored) < _LAST_DAY_NO:
             return (self._day_zero + timedelta(days=float(stored))).isoformat()
         # Numbers are stored with 17 digits or an exponent: 0.28499999999999998 and 2.85E-1 both stand for 0.285.
         return stored if stored.lstrip("-").isdigit() else format(Decimal(repr(float(stored))).normalize(), "f")
