@@ -23,9 +23,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_doc
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    by_id = texts.groupBy("doc_id").agg(*named(text=F.make_valid_utf8(F.min(document_text())), label="max(label)"))
-    spread = by_id.repartition(documents.sparkSession.sparkContext.defaultParallelism, "text")
-    return spread.groupBy("text").agg(*named(label="max(label)"))
+    # Copies are folded first, so that they never meet in one task.
+    texts = texts.groupBy(*named(text=F.make_valid_utf8(document_text())))
+    texts = texts.agg(*named(doc_id="min(doc_id)", label="max(label)"))
+    spread = texts.repartition(documents.sparkSession.sparkContext.defaultParallelism, "doc_id")
+    return spread.groupBy("doc_id").agg(*named(text="min(text)", label="max(label)")).drop("doc_id")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
