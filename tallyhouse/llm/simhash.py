@@ -62,7 +62,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     work = unused_name(documents)
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     firsts = groups.where("is_first").select(F.struct(*identity()).alias(work))
-    keyed = documents.withColumn(work, F.struct(*named(**identity())))
+    # With the very same type on both sides, the join reuses the window's shuffle of the texts.
+    keyed = documents.withColumn(work, F.struct(*named(**identity())).cast(firsts.schema[work].dataType))
     place = unused_name(keyed)
     repeats = Window.partitionBy(work).orderBy(F.xxhash64(F.struct("*").cast("string")))
     once = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)

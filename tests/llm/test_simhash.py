@@ -1,6 +1,7 @@
 """SimHash groups against fingerprints from the definition and a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from tallyhouse.llm.hamming_trie import close_pairs, hamming_links
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tallyhouse.sources.scratch import Scratch
 from tests.builders import frame
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.builders import documents, prose
 
@@ -72,5 +73,12 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     assert rows_of(kept) == rows_of(documents(spark, [(2, "a b c"), (3, "other"), (None, "alone")]))
 
 
+def test_texts_are_shuffled_only_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(drop_near_duplicates(documents(session, {1: "a", 2: "b"})))
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
