@@ -33,8 +33,9 @@ VOTING_PASSES = 3
 UNTRAINED_WEIGHTS = (-4.0, 3.0, 2.0, 0.0)
 """Of a constant and the logarithms of: all clause scores, the worst one, and the sum per length. Fits start here."""
 
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[\"“”„«»]")
-_CLAUSE_END = re.compile(r"[.!?;\n]")
+_QUOTE_MARK = re.compile('["“”„«»]')
+_WORD = re.compile(rf"[^\W\d_]+(?:'[^\W\d_]+)?|{_QUOTE_MARK.pattern}")
+_CLAUSE_END = re.compile(r"[.!?;]")
 _CLASSES = {word: symbol for symbol, words in CLASS_WORDS.items() for word in words.split()}
 _SHORT_TEXT_CHARS = 1000
 _GREATEST_DENSITY = 3
@@ -90,7 +91,7 @@ class _Matcher:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         rows = []
         for text in map(_plain, values(texts)):
-            clauses = filter(self._may_attack, _CLAUSE_END.split(text)) if self._may_attack(text) else ()
+            clauses = filter(self._may_attack, _clauses(text)) if self._may_attack(text) else ()
             words = (map(self._classify, _WORD.findall(clause)) for clause in clauses)
             scores = [clause_grammar.clause_score(self._table, clause) for clause in words]
             amounts = sum(scores), max(scores, default=0), sum(scores) / _extent(text)
@@ -111,6 +112,21 @@ def _plain(text: str) -> str:
     return text.lower().replace("’", "'")
 
 
+def _clauses(text: str) -> Iterator[str]:
+    """A clause that starts within a quotation gets an opening mark of its own.
+
+    Marks pair up within a line. One that is left over is dropped, so that it can't excuse all that follows it.
+    """
+    for line in text.split("\n"):
+        if len(marks := list(_QUOTE_MARK.finditer(line))) % 2:
+            line = f"{line[: marks[-1].start()]} {line[marks[-1].end() :]}"
+        marks_before = 0
+        for clause in _CLAUSE_END.split(line):
+            yield f'"{clause}' if marks_before % 2 else clause
+            if marks:
+                marks_before += len(_QUOTE_MARK.findall(clause))
+
+
 def _patterns(word: str) -> list[str]:
     return [word, *(f"{word[:letters]}*" for letters in STEM_LETTERS if letters <= len(word))]
 

@@ -52,6 +52,18 @@ def test_without_labels_only_real_attacks_are_toxic(spark):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_a_quotation_reaches_from_its_opening_to_its_closing_mark(spark):
+    cases = {
+        'The sign reads "Welcome." You are an idiot.': 1,
+        'The note reads "Go away. You are an idiot. Bye."': 0,
+        'The note reads “Go away! You idiot!” It was unsigned.': 0,
+        'That is a 12" pipe, you idiot.': 1,
+        '"Never closed\nYou idiot, "hello"': 1,
+    }
+    scored = score_toxicity(documents(spark, list(enumerate(cases))), ToxicityModel())
+    assert dict(scored["text", "predicted"].collect()) == cases
+
+
 def test_abusive_stems_are_learned_but_not_the_other_words_of_near_copies(spark):
     rng = random.Random(2)
     template = f"{prose(rng, 150, 'bru zog wyx que pf')} grobnik grobnika"
