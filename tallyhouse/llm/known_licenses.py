@@ -1,7 +1,6 @@
-"""Known wordings of licences, as rows of `license_id` (its SPDX name), `family` and `text`."""
+"""Known wordings of licences, as rows of `license_id` (its SPDX name), `family`, and `text` or `digest`."""
 
 import json
-from collections import Counter
 from importlib.resources import files
 from itertools import product
 
@@ -16,6 +15,12 @@ FAMILIES = ["public_domain", "permissive", "copyleft", "other", "non_commercial"
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+SOME_BSD = "LicenseRef-BSD"
+"""A BSD licence with any number of clauses. They all open alike, and a notice may not say which it means."""
+
+WITH_RESERVATION = ["BSD-2-Clause", "BSD-3-Clause", SOME_BSD]
+"""The licences whose usual heading says "All rights reserved"."""
+
 # Each licence's family, and the names that notices give it besides its SPDX name.
 LICENSES = {
     "CC0-1.0": ("public_domain", "CC0", "CC0 1.0 Universal"),
@@ -24,9 +29,14 @@ LICENSES = {
     "ISC": ("permissive",),
     "BSD-2-Clause": ("permissive", "2-Clause BSD", "Simplified BSD"),
     "BSD-3-Clause": ("permissive", "3-Clause BSD", "New BSD"),
+    SOME_BSD: ("permissive", "BSD", "BSD-style"),
     "Apache-2.0": ("permissive", "Apache License 2.0"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License 1.3"),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License 2"),
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License 2.1"),
     "LGPL-3.0": ("copyleft", "LGPLv3", "GNU Lesser General Public License 3"),
     "GPL-2.0": ("copyleft", "GPLv2", "GNU General Public License 2"),
@@ -38,6 +48,26 @@ LICENSES = {
     RESERVED: ("proprietary",),
 }
 
+# The canonical digests of the long licences as published, and of their terms without the appendix, if they have one.
+WHOLE_TEXT_DIGESTS = [
+    ("Apache-2.0", "45932509c4efb0a0d123e788b6190fb88cd4f828cd0f04d11e70243e8ada3166"),
+    ("Apache-2.0", "65cdf8cb425cd3033bc094dadcd7de0eebdbc1228b49289580c6bfc0411e0f75"),
+    ("CC0-1.0", "4e7330a3352cd0ed77637b32e568d81fd8871dc76cd17988bcca5907c09f8308"),
+    ("GFDL-1.2", "94ec3e8d5b2194a3be5beffce5da2e70fbae8dd9d2ceaf361ec3e13ea5b313b4"),
+    ("GFDL-1.3", "b5264a517603210d264168d8e982b8f81f829ed39d5207ef42d26c2feb419ff3"),
+    ("GPL-2.0", "52f5713b61344b257b4ac09849c08703fdc6a9ff151656c9db71e63e531fb38d"),
+    ("GPL-2.0", "02ba2c2f254aaf713c1199285f3b7992314905e7d9e51c0cebe2d60fabf60926"),
+    ("GPL-3.0", "8118eabf8b4e1ba9ffc5a9403f8262d8dc0a71622d439fdfbb7575616638eaaf"),
+    ("GPL-3.0", "8bbb184fe38cae9e226ec7c24b841f152ef471e21384cac495137940ab141723"),
+    ("LGPL-2.0", "66c622baf35131237e350c8056cef4dd7e325bfc7065d01ae459132d3e891912"),
+    ("LGPL-2.0", "3a01433785db2b54def189b2ff31d0814cd0e468732f54a8452e0524a4c93f0f"),
+    ("LGPL-2.1", "92ee6f1e83b1f5e844eb9ec59e4b99ab890cb84fd27f606583aae1eca1eafb30"),
+    ("LGPL-2.1", "a864aa225282ed7206f31f61cb6e89df47d564b4253fc697589711e63c1d2e65"),
+    ("LGPL-3.0", "c5827aee274a62149a79a22556f6bc4ef548bb510b8012aa1af0367cf43ab513"),
+    ("MPL-1.1", "2504e4865555e4f188d6723cafbcd5ec84b931ad7ad2e2f3bb5e14f72cf1b9d3"),
+    ("MPL-2.0", "7c2bcb9551487f1527a6215d4993c6687e45d6b5c5326bb863acd008a5ab4936"),
+]
+
 # A one-line notice is one choice from each of these, with the licence's name for `%s`.
 NOTICE_PARTS = (
     ["", "This work is", "This file is", "This project is", "This software is"],
@@ -51,12 +81,14 @@ _RESERVATION = "All rights reserved."
 
 
 def common_licenses(spark: SparkSession) -> DataFrame:
-    """A few thousand wordings: short licences and standard headers in full, SPDX tags, and one-line notices."""
+    """A few thousand wordings: whole licences, their standard headers, SPDX tags, and one-line notices."""
     names = [(license_id, name) for license_id, (_, *others) in LICENSES.items() for name in (license_id, *others)]
     forms = [" ".join(parts) for parts in product(*NOTICE_PARTS)]
     notices = _table(spark, names).withColumn("form", F.explode(_constant(forms, "array<string>")))
     notices = notices.select("license_id", *named(text="printf(form, text)"))
-    return _with_family(notices.unionByName(_table(spark, _full_wordings())))
+    digests = _table(spark, WHOLE_TEXT_DIGESTS).withColumnRenamed("text", "digest")
+    wordings = notices.unionByName(_table(spark, _full_wordings()))
+    return _with_family(wordings.unionByName(digests, allowMissingColumns=True))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,10 +108,9 @@ def _full_wordings() -> list[tuple[str, str]]:
         for heading in HEADINGS
         for reservation in ("", _RESERVATION)
     ]
-    # Within a longer document, a licence is known by its opening paragraph, unless others open alike.
+    # Within a longer document, a licence is known by its opening paragraph.
     openings = {name: text.partition("\n\n")[0] for name, text in texts.items()}
-    uses = Counter(openings.values())
-    return wordings + [(name, opening) for name, opening in openings.items() if uses[opening] == 1]
+    return wordings + [(SOME_BSD if name.startswith("BSD-") else name, opening) for name, opening in openings.items()]
 
 
 def _constant(value: list, kind: str) -> Column:
@@ -95,4 +126,4 @@ def _table(spark: SparkSession, wordings: list[tuple[str, str]]) -> DataFrame:
 def _with_family(wordings: DataFrame) -> DataFrame:
     families = F.create_map(*(F.lit(value) for name, (family, *_) in LICENSES.items() for value in (name, family)))
     family = F.coalesce(F.try_element_at(families, "license_id"), F.lit("other"))
-    return wordings.select("license_id", family.alias("family"), "text")
+    return wordings.withColumn("family", family)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import computed_once, named
 from tallyhouse.llm.frames import document_text, stored
-from tallyhouse.llm.known_licenses import FAMILIES
+from tallyhouse.llm.known_licenses import FAMILIES, RESERVED, WITH_RESERVATION
 
 MAX_BROADCAST_DIGESTS = 200_000
 
@@ -53,9 +53,11 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     the sorted `licenses` found, and the most restrictive `family` among them or null. Paragraphs and lines count only
     if the whole text is no known wording. Null and empty texts have the digest of nothing, and no licence. Rows with
     the same id, or without one, that have the same text give one row.
+
+    A row of `known` without a text may have a `digest` instead, from an earlier scan of that text. "All rights
+    reserved" doesn't count beside a licence that has these words in its own heading.
     """
-    digests = _canonical(known.select("license_id", "family", "text")).select("*", _digest("text").alias("part"))
-    digests = stored(digests.where("text != ''").drop("text").distinct())
+    digests = stored(_known_digests(known))
     if digests.count() <= MAX_BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
 
@@ -74,6 +76,8 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
             anywhere="collect_set(match)",
         )
     )
+    is_heading = F.arrays_overlap("anywhere.license_id", F.lit(WITH_RESERVATION))
+    found = found.withColumn("anywhere", F.filter("anywhere", lambda one: (one.license_id != RESERVED) | ~is_heading))
     counted = "if(size(as_whole) > 0, as_whole, anywhere)"
     result = named(
         is_license_text="size(as_whole) > 0",
@@ -83,6 +87,13 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     return found.select("doc_id", "digest", *result)
 
 
+def _known_digests(known: DataFrame) -> DataFrame:
+    given = F.col("digest") if "digest" in known.columns else F.lit(None)
+    wordings = _canonical(known.select("license_id", "family", "text", given.cast("string").alias("given")))
+    part = F.when(F.col("text") != "", _digest("text")).otherwise(F.col("given"))
+    return wordings.select("license_id", "family", part.alias("part")).where("part IS NOT NULL").distinct()
+
+
 def _canonical(rows: DataFrame) -> DataFrame:
     """Reduce `text` to line ends, digits and lower-case letters, without copyright lines or variant spellings."""
     text = F.concat(F.lit("\n"), F.lower(document_text()), F.lit("\n"))

@@ -2,13 +2,18 @@
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
-from tallyhouse.llm.known_licenses import RESERVED, common_licenses, read_licenses
+import pytest
+
+from tallyhouse.llm.known_licenses import RESERVED, SOME_BSD, WHOLE_TEXT_DIGESTS, common_licenses, read_licenses
 from tallyhouse.llm.licenses import scan_licenses
 from tests.builders import write_files
 from tests.comparison import plan_of, rows_of
 from tests.llm.builders import PYTHON_STEPS, documents
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def license_text(name: str) -> str:
     return files("tallyhouse.llm").joinpath(f"license_texts/{name}.txt").read_text()
@@ -32,6 +37,11 @@ def test_only_the_wording_counts(spark):
         ),
         british: (True, ["Apache-2.0"], "permissive"),
         as_comment(license_text("GPL-3.0")) + "\nint main() {}": (False, ["GPL-3.0"], "copyleft"),
+        as_comment(f"Copyright 2031 Ada Example\nAll rights reserved.\n\n{bsd}") + "int main() {}": (
+            False,
+            [SOME_BSD],
+            "permissive",
+        ),
         "Hi\n// SPDX-License-Identifier: MIT\nLicensed under CC BY-NC 4.0.": (
             False,
             ["CC-BY-NC-4.0", "MIT"],
@@ -48,6 +58,20 @@ def test_only_the_wording_counts(spark):
     assert [row[2:] for row in rows_of(scan)] == list(cases.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian installs")
+def test_the_long_licences_are_known_by_their_digests(spark):
+    texts = {}
+    for name in dict(WHOLE_TEXT_DIGESTS):
+        paths = (SYSTEM_LICENSES / name, SYSTEM_LICENSES / name.removesuffix(".0"))
+        whole = next(filter(Path.exists, paths)).read_text()
+        terms = "".join(whole.partition("END OF TERMS AND CONDITIONS")[:2])
+        restyled = textwrap.indent(whole.upper().replace(" LICENSE ", " LICENCE "), "# ")
+        texts |= dict.fromkeys([whole, terms, restyled], name)
+    scan = scan_licenses(documents(spark, list(enumerate(texts))), common_licenses(spark)).sort("doc_id").collect()
+    assert [(row.is_license_text, row.licenses) for row in scan] == [(True, [name]) for name in texts.values()]
+    assert {(*row.licenses, row.digest) for row in scan} == set(WHOLE_TEXT_DIGESTS)
+
+
 def test_odd_rows_against_a_folder_of_own_licences(spark, tmp_path):
     known = read_licenses(spark, write_files(tmp_path, {"Own-1.0.txt": "Do as\nyou like.", "Blank.txt": "..."}))
     rows = [(1, None), (2, ""), (3, "do as you like"), (3, "do as you like"), (None, "DO, AS YOU LIKE!")]
