@@ -6,16 +6,28 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyhouse.llm.frames import document_text
 
+BATCH_BYTES = 1 << 21
 SLICE_BYTES = 1 << 19
 OUTPUT_ROWS = 2000
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send batches of about `BATCH_BYTES`, unless it has a limit of its own. No result changes.
+
+    Spark's default is 64 MB. The JVM and Python each hold copies of a batch, all of them outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def slices(texts: pa.Array) -> list[slice]:
     """Consecutive parts of the non-null `texts`, each of at most `SLICE_BYTES` plus one text."""
@@ -35,6 +47,7 @@ def values(column: pa.Array) -> list:
 
 def per_text(compute: Callable[[pa.Array], Sequence], result_type: str) -> Column:
     """The column of what `compute` gives for each document's text. It sees null as empty, and only valid UTF-8."""
+    limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(texts: pa.Array) -> pa.Array:
@@ -44,6 +57,14 @@ def per_text(compute: Callable[[pa.Array], Sequence], result_type: str) -> Colum
     return F.arrow_udf(run, result_type).asNondeterministic()(F.make_valid_utf8(document_text()))
 
 
+def map_batches(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows through `step`, in small batches."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(step, schema)
+
+
 def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through `step`, as tuples. Numeric columns must not hold nulls."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
@@ -53,4 +74,4 @@ def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]]
         while part := list(islice(results, OUTPUT_ROWS)):
             yield pa.record_batch(list(map(list, zip(*part))), schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.batches import map_rows, slices, values
+from tallyhouse.llm.batches import map_batches, map_rows, slices, values
 from tallyhouse.llm.frames import document_text, identity, stored, unused_name, with_fields, with_lookup
 from tallyhouse.llm.suffix_automaton import Automaton, build, matching_statistics
 from tallyhouse.llm.words import Words
@@ -117,7 +117,7 @@ def _routes(passages: DataFrame, min_words: int, anchor_words: int, scratch: Scr
     """The runs whose anchor is repeated, each with its shard."""
     schema = "doc_key long, version long, offset long, anchor long, start long, windows long"
     with Scratch(passages.sparkSession) as passing:
-        runs = stored(passages.mapInArrow(partial(_runs, min_words, anchor_words), schema), passing)
+        runs = stored(map_batches(passages, partial(_runs, min_words, anchor_words), schema), passing)
         place = F.struct(*_KEY, "start")
         anchors = runs.groupBy("anchor").agg(*named(first=F.min(place), holders="count(*)")).where("holders > 1")
         shard = f"xxhash64(first.doc_key, first.version, first.offset, first.start div {SHARD_WORDS})"
