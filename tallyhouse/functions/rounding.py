@@ -18,9 +18,14 @@ def rounded_mean(column: str, decimals: int) -> Column:
     return _to_places(f"avg(rint({column} * 1E{decimals}))", decimals)
 
 
+def in_units(column: str, input_decimals: int) -> str:
+    """SQL for a value in units of its last decimal place."""
+    return _in_units(column, input_decimals) if input_decimals else f"double({column})"
+
+
 def sum_in_units(column: str, input_decimals: int) -> str:
     """SQL for an aggregate: the sum in units of the last decimal place, which can be added to other such sums."""
-    return f"sum({_in_units(column, input_decimals) if input_decimals else f'double({column})'})"
+    return f"sum({in_units(column, input_decimals)})"
 
 
 def mean_of(units: str, count: str, decimals: int, input_decimals: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import account_parts
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.rounding import MEASURED_DECIMALS, SECOND_DECIMALS, mean_of, rounded, sum_in_units
+from tallyhouse.functions.rounding import MEASURED_DECIMALS, SECOND_DECIMALS, in_units, mean_of, rounded, sum_in_units
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.schema import GOLD, GOLD_GRAIN, GOLD_KEYS, GOLD_MEASURES, Schema
 
@@ -29,27 +29,35 @@ SUMS: Schema = {
 """What gold's measures follow from. Unlike the measures, these can be combined with those of further rows."""
 
 
-def summarise(silver: DataFrame) -> DataFrame:
-    """The gold rows of these silver rows.
+def summarise(silver: DataFrame, *dealt_by: str) -> DataFrame:
+    """The gold rows of these silver rows. If they are `dealt_by` columns that follow from gold's keys, they stay put.
 
     Executions come from `user_exec_count`: `nb_executions` is the report's total, repeated on every account's
     row, and summing it would count many times over. Means are unweighted.
     """
-    return with_measures(sums_of(silver)).selectExpr(*GOLD)
+    return with_measures(sums_of(silver, *dealt_by)).selectExpr(*GOLD)
 
 
-def sums_of(silver: DataFrame) -> DataFrame:
+def sums_of(silver: DataFrame, *dealt_by: str) -> DataFrame:
     """The `SUMS` of each gold row."""
     sums = {"executions": "sum(user_exec_count)", "longest": "max(max_total_duration_sec)"}
     for mean, (column, _, measured) in _MEANS.items():
         sums |= {f"{mean}_units": sum_in_units(column, measured), f"{mean}_values": f"count({column})"}
-    return silver.groupBy(*GOLD_GRAIN).agg(*named(**sums))
+    return silver.groupBy(*GOLD_GRAIN, *dealt_by).agg(*named(**sums))
 
 
-def add_up(sums: DataFrame) -> DataFrame:
+def row_sums(silver: DataFrame) -> DataFrame:
+    """Each silver row's share of its gold row's `SUMS`, for `add_up`. It takes no shuffle."""
+    shares = {"executions": "user_exec_count", "longest": "max_total_duration_sec"}
+    for mean, (column, _, measured) in _MEANS.items():
+        shares |= {f"{mean}_units": in_units(column, measured), f"{mean}_values": f"bigint({column} IS NOT NULL)"}
+    return silver.select(*GOLD_GRAIN, *named(**shares))
+
+
+def add_up(sums: DataFrame, *dealt_by: str) -> DataFrame:
     """Combine the `SUMS` that belong to the same gold row."""
     totals = {name: f"sum({name})" for name in SUMS} | {"longest": "max(longest)"}
-    return sums.groupBy(*GOLD_GRAIN).agg(*named(**totals))
+    return sums.groupBy(*GOLD_GRAIN, *dealt_by).agg(*named(**totals))
 
 
 def with_measures(sums: DataFrame) -> DataFrame:

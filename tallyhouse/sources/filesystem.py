@@ -47,6 +47,10 @@ class Location:
         """Milliseconds since the epoch; None if nothing is here."""
         return self._system.getFileStatus(self._path).getModificationTime() if self.exists() else None
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder; 0 if nothing is here."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def names(self, *, folders_only: bool = False) -> list[str]:
         """The sorted names directly inside this folder; none if it doesn't exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema import BRONZE, RESENDS, Schema, ddl
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.sizing import size_tasks
 
 INPUT_SCHEMAS: dict[str, Schema] = {
     "exec_stats": BRONZE,
@@ -35,9 +37,16 @@ INPUT_SCHEMAS: dict[str, Schema] = {
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which spares Spark a job to find it."""
-    return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(_sized_path(spark, data_dir, name))
 
 
 def read_input_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns that it really has, for jobs that must notice a missing one."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(_sized_path(spark, data_dir, name))
+
+
+def _sized_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The table's path, after sizing the session's tasks for it."""
+    path = f"{data_dir}/{name}.parquet"
+    size_tasks(spark, Location(spark, path).size())
+    return path

@@ -5,17 +5,19 @@ order of their folders. Rows that a shuffle has spread over all tasks can be `ga
 with the rows that they add. Nothing is written in place: see `swap`.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.expressions import named
 from tallyhouse.functions.months import UNDATED, period_of
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.schema import Schema, ddl, quoted, require_columns
 from tallyhouse.sources.filesystem import Location, escape_glob
+from tallyhouse.sources.sizing import size_tasks
 from tallyhouse.sources.swap import WHOLE_TABLE, Swap
 
 PERIOD = "period"
@@ -23,6 +25,11 @@ PERIOD = "period"
 
 FEED_MARK = "_feeds_a_stream"
 
+PIECE_ROWS = 50_000
+"""About how many rows of a cell `aggregated` keeps together. It changes no result."""
+
+WRITE_OPTIONS = {"compression": "zstd"}
+
 Cell = tuple[str, ...]
 """One of a table's innermost folders, as its partition and the value of each level below."""
 
@@ -92,6 +99,27 @@ class Table:
             return rows.hint("rebalance")
         return rows.withColumn("_cell", F.array(*self._levels.values())).hint("rebalance", "_cell").drop("_cell")
 
+    def aggregated(self, rows: DataFrame, unit: Sequence[str], aggregate: Callable[..., DataFrame]) -> DataFrame:
+        """Like `gathered(aggregate(rows))`, in one shuffle instead of two. It reads the `unit` columns beforehand.
+
+        Those are some of the aggregate's keys, and tell a row's cell. Rows that agree in them stay together, which
+        also lets them compress well. Only units too large for that take both shuffles, and so spread over all tasks.
+        Behind the rows, `aggregate` must accept the name of a further column to group by.
+        """
+        sizes = rows.groupBy(*unit).count()
+        cells = sizes.groupBy(*self._levels.values()).agg(*named(cell_rows="sum(count)", unit_rows="max(count)"))
+        cell_rows, unit_rows = cells.selectExpr("nvl(max(cell_rows), 0)", "nvl(max(unit_rows), 0)").first()
+        piece = F.xxhash64(*self._levels.values(), F.pmod(F.hash(*unit), F.lit(cell_rows // PIECE_ROWS + 1)))
+
+        def by_piece(small: DataFrame) -> DataFrame:
+            return aggregate(small.withColumn("_piece", piece).repartition("_piece"), "_piece").drop("_piece")
+
+        if unit_rows <= PIECE_ROWS:
+            return by_piece(rows)
+        large_units = F.broadcast(sizes.where(F.col("count") > PIECE_ROWS).select(*unit))
+        small, large = (join_null_safe(rows, large_units, unit, how) for how in ("left_anti", "left_semi"))
+        return by_piece(small).unionByName(self.gathered(aggregate(large)))
+
     def recover(self) -> None:
         """Finish an interrupted write, and make an absent table an empty one. Call it before reading to update."""
         Swap.finish_pending(self.location)
@@ -183,6 +211,7 @@ class Table:
         return {self.partition_by: partition, **self.below}
 
     def _scan(self, extras: Schema) -> DataFrame:
+        size_tasks(self.location.spark, self.location.size())
         reader = self.location.spark.read.schema(ddl(self.stored_schema | extras))
         rows = reader.parquet(escape_glob(self.location.path))
         if self.partition_by == PERIOD:
@@ -227,7 +256,7 @@ class Table:
         require_columns(rows, self.schema)
         observed = Observation()
         rows = rows.withColumns(self._levels).observe(observed, F.count("*").alias("row_count"))
-        rows.write.parquet(target.path, partitionBy=list(self._levels))
+        rows.write.options(**WRITE_OPTIONS).parquet(target.path, partitionBy=list(self._levels))
         return observed.get["row_count"]
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.matching import split_by_keys
 from tallyhouse.schema import Schema, ddl
 from tallyhouse.sources.filesystem import NO_FILE_TOO_OLD, Location
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.sizing import size_tasks
 from tallyhouse.sources.table import FEED_MARK, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -28,6 +29,7 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch:
 
     If it is a warehouse's bronze table, that is marked, and from then on refuses to be rewritten.
     """
+    size_tasks(spark, Location(spark, folder).size())
     stored_schema = schema
     if bronze := Warehouse.bronze_at(Location(spark, folder)):
         (bronze.location / FEED_MARK).write_text("")
@@ -80,17 +82,26 @@ def apply_batches(
 
 
 def add_batch(
-    table: Table, sums: DataFrame, key: Sequence[str], add_up: Callable[[DataFrame], DataFrame], batch_id: int
+    table: Table,
+    sums: DataFrame,
+    key: Sequence[str],
+    unit: Sequence[str],
+    add_up: Callable[..., DataFrame],
+    batch_id: int,
 ) -> None:
     """Add a batch's `sums` to the stored ones; `add_up` makes a row of `table` from the sums that share a `key`.
 
     Only the cells of the batch are rewritten. Their rows note the batch in `batch_id`, so a replay adds nothing.
+    Rows with other keys are copied without a shuffle. `sums` is read several times. For `unit`, see `Table.aggregated`.
     """
     table.recover()
     cells = table.cells_of(sums)
-    stored = table.read_cells(cells)
-    if stored.where(F.col("batch_id") >= batch_id).isEmpty():
-        keys = sums.select(*key)
-        earlier = join_null_safe(stored.select(*sums.columns), keys, key, "left_semi")
-        rows = add_up(earlier.unionByName(sums)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        table.replace_keys(keys, rows.select(*table.schema), cells)
+    stored = table.read_cells(cells, extra_columns=True)
+    if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
+        return
+    with Scratch(table.location.spark) as scratch:
+        earlier, misses, others = split_by_keys(stored, sums.select(*key), scratch)
+        rows = table.aggregated(earlier.select(*sums.columns).unionByName(sums), unit, add_up)
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*table.schema)
+        unchanged = others.unionByName(table.gathered(misses))
+        table.replace_cells(cells, unchanged.unionByName(rows, allowMissingColumns=True))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators import gold
 from tallyhouse.operators.bronze import bronze_rows, file_outcomes
+from tallyhouse.operators.redelivery import LAB_MONTH
 from tallyhouse.operators.silver import clean
 from tallyhouse.plans.ingest import on_steady_files
 from tallyhouse.schema import DELIVERY, GOLD, GOLD_GRAIN, LOAD_REPORT, SILVER
@@ -80,7 +81,12 @@ def upsert_gold(warehouse: Warehouse, bronze: DataFrame, interval: str | None =
     """
     table = replace(warehouse.gold, schema=GOLD | gold.SUMS | BATCH_ID)
 
+    def add_up(sums: DataFrame, *dealt_by: str) -> DataFrame:
+        return gold.with_measures(gold.add_up(sums, *dealt_by))
+
     def add(sums: DataFrame, batch_id: int) -> None:
-        add_batch(table, sums, GOLD_GRAIN, lambda parts: gold.with_measures(gold.add_up(parts)), batch_id)
+        add_batch(table, sums, GOLD_GRAIN, LAB_MONTH, add_up, batch_id)
 
-    return start_job(apply_batches(clean(bronze), add, prepare=gold.sums_of), warehouse, table, interval)
+    # Without state or a shuffle ahead of it, a batch is read again at less cost than it is stored.
+    writer = gold.row_sums(clean(bronze)).writeStream.outputMode("update").foreachBatch(add)
+    return start_job(writer, warehouse, table, interval)

@@ -82,11 +82,12 @@ def track_current_deliveries(warehouse: Warehouse, resends: DataFrame, interval:
     lines = first_copies(resends.select(*keys, "line_no", "user_exec_count"))
     lines = lines.select(*keys, *named(line_count="1L", total_executions="user_exec_count"))
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*keys).agg(*named(line_count="sum(line_count)", total_executions="sum(total_executions)"))
+    def add_up(parts: DataFrame, *dealt_by: str) -> DataFrame:
+        totals = named(line_count="sum(line_count)", total_executions="sum(total_executions)")
+        return parts.groupBy(*keys, *dealt_by).agg(*totals)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        add_batch(deliveries, changed, keys, add_up, batch_id)
+        add_batch(deliveries, changed, keys, SLOT, add_up, batch_id)
         slots = deliveries.read(deliveries.partitions_of(changed)).groupBy(*SLOT)
         latest = "max(struct(delivered_at, delivery_id, line_count, total_executions))"
         winners = slots.agg(*named(latest=latest, delivery_count="count(DISTINCT delivery_id)"))
