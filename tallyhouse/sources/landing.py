@@ -24,12 +24,16 @@ from tallyhouse.sources import blocks
 from tallyhouse.sources.extracts import PLACE, Extracts, described
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.sizing import limit_bytes
 
 BLOCK_BYTES = 8 << 20
 """How finely files are split over tasks. It changes no result."""
 
 TASK_BYTES = 256 << 20
 
+BATCH_BYTES = 2 << 20
+"""About how much goes to or comes from Python at a time. A worker holds several copies of it, outside the heap."""
+
 _OUTLINE = (
     "is_archive boolean, error string, checksum bigint, line_ends bigint, filled_lines bigint, first_line string, "
     "first_no bigint"
@@ -132,6 +136,7 @@ def save_files(files: DataFrame, base: Location, name: str = "file_name") -> Dat
 
 def for_each(rows: DataFrame, step: Callable[[dict], Iterable[dict]], added: str) -> DataFrame:
     """A row for every result of `step`, which sets the `added` columns and may change the others."""
+    limit_bytes(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     schema = StructType([*rows.schema, *StructType.fromDDL(added)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -142,7 +147,7 @@ def for_each(rows: DataFrame, step: Callable[[dict], Iterable[dict]], added: str
             for result in islice(results, _BATCH_ROWS):
                 part.append(result)
                 size += sum(len(value) for value in result.values() if isinstance(value, bytes | str))
-                if size >= BLOCK_BYTES:
+                if size >= BATCH_BYTES:
                     break
             if not part:
                 return

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.matching import split_by_keys
 from tallyhouse.operators.silver import clean
+from tallyhouse.plans import incremental
 from tallyhouse.schema import BRONZE
 from tallyhouse.sources import sizing, table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import layers
 from tallyhouse.streaming.jobs import read_feed
-from tests.builders import arrow_table, frame, line
+from tests.builders import arrow_table, extract_text, frame, line, write_files
 from tests.comparison import plan_of, rows_of
 
 
@@ -81,3 +83,15 @@ def test_sizing_never_makes_tasks_larger(session, chosen, expected):
     session.conf.set("spark.sql.files.maxPartitionBytes", chosen)
     sizing.size_tasks(session, 0)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == expected
+
+
+def assert_python_gets_small_batches(session):
+    files = session.range(0, 200, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS content")
+    sizes = files.mapInArrow(lambda batches: (pa.record_batch({"size": [one.nbytes]}) for one in batches), "size long")
+    assert max(size for (size,) in sizes.collect()) < 3 << 20
+
+
+def test_loading_months_hands_python_small_batches(session, warehouse, tmp_path):
+    base = write_files(tmp_path / "in", {"March/oslo.csv": extract_text(line())})
+    assert incremental.load_months(warehouse, base, ["March"]) == {"2026-03"}
+    assert_python_gets_small_batches(session)
