@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.gold import summarise
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_lookup, join_null_safe
 from tallyhouse.operators.redelivery import LAB_MONTH, SLOT, current_deliveries
 from tallyhouse.operators.silver import clean
 from tallyhouse.plans.ingest import load_folders
@@ -67,9 +67,18 @@ def replace_files(bronze: Table, rows: DataFrame) -> None:
 def merge_changes(gold: Table, changes: DataFrame) -> None:
     """Apply inserts, updates and deletes to the gold table. Applying them again changes nothing.
 
-    `changes` must be stored or checkpointed, because the table they were derived from is rewritten.
+    `changes` must be stored or checkpointed, because the table they were derived from is rewritten. Only the lab
+    months that have changes are joined to them; all others in the same cells are copied without a shuffle.
     """
-    gold.replace_keys(changes.select(*GOLD_GRAIN), changes.where("change_type != 'delete'").select(*GOLD))
+    gold.recover()
+    with Scratch(changes.sparkSession) as scratch:
+        touched = scratch.keep(changes.select(*LAB_MONTH).distinct())
+        cells = gold.cells_of(touched)
+        stored = gold.read_cells(cells, extra_columns=True)
+        nearby, others = (join_lookup(stored, touched, *LAB_MONTH, how=how) for how in ("left_semi", "left_anti"))
+        unchanged = join_null_safe(nearby, changes.select(*GOLD_GRAIN), GOLD_GRAIN, "left_anti")
+        merged = unchanged.unionByName(changes.where("change_type != 'delete'").select(*GOLD), allowMissingColumns=True)
+        gold.replace_cells(cells, others.unionByName(gold.gathered(merged)))
 
 
 def _update_gold(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.gold import summarise
+from tallyhouse.operators.redelivery import LAB_MONTH
 from tallyhouse.operators.silver import clean
 from tallyhouse.plans.ingest import load_bronze
 from tallyhouse.plans.runs import Task, TaskResult, run_tasks
@@ -49,10 +50,9 @@ def build_silver(warehouse: Warehouse, bronze: DataFrame) -> int:
 def build_gold(warehouse: Warehouse, silver: DataFrame) -> int:
     """Overwrite gold with the summary of these rows.
 
-    The aggregate's own tasks write it. Only with several lab buckets is it worth a second shuffle to get fewer files.
+    The aggregate's own tasks write it. A lab's month stays together, so later sums per lab shrink before their shuffle.
     """
-    summary = summarise(silver)
-    return warehouse.gold.overwrite(warehouse.gold.gathered(summary) if warehouse.lab_buckets > 1 else summary)
+    return warehouse.gold.overwrite(warehouse.gold.aggregated(silver, LAB_MONTH, summarise))
 
 
 def _refresh(

@@ -7,11 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.matching import split_by_keys
 from tallyhouse.operators.silver import clean
 from tallyhouse.plans import incremental
+from tallyhouse.plans.refresh import build_gold
 from tallyhouse.schema import BRONZE
 from tallyhouse.sources import sizing, table
 from tallyhouse.sources.scratch import Scratch
@@ -78,6 +80,14 @@ def test_keys_are_matched_exactly_however_full_the_filter_is(session):
         assert not misses.isEmpty() and not others.isEmpty()
 
 
+def test_a_very_large_lab_month_is_folded_up_before_its_shuffle(session, warehouse, shuffled, monkeypatch):
+    monkeypatch.setattr(table, "PIECE_ROWS", 50)
+    silver = clean(frame(session, [line(entity=None)] * 900 + accounts(20)))
+    build_gold(warehouse, silver)
+    assert 20 < shuffled["gold"] < 30
+    assert rows_of(warehouse.gold.read()) == rows_of(summarise(silver))
+
+
 @pytest.mark.parametrize("chosen, expected", [("1m", "1m"), ("4096", "4096"), ("1GB", str(sizing.SPLIT_BYTES))])
 def test_sizing_never_makes_tasks_larger(session, chosen, expected):
     session.conf.set("spark.sql.files.maxPartitionBytes", chosen)
@@ -95,3 +105,15 @@ def test_loading_months_hands_python_small_batches(session, warehouse, tmp_path)
     base = write_files(tmp_path / "in", {"March/oslo.csv": extract_text(line())})
     assert incremental.load_months(warehouse, base, ["March"]) == {"2026-03"}
     assert_python_gets_small_batches(session)
+
+
+def test_a_merge_shuffles_no_lab_month_without_changes(session, warehouse, shuffled):
+    others = [row for number in range(20) for row in accounts(200, entity=f"LAB{number}")]
+    build_gold(warehouse, clean(frame(session, others + accounts(101))))
+    updated = accounts(100, user_exec_count=7)
+    changes = summarise(clean(frame(session, updated))).withColumn("change_type", F.lit("update"))
+    with Scratch(session) as scratch:
+        incremental.merge_changes(warehouse.gold, scratch.keep(changes))
+    assert 0 < shuffled["gold"] <= 3 * 101
+    expected = frame(session, [*others, *updated, line(user_name="u100")])
+    assert rows_of(warehouse.gold.read()) == rows_of(summarise(clean(expected)))
