@@ -6,15 +6,21 @@ from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators import kpis
 from tallyhouse.operators.gold import account_totals
+from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.schema import GOLD
 from tallyhouse.sources.filesystem import escape_glob
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
+_DETAIL = "kpi_execution_detail"
+_TOP_REPORTS = "kpi_top_reports"
+
 # These need no durations, volumes or months, so `account_totals` can stand in for gold.
 _USAGE_DATASETS = {
     "kpi_headline": kpis.headline,
@@ -27,33 +33,38 @@ _USAGE_DATASETS = {
 
 DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
     **_USAGE_DATASETS,
-    "kpi_top_reports": kpis.top_reports,
+    _TOP_REPORTS: kpis.top_reports,
     "kpi_slowest_p95": kpis.slowest_reports,
     "kpi_performance_detail": kpis.slowest_by_lab,
     "kpi_heaviest": kpis.heaviest_reports,
     "kpi_volume_top10": kpis.heaviest_breakdown,
     "kpi_avg_duration": kpis.stage_durations,
-    "kpi_execution_detail": kpis.execution_detail,
+    _DETAIL: kpis.execution_detail,
 }
 
 
 def publish_dashboard(warehouse: Warehouse) -> DataFrame:
     """Overwrite `dashboard/<dataset>` for every dataset, and return each written table's rows and executions.
 
-    Gold's files are listed once, so all datasets show the same state of it. They are written side by side
-    because each ends in small stages that would leave the cluster idle.
+    Gold is read once, so all datasets show the same state of it. The detail table comes first: it holds every gold
+    row in the order of the labs, and in that order the others add up a lab's months before their shuffle. They are
+    written side by side because each ends in small stages that would leave the cluster idle.
     """
-    gold = warehouse.gold.read()
+    detail = _publish(warehouse, _DETAIL, warehouse.gold.read())
+    gold = detail.read().select(*GOLD)
     with Scratch(warehouse.spark) as scratch, ThreadPoolExecutor(len(DATASETS)) as pool:
 
-        def start(name: str, source: DataFrame) -> Future[DataFrame]:
+        def start(name: str, source: DataFrame) -> Future[Table]:
             # Each thread gets its own copy of the caller's job group and scheduler pool.
             return pool.submit(inheritable_thread_target(warehouse.spark)(_publish), warehouse, name, source)
 
-        published = [start(name, gold) for name in DATASETS if name not in _USAGE_DATASETS]
+        published = [start(name, gold) for name in DATASETS if name not in (*_USAGE_DATASETS, _TOP_REPORTS, _DETAIL)]
         totals = scratch.keep(account_totals(gold))
         published += [start(name, totals) for name in _USAGE_DATASETS]
-        return reduce(DataFrame.union, (summary.result() for summary in published))
+        # Sums alone tell the leading reports, so only their accounts need to be shuffled and counted.
+        leaders = F.broadcast(scratch.keep(kpis.leading_reports(totals)))
+        published.append(start(_TOP_REPORTS, join_null_safe(gold, leaders, kpis.LAB_REPORT, "left_semi")))
+        return reduce(DataFrame.union, map(_figures, [detail, *(table.result() for table in published)]))
 
 
 def published_tables(warehouse: Warehouse) -> list[Table]:
@@ -64,9 +75,14 @@ def published_tables(warehouse: Warehouse) -> list[Table]:
     return [Table(folder / name, dict(rows.dtypes)) for name, rows in stored.items()]
 
 
-def _publish(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
+def _publish(warehouse: Warehouse, name: str, source: DataFrame) -> Table:
     rows = DATASETS[name](source)
     table = warehouse.table(f"dashboard/{name}", dict(rows.dtypes))
     table.overwrite(rows)
+    return table
+
+
+def _figures(table: Table) -> DataFrame:
+    name = table.location.name
     executions = "sum(total_executions)" if "total_executions" in table.schema else "bigint(NULL)"
     return table.read().select(*named(dataset=f"'{name}'", row_count="count(*)", total_executions=executions))

@@ -13,6 +13,7 @@ from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.matching import split_by_keys
 from tallyhouse.operators.silver import clean
 from tallyhouse.plans import incremental
+from tallyhouse.plans.dashboard import publish_dashboard
 from tallyhouse.plans.refresh import build_gold
 from tallyhouse.schema import BRONZE
 from tallyhouse.sources import sizing, table
@@ -117,3 +118,14 @@ def test_a_merge_shuffles_no_lab_month_without_changes(session, warehouse, shuff
     assert 0 < shuffled["gold"] <= 3 * 101
     expected = frame(session, [*others, *updated, line(user_name="u100")])
     assert rows_of(warehouse.gold.read()) == rows_of(summarise(clean(expected)))
+
+
+def test_the_dashboard_adds_up_a_labs_months_before_it_shuffles_them(session, warehouse, shuffled):
+    months = [f"2026-{number:02}" for number in range(1, 13)]
+    places = [{"report_month": month, "report_name": f"r{number}"} for month in months for number in range(30)]
+    rows = [row for place in places for row in accounts(2, **place)]
+    build_gold(warehouse, clean(frame(session, rows)))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    publish_dashboard(warehouse)
+    assert 0 < shuffled["kpi_heaviest"] <= 2 * 30
+    assert 0 < shuffled["kpi_top_reports"] <= 3 * 10
