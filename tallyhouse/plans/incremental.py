@@ -93,10 +93,13 @@ def _update_gold(
     notes.overwrite(notes.read().union(replaced.select(*LAB_MONTH)).union(added.select(*LAB_MONTH)).distinct())
     update_silver()
 
-    stale = notes.read()
-    cells = warehouse.gold.cells_of(stale)
+    gold, stale = warehouse.gold, notes.read()
+    gold.recover()
+    cells = gold.cells_of(stale)
     periods = {cell[0] for cell in cells}
-    summary = summarise(join_lookup(warehouse.silver.read(periods), stale, *LAB_MONTH, how="left_semi"))
-    warehouse.gold.replace_keys(stale, summary, cells)
+    current = join_lookup(warehouse.silver.read(periods), stale, *LAB_MONTH, how="left_semi")
+    summary = gold.aggregated(current, LAB_MONTH, summarise)
+    others = join_lookup(gold.read_cells(cells, extra_columns=True), stale, *LAB_MONTH, how="left_anti")
+    gold.replace_cells(cells, others.unionByName(summary, allowMissingColumns=True))
     notes.overwrite(stale.limit(0))
     return periods

@@ -14,14 +14,14 @@ from tallyhouse.operators.matching import split_by_keys
 from tallyhouse.operators.silver import clean
 from tallyhouse.plans import incremental
 from tallyhouse.plans.dashboard import publish_dashboard
-from tallyhouse.plans.refresh import build_gold
-from tallyhouse.schema import BRONZE
+from tallyhouse.plans.refresh import build_gold, refresh_from_rows
+from tallyhouse.schema import BRONZE, RESENDS
 from tallyhouse.sources import sizing, table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import layers
 from tallyhouse.streaming.jobs import read_feed
-from tests.builders import arrow_table, extract_text, frame, line, write_files
+from tests.builders import arrow_table, extract_text, frame, line, resent, write_files
 from tests.comparison import plan_of, rows_of
 
 
@@ -129,3 +129,10 @@ def test_the_dashboard_adds_up_a_labs_months_before_it_shuffles_them(session, wa
     publish_dashboard(warehouse)
     assert 0 < shuffled["kpi_heaviest"] <= 2 * 30
     assert 0 < shuffled["kpi_top_reports"] <= 3 * 10
+
+
+def test_a_resent_file_is_shuffled_once_on_its_way_into_gold(session, warehouse, shuffled):
+    refresh_from_rows(warehouse, frame(session, accounts(5)))
+    resends = [resent(1, number, user_name=f"u{number}") for number in range(100)]
+    incremental.apply_resends(warehouse, frame(session, resends, RESENDS))
+    assert shuffled["gold"] == warehouse.gold.read().count() == 100
