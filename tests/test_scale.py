@@ -136,3 +136,10 @@ def test_a_resent_file_is_shuffled_once_on_its_way_into_gold(session, warehouse,
     resends = [resent(1, number, user_name=f"u{number}") for number in range(100)]
     incremental.apply_resends(warehouse, frame(session, resends, RESENDS))
     assert shuffled["gold"] == warehouse.gold.read().count() == 100
+
+
+def test_the_history_and_a_new_month_are_each_shuffled_once(session, warehouse, shuffled):
+    refresh_from_rows(warehouse, frame(session, accounts(200)))
+    assert shuffled == {"bronze": 0, "silver": 0, "gold": 200}
+    incremental.replace_folders(warehouse, frame(session, accounts(100, report_month="Apr-26", source_month="April")))
+    assert [shuffled[layer] for layer in warehouse.layers] == [0, 0, 100]
