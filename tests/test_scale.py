@@ -1,6 +1,7 @@
 """How much the jobs shuffle, and how much one task or one Python batch takes on. All rows and files are made up."""
 
 import re
+import uuid
 from collections import Counter
 
 import pyarrow as pa
@@ -15,13 +16,14 @@ from tallyhouse.operators.silver import clean
 from tallyhouse.plans import incremental
 from tallyhouse.plans.dashboard import publish_dashboard
 from tallyhouse.plans.refresh import build_gold, refresh_from_rows
+from tallyhouse.queries.index import QUERIES
 from tallyhouse.schema import BRONZE, RESENDS
 from tallyhouse.sources import sizing, table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import layers
 from tallyhouse.streaming.jobs import read_feed
-from tests.builders import arrow_table, extract_text, frame, line, resent, write_files
+from tests.builders import arrow_table, extract_text, frame, line, resent, write_files, write_inputs
 from tests.comparison import plan_of, rows_of
 
 
@@ -143,3 +145,37 @@ def test_the_history_and_a_new_month_are_each_shuffled_once(session, warehouse,
     assert shuffled == {"bronze": 0, "silver": 0, "gold": 200}
     incremental.replace_folders(warehouse, frame(session, accounts(100, report_month="Apr-26", source_month="April")))
     assert [shuffled[layer] for layer in warehouse.layers] == [0, 0, 100]
+
+
+@pytest.fixture
+def large_table(session, tmp_path, monkeypatch):
+    """A folder of input tables whose landed rows are eight times what one task should read."""
+    data_dir, path = write_inputs(tmp_path), tmp_path / "exec_stats.parquet"
+    rows = [line(user_name=f"u{no}", item_path=f"/{no}", avg_row_count=no, avg_byte_count=no) for no in range(8000)]
+    pq.write_table(arrow_table(rows), path, row_group_size=250)
+    monkeypatch.setattr(sizing, "SPLIT_BYTES", path.stat().st_size // 8)
+    monkeypatch.setattr(sizing, "BYTES_PER_PARTITION", path.stat().st_size // 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", sizing.SPLIT_BYTES // 16)
+    return data_dir
+
+
+def stage_sizes(session, job_group: str) -> list[int]:
+    """The number of tasks of each stage that ran in this group, largest first."""
+    session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = session.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return sorted((stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage), reverse=True)
+
+
+def wide_stages(session, query: str, data_dir: str) -> int:
+    """How many of the query's stages were spread over at least eight tasks."""
+    session.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        QUERIES[query](session, data_dir).write.save(format="noop", mode="append")
+    finally:
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return sum(size >= 8 for size in stage_sizes(session, group))
+
+
+def test_the_detail_table_is_read_summarised_and_sorted_in_small_tasks(session, large_table):
+    assert wide_stages(session, "kpi_execution_detail", large_table) >= 3
