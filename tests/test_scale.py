@@ -19,12 +19,16 @@ from tallyhouse.plans.refresh import build_gold, refresh_from_rows
 from tallyhouse.queries.index import QUERIES
 from tallyhouse.schema import BRONZE, RESENDS
 from tallyhouse.sources import sizing, table
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.landing import list_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.workbooks import sheet_copies
 from tallyhouse.streaming import layers
 from tallyhouse.streaming.jobs import read_feed
 from tests.builders import arrow_table, extract_text, frame, line, resent, write_files, write_inputs
 from tests.comparison import plan_of, rows_of
+from tests.test_workbooks import text_rows, workbook
 
 
 def accounts(count: int, **changes: object) -> list[dict]:
@@ -179,3 +183,9 @@ def wide_stages(session, query: str, data_dir: str) -> int:
 
 def test_the_detail_table_is_read_summarised_and_sorted_in_small_tasks(session, large_table):
     assert wide_stages(session, "kpi_execution_detail", large_table) >= 3
+
+
+def test_converting_workbooks_hands_python_small_batches(session, tmp_path):
+    base = Location(session, write_files(tmp_path, {"March/rome.xlsx": workbook({"Use": text_rows("Entity", "ROME")})}))
+    assert rows_of(sheet_copies(list_files(base), base).select("content")) == [("Entity\r\nROME\r\n",)]
+    assert_python_gets_small_batches(session)
