@@ -189,3 +189,7 @@ def test_converting_workbooks_hands_python_small_batches(session, tmp_path):
     base = Location(session, write_files(tmp_path, {"March/rome.xlsx": workbook({"Use": text_rows("Entity", "ROME")})}))
     assert rows_of(sheet_copies(list_files(base), base).select("content")) == [("Entity\r\nROME\r\n",)]
     assert_python_gets_small_batches(session)
+
+
+def test_silver_is_written_in_small_tasks(session, large_table):
+    assert wide_stages(session, "silver_build", large_table) >= 1
