@@ -26,7 +26,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import sheet_copies
 from tallyhouse.streaming import layers
 from tallyhouse.streaming.jobs import read_feed
-from tests.builders import arrow_table, extract_text, frame, line, resent, write_files, write_inputs
+from tests.builders import arrow_table, data_files, extract_text, frame, line, resent, write_files, write_inputs
 from tests.comparison import plan_of, rows_of
 from tests.test_workbooks import text_rows, workbook
 
@@ -151,6 +151,14 @@ def test_the_history_and_a_new_month_are_each_shuffled_once(session, warehouse,
     assert [shuffled[layer] for layer in warehouse.layers] == [0, 0, 100]
 
 
+def test_a_labs_month_is_not_scattered_over_golds_files(session, tmp_path):
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    warehouse = Warehouse(session, str(tmp_path), lab_buckets=1)
+    assert build_gold(warehouse, clean(frame(session, accounts(200)))) == 200
+    assert len(data_files(tmp_path / "gold")) == 1
+
+
 @pytest.fixture
 def large_table(session, tmp_path, monkeypatch):
     """A folder of input tables whose landed rows are eight times what one task should read."""
