@@ -15,6 +15,7 @@ from tallyhouse.operators.matching import split_by_keys
 from tallyhouse.operators.silver import clean
 from tallyhouse.plans import incremental
 from tallyhouse.plans.dashboard import publish_dashboard
+from tallyhouse.plans.ingest import load_bronze
 from tallyhouse.plans.refresh import build_gold, refresh_from_rows
 from tallyhouse.queries.index import QUERIES
 from tallyhouse.schema import BRONZE, RESENDS
@@ -201,3 +202,9 @@ def test_converting_workbooks_hands_python_small_batches(session, tmp_path):
 
 def test_silver_is_written_in_small_tasks(session, large_table):
     assert wide_stages(session, "silver_build", large_table) >= 1
+
+
+def test_loading_added_columns_hands_python_small_batches(session, warehouse, tmp_path):
+    load_bronze(warehouse, write_files(tmp_path / "in", {"March/oslo.csv": "Entity,Shift\nOSLO,late\n"}), ["March"])
+    assert rows_of(warehouse.bronze.read(extra_columns=True).select("shift")) == [("late",)]
+    assert_python_gets_small_batches(session)
