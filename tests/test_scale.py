@@ -208,3 +208,7 @@ def test_loading_added_columns_hands_python_small_batches(session, warehouse, tm
     load_bronze(warehouse, write_files(tmp_path / "in", {"March/oslo.csv": "Entity,Shift\nOSLO,late\n"}), ["March"])
     assert rows_of(warehouse.bronze.read(extra_columns=True).select("shift")) == [("late",)]
     assert_python_gets_small_batches(session)
+
+
+def test_distinct_rows_are_found_in_small_tasks_on_both_sides_of_the_shuffle(session, large_table):
+    assert wide_stages(session, "silver_distinct_rows", large_table) >= 2
