@@ -212,3 +212,7 @@ def test_loading_added_columns_hands_python_small_batches(session, warehouse, tm
 
 def test_distinct_rows_are_found_in_small_tasks_on_both_sides_of_the_shuffle(session, large_table):
     assert wide_stages(session, "silver_distinct_rows", large_table) >= 2
+
+
+def test_the_latest_folder_is_picked_in_small_tasks(session, large_table):
+    assert wide_stages(session, "silver_latest_folder", large_table) >= 3
