@@ -216,3 +216,7 @@ def test_distinct_rows_are_found_in_small_tasks_on_both_sides_of_the_shuffle(ses
 
 def test_the_latest_folder_is_picked_in_small_tasks(session, large_table):
     assert wide_stages(session, "silver_latest_folder", large_table) >= 3
+
+
+def test_accepted_and_quarantined_rows_are_written_in_small_tasks(session, large_table):
+    assert wide_stages(session, "silver_quarantine", large_table) >= 2
