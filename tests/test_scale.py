@@ -25,7 +25,7 @@ from tallyhouse.sources.landing import list_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import sheet_copies
-from tallyhouse.streaming import layers
+from tallyhouse.streaming import layers, monitors
 from tallyhouse.streaming.jobs import read_feed
 from tests.builders import arrow_table, data_files, extract_text, frame, line, resent, write_files, write_inputs
 from tests.comparison import plan_of, rows_of
@@ -220,3 +220,12 @@ def test_the_latest_folder_is_picked_in_small_tasks(session, large_table):
 
 def test_accepted_and_quarantined_rows_are_written_in_small_tasks(session, large_table):
     assert wide_stages(session, "silver_quarantine", large_table) >= 2
+
+
+def test_a_large_batch_of_a_feed_is_read_in_small_tasks(session, warehouse, large_table, tmp_path):
+    (feed := tmp_path / "feed").mkdir()
+    (feed / "0.parquet").write_bytes((tmp_path / "exec_stats.parquet").read_bytes())
+    query = monitors.track_lab_months(warehouse, read_feed(session, str(feed), BRONZE))
+    query.awaitTermination()
+    assert stage_sizes(session, str(query.runId))[0] >= 8
+    assert rows_of(monitors.lab_months(warehouse).read()) == [("OSLO", "2026-03", 16000, 1, 8000)]
