@@ -229,3 +229,7 @@ def test_a_large_batch_of_a_feed_is_read_in_small_tasks(session, warehouse, larg
     query.awaitTermination()
     assert stage_sizes(session, str(query.runId))[0] >= 8
     assert rows_of(monitors.lab_months(warehouse).read()) == [("OSLO", "2026-03", 16000, 1, 8000)]
+
+
+def test_columns_are_profiled_in_small_tasks_on_both_sides_of_the_shuffle(session, large_table):
+    assert wide_stages(session, "column_profile", large_table) >= 2
