@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.joins import join_lookup, join_null_safe
+from tallyhouse.operators.matching import split_by_groups
 from tallyhouse.operators.redelivery import LAB_MONTH, SLOT, current_deliveries
 from tallyhouse.operators.silver import clean
 from tallyhouse.plans.ingest import load_folders
@@ -97,9 +98,10 @@ def _update_gold(
     gold.recover()
     cells = gold.cells_of(stale)
     periods = {cell[0] for cell in cells}
-    current = join_lookup(warehouse.silver.read(periods), stale, *LAB_MONTH, how="left_semi")
-    summary = gold.aggregated(current, LAB_MONTH, summarise)
-    others = join_lookup(gold.read_cells(cells, extra_columns=True), stale, *LAB_MONTH, how="left_anti")
-    gold.replace_cells(cells, others.unionByName(summary, allowMissingColumns=True))
+    with Scratch(warehouse.spark) as scratch:
+        current, _ = split_by_groups(warehouse.silver.read(periods), stale, scratch)
+        _, others = split_by_groups(gold.read_cells(cells, extra_columns=True), stale, scratch)
+        summary = gold.aggregated(current, LAB_MONTH, summarise)
+        gold.replace_cells(cells, others.unionByName(summary, allowMissingColumns=True))
     notes.overwrite(stale.limit(0))
     return periods

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import matching
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.matching import split_by_keys
 from tallyhouse.operators.silver import clean
@@ -152,6 +153,27 @@ def test_the_history_and_a_new_month_are_each_shuffled_once(session, warehouse,
     assert [shuffled[layer] for layer in warehouse.layers] == [0, 0, 100]
 
 
+def test_a_late_folder_shuffles_no_other_lab_even_if_its_lab_months_cannot_be_broadcast(session, warehouse, shuffled):
+    history = [row for number in range(20) for row in accounts(20, entity=f"LAB{number}")] + accounts(3)
+    late = accounts(5, source_month="April")
+    refresh_from_rows(warehouse, frame(session, history))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    incremental.replace_folders(warehouse, frame(session, late))
+    assert shuffled["gold"] == 3 + 5
+    assert rows_of(warehouse.gold.read()) == rows_of(summarise(clean(frame(session, history + late))))
+
+
+@pytest.mark.parametrize("filter_words", [2, matching.FILTER_WORDS])
+def test_groups_are_matched_exactly_however_full_the_filter_is(session, filter_words):
+    rows = [(None, None), (None, 1), (1, None), *((number % 20, number // 20) for number in range(400))] * 2
+    groups = [(None, None), (None, 1), (None, 1), (99, 99), *rows[3:400:7]]
+    with Scratch(session) as scratch:
+        sides = (frame(session, side, {"lab": "bigint", "month": "bigint"}) for side in (rows, groups))
+        matches, others = matching.split_by_groups(*sides, scratch, filter_words)
+        assert rows_of(matches) == rows_of(row for row in rows if row in groups)
+        assert rows_of(others) == rows_of(row for row in rows if row not in groups)
+
+
 def test_a_labs_month_is_not_scattered_over_golds_files(session, tmp_path):
     session.conf.set("spark.sql.shuffle.partitions", 8)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
