@@ -8,6 +8,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.session import SETTINGS
+
 SPLIT_BYTES = 16 << 20
 """The most that a task reads of files, or of merged shuffle partitions: about half a million rows."""
 
@@ -15,6 +17,10 @@ BYTES_PER_PARTITION = 4 << 20
 """A shuffle starts with a partition for every so many bytes of the table. Spark merges those that stay small."""
 
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_STATE_ON_DISK = {
+    **{name: value for name, value in SETTINGS.items() if name.startswith("spark.sql.streaming.stateStore.")},
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def size_tasks(spark: SparkSession, table_bytes: int) -> None:
@@ -28,6 +34,20 @@ def size_tasks(spark: SparkSession, table_bytes: int) -> None:
         spark.conf.set(_FIRST_PARTITIONS, partitions)
 
 
+def size_state(spark: SparkSession, feed_bytes: int) -> None:
+    """Spread the state of new streams over enough tasks for a feed of this size. Resumed ones keep their layout.
+
+    State is never partitioned adaptively, and by default all of it lies on the heap. For a feed of more than one
+    split it goes to disk instead, unless the session has chosen a store.
+    """
+    partitions = feed_bytes // BYTES_PER_PARTITION
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    if feed_bytes > SPLIT_BYTES:
+        for setting, default in _STATE_ON_DISK.items():
+            spark.conf.set(setting, spark.conf.get(setting, default))
+
+
 def limit_bytes(spark: SparkSession, setting: str, limit: int) -> None:
     """Set a size to `limit`, unless the session has chosen a smaller one."""
     chosen = re.match(r"(\d+)([kmgtp]?)", (spark.conf.get(setting, None) or "").strip().lower())

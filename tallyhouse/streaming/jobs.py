@@ -15,7 +15,7 @@ from tallyhouse.operators.matching import split_by_keys
 from tallyhouse.schema import Schema, ddl
 from tallyhouse.sources.filesystem import NO_FILE_TOO_OLD, Location
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.sizing import size_tasks
+from tallyhouse.sources.sizing import size_state, size_tasks
 from tallyhouse.sources.table import FEED_MARK, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,7 +29,9 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch:
 
     If it is a warehouse's bronze table, that is marked, and from then on refuses to be rewritten.
     """
-    size_tasks(spark, Location(spark, folder).size())
+    feed_bytes = Location(spark, folder).size()
+    size_tasks(spark, feed_bytes)
+    size_state(spark, feed_bytes)
     stored_schema = schema
     if bronze := Warehouse.bronze_at(Location(spark, folder)):
         (bronze.location / FEED_MARK).write_text("")

@@ -10,7 +10,9 @@ import pytest
 from tallyhouse.operators.gold import summarise
 from tallyhouse.operators.silver import clean
 from tallyhouse.schema import BRONZE, RESENDS
+from tallyhouse.sources import sizing
 from tallyhouse.sources.table import FeedRewriteError
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import layers, monitors
 from tallyhouse.streaming.jobs import read_feed
 from tests.builders import arrow_table, data_files, extract_text, frame, line, resent, write_files
@@ -133,3 +135,22 @@ def test_a_row_counts_for_the_day_on_which_it_was_sent(warehouse, feed):
     feed(monitors.track_daily_arrivals, [resent(1, 1), resent(1, 2), resent(2, 1, source_lab="ROME")], replay=True)
     days = monitors.daily_arrivals(warehouse).read().drop("delivery_year")
     assert rows_of(days) == [(date(2026, 4, 1), 4, 3, 2, 2), (date(2026, 4, 2), 1, 1, 1, 1)]
+
+
+def test_a_large_feed_spreads_its_state_on_disk_and_resumes_with_the_same_layout(spark, tmp_path, monkeypatch):
+    session, folder = spark.newSession(), tmp_path / "feed"
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    folder.mkdir()
+    for batch in (1, 2):
+        rows = [line(user_name=f"u{number}") for number in range(500 * batch)]
+        pq.write_table(arrow_table(rows), folder / f"{batch}.parquet")
+        for limit in ("SPLIT_BYTES", "BYTES_PER_PARTITION"):
+            monkeypatch.setattr(sizing, limit, (folder / "1.parquet").stat().st_size // 4)
+        query = monitors.track_lab_months(warehouse, read_feed(session, str(folder), BRONZE))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        assert state.numShufflePartitions == 4
+        assert "rocksdbPutCount" in state.customMetrics
+    assert rows_of(monitors.lab_months(warehouse).read()) == [("OSLO", "2026-03", 3000, 1, 1000)]
